@@ -31,7 +31,7 @@ class StartUp:
     summary: DataFrame
 
 
-def bootstrap(warehouse: Warehouse, raw_folder: str, age_day: date | None = None) -> StartUp:
+def bootstrap(warehouse: Warehouse, raw_folder: str, age_day: date | None = None, multiline: bool = False) -> StartUp:
     """Create the tables, sync the radiographs, load the export if the store is empty, and attach what is new.
 
     `raw_folder` must hold patients.csv, admissions.csv and the folder `images`, plain or packed. Starting up
@@ -49,7 +49,7 @@ def bootstrap(warehouse: Warehouse, raw_folder: str, age_day: date | None = None
     run, before = None, warehouse.patients.read()
     if before.isEmpty():
         patients_csv, admissions_csv = f"{raw.uri}/{PATIENTS_FILE}", f"{raw.uri}/{ADMISSIONS_FILE}"
-        run = load_export(warehouse, patients_csv, admissions_csv, trigger="bootstrap", age_day=age_day)
+        run = load_export(warehouse, patients_csv, admissions_csv, "bootstrap", age_day=age_day, multiline=multiline)
     else:
         log.info("the store has patients; the export is not loaded")
 

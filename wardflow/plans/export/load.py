@@ -19,11 +19,11 @@ from wardflow.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def read_export(spark: SparkSession, patients_csv: str, admissions_csv: str) -> Export:
+def read_export(spark: SparkSession, patients_csv: str, admissions_csv: str, multiline: bool = False) -> Export:
     """Open the two CSV files of an export; fail if a file or a required column is missing."""
     return Export(
-        read_csv(spark, patients_csv, schemas.PATIENT_COLUMNS),
-        read_csv(spark, admissions_csv, schemas.ADMISSION_COLUMNS),
+        read_csv(spark, patients_csv, schemas.PATIENT_COLUMNS, multiline),
+        read_csv(spark, admissions_csv, schemas.ADMISSION_COLUMNS, multiline),
     )
 
 
@@ -33,7 +33,9 @@ def load_export(
     admissions_csv: str,
     trigger: str = "manual",
     run_id: str | None = None,
+    *,
     age_day: date | None = None,
+    multiline: bool = False,
 ) -> Run:
     """Run one load and return its audit record. Ages are those on `age_day`, by default the day of the run.
 
@@ -41,7 +43,7 @@ def load_export(
     are replaced by key, so nothing is stored twice. All figures are counted while the rows are being written.
     """
     with audited_run(warehouse, trigger, run_id) as run:
-        export = read_export(warehouse.spark, patients_csv, admissions_csv)
+        export = read_export(warehouse.spark, patients_csv, admissions_csv, multiline)
         stored = merge_documents(warehouse, export.documents(age_day or run.started_at.date())).counts
         refused = quarantine(warehouse, export.rejects(), F.lit(run.run_id)).counts
 

@@ -1,6 +1,7 @@
 """The SQL that states what each named query returns, in DuckDB's dialect, over views named like the tables.
 
-A statement lies in the `sql` folder beside its query's code. It may use another one as `${name}`.
+A statement lies in the `sql` folder beside its query's code. It may use another one, or a shared
+expression, as `${name}`.
 """
 
 import re
@@ -20,5 +21,5 @@ def statement(name: str) -> str:
 
 
 def expand(sql: str) -> str:
-    """Replace each `${name}` by that statement as a subquery."""
+    """Replace each `${name}` by that statement or expression in parentheses."""
     return _USE.sub(lambda use: f"(\n{statement(use[1])})", sql)
