@@ -1,10 +1,12 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
 import struct
 import zlib
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.imaging.png import SIGNATURE
 from wardflow.sources.tables import TABLE_SCHEMAS, table_path
+from wardflow.storage.warehouse import Warehouse
 
 # (first row, first column, row step, column step) of the seven passes of an interlaced PNG.
 ADAM7 = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
@@ -51,6 +54,18 @@ def by_key(frame: DataFrame, key: str) -> dict:
     return {row[key]: row for row in rows}
 
 
+def notices_in(warehouse: Warehouse) -> dict[str, str]:
+    """The items that jobs passed over, with the reasons."""
+    return dict(warehouse.notices.read().select("item", "reason").collect())
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as text; once the frame has been collected, in its final adaptive form."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal column names and equal rows in any order, with floats compared to nine decimals."""
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"

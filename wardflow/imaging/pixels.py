@@ -12,20 +12,15 @@ DESCRIPTOR_SIZE = _GRID * _GRID * _DIRECTIONS
 
 def model_input(grey: np.ndarray) -> np.ndarray:
     """Resize grey levels bilinearly to 224 by 224 and scale them to 0..1. Training and scoring both start here."""
-    picture = grey.astype(np.float32) / 255
-    for _ in range(2):
-        picture = picture.T
-        centres = (np.arange(INPUT_SIDE, dtype=np.float32) + 0.5) * (len(picture) / INPUT_SIDE) - 0.5
-        before, share = _between(centres, len(picture))
-        picture = picture[before] + np.diff(picture, axis=0)[before] * share[:, None]
-    return picture
+    height, width = grey.shape
+    return _stretch(height) @ (grey / np.float32(255) @ _stretch(width).T)
 
 
 def thumbnail(picture: np.ndarray) -> np.ndarray:
     """Average a model input over blocks, down to 32 by 32 grey levels."""
-    side, block = THUMBNAIL_SIDE, INPUT_SIDE // THUMBNAIL_SIDE
-    means = picture.reshape(side, block, INPUT_SIDE).mean(axis=1).reshape(side, side, block).mean(axis=2)
-    return np.rint(means * 255).astype(np.uint8)
+    block = INPUT_SIDE // THUMBNAIL_SIDE
+    pool = np.eye(THUMBNAIL_SIDE, dtype=np.float32).repeat(block, axis=1) / block
+    return np.rint(pool @ picture @ pool.T * 255).astype(np.uint8)
 
 
 def vary(stack: np.ndarray, degrees: np.ndarray, zoom: np.ndarray, brightness: np.ndarray) -> np.ndarray:
@@ -48,18 +43,31 @@ def vary(stack: np.ndarray, degrees: np.ndarray, zoom: np.ndarray, brightness: n
 def describe(stack: np.ndarray) -> np.ndarray:
     """Histograms of edge directions on an 8 by 8 grid, one row per thumbnail, whatever its exposure."""
     count, side, _ = stack.shape
-    down, across = np.gradient(stack.astype(np.float64), axis=(1, 2))
-    contrast = stack.reshape(count, side * side).std(axis=1, dtype=np.float64) + 1e-3
-    strength = np.sqrt(down**2 + across**2) / contrast[:, None, None]
-    direction, share = np.divmod(np.arctan2(down, across) * _DIRECTIONS / (2 * np.pi), 1)
+    down, across = np.gradient(stack, axis=(1, 2))
+    strength = np.sqrt(down * down + across * across)
+    angle = np.arctan2(down, across) * np.float32(_DIRECTIONS / (2 * np.pi))
+    direction = np.floor(angle)
 
+    # Each pixel's strength is shared between the two directions on either side of its own.
     band = np.arange(side) * _GRID // side
     cell = (np.arange(count).reshape(-1, 1, 1) * _GRID + band[:, None]) * _GRID + band
-    histogram = np.zeros(count * DESCRIPTOR_SIZE)
-    for step, weight in enumerate((strength * (1 - share), strength * share)):
-        bins = cell * _DIRECTIONS + (direction.astype(int) + step) % _DIRECTIONS
-        histogram += np.bincount(bins.ravel(), weight.ravel(), len(histogram))
-    return np.sqrt(histogram.reshape(count, DESCRIPTOR_SIZE)) * _GRID / side
+    bins = (cell * _DIRECTIONS + (direction.astype(np.int8) & (_DIRECTIONS - 1))).ravel()
+    whole, passed_on = (
+        np.bincount(bins, weight.ravel(), count * DESCRIPTOR_SIZE).reshape(-1, _DIRECTIONS)
+        for weight in (strength, strength * (angle - direction))
+    )
+    histogram = (whole - passed_on + np.roll(passed_on, 1, axis=1)).reshape(count, DESCRIPTOR_SIZE)
+    contrast = stack.reshape(count, side * side).std(axis=1, keepdims=True) + 1e-3
+    return (np.sqrt(histogram / contrast) * _GRID / side).astype(np.float32)
+
+
+def _stretch(size: int) -> np.ndarray:
+    """The matrix that samples an axis of `size` pixels at the centres of 224, repeating its border pixels."""
+    targets = np.arange(INPUT_SIDE)
+    before, share = _between((targets + 0.5) * (size / INPUT_SIDE) - 0.5, size)
+    weights = np.zeros((INPUT_SIDE, size), np.float32)
+    weights[targets, before], weights[targets, before + 1] = 1 - share, share
+    return weights
 
 
 def _between(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

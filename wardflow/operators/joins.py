@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a `dimension` with one row per key.
+    """Join `rows`, in which one key may be very frequent, to a `dimension` with one row per key of the same type.
 
     Spark broadcasts the dimension if it is small, and otherwise splits a hot key over many tasks. It can only
     do the latter when both sides come straight from a shuffle, which a freshly deduplicated dimension does

@@ -53,14 +53,14 @@ def scan_in_order(
     totals, following = totals or {}, following or {}
     ranged = _with_sampled_ranges(rows, [*within, *order]) if ranges is None else rows.withColumn("_range", ranges)
     # A struct lets null group keys match in the join below.
-    ranged = ranged.withColumn("_slice", F.struct(*within, "_range"))
+    ranged = ranged.withColumn("_slice", F.struct(F.struct(*within).alias("group"), "_range"))
 
     summary = ranged.groupBy("_slice").agg(
         *[F.sum(value).alias(name) for name, value in {**running, **totals}.items()],
         *[F.min_by(value, F.struct(*order)).alias(name) for name, value in following.items()],
     )
     # These windows see one row per range, so at most MAX_RANGES rows of a group.
-    group = Window.partitionBy(*[f"_slice.{key}" for key in within])
+    group = Window.partitionBy("_slice.group")
     across = group.orderBy("_slice._range")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(

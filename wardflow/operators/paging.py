@@ -20,7 +20,8 @@ def take_page(rows: DataFrame, order: Sequence[Column | str], limit: int, offset
     if offset < 0:
         raise ValueError(f"offset must be 0 or more, got {offset}")
     if offset + limit > MAX_TOP_K:
-        return with_position(rows, order).where(F.col("position").between(offset + 1, offset + limit))
+        on_page = F.col("position").between(offset + 1, offset + limit)
+        return with_position(rows, order).where(on_page).orderBy("position").limit(limit)
 
     entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
     page = rows.orderBy(*order).offset(offset).limit(limit).agg(F.sort_array(F.collect_list(entry)).alias("entries"))

@@ -15,7 +15,7 @@ from wardflow.storage.files import in_slices
 OK, EMPTY, UNDECODABLE, TOO_SMALL = "ok", "empty", "undecodable", "too small"
 MIN_SIDE = 32
 
-_PICTURES_AT_ONCE = 256
+_PICTURES_AT_ONCE = 512
 
 Measure = Callable[[list[np.ndarray], pa.RecordBatch], Sequence[Sequence]]
 

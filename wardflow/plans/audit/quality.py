@@ -7,7 +7,7 @@ from wardflow import schemas
 from wardflow.functions.basics import ratio
 from wardflow.functions.dates import newest_first
 from wardflow.operators.ordering import scan_in_order
-from wardflow.operators.paging import page_number
+from wardflow.operators.paging import page_number, row_count, take_page
 from wardflow.storage.tables import Commit
 from wardflow.storage.warehouse import Warehouse
 
@@ -72,6 +72,13 @@ def closing_quality(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def history_page(snapshots: DataFrame, dimension: str, limit: int = 50, offset: int = 0) -> DataFrame:
+    """One page of a dimension's snapshots, newest first, with the length of its whole history."""
+    history = snapshots.where(F.col("dimension") == dimension)
+    page = take_page(history, _newest_first(), limit, offset)
+    return page.select("position", *snapshots.columns, row_count(history).alias("history_total"))
+
+
 def rate_history(snapshots: DataFrame, page_size: int = 50) -> DataFrame:
     """Every snapshot with its place in its dimension's history, newest first, and the rate before it."""
     history = scan_in_order(

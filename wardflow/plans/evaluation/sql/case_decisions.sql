@@ -2,7 +2,9 @@
 WITH cases AS (
     FROM xray_scores
     WHERE split IN ('val', 'test') AND true_class IN ('Normal', 'Pneumonia', 'COVID-19') AND ${has_probabilities}
-    QUALIFY row_number() OVER (PARTITION BY model_version, split, object_key ORDER BY predicted_at DESC, score_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY model_version, split, object_key ORDER BY predicted_at DESC, score_id DESC
+    ) = 1
 )
 SELECT model_version, split, threshold_pct, true_class, p_covid,
     CASE

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.basics import mapped
 from wardflow.operators.joins import lookup
 from wardflow.plans.audit.quality import RATE_THRESHOLD, is_poor, with_rate
 from wardflow.plans.audit.runs import FAILED, SUCCESS
-from wardflow.plans.export.screening import REASON, Export
+from wardflow.plans.export.screening import Export
 from wardflow.schemas import ADMISSIONS_FILE, DIMENSIONS, PATIENTS_FILE
 from wardflow.sources.inbox import header_problem, inspect_headers, is_export_file, read_rows
 from wardflow.storage.warehouse import Warehouse
@@ -43,14 +42,8 @@ def delivered_exports(files: DataFrame) -> Export:
 
 def drop_counts(drops: DataFrame, exports: Export) -> DataFrame:
     """Give each of `drops` a row per `dimension` with its `valid` and `rejected` records, 0 where it has none."""
-    passed = F.col(REASON).isNull()
-    counts = (
-        exports.outcome_counts()
-        .groupBy("drop_id", mapped(F.col("source_file"), DIMENSIONS).alias("dimension"))
-        .agg(F.sum(F.when(passed, F.col("n"))).alias("valid"), F.sum(F.when(~passed, F.col("n"))).alias("rejected"))
-    )
     expected = drops.withColumn("dimension", F.explode(F.lit(list(DIMENSIONS.values()))))
-    return lookup(expected, counts, ["drop_id", "dimension"]).fillna(0, ["valid", "rejected"])
+    return lookup(expected, exports.dimension_counts(), ["drop_id", "dimension"]).fillna(0, ["valid", "rejected"])
 
 
 def backfill_quality(files: DataFrame, threshold: float = RATE_THRESHOLD) -> DataFrame:

@@ -13,6 +13,7 @@ from wardflow.plans.audit.runs import Run, audited_run
 from wardflow.plans.export.screening import Export
 from wardflow.plans.patients.writes import merge_documents
 from wardflow.sources.csv_files import read_csv
+from wardflow.sources.tables import read_table
 from wardflow.storage.tables import literal_rows
 from wardflow.storage.warehouse import Warehouse
 
@@ -27,6 +28,14 @@ def read_export(spark: SparkSession, patients_csv: str, admissions_csv: str, mul
     )
 
 
+def export_in(spark: SparkSession, sf_dir: str) -> Export:
+    """The export of a table folder, whose lines are the tables `patient_rows` and `admission_rows`."""
+    files = {"patient_rows": schemas.PATIENTS_FILE, "admission_rows": schemas.ADMISSIONS_FILE}
+    return Export(
+        *[read_table(spark, sf_dir, table).withColumn(schemas.LINEAGE_COLUMN, F.lit(files[table])) for table in files]
+    )
+
+
 def load_export(
     warehouse: Warehouse,
     patients_csv: str,

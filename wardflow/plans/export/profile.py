@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.dates import real_date
 from wardflow.functions.validation import ORPHAN_REASON
+from wardflow.operators.documents import admission_count
 from wardflow.operators.joins import lookup
 from wardflow.operators.ordering import with_position
+from wardflow.plans.audit.quality import FIGURES, RATE_THRESHOLD, is_poor, with_rate
 from wardflow.plans.export.screening import REASON, Export
+from wardflow.plans.patients.writes import INSERTED, UNTOUCHED, UPDATED
 from wardflow.schemas import ADMISSION_COLUMNS, ADMISSION_KEY, PATIENT_COLUMNS
 from wardflow.session import checkpointed
 
@@ -27,9 +30,35 @@ def month_counts(export: Export) -> DataFrame:
 
 def reason_counts(export: Export) -> DataFrame:
     """Rejects by file and reason, with each reason's share of its file's rejects."""
-    counts = export.outcome_counts().where(F.col(REASON).isNotNull())
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("source_file"))
-    return counts.select("source_file", REASON, F.col("n").alias("n_rejected"), share.alias("share"))
+    rejects = export.outcomes().where(F.col(REASON).isNotNull())
+    counts = rejects.groupBy("source_file", REASON).agg(F.sum("n").alias("n_rejected"))
+    return counts.withColumn("share", F.col("n_rejected") / F.sum("n_rejected").over(Window.partitionBy("source_file")))
+
+
+def preview_quality(export: Export, threshold: float = RATE_THRESHOLD) -> DataFrame:
+    """The quality summary that loading the export would record for each file with rows, and whether it would alert."""
+    summary = with_rate(export.dimension_counts())
+    return summary.select("dimension", *FIGURES, is_poor(threshold).alias("would_alert"))
+
+
+def preview_merge(export: Export, documents: DataFrame) -> DataFrame:
+    """What loading the export would do to the store: per `action`, the documents and their admissions before and after.
+
+    A load replaces admission lists, so a partial export shows here as a loss before it does any harm.
+    """
+    sent = export.accepted_keys().groupBy("patient_external_id").agg(F.count("*").alias("sent"))
+    incoming = export.patient_ids.join(sent, "patient_external_id", "left").fillna(0, ["sent"])
+    stored = documents.select(F.col("external_id").alias("patient_external_id"), admission_count().alias("stored"))
+    action = F.when(F.col("stored").isNull(), INSERTED).when(F.col("sent").isNull(), UNTOUCHED).otherwise(UPDATED)
+    return (
+        incoming.join(stored, "patient_external_id", "full")
+        .groupBy(action.alias("action"))
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.sum(F.zeroifnull("stored")).alias("admissions_before"),
+            F.sum(F.coalesce("sent", "stored")).alias("admissions_after"),
+        )
+    )
 
 
 def explain_orphans(export: Export) -> DataFrame:

@@ -9,20 +9,13 @@ from wardflow.functions.basics import list_length
 from wardflow.functions.clinical import age_on
 from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.export import deliveries, profile, sketches
-from wardflow.plans.export.screening import REASON, Export, with_category
+from wardflow.plans.export.load import export_in
+from wardflow.plans.export.screening import REASON, with_category
 from wardflow.schemas import ADMISSIONS_FILE, LINEAGE_COLUMN, PATIENT_COLUMNS, PATIENTS_FILE, REQUIRED_COLUMNS
 from wardflow.sources import inbox
 from wardflow.sources.tables import REPORTING_DAY, read_table, scratch_warehouse
 
 
-def export_in(spark: SparkSession, sf_dir: str) -> Export:
-    """The export whose lines are the tables `patient_rows` and `admission_rows`."""
-    return Export(
-        read_table(spark, sf_dir, "patient_rows").withColumn(LINEAGE_COLUMN, F.lit(PATIENTS_FILE)),
-        read_table(spark, sf_dir, "admission_rows").withColumn(LINEAGE_COLUMN, F.lit(ADMISSIONS_FILE)),
-    )
-
-
 def validate_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw patient row with the first rule it breaks, or null."""
     return export_in(spark, sf_dir).patients.tagged.drop(LINEAGE_COLUMN)
@@ -95,6 +88,16 @@ def reject_reason_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.reason_counts(export_in(spark, sf_dir))
 
 
+def export_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The export's quality summary, without loading it."""
+    return profile.preview_quality(export_in(spark, sf_dir))
+
+
+def merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many documents a load would insert, update and leave, and how their admissions would change."""
+    return profile.preview_merge(export_in(spark, sf_dir), read_table(spark, sf_dir, "patient_docs"))
+
+
 def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Business keys that come more than once, as exact repeats or as conflicts."""
     return profile.repeated_keys(export_in(spark, sf_dir))

@@ -8,12 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.basics import json_object, or_empty
+from wardflow.functions.basics import json_object, mapped, or_empty
 from wardflow.functions.clinical import age_on, diagnosis_category
 from wardflow.functions.validation import ORPHAN_REASON, admission_rejection, patient_rejection
 from wardflow.operators.dedup import group_by_hashed, one_per_key
 from wardflow.operators.joins import flag_members, lookup
-from wardflow.schemas import ADMISSION, ADMISSION_KEY, ADMISSIONS_FILE, LINEAGE_COLUMN, PATIENTS_FILE
+from wardflow.schemas import ADMISSION, ADMISSION_KEY, ADMISSIONS_FILE, DIMENSIONS, LINEAGE_COLUMN, PATIENTS_FILE
 
 REASON = "rejection_reason"
 
@@ -100,10 +100,13 @@ class Export:
         """
         owner = [*self.scope, "external_id"]
         admissions = with_category(self.clean_admissions()).withColumn("external_id", F.col("patient_external_id"))
-        lists = group_by_hashed(admissions, owner).agg(F.collect_list(F.struct(*ADMISSION.names)).alias("admissions"))
-        patients = self.clean_patients().withColumn("_key_hash", F.xxhash64(*owner))
+        # Partial lists would save nothing, and this partitioning also serves the joins to patients and to the store.
+        lists = group_by_hashed(admissions.repartition(*owner), owner).agg(
+            F.collect_list(F.struct(*ADMISSION.names)).alias("admissions")
+        )
         return (
-            patients.join(lists, ["_key_hash", *owner], "left")
+            self.clean_patients()
+            .join(lists, owner, "left")
             .withColumn("admissions", F.sort_array(or_empty("admissions")))
             .drop("_key_hash", "copies")
         )
@@ -117,8 +120,8 @@ class Export:
             .unionByName(as_rejects(orphans, ADMISSIONS_FILE, self.scope))
         )
 
-    def outcome_counts(self) -> DataFrame:
-        """The number `n` of records by `source_file` and `rejection_reason`, which is null for valid ones.
+    def outcomes(self) -> DataFrame:
+        """Rows of `source_file`, `rejection_reason` (null if valid) and the number `n` of records they stand for.
 
         Rejected rows all count. Valid records and orphans count once, however often they were sent.
         """
@@ -130,11 +133,18 @@ class Export:
         admissions = flag_members(admissions, self.patient_ids, "known").withColumn(
             REASON, F.when(passed & ~F.col("known"), ORPHAN_REASON).otherwise(F.col(REASON))
         )
+        return patients.select(*self.scope, F.lit(PATIENTS_FILE).alias("source_file"), REASON, "n").union(
+            admissions.select(*self.scope, F.lit(ADMISSIONS_FILE), REASON, "n")
+        )
+
+    def dimension_counts(self) -> DataFrame:
+        """The `valid` and `rejected` records of each `dimension` that has any."""
+        passed, n = F.col(REASON).isNull(), F.col("n")
         return (
-            patients.select(*self.scope, F.lit(PATIENTS_FILE).alias("source_file"), REASON, "n")
-            .union(admissions.select(*self.scope, F.lit(ADMISSIONS_FILE), REASON, "n"))
-            .groupBy(*self.scope, "source_file", REASON)
-            .agg(F.sum("n").alias("n"))
+            self.outcomes()
+            .groupBy(*self.scope, mapped(F.col("source_file"), DIMENSIONS).alias("dimension"))
+            .agg(F.sum(F.when(passed, n)).alias("valid"), F.sum(F.when(~passed, n)).alias("rejected"))
+            .fillna(0, ["valid", "rejected"])
         )
 
     def _weighted(self, tagged: DataFrame, key: Sequence[str]) -> DataFrame:

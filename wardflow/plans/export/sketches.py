@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import real_date
+from wardflow.operators.dedup import group_by_hashed
 
 # 2^13 registers give a standard error of about 1.2%.
 _HLL_PRECISION = 13
@@ -20,7 +21,8 @@ _MOST_FREQUENT_IDS = 2_000
 
 def distinct_patients(admissions: DataFrame) -> DataFrame:
     """Rows and estimated distinct patients per department and month, and under month 'all' per department."""
-    monthly = admissions.groupBy("department", F.substring("admission_date", 1, 7).alias("month")).agg(
+    dated = admissions.withColumn("month", F.substring("admission_date", 1, 7))
+    monthly = group_by_hashed(dated, ["department", "month"]).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("patient_external_id", _HLL_PRECISION).alias("sketch")
     )
     return (

@@ -35,6 +35,20 @@ class Activity:
         """What happened on one UTC day."""
         return self._where(lambda moment: on_day(moment, day))
 
+    def timeline(self) -> DataFrame:
+        """All events as one list of `happened_at`, `kind`, the `subject` they concern and their `outcome` in words."""
+
+        def events(rows: DataFrame, moment: str, kind: str, subject: Column, outcome: Column) -> DataFrame:
+            return rows.select(moment, F.lit(kind), subject, outcome).toDF("happened_at", "kind", "subject", "outcome")
+
+        snapshot = F.concat_ws(":", "run_id", "dimension")
+        rejected = F.format_string("%d of %d rejected", "rejected", "total")
+        return (
+            events(self.runs, "started_at", "run", F.col("run_id"), F.col("status"))
+            .union(events(self.snapshots, "recorded_at", "quality", snapshot, rejected))
+            .union(events(self.triaged, "triaged_at", "triage", F.col("external_id"), F.col("level")))
+        )
+
     def _where(self, in_window: Callable[[Column], Column]) -> Self:
         return type(self)(
             self.runs.where(in_window(F.col("started_at"))),

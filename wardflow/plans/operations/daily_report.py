@@ -97,7 +97,8 @@ class DailyReports:
             F.col("store").alias("counts"),
             F.struct(*LEVELS, F.col("triage_total").alias("in_day_total")).alias("triage"),
         )
-        frame = {_OPENING: F.format_string('{%s,\n"quality":{', _members(head)), _MIDDLE: '},"alerts":[', _CLOSING: "]}"}
+        opening = F.format_string('{%s,\n"quality":{', _members(head))
+        frame = {_OPENING: opening, _MIDDLE: '},"alerts":[', _CLOSING: "]}"}
         quality = _members(F.to_json(F.create_map("dimension", F.struct(*FIGURES))))
         alert = json_object("type", "severity", "title", "detail", "source", "source_id", "created_at")
         place = F.struct("urgency", newest_first(F.col("created_at")), "source_id", "serial")

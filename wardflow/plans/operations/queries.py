@@ -29,6 +29,11 @@ def operations_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return overview.front_page(_activity(spark, sf_dir).since(RECENT_FROM), read_table(spark, sf_dir, "patient_docs"))
 
 
+def activity_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every run, quality snapshot and triage as one list of events: the detail behind the daily reports."""
+    return _activity(spark, sf_dir).timeline()
+
+
 def daily_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the report of every day of history as JSON, and return its figures."""
     reports = DailyReports(_activity(spark, sf_dir), read_table(spark, sf_dir, "patient_docs"))

@@ -1,7 +1,8 @@
 WITH alerts AS (
     SELECT count(*) FILTER (severity = 'critical') AS critical, count(*) FILTER (severity = 'high') AS high,
         count(*) FILTER (severity = 'medium') AS medium, count(*) AS alerts_total,
-        coalesce(list(source_id ORDER BY position) FILTER (severity = 'critical' AND position <= 3), []) AS top_critical,
+        coalesce(list(source_id ORDER BY position) FILTER (severity = 'critical' AND position <= 3), [])
+            AS top_critical,
         count(*) FILTER (severity = 'critical' AND position > 3) AS more_critical
     FROM ${active_alerts}
 )

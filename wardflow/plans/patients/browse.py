@@ -8,6 +8,8 @@ from wardflow.operators.documents import admission_count, admissions_of, narrowe
 from wardflow.operators.ordering import scan_in_order
 from wardflow.operators.paging import MAX_PAGE_SIZE, page_number, row_count, take_page
 
+_LISTED_FIELDS = ("admission_date", "discharge_date", "department", "diagnosis_code", "status")
+
 
 def find_patient(documents: DataFrame, external_id: str) -> DataFrame:
     """The document with exactly this id, if there is one."""
@@ -19,9 +21,7 @@ def unfold_patient(documents: DataFrame, external_id: str) -> DataFrame:
     document = find_patient(documents, external_id)
     patient = document.select(F.lit("patient").alias("section"), F.lit(0).alias("position"), "external_id", "name")
     admissions = (
-        admissions_of(
-            document, "admission_date", "discharge_date", "department", "status", "diagnosis_code", keep=["name"]
-        )
+        admissions_of(document, *_LISTED_FIELDS, keep=["name"])
         .withColumns({"section": F.lit("admission"), "diagnosis_category": diagnosis_category(F.col("diagnosis_code"))})
         .drop("diagnosis_code")
     )
@@ -41,14 +41,22 @@ def patients_page(documents: DataFrame, limit: int = 50, offset: int = 0) -> Dat
     )
 
 
-def admission_pages(documents: DataFrame, page_size: int = MAX_PAGE_SIZE) -> DataFrame:
+def admissions_page(documents: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
+    """One page of all embedded admissions by patient, date and place in the list, with their total number."""
+    admissions = admissions_of(documents, *_LISTED_FIELDS).withColumnRenamed("position", "place")
+    return take_page(admissions, ["external_id", "admission_date", "place"], limit, offset).select(
+        "position", "external_id", *_LISTED_FIELDS, documents.select(F.sum(admission_count())).scalar().alias("total")
+    )
+
+
+def number_admissions(documents: DataFrame, page_size: int = MAX_PAGE_SIZE) -> DataFrame:
     """All embedded admissions, numbered by patient, date and place in the list, and cut into pages.
 
     Only documents are put in order across the cluster. A running total of their lengths tells where each
     one's admissions start, and those are sorted inside their row.
     """
-    fields = ("admission_date", "discharge_date", "department", "diagnosis_code", "status")
-    lists = documents.select("external_id", narrowed("admissions", fields).alias("items"), admission_count().alias("n"))
+    items = narrowed("admissions", _LISTED_FIELDS)
+    lists = documents.select("external_id", items.alias("items"), admission_count().alias("n"))
     placed = scan_in_order(lists, ["external_id"], running={"end": F.col("n")}, totals={"total": F.col("n")})
     by_date = F.sort_array(
         F.transform("items", lambda item, place: F.struct(item["admission_date"], place, item.alias("item")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.documents import admission_count, radiograph_count
-from wardflow.plans.export.queries import export_in
+from wardflow.plans.export.load import export_in
 from wardflow.plans.patients import browse, case_mix, writes
 from wardflow.schemas import PERSONAL_COLUMNS
 from wardflow.sources.tables import REPORTING_DAY, read_table, scratch_warehouse
@@ -64,7 +64,7 @@ def page_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All embedded admissions as one ordered list cut into pages, for a full export."""
-    return browse.admission_pages(read_table(spark, sf_dir, "patient_docs"))
+    return browse.number_admissions(read_table(spark, sf_dir, "patient_docs"))
 
 
 def admissions_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:

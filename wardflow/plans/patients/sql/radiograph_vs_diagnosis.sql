@@ -11,6 +11,7 @@ verdicts AS (
         PARTITION BY radiograph.external_id, radiograph.position ORDER BY day DESC, admissions.position
     ) = 1
 )
-SELECT *, count(*) AS n_radiographs, count(*) / sum(count(*)) OVER (PARTITION BY model_version, predicted_class) AS share
+SELECT *, count(*) AS n_radiographs,
+    count(*) / sum(count(*)) OVER (PARTITION BY model_version, predicted_class) AS share
 FROM verdicts
 GROUP BY 1, 2, 3

@@ -1,6 +1,9 @@
 SELECT external_id,
-    CASE WHEN stored.external_id IS NULL THEN 'inserted' WHEN sent.external_id IS NULL THEN 'untouched' ELSE 'updated' END
-        AS action,
+    CASE
+        WHEN stored.external_id IS NULL THEN 'inserted'
+        WHEN sent.external_id IS NULL THEN 'untouched'
+        ELSE 'updated'
+    END AS action,
     coalesce(sent.n_admissions, len(stored.admissions), 0) AS n_admissions,
     CASE action
         WHEN 'untouched' THEN list_max([admission.admission_date FOR admission IN stored.admissions])

@@ -25,7 +25,8 @@ def apply_live_scores(warehouse: Warehouse, scores: DataFrame) -> Commit:
     live = scores.where(F.col("split").isNull() & has_probabilities()).drop("split", "true_class")
     latest = checkpointed(latest_per_key(live, ["object_key"], ["predicted_at", "score_id"]))
     owned = radiographs_of(warehouse.patients.read(), "object_key").select("object_key").distinct()
-    warehouse.note("set_classifications", latest.join(owned, "object_key", "left_anti"), F.col("object_key"), "no owner")
+    unowned = latest.join(owned, "object_key", "left_anti")
+    warehouse.note("set_classifications", unowned, F.col("object_key"), "no owner")
     return write_classifications(warehouse, latest)
 
 
@@ -65,6 +66,17 @@ def write_classifications(warehouse: Warehouse, scores: DataFrame) -> Commit:
     return warehouse.patients.upsert(documents.join(verdicts, "external_id").withColumns(changes).drop("verdicts"))
 
 
+def find_classification(documents: DataFrame, object_key: str) -> DataFrame:
+    """The stored classification of one key, once per radiograph that has it; no row if it is unclassified."""
+    owners = documents.where(F.array_contains("radiographies.object_key", object_key))
+    return (
+        radiographs_of(owners, "object_key", "classification")
+        .where((F.col("object_key") == object_key) & F.col("classification").isNotNull())
+        .select("external_id", "object_key", "classification.*")
+        .fillna(LEGACY_RULE, ["decision_rule"])
+    )
+
+
 def class_probabilities(documents: DataFrame) -> DataFrame:
     """Three rows per stored classification, one per `label`, with its `place` by ascending probability."""
     by_label = [

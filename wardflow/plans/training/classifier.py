@@ -24,7 +24,7 @@ from wardflow.storage.folder import Folder
 WEIGHTS_FILE = "classifier.npz"
 METADATA_FILE = "classifier.meta.json"
 
-THUMBNAILS_AT_ONCE = 1024
+THUMBNAILS_AT_ONCE = 128
 
 
 class ModelNotAvailableError(RuntimeError):

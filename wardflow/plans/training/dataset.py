@@ -15,6 +15,7 @@ from wardflow.storage.warehouse import Warehouse
 
 # The dataset's folders that are used, and the class each one holds.
 FOLDER_LABELS = {"Normal": NORMAL, "Viral Pneumonia": PNEUMONIA, "COVID": COVID}
+_PICTURE_PATH = r"^[^/]*/images/[^/]*\.png\z"
 
 SEED = 42
 RATIOS = (0.8, 0.1, 0.1)
@@ -26,26 +27,36 @@ class DatasetLayoutError(ValueError):
     """The dataset's folders are not laid out as `<class>/images/<name>.png`."""
 
 
+def folder_inventory(files: DataFrame) -> DataFrame:
+    """Each top folder with its `label` (null if unused), its files, its pictures, and whether it `has_images`."""
+    path = F.col("path")
+    return (
+        files.where(path.contains("/"))
+        .groupBy(F.substring_index(path, "/", 1).alias("folder"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(path.rlike(_PICTURE_PATH)).alias("n_pictures"),
+            F.bool_or(path.rlike("^[^/]*/images/")).alias("has_images"),
+        )
+        .withColumn("label", mapped(F.col("folder"), FOLDER_LABELS))
+    )
+
+
 def check_layout(warehouse: Warehouse, files: DataFrame) -> None:
     """Fail if a used class folder has no `images` folder, and note the class folders that are not used."""
-    folder = F.col("folder")
-    folders = checkpointed(
-        files.where(F.col("path").contains("/"))
-        .groupBy(F.substring_index("path", "/", 1).alias("folder"))
-        .agg(F.bool_or(F.col("path").rlike("^[^/]*/images/")).alias("has_images"))
-    )
-    is_used = folder.isin(*FOLDER_LABELS)
+    folders = checkpointed(folder_inventory(files))
+    is_used = F.col("label").isNotNull()
     incomplete = sorted(row.folder for row in folders.where(is_used & ~F.col("has_images")).collect())
     if incomplete:
         raise DatasetLayoutError(f"no images folder in {', '.join(incomplete)}")
-    warehouse.note("discover_dataset", folders.where(~is_used), folder, "not a used class")
+    warehouse.note("discover_dataset", folders.where(~is_used), F.col("folder"), "not a used class")
 
 
 def discover(files: DataFrame) -> DataFrame:
     """Keep the files `<class folder>/images/<name>.png` and add their `label` and `class_index`."""
     folder = F.substring_index("path", "/", 1)
     indexes = {name: CLASSES.index(label) for name, label in FOLDER_LABELS.items()}
-    pictures = files.where(folder.isin(*FOLDER_LABELS) & F.col("path").rlike(r"^[^/]+/images/[^/]*\.png\z"))
+    pictures = files.where(folder.isin(*FOLDER_LABELS) & F.col("path").rlike(_PICTURE_PATH))
     return pictures.withColumns({"label": mapped(folder, FOLDER_LABELS), "class_index": mapped(folder, indexes)})
 
 

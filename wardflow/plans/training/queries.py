@@ -24,6 +24,11 @@ SHOWN_EPOCHS = [0, 1]
 _DIGEST = {"mean": DOUBLE, "diagonal": ArrayType(DOUBLE)}
 
 
+def dataset_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files and pictures in each class folder, used or not."""
+    return dataset.folder_inventory(read_table(spark, sf_dir, "dataset_files"))
+
+
 def dataset_discover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labelled training pictures, found from the folder layout, with the size of their class."""
     files = read_table(spark, sf_dir, "dataset_files").select("path")

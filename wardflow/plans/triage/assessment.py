@@ -1,9 +1,8 @@
 """Check walk-in forms and decide their urgency."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow import schemas
 from wardflow.functions.clinical import calendar_age
 from wardflow.functions.dates import real_date
 from wardflow.functions.triage_rules import (
@@ -16,6 +15,7 @@ from wardflow.functions.triage_rules import (
     fired_rules,
     level_counts,
 )
+from wardflow.schemas import TEXT, record
 from wardflow.storage.tables import literal_rows
 
 VERDICT = ("age", "level", "score", "reasons")
@@ -49,21 +49,22 @@ def assess(requests: DataFrame) -> DataFrame:
     )
 
 
+def rule_catalogue(spark: SparkSession) -> DataFrame:
+    """The rules in force, one row each."""
+    schema = record(rule_id=TEXT, level=TEXT, rules_version=TEXT, description=TEXT)
+    return literal_rows(spark, [{**rule._asdict(), "rules_version": RULES_VERSION} for rule in RULES], schema)
+
+
 def rule_hits(assessed: DataFrame) -> DataFrame:
     """The rule catalogue with how many valid forms each rule helped to decide, and how many it decided alone."""
-    catalogue = literal_rows(
-        assessed.sparkSession,
-        [{**rule._asdict(), "rules_version": RULES_VERSION} for rule in RULES],
-        schemas.record(**dict.fromkeys(["rule_id", "level", "rules_version", "description"], schemas.TEXT)),
-    )
     hits = (
         assessed.where("is_valid")
         .select(F.explode("reasons").alias("rule_id"), "score")
         .groupBy("rule_id")
         .agg(F.count("*").alias("hits"), F.count_if(F.col("score") == 1).alias("sole_hits"))
     )
-    # At most one row per rule.
-    return catalogue.join(F.broadcast(hits), "rule_id", "left").fillna(0)
+    # The broadcast side has at most one row per rule.
+    return rule_catalogue(assessed.sparkSession).join(F.broadcast(hits), "rule_id", "left").fillna(0)
 
 
 def shift_counts(assessed: DataFrame) -> DataFrame:

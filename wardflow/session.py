@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One stand-in patient can own a third of a table: split its join partition even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per department and month stay in a hash table instead of making Spark sort their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Lets a modest file still be read by several cores, one row group each.
     "spark.sql.files.openCostInBytes": "512k",
     # Streams accept rows however late, so their state never expires and must not live on the heap.
@@ -23,6 +26,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time spent building plans.
@@ -36,22 +40,20 @@ def build_session(app_name: str = "wardflow", settings: Mapping[str, str] | None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
+    """Return this application's folder inside `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave it unset. It then gets a temporary folder that goes away with the process.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, "")
-    if context.getCheckpointDir() is None:
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, ""), context.getCheckpointDir()
+    if current is None or urlsplit(configured).path.rstrip("/") not in current:
         context.setCheckpointDir(configured or _temporary_folder(context.master))
-    # Spark's own form of the setting is preferred because it also names the file system.
-    qualified = context.getCheckpointDir()
-    return qualified if configured in qualified else configured
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new, unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

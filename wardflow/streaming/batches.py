@@ -22,6 +22,9 @@ def start_stream(
 
     `write_batch` gets each batch with a tag to put on its writes. Spark replays an unfinished batch with the
     same rows and tag, and a table ignores a tag it has committed, so no write is lost or made twice.
+
+    Spark saves a stateful stream's state while its batch is computed. Such a batch must be computed exactly
+    once, even on a replay with nothing left to write, so its `write_batch` starts by checkpointing it.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)

@@ -88,4 +88,8 @@ def count_alerts(
         .groupBy(hour_start(F.col("created_at")).alias("hour_start"), "severity")
         .agg(F.count("*").alias("n_alerts"), F.max("created_at").alias("last_alert_at"))
     )
-    return start_stream(warehouse, "hourly_alerts", counts, hourly_alerts(warehouse).upsert, every, "update")
+
+    def write_batch(batch: DataFrame, tag: str) -> None:
+        hourly_alerts(warehouse).upsert(checkpointed(batch), tag)
+
+    return start_stream(warehouse, "hourly_alerts", counts, write_batch, every, "update")
