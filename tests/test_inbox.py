@@ -5,7 +5,7 @@ import pytest
 from tests.support import by_key
 from wardflow.plans.export.deliveries import read_delivered
 from wardflow.schemas import INBOX_FILE, PATIENT_COLUMNS
-from wardflow.sources.inbox import inspect_headers, read_rows
+from wardflow.sources.inbox import LINES_PER_BLOCK, inspect_headers, read_rows
 
 HEADER = ",".join(PATIENT_COLUMNS)
 
@@ -32,6 +32,12 @@ def test_fields_are_split_unquoted_and_padded(delivered):
     assert read_rows(files, "patients.csv").select(*PATIENT_COLUMNS).collect() == list(lines.values())
 
 
+@pytest.mark.parametrize("n_lines", [0, LINES_PER_BLOCK, 2 * LINES_PER_BLOCK + 1])
+def test_every_line_of_a_long_file_is_read_once(delivered, n_lines):
+    rows = read_rows(delivered("\n".join([HEADER, *map(str, range(n_lines))])), "patients.csv")
+    assert sorted(int(row.external_id) for row in rows.collect()) == list(range(n_lines))
+
+
 def test_headers_must_name_each_column_exactly_once(delivered):
     files = delivered(f"desk,,{HEADER}\n1\n\n2", f"{HEADER},name", HEADER.replace("gender", "Gender"), "")
     inspected = inspect_headers(files).orderBy("drop_id")

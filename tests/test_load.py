@@ -47,7 +47,8 @@ def files_in(raw):
 
 
 def test_a_load_writes_documents_rejects_summary_and_audit_record(warehouse, raw):
-    run = load_export(warehouse, *files_in(raw))
+    (raw / "march.csv").write_bytes(PATIENTS.encode())
+    run = load_export(warehouse, str(raw / "march.csv"), str(raw / "admissions.csv"))
 
     ana, ben = (document for _, document in sorted(by_key(warehouse.patients.read(), "external_id").items()))
     assert (ana["name"], ana["age"], ben["age"], ben["admissions"]) == ('Ana "A", Test', 45, None, [])
@@ -58,7 +59,7 @@ def test_a_load_writes_documents_rejects_summary_and_audit_record(warehouse, raw
     assert {reject["run_id"] for reject in rejects.values()} == {run.run_id}
     assert json.loads(rejects["invalid birth_date"]["raw_data"]) == {
         **dict(zip(PATIENT_COLUMNS, ["HOSP-000003", "Cy Test", "12/05/1980", None, None])),
-        "_source_file": "patients.csv",
+        "_source_file": "march.csv",
     }
     summary = {row.dimension: (row.total, row.valid, row.rejected) for row in warehouse.quality.read().collect()}
     assert summary == {"patients": (3, 2, 1), "admissions": (3, 1, 2)}
@@ -138,7 +139,7 @@ def test_parts_with_different_headers_are_not_read_by_position(spark, tmp_path):
 
 def test_quoted_line_breaks_stay_in_their_record(spark, tmp_path):
     (tmp_path / "1.csv").write_text('a,b\n"one\ntwo",\n')
-    assert read_csv(spark, str(tmp_path), ["a", "b"], multiline=True).collect() == [("one\ntwo", None, "1.csv")]
+    assert read_csv(spark, str(tmp_path), ["a", "b"], multiline=True).collect() == [("one\ntwo", None)]
 
 
 def test_starting_up_twice_changes_nothing(warehouse, raw):

@@ -21,6 +21,11 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.when(whole == 0, 0.0).otherwise(part / whole)
 
 
+def decimals(number: Column, places: int) -> Column:
+    """A number as text with a fixed number of decimals. Unlike `format_string`, exact halves go to the even digit."""
+    return F.call_function("format_number", number, F.lit("0." + "0" * places))
+
+
 def has_text(text: Column) -> Column:
     """Whether `text` holds anything but Unicode white space; null for null."""
     return text.rlike(r"\P{IsWhite_Space}")

@@ -88,7 +88,11 @@ def _with_sampled_ranges(rows: DataFrame, order: Sequence[Column | str]) -> Data
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     keyed = rows.withColumn("_key", F.struct(*[part.alias(f"k{i}") for i, part in enumerate(parts)]))
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    partitions = int(
+        conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or conf.get("spark.sql.shuffle.partitions")
+    )
     n_fences = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) - 1
     draw = F.xxhash64("_key")
     drawn = keyed.groupBy(F.pmod(draw, n_fences)).agg(F.to_json(F.min_by("_key", draw)).alias("fence")).collect()

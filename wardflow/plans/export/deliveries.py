@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import lookup
 from wardflow.plans.audit.quality import RATE_THRESHOLD, is_poor, with_rate
 from wardflow.plans.audit.runs import FAILED, SUCCESS
-from wardflow.plans.export.screening import Export
+from wardflow.plans.export.screening import Export, dimension_counts
 from wardflow.schemas import ADMISSIONS_FILE, DIMENSIONS, PATIENTS_FILE
 from wardflow.sources.inbox import header_problem, inspect_headers, is_export_file, read_rows
 from wardflow.storage.warehouse import Warehouse
@@ -40,15 +39,16 @@ def delivered_exports(files: DataFrame) -> Export:
     return Export(read_rows(files, PATIENTS_FILE), read_rows(files, ADMISSIONS_FILE), scope=("drop_id",))
 
 
-def drop_counts(drops: DataFrame, exports: Export) -> DataFrame:
+def drop_counts(drops: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each of `drops` a row per `dimension` with its `valid` and `rejected` records, 0 where it has none."""
     expected = drops.withColumn("dimension", F.explode(F.lit(list(DIMENSIONS.values()))))
-    return lookup(expected, exports.dimension_counts(), ["drop_id", "dimension"]).fillna(0, ["valid", "rejected"])
+    counts = dimension_counts(outcomes, ["drop_id"])
+    return expected.join(counts, ["drop_id", "dimension"], "left").fillna(0, ["valid", "rejected"])
 
 
 def backfill_quality(files: DataFrame, threshold: float = RATE_THRESHOLD) -> DataFrame:
     """The quality summary that each complete drop's load gives, and whether it would raise an alert."""
-    summary = with_rate(drop_counts(complete_drops(files), delivered_exports(files)))
+    summary = with_rate(drop_counts(complete_drops(files), delivered_exports(files).outcomes()))
     figures = {name: F.col(name) for name in ("total", "valid", "rejected", "rejection_rate")}
     figures["would_alert"] = is_poor(threshold)
     loaded = F.col("status") == SUCCESS

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from wardflow import schemas
 from wardflow.plans.audit.quality import COUNTS, record_quality
 from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.audit.runs import Run, audited_run
-from wardflow.plans.export.screening import Export
+from wardflow.plans.export.screening import Export, with_age
 from wardflow.plans.patients.writes import merge_documents
 from wardflow.sources.csv_files import read_csv
 from wardflow.sources.tables import read_table
@@ -21,19 +22,18 @@ log = logging.getLogger(__name__)
 
 
 def read_export(spark: SparkSession, patients_csv: str, admissions_csv: str, multiline: bool = False) -> Export:
-    """Open the two CSV files of an export; fail if a file or a required column is missing."""
+    """Open the two CSV files of an export, keeping their names; fail if a file or a required column is missing."""
     return Export(
         read_csv(spark, patients_csv, schemas.PATIENT_COLUMNS, multiline),
         read_csv(spark, admissions_csv, schemas.ADMISSION_COLUMNS, multiline),
+        patients_name=PurePosixPath(patients_csv).name,
+        admissions_name=PurePosixPath(admissions_csv).name,
     )
 
 
 def export_in(spark: SparkSession, sf_dir: str) -> Export:
     """The export of a table folder, whose lines are the tables `patient_rows` and `admission_rows`."""
-    files = {"patient_rows": schemas.PATIENTS_FILE, "admission_rows": schemas.ADMISSIONS_FILE}
-    return Export(
-        *[read_table(spark, sf_dir, table).withColumn(schemas.LINEAGE_COLUMN, F.lit(files[table])) for table in files]
-    )
+    return Export(read_table(spark, sf_dir, "patient_rows"), read_table(spark, sf_dir, "admission_rows"))
 
 
 def load_export(
@@ -53,8 +53,9 @@ def load_export(
     """
     with audited_run(warehouse, trigger, run_id) as run:
         export = read_export(warehouse.spark, patients_csv, admissions_csv, multiline)
-        stored = merge_documents(warehouse, export.documents(age_day or run.started_at.date())).counts
-        refused = quarantine(warehouse, export.rejects(), F.lit(run.run_id)).counts
+        documents, rejects = export.documents_and_rejects()
+        stored = merge_documents(warehouse, with_age(documents, age_day or run.started_at.date())).counts
+        refused = quarantine(warehouse, rejects, F.lit(run.run_id)).counts
 
         counts = [
             {"dimension": "patients", "valid": stored["rows"], "rejected": refused["patients"]},

@@ -9,7 +9,7 @@ from wardflow.operators.documents import admission_count
 from wardflow.operators.joins import lookup
 from wardflow.operators.ordering import with_position
 from wardflow.plans.audit.quality import FIGURES, RATE_THRESHOLD, is_poor, with_rate
-from wardflow.plans.export.screening import REASON, Export
+from wardflow.plans.export.screening import REASON, Export, dimension_counts
 from wardflow.plans.patients.writes import INSERTED, UNTOUCHED, UPDATED
 from wardflow.schemas import ADMISSION_COLUMNS, ADMISSION_KEY, PATIENT_COLUMNS
 from wardflow.session import checkpointed
@@ -37,7 +37,7 @@ def reason_counts(export: Export) -> DataFrame:
 
 def preview_quality(export: Export, threshold: float = RATE_THRESHOLD) -> DataFrame:
     """The quality summary that loading the export would record for each file with rows, and whether it would alert."""
-    summary = with_rate(export.dimension_counts())
+    summary = with_rate(dimension_counts(export.outcomes()))
     return summary.select("dimension", *FIGURES, is_poor(threshold).alias("would_alert"))
 
 

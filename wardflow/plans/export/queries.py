@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.basics import list_length
-from wardflow.functions.clinical import age_on
 from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.export import deliveries, profile, sketches
 from wardflow.plans.export.load import export_in
-from wardflow.plans.export.screening import REASON, with_category
-from wardflow.schemas import ADMISSIONS_FILE, LINEAGE_COLUMN, PATIENT_COLUMNS, PATIENTS_FILE, REQUIRED_COLUMNS
+from wardflow.plans.export.screening import REASON, with_age, with_category
+from wardflow.schemas import ADMISSIONS_FILE, PATIENT_COLUMNS, PATIENTS_FILE, REQUIRED_COLUMNS
 from wardflow.sources import inbox
 from wardflow.sources.tables import REPORTING_DAY, read_table, scratch_warehouse
 
 
 def validate_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw patient row with the first rule it breaks, or null."""
-    return export_in(spark, sf_dir).patients.tagged.drop(LINEAGE_COLUMN)
+    return export_in(spark, sf_dir).patients.tagged
 
 
 def validate_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw admission row with the first rule it breaks, or null."""
-    return export_in(spark, sf_dir).admissions.tagged.drop(LINEAGE_COLUMN)
+    return export_in(spark, sf_dir).admissions.tagged
 
 
 def clean_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def clean_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def enrich_patient_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The age on the reporting day for each birth date that a passing patient was sent with."""
     births = export_in(spark, sf_dir).patients.passing.select("external_id", "birth_date").distinct()
-    return births.withColumn("age", age_on(F.col("birth_date"), REPORTING_DAY))
+    return with_age(births, REPORTING_DAY)
 
 
 def enrich_diagnosis_category(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,17 +54,13 @@ def orphan_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_patient_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One nested document per passing patient, with the age and all accepted admissions."""
-    return (
-        export_in(spark, sf_dir)
-        .documents(REPORTING_DAY)
-        .select(
-            *PATIENT_COLUMNS,
-            "age",
-            "admissions",
-            list_length("admissions").alias("n_admissions"),
-            F.array_min("admissions.admission_date").alias("first_admission"),
-            F.array_max("admissions.admission_date").alias("last_admission"),
-        )
+    return with_age(export_in(spark, sf_dir).documents(), REPORTING_DAY).select(
+        *PATIENT_COLUMNS,
+        "age",
+        "admissions",
+        list_length("admissions").alias("n_admissions"),
+        F.array_min("admissions.admission_date").alias("first_admission"),
+        F.array_max("admissions.admission_date").alias("last_admission"),
     )
 
 
@@ -151,4 +146,4 @@ def inbox_quality_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _delivered_rows(spark: SparkSession, sf_dir: str, file_name: str) -> DataFrame:
     rows = deliveries.read_delivered(scratch_warehouse(spark), read_table(spark, sf_dir, "inbox_files"), file_name)
-    return rows.select("drop_id", F.col(LINEAGE_COLUMN).alias("source_file"), *REQUIRED_COLUMNS[file_name])
+    return rows.select("drop_id", F.lit(file_name).alias("source_file"), *REQUIRED_COLUMNS[file_name])

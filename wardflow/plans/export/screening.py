@@ -1,11 +1,14 @@
-"""Sort an export's raw rows into patients, accepted admissions, orphans and rejects."""
+"""Sort an export's raw rows into patients, accepted admissions, orphans and rejects.
+
+An orphan is a well-formed admission whose patient did not pass in the same export.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.basics import json_object, mapped, or_empty
@@ -13,7 +16,8 @@ from wardflow.functions.clinical import age_on, diagnosis_category
 from wardflow.functions.validation import ORPHAN_REASON, admission_rejection, patient_rejection
 from wardflow.operators.dedup import group_by_hashed, one_per_key
 from wardflow.operators.joins import flag_members, lookup
-from wardflow.schemas import ADMISSION, ADMISSION_KEY, ADMISSIONS_FILE, DIMENSIONS, LINEAGE_COLUMN, PATIENTS_FILE
+from wardflow.schemas import ADMISSION, ADMISSION_KEY, ADMISSIONS_FILE, DIMENSIONS, PATIENTS_FILE
+from wardflow.session import checkpointed
 
 REASON = "rejection_reason"
 
@@ -37,7 +41,7 @@ class Validated:
 
 @dataclass(frozen=True)
 class Export:
-    """The raw rows of a patients.csv and its admissions.csv, with their `_source_file`.
+    """The raw rows of a patients file and its admissions file, and the names under which the two came.
 
     Many exports can be screened at once. `scope` then names the columns that tell them apart, and rows are
     deduplicated and matched only within their own export.
@@ -45,6 +49,8 @@ class Export:
 
     patient_rows: DataFrame
     admission_rows: DataFrame
+    patients_name: str = PATIENTS_FILE
+    admissions_name: str = ADMISSIONS_FILE
     scope: tuple[str, ...] = ()
 
     @cached_property
@@ -72,79 +78,66 @@ class Export:
 
     def clean_patients(self) -> DataFrame:
         """One row per patient, with the number of `copies` it stands for."""
-        return one_per_key(self.trimmed_patients().drop(LINEAGE_COLUMN), [*self.scope, "external_id"])
+        return one_per_key(self.trimmed_patients(), [*self.scope, "external_id"])
 
     def clean_admissions(self) -> DataFrame:
         """One row per patient, date and department, with the number of `copies` it stands for."""
-        return one_per_key(self.trimmed_admissions().drop(LINEAGE_COLUMN), [*self.scope, *ADMISSION_KEY])
+        return one_per_key(self.trimmed_admissions(), [*self.scope, *ADMISSION_KEY])
 
     def accepted_keys(self) -> DataFrame:
         """The distinct patient, date and department of the admissions whose patient passed too."""
         keys = self.trimmed_admissions().select(*self.scope, *ADMISSION_KEY).distinct()
         return lookup(keys, self.patient_ids, self.patient_ids.columns, "left_semi")
 
-    def orphans(self) -> DataFrame:
-        """Cleaned admissions whose patient did not pass in the same export, with their diagnosis category."""
+    def documents(self) -> DataFrame:
+        """The cleaned patients, each with the list of its accepted `admissions`, oldest first."""
+        return _documents(self._by_patient("left"))
+
+    def rejects(self) -> DataFrame:
+        """Rejected patients, rejected admissions and cleaned orphans, as the quarantine holds them."""
         unmatched = lookup(self.trimmed_admissions(), self.patient_ids, self.patient_ids.columns, "left_anti")
-        return with_category(one_per_key(unmatched, [*self.scope, *ADMISSION_KEY]).drop("copies"))
+        return self._rejects(with_category(one_per_key(unmatched, [*self.scope, *ADMISSION_KEY]).drop("copies")))
 
-    def documents(self, age_day: date) -> DataFrame:
-        """One document per patient, with the `age` on `age_day` and all accepted admissions."""
-        return self.with_admissions().withColumn("age", age_on(F.col("birth_date"), age_day))
+    def documents_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        """Both at the price of one: admissions are grouped once, and the lists without a patient are the orphans."""
+        by_patient = checkpointed(self._by_patient("full"))
+        orphans = by_patient.where(~F.col("passed")).select(*self.scope, F.inline("admissions"))
+        return _documents(by_patient), self._rejects(orphans)
 
-    def with_admissions(self) -> DataFrame:
-        """The cleaned patients, each with the list of its accepted `admissions`, oldest first.
+    def outcomes(self) -> DataFrame:
+        """Rows of `source_file`, `rejection_reason` (null if valid) and the number `n` of records they stand for.
+
+        Rejected rows all count. Valid records and orphans count once, however often they were sent.
+        """
+        patients = self._weighted(self.patients.tagged, ["external_id"])
+        trimmed = self.admissions.tagged.withColumn("department", F.trim("department"))
+        admissions = flag_members(self._weighted(trimmed, ADMISSION_KEY), self.patient_ids, "known")
+        reason = F.coalesce(REASON, F.when(~F.col("known"), ORPHAN_REASON))
+        return patients.select(*self.scope, F.lit(PATIENTS_FILE).alias("source_file"), REASON, "n").union(
+            admissions.select(*self.scope, F.lit(ADMISSIONS_FILE), reason, "n")
+        )
+
+    def _by_patient(self, how: str) -> DataFrame:
+        """The cleaned patients joined to the lists of cleaned `admissions`, with whether the patient `passed`.
 
         Admissions are deduplicated on their whole key first, which spreads a stand-in patient's rows over all
         tasks. What then meets in one list is at most one admission per day and department.
         """
         owner = [*self.scope, "external_id"]
         admissions = with_category(self.clean_admissions()).withColumn("external_id", F.col("patient_external_id"))
-        # Partial lists would save nothing, and this partitioning also serves the joins to patients and to the store.
+        # Partial lists would save nothing, and this partitioning also serves the join.
         lists = group_by_hashed(admissions.repartition(*owner), owner).agg(
             F.collect_list(F.struct(*ADMISSION.names)).alias("admissions")
         )
-        return (
-            self.clean_patients()
-            .join(lists, owner, "left")
-            .withColumn("admissions", F.sort_array(or_empty("admissions")))
-            .drop("_key_hash", "copies")
-        )
-
-    def rejects(self) -> DataFrame:
-        """Rejected patients, rejected admissions and orphans, as the quarantine holds them."""
-        orphans = self.orphans().withColumn(REASON, F.lit(ORPHAN_REASON))
-        return (
-            as_rejects(self.patients.rejected, PATIENTS_FILE, self.scope)
-            .unionByName(as_rejects(self.admissions.rejected, ADMISSIONS_FILE, self.scope))
-            .unionByName(as_rejects(orphans, ADMISSIONS_FILE, self.scope))
-        )
-
-    def outcomes(self) -> DataFrame:
-        """Rows of `source_file`, `rejection_reason` (null if valid) and the number `n` of records they stand for.
-
-        Rejected rows all count. Valid records and orphans count once, however often they were sent.
-        """
-        passed = F.col(REASON).isNull()
-        patients = self._weighted(self.patients.tagged, ["external_id"])
-        admissions = self._weighted(
-            self.admissions.tagged.withColumn("department", F.trim("department")), ADMISSION_KEY
-        )
-        admissions = flag_members(admissions, self.patient_ids, "known").withColumn(
-            REASON, F.when(passed & ~F.col("known"), ORPHAN_REASON).otherwise(F.col(REASON))
-        )
-        return patients.select(*self.scope, F.lit(PATIENTS_FILE).alias("source_file"), REASON, "n").union(
-            admissions.select(*self.scope, F.lit(ADMISSIONS_FILE), REASON, "n")
-        )
+        joined = self.clean_patients().join(lists, owner, how)
+        return joined.withColumn("passed", F.isnotnull("copies")).drop("_key_hash", "copies")
 
-    def dimension_counts(self) -> DataFrame:
-        """The `valid` and `rejected` records of each `dimension` that has any."""
-        passed, n = F.col(REASON).isNull(), F.col("n")
+    def _rejects(self, orphans: DataFrame) -> DataFrame:
+        orphans = orphans.withColumn(REASON, F.lit(ORPHAN_REASON))
         return (
-            self.outcomes()
-            .groupBy(*self.scope, mapped(F.col("source_file"), DIMENSIONS).alias("dimension"))
-            .agg(F.sum(F.when(passed, n)).alias("valid"), F.sum(F.when(~passed, n)).alias("rejected"))
-            .fillna(0, ["valid", "rejected"])
+            as_rejects(self.patients.rejected, PATIENTS_FILE, self.patients_name, self.scope)
+            .union(as_rejects(self.admissions.rejected, ADMISSIONS_FILE, self.admissions_name, self.scope))
+            .union(as_rejects(orphans, ADMISSIONS_FILE, self.admissions_name, self.scope))
         )
 
     def _weighted(self, tagged: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -154,12 +147,35 @@ class Export:
         return groups.count().withColumn("n", F.when(passed, 1).otherwise(F.col("count")))
 
 
+def with_age(patients: DataFrame, day: Column | date) -> DataFrame:
+    """Add each patient's `age` in whole years on `day`."""
+    return patients.withColumn("age", age_on(F.col("birth_date"), day))
+
+
 def with_category(admissions: DataFrame) -> DataFrame:
     """Add each admission's `diagnosis_category`."""
     return admissions.withColumn("diagnosis_category", diagnosis_category(F.col("diagnosis_code")))
 
 
-def as_rejects(rows: DataFrame, source_file: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Pack refused rows of any shape into `source_file`, `rejection_reason` and a JSON object `raw_data`."""
+def dimension_counts(outcomes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add rows like those of `Export.outcomes` up to the `valid` and `rejected` records of each `dimension`."""
+    passed, n = F.col(REASON).isNull(), F.col("n")
+    return (
+        outcomes.groupBy(*scope, mapped(F.col("source_file"), DIMENSIONS).alias("dimension"))
+        .agg(F.sum(F.when(passed, n)).alias("valid"), F.sum(F.when(~passed, n)).alias("rejected"))
+        .fillna(0, ["valid", "rejected"])
+    )
+
+
+def as_rejects(rows: DataFrame, source_file: str, file_name: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Pack refused rows of any shape into `source_file`, `rejection_reason` and a JSON object `raw_data`.
+
+    `source_file` is the kind of file. The JSON also records its actual `file_name`, where that is another.
+    """
     raw = [name for name in rows.columns if name not in (REASON, *keep)]
-    return rows.select(*keep, F.lit(source_file).alias("source_file"), REASON, json_object(*raw).alias("raw_data"))
+    raw_data = json_object(*raw, F.lit(file_name or source_file).alias("_source_file"))
+    return rows.select(*keep, F.lit(source_file).alias("source_file"), REASON, raw_data.alias("raw_data"))
+
+
+def _documents(by_patient: DataFrame) -> DataFrame:
+    return by_patient.where("passed").drop("passed").withColumn("admissions", F.sort_array(or_empty("admissions")))

@@ -18,6 +18,6 @@ UNION ALL
 SELECT 'admissions.csv', 'orphan patient_external_id', patient_external_id, admission_date,
     to_json(struct_pack(
         patient_external_id, admission_date, discharge_date, department, diagnosis_code, diagnosis_description, status,
-        _source_file := 'admissions.csv', diagnosis_category := ${diagnosis_category}
+        diagnosis_category := ${diagnosis_category}, _source_file := 'admissions.csv'
     ))::VARCHAR
 FROM orphans

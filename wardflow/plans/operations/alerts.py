@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.basics import has_text, mapped, or_empty
+from wardflow.functions.basics import decimals, has_text, mapped, or_empty
 from wardflow.functions.dates import clock_text, newest_first
 from wardflow.functions.triage_rules import RULES, SEVERE
 from wardflow.operators.ordering import with_position
 from wardflow.plans.audit.quality import RATE_THRESHOLD, is_poor
-from wardflow.plans.audit.runs import FAILED
+from wardflow.plans.audit.runs import FAILED, NO_ERROR
 from wardflow.plans.operations.activity import Activity
 
 
@@ -84,34 +84,35 @@ def _severe_triage(triaged: DataFrame) -> DataFrame:
 
 
 def _failed_runs(runs: DataFrame) -> DataFrame:
-    error = F.when(has_text(F.col("error_message")), F.col("error_message")).otherwise("sin mensaje de error")
+    error = F.col("error_message")
     return _alerts(
         runs.where(F.col("status") == FAILED),
         FAILED_RUN,
         source_id=F.col("run_id"),
         created_at=F.col("started_at"),
         title=F.format_string("Run del pipeline fallido (%s)", "trigger_type"),
-        detail=error,
-        body=F.concat(F.lit("La carga de datos ha fallado: "), error),
+        detail=F.when(error != "", error).otherwise(NO_ERROR),
+        body=F.concat(F.lit("La carga de datos ha fallado: "), F.when(has_text(error), error).otherwise(NO_ERROR)),
     )
 
 
 def _poor_quality(snapshots: DataFrame, threshold: float) -> DataFrame:
-    rate, limit = F.col("rejection_rate"), F.lit(float(threshold))
+    rate = F.col("rejection_rate")
     return _alerts(
         snapshots.where(is_poor(threshold)),
         POOR_QUALITY,
         source_id=F.concat_ws(":", "run_id", "dimension"),
         created_at=F.col("recorded_at"),
         title=F.concat(F.lit("Calidad de datos baja en "), "dimension"),
-        detail=F.format_string("tasa %.4f sobre el umbral %.2f; %d rechazados de %d", rate, limit, "rejected", "total"),
+        detail=F.format_string(
+            f"tasa %s sobre el umbral {threshold:.2f}; %d rechazados de %d", decimals(rate, 4), "rejected", "total"
+        ),
         body=F.format_string(
-            "En %s se rechazaron %d de %d registros (%.1f%%), mas que el umbral del %.1f%%.",
+            f"En %s se rechazaron %d de %d registros (%s%%), mas que el umbral del {threshold * 100:.1f}%%.",
             "dimension",
             "rejected",
             "total",
-            rate * 100,
-            limit * 100,
+            decimals(rate * 100, 1),
         ),
         dataset=F.col("dimension"),
         serial=F.col("snapshot_id"),

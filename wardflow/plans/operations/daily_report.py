@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.basics import json_object
+from wardflow.functions.basics import decimals, json_object
 from wardflow.functions.dates import newest_first
 from wardflow.functions.triage_rules import LEVELS, SEVERE, level_counts
 from wardflow.operators.documents import store_totals
@@ -55,7 +55,7 @@ _MIDDLE_TEXT = """
 ## Alertas
 """
 _LAST_RUN = "`%s` (status=%s, trigger=%s)"
-_QUALITY_LINE = "- %s: total=%d valid=%d rejected=%d rate=%.4f"
+_QUALITY_LINE = "- %s: total=%d valid=%d rejected=%d rate=%s"
 _ALERT_LINE = "- [%s] %s (%s#%s)"
 _NO_RUN = "sin actividad en el dia"
 _NO_QUALITY = "- Sin snapshots de calidad en el dia"
@@ -117,7 +117,8 @@ class DailyReports:
             _QUALITY: F.when(F.col("n_snapshots") == 0, _NO_QUALITY),
             _MIDDLE: F.format_string(_MIDDLE_TEXT, *store, "triage_total", *LEVELS),
         }
-        quality = F.format_string(_QUALITY_LINE, "dimension", *FIGURES)
+        rate = decimals(F.col("rejection_rate"), 4)
+        quality = F.format_string(_QUALITY_LINE, "dimension", "total", "valid", "rejected", rate)
         lines = checkpointed(self._alert_lines())
         self._write(folder, ".md", "\n", frame, quality, lines.withColumnsRenamed({"line": "text", "line_no": "place"}))
         return lines

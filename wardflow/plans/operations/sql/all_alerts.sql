@@ -30,20 +30,18 @@ WHERE triage.level = 'grave' AND triage.triaged_at IS NOT NULL
 UNION ALL
 SELECT 2, 'pipeline_failed', 'high', 'pipeline_runs', run_id, started_at, NULL, NULL,
     'Run del pipeline fallido (' || trigger_type || ')',
-    CASE WHEN regexp_matches(error_message, '\S') THEN error_message ELSE 'sin mensaje de error' END AS detail,
-    'La carga de datos ha fallado: ' || detail
+    CASE WHEN error_message <> '' THEN error_message ELSE '(sin mensaje de error)' END,
+    'La carga de datos ha fallado: '
+        || CASE WHEN regexp_matches(error_message, '\S') THEN error_message ELSE '(sin mensaje de error)' END
 FROM etl_runs
 WHERE status = 'failed'
 UNION ALL
 SELECT 3, 'data_quality_low', 'medium', 'data_quality_summary', run_id || ':' || dimension, recorded_at, snapshot_id,
     dimension, 'Calidad de datos baja en ' || dimension,
+    format('tasa {:.4f} sobre el umbral 0.10; {} rechazados de {}', rejection_rate, rejected, total),
     format(
-        'tasa {} sobre el umbral 0.10; {} rechazados de {}',
-        try_cast(rejection_rate::VARCHAR AS DECIMAL(18, 4))::VARCHAR, rejected, total
-    ),
-    format(
-        'En {} se rechazaron {} de {} registros ({}%), mas que el umbral del 10.0%.',
-        dimension, rejected, total, try_cast((rejection_rate * 100)::VARCHAR AS DECIMAL(18, 1))::VARCHAR
+        'En {} se rechazaron {} de {} registros ({:.1f}%), mas que el umbral del 10.0%.',
+        dimension, rejected, total, rejection_rate * 100
     )
 FROM quality_snapshots
 WHERE rejection_rate > 0.10 AND rejection_rate::VARCHAR NOT LIKE '%nan'

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.documents import admission_count, radiograph_count
 from wardflow.plans.export.load import export_in
+from wardflow.plans.export.screening import with_age
 from wardflow.plans.patients import browse, case_mix, writes
 from wardflow.schemas import PERSONAL_COLUMNS
 from wardflow.sources.tables import REPORTING_DAY, read_table, scratch_warehouse
@@ -17,7 +18,7 @@ UNIDENTIFIED_PATIENT = "HOSP-000000"
 def upsert_patient_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the export's documents into the store, and describe every document as written."""
     warehouse = scratch_warehouse(spark, patients_from=sf_dir)
-    commit = writes.merge_documents(warehouse, export_in(spark, sf_dir).documents(REPORTING_DAY))
+    commit = writes.merge_documents(warehouse, with_age(export_in(spark, sf_dir).documents(), REPORTING_DAY))
     return _store_with_actions(warehouse, commit).select(
         "external_id",
         "action",

@@ -48,16 +48,16 @@ class Classifier:
         """The standardised descriptors of a stack of thumbnails, each followed by a 1."""
         return np.hstack([(describe(thumbnails) - self.mean) / self.scale, np.ones((len(thumbnails), 1))])
 
-    def save(self, folder: Folder) -> None:
-        """Write, or replace, the weights file."""
+    def save(self, folder: Folder, name: str = WEIGHTS_FILE) -> None:
+        """Write, or replace, a weights file."""
         buffer = io.BytesIO()
         np.savez(buffer, mean=self.mean, scale=self.scale, weights=self.weights)
-        folder.write(WEIGHTS_FILE, buffer.getvalue())
+        folder.write(name, buffer.getvalue())
 
     @classmethod
-    def load(cls, folder: Folder) -> Self:
-        """Read the weights file."""
-        return cls(**np.load(io.BytesIO(folder.read(WEIGHTS_FILE))))
+    def load(cls, folder: Folder, name: str = WEIGHTS_FILE) -> Self:
+        """Read a weights file."""
+        return cls(**np.load(io.BytesIO(folder.read(name))))
 
 
 def load_model(folder: Folder) -> tuple[Classifier, dict]:
@@ -72,7 +72,7 @@ def load_model(folder: Folder) -> tuple[Classifier, dict]:
 
 
 def log_probabilities(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The log-softmax of each row. Unlike a BLAS product, einsum rounds a row the same in any batch."""
+    """The log-softmax of each row. Unlike a BLAS product, einsum gives a row the same bits in any batch."""
     logits = np.einsum("nf,fc->nc", features, weights)
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 

@@ -32,6 +32,7 @@ from wardflow.storage.folder import Folder
 
 log = logging.getLogger(__name__)
 
+BEST_FILE = "best.npz"
 LOG_FILE = "training_log.csv"
 LOG_SCHEMA = record(epoch=INT, loss=DOUBLE, accuracy=DOUBLE, val_loss=DOUBLE, val_accuracy=DOUBLE, kept=BOOLEAN)
 
@@ -67,7 +68,8 @@ class Settings:
 def fit(pictures: DataFrame, folder: Folder, settings: Settings = Settings()) -> Classifier:
     """Train on split thumbnails, never touching the test split, and return the best epoch's model.
 
-    That model and the log are saved after every epoch, so a run that is cut short leaves both behind.
+    The best model so far and the log are saved as training goes, so a run that is cut short leaves both behind.
+    A finished model in the same folder is not touched.
     """
     history, best, best_row = [], None, None
     for epoch, (classifier, figures) in enumerate(islice(_epochs(pictures, settings), settings.max_epochs)):
@@ -75,7 +77,7 @@ def fit(pictures: DataFrame, folder: Folder, settings: Settings = Settings()) ->
         log.info("epoch %d: %s", epoch, figures)
         if best is None or figures["val_loss"] < best_row["val_loss"] - settings.min_delta:
             best, best_row = classifier, history[-1]
-            best.save(folder)
+            best.save(folder, BEST_FILE)
         _write_log(folder, [{**row, "kept": row is best_row} for row in history])
         if epoch - best_row["epoch"] >= settings.patience:
             break

@@ -39,7 +39,7 @@ def prepare_dataset(warehouse: Warehouse, files: DataFrame, seed: int) -> DataFr
 def train_model(warehouse: Warehouse, files: DataFrame, model_uri: str, settings: Settings = Settings()) -> DataFrame:
     """Train on a labelled folder's `files`, evaluate once on the test split, and return every picture's scores.
 
-    The model folder gets the weights, the training log, the evaluation report and, last, the metadata.
+    The model folder gets the training log, the evaluation report and, last, the weights and their metadata.
     """
     folder = Folder(model_uri)
     pictures = prepare_dataset(warehouse, files, settings.seed)
@@ -56,6 +56,7 @@ def train_model(warehouse: Warehouse, files: DataFrame, model_uri: str, settings
         "training": training,
         "metrics": {name: report[name] for name in ("accuracy", "macro_f1", "per_class")},
     }
+    classifier.save(folder)
     folder.write(METADATA_FILE, json.dumps(metadata, indent=2))
     return scored.withColumn("predicted_class", threshold_class())
 
@@ -67,7 +68,7 @@ def reevaluate_model(warehouse: Warehouse, files: DataFrame, model_uri: str) ->
     """
     folder = Folder(model_uri)
     classifier, metadata = load_model(folder)
-    earlier = json.loads(folder.read(METRICS_FILE)) if folder.exists(METRICS_FILE) else {}
+    earlier = _earlier_report(folder)
     pictures = prepare_dataset(warehouse, files, metadata["training"]["seed"])
     evaluated = checkpointed(_test_evaluation(score(pictures.where(F.col("split") == TEST), classifier)))
     version = earlier.get("model_version", metadata["model_version"])
@@ -98,6 +99,14 @@ def classify_pictures(warehouse: Warehouse, pictures: DataFrame, model_uri: str)
     )
 
 
+def _earlier_report(folder: Folder) -> dict:
+    try:
+        return json.loads(folder.read(METRICS_FILE))
+    except (FileNotFoundError, ValueError) as error:
+        log.warning("the earlier report is unusable, so the model's metadata stands in for it: %s", error)
+        return {}
+
+
 def _test_evaluation(scored: DataFrame) -> DataFrame:
     cases = scored.where(F.col("split") == TEST).select(F.col("label").alias("true_class"), *PROBABILITIES)
     # A row of nulls falls in no cell of the matrix, but gives a dataset without test pictures a report of zeros.

@@ -18,7 +18,6 @@ def record(**fields: T.DataType) -> T.StructType:
 
 PATIENTS_FILE = "patients.csv"
 ADMISSIONS_FILE = "admissions.csv"
-LINEAGE_COLUMN = "_source_file"
 
 PERSONAL_COLUMNS = ("name", "birth_date", "gender", "blood_type")
 PATIENT_COLUMNS = ("external_id", *PERSONAL_COLUMNS)

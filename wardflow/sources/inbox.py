@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.basics import evaluated_once, mapped, or_empty
 from wardflow.functions.csv_text import csv_fields, csv_lines
-from wardflow.schemas import LINEAGE_COLUMN, REQUIRED_COLUMNS
+from wardflow.schemas import REQUIRED_COLUMNS
+
+LINES_PER_BLOCK = 2_000
 
 
 def drops_in(files: DataFrame) -> DataFrame:
@@ -57,15 +59,21 @@ def header_problem() -> Column:
 def read_rows(files: DataFrame, file_name: str) -> DataFrame:
     """The data lines of all files called `file_name` that have a usable header, as text, with their `drop_id`.
 
-    Empty fields are null, short lines are padded with nulls, and surplus fields are dropped.
+    Empty fields are null, short lines are padded with nulls, and surplus fields are dropped. Lines are dealt
+    out in blocks before they are parsed, so that one huge file keeps all tasks busy rather than one.
     """
     columns = REQUIRED_COLUMNS[file_name]
-    usable = _split(files.where(F.col("file_name") == file_name)).where(F.size("missing_columns") == 0)
     places = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in columns])
-    lines = usable.withColumn("places", places).select("drop_id", "places", F.posexplode("lines").alias("n", "line"))
-    records = lines.where(F.col("n") > 0).withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
+    blocks = (
+        _split(files.where(F.col("file_name") == file_name))
+        .where((F.size("missing_columns") == 0) & (F.size("lines") > 1))
+        .withColumn("start", F.explode(F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_BLOCK))))
+        .select("drop_id", "start", places.alias("places"), F.slice("lines", "start", LINES_PER_BLOCK).alias("block"))
+        .repartition("drop_id", "start")
+    )
+    records = blocks.select("drop_id", "places", F.explode(F.transform("block", csv_fields)).alias("fields"))
     values = [F.nullif(F.get("fields", F.col("places")[i]), F.lit("")).alias(name) for i, name in enumerate(columns)]
-    return records.select("drop_id", *values, F.lit(file_name).alias(LINEAGE_COLUMN))
+    return records.select("drop_id", *values)
 
 
 def _required() -> Column:

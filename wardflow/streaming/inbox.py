@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.basics import or_empty
-from wardflow.functions.clinical import age_on
 from wardflow.operators.dedup import group_by_hashed
 from wardflow.operators.joins import flag_members, lookup
 from wardflow.plans.audit.quality import record_quality
 from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.audit.runs import SUCCESS
 from wardflow.plans.export.deliveries import complete_drops, delivered_exports, drop_counts
-from wardflow.plans.export.screening import Export
-from wardflow.schemas import BOOLEAN, INBOX_FILE, PERSONAL_COLUMNS, record
+from wardflow.plans.export.screening import with_age
+from wardflow.schemas import ADMISSIONS_FILE, BOOLEAN, INBOX_FILE, PATIENTS_FILE, PERSONAL_COLUMNS, record
 from wardflow.session import checkpointed
 from wardflow.sources.inbox import is_export_file
 from wardflow.storage.tables import KeyedTable
@@ -51,12 +50,12 @@ def load_arrivals(warehouse: Warehouse, arrivals: DataFrame, tag: str) -> None:
     drops = checkpointed(complete_drops(files))
 
     loadable = drops.where(F.col("status") == SUCCESS)
-    parsed = delivered_exports(files.join(loadable, "drop_id", "left_semi"))
-    exports = Export(checkpointed(parsed.patient_rows), checkpointed(parsed.admission_rows), parsed.scope)
-    counts = checkpointed(drop_counts(loadable, exports))
+    documents, rejects = delivered_exports(files.join(loadable, "drop_id", "left_semi")).documents_and_rejects()
+    rejects = checkpointed(rejects)
+    counts = checkpointed(drop_counts(loadable, _outcomes(documents, rejects)))
 
-    warehouse.patients.upsert(_merged_documents(exports, loadable, warehouse.patients.read()), tag)
-    quarantine(warehouse, exports.rejects(), _run_id(), tag)
+    warehouse.patients.upsert(_merged_documents(documents, loadable, warehouse.patients.read()), tag)
+    quarantine(warehouse, rejects, _run_id(), tag)
     record_quality(warehouse, counts, _run_id(), tag)
     warehouse.runs.upsert(_audit_records(drops, counts, warehouse.now()), tag)
 
@@ -69,13 +68,19 @@ def _run_id() -> Column:
     return F.concat_ws("-", F.lit(TRIGGER), "drop_id")
 
 
-def _merged_documents(exports: Export, drops: DataFrame, stored: DataFrame) -> DataFrame:
+def _outcomes(documents: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What `Export.outcomes` gives, taken from the finished documents and rejects instead of the files."""
+    n_valid = F.create_map(F.lit(PATIENTS_FILE), F.lit(1), F.lit(ADMISSIONS_FILE), F.size("admissions"))
+    valid = documents.select("drop_id", F.explode(n_valid).alias("source_file", "n"))
+    return valid.unionByName(rejects.withColumn("n", F.lit(1)), allowMissingColumns=True)
+
+
+def _merged_documents(documents: DataFrame, drops: DataFrame, stored: DataFrame) -> DataFrame:
     """The new document of each patient in these drops: the content of the latest delivery, stored or new."""
     replaced = [*PERSONAL_COLUMNS, "age", "admissions"]
     turn = F.struct(F.col("ready_at").alias("last_ready_at"), F.col("drop_id").alias("last_drop_id"))
-    candidates = lookup(exports.with_admissions(), drops.select("drop_id", "ready_at"), ["drop_id"], "inner")
-    candidates = candidates.withColumn("age", age_on(F.col("birth_date"), F.to_date("ready_at")))
-    delivered = group_by_hashed(candidates, ["external_id"]).agg(
+    candidates = lookup(documents, drops.select("drop_id", "ready_at"), ["drop_id"], "inner")
+    delivered = group_by_hashed(with_age(candidates, F.to_date("ready_at")), ["external_id"]).agg(
         F.max_by(F.struct(*replaced), turn).alias("latest"),
         F.max(turn).alias("turn"),
         F.min("ready_at").alias("first_ready_at"),

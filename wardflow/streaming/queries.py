@@ -1,13 +1,11 @@
 """Named queries that stream the tables of a table folder until they are caught up, and return what was written."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow.operators.documents import admission_count
 from wardflow.plans.export.screening import Export
 from wardflow.plans.operations.activity import Activity
 from wardflow.plans.operations.queries import ACTIVITY_TABLES
-from wardflow.schemas import ADMISSIONS_FILE, LINEAGE_COLUMN
 from wardflow.sources.tables import read_table, scratch_warehouse, stream_table
 from wardflow.streaming import counts, file_pairs, images, inbox
 
@@ -36,8 +34,8 @@ def stream_file_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily counts of accepted admissions per department."""
     warehouse = scratch_warehouse(spark)
-    admissions = stream_table(spark, sf_dir, "admission_rows").withColumn(LINEAGE_COLUMN, F.lit(ADMISSIONS_FILE))
-    counts.count_admissions(warehouse, Export(read_table(spark, sf_dir, "patient_rows"), admissions)).awaitTermination()
+    export = Export(read_table(spark, sf_dir, "patient_rows"), stream_table(spark, sf_dir, "admission_rows"))
+    counts.count_admissions(warehouse, export).awaitTermination()
     return counts.daily_admissions(warehouse).read()
 
 
