@@ -35,6 +35,7 @@ def test_from_raw_files_to_reports(wardflow, tmp_path):
 
     summary = wardflow("load", tmp_path / "inbox/1/patients.csv", admissions)
     assert {row["dimension"]: row["valid"] for row in summary} == {"patients": 2, "admissions": 1}
+    wardflow("compact")
     assert [row["trigger_type"] for row in wardflow("runs")] == ["manual", "watcher"]
     assert len(wardflow("quality")) == len(wardflow("quality", "--dimension", "patients")) == 2
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import by_key, executed_plan, rows_of
 from wardflow.operators import paging
 from wardflow.operators.dedup import latest_per_key, one_per_key
-from wardflow.operators.joins import flag_members
+from wardflow.operators.joins import flag_members, prefiltered
 from wardflow.operators.ordering import scan_in_order, with_position
 
 
@@ -70,6 +70,13 @@ def test_a_hot_key_is_split_when_joined_to_a_deduplicated_dimension(spark, confi
     assert "skew=true" in executed_plan(flagged)
 
 
+def test_keys_are_broadcast_only_while_they_are_small(spark):
+    table = spark.range(1_000).select(F.col("id").cast("string"))
+    keys = table.where("id LIKE '%7'")
+    assert prefiltered(table, keys).count() == 100
+    assert prefiltered(table, keys, max_bytes=1_000) is table
+
+
 def test_deduplication_keeps_one_whole_row(frame):
     rows = frame(
         [{"k": "a", "x": 1, "y": 9}, {"k": "a", "x": 2, "y": None}, {"k": "a", "x": 1, "y": 9}, {"x": 5, "y": 5}],

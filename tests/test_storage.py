@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from wardflow.schemas import LONG, TEXT, record
 from wardflow.storage.files import get_files, put_files, write_text_files
 from wardflow.storage.folder import Folder
 from wardflow.storage.tables import AppendTable, KeyedTable
+from wardflow.storage.warehouse import Warehouse
 
 PAIR = record(k=TEXT, v=LONG)
 
@@ -103,6 +105,15 @@ def test_names_cannot_leave_their_folder(tmp_path):
         Folder(str(tmp_path)).write("a/../../b", b"")
 
 
+def test_a_cluster_is_never_given_a_machine_local_folder(tmp_path):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(cluster)
+    with pytest.raises(ValueError, match="full URI"):
+        Warehouse(cluster, str(tmp_path))
+
+
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     previous = session.shared_folder(spark)

@@ -196,6 +196,13 @@ def _classify(warehouse: Warehouse, options: Options) -> DataFrame:
     return jobs.classify_pictures(warehouse, stored_pictures(warehouse, options.prefix), options.model)
 
 
+@_command("compact")
+def _compact(warehouse: Warehouse, _: Options) -> None:
+    """Fold the recent changes into the tables, so that reading them is a plain scan."""
+    for table in (warehouse.patients, warehouse.runs, warehouse.catalog):
+        table.compact()
+
+
 @_command("alerts", _SINCE, _THRESHOLD, _arg("--severity", choices=alerts.SEVERITIES))
 def _alerts(warehouse: Warehouse, options: Options) -> DataFrame:
     """List the active alerts, most urgent first."""

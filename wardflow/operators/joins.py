@@ -1,10 +1,13 @@
-"""Joins that tolerate a hot key."""
+"""Joins that tolerate a hot key, or a table far larger than the change made to it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 1024**2
+_BYTES_PER_ROW = 32
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `dimension` with one row per key of the same type.
@@ -21,3 +24,15 @@ def flag_members(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add a column telling whether a row's key is among `members`, a frame of distinct keys."""
     found = lookup(rows, members.withColumn(name, F.lit(True)), members.columns)
     return found.withColumn(name, F.col(name).isNotNull())
+
+
+def prefiltered(table: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Return at least the rows of `table` that have one of `keys`, a checkpointed frame of one text column.
+
+    Spark does not know the size of an intermediate result, so it shuffles a whole table even to join it to a
+    handful of rows. Here the keys are measured first. If they are small enough to broadcast, all other rows
+    are dropped right after the scan; if not, the table is left whole for the caller's join to shuffle.
+    """
+    (key,) = keys.columns
+    n_bytes = keys.select(F.sum(F.zeroifnull(F.octet_length(key)) + _BYTES_PER_ROW)).first()[0] or 0
+    return table.join(F.broadcast(keys), key, "left_semi") if n_bytes <= max_bytes else table

@@ -54,11 +54,12 @@ def save_report(report: dict, folder: Folder) -> None:
 
 def write_reports(evaluated: DataFrame, folder_uri: str) -> None:
     """Write each model's report into a subfolder of its own, given its test evaluation under both rules."""
+    root = Folder(folder_uri).uri
 
     def write(models: Iterator[dict]) -> None:
         for model in models:
             report = build_report(model["model_version"], model["by_rule"])
-            save_report(report, Folder(f"{folder_uri}/{model['subfolder']}"))
+            save_report(report, Folder(f"{root}/{model['subfolder']}"))
 
     figures = F.struct("rule", "accuracy", "macro_f1", "per_class", "matrix")
     by_model = evaluated.groupBy("model_version").agg(F.collect_list(figures).alias("by_rule"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.basics import list_length, or_empty
 from wardflow.functions.dates import iso_text
 from wardflow.operators.documents import radiographs_of
-from wardflow.operators.joins import flag_members
+from wardflow.operators.joins import flag_members, prefiltered
 from wardflow.schemas import CLASSIFICATION
 from wardflow.session import checkpointed
 from wardflow.storage.tables import Commit
@@ -20,13 +20,13 @@ log = logging.getLogger(__name__)
 def match_owners(pictures: DataFrame, documents: DataFrame) -> DataFrame:
     """Add whether each picture's patient `has_document`, and whether the picture `is_new` to that document.
 
-    Held keys are joined as rows. Searching the owner's list for each picture would be quadratic in a long list.
+    `pictures` are read more than once, so should be checkpointed, as ingestion returns them. Held keys are
+    joined as rows, since searching the owner's list for each picture would be quadratic in a long list.
     """
+    documents = _of_owners(documents, pictures)
     patient = F.col("external_id").alias("patient_external_id")
     held = radiographs_of(documents, "object_key").select(patient, "object_key").distinct()
-    matched = pictures.transform(flag_members, held, "is_held").transform(
-        flag_members, documents.select(patient), "has_document"
-    )
+    matched = flag_members(flag_members(pictures, held, "is_held"), documents.select(patient), "has_document")
     return checkpointed(matched.withColumn("is_new", F.col("has_document") & ~F.col("is_held")).drop("is_held"))
 
 
@@ -52,10 +52,15 @@ def attach_pictures(warehouse: Warehouse, matched: DataFrame, tag: str | None =
         "radiographies": F.concat(or_empty("radiographies"), "added"),
         "updated_at": warehouse.now(),
     }
-    documents = warehouse.patients.read().join(additions, "external_id").withColumns(changes).drop("added")
+    owners = _of_owners(warehouse.patients.read(), matched.where("is_new"))
+    documents = owners.join(additions, "external_id").withColumns(changes).drop("added")
     commit = warehouse.patients.upsert(documents, tag, {"added": F.sum(F.size("radiographies") - F.col("n_before"))})
 
     orphans = matched.where(~F.col("has_document"))
     noted = warehouse.note("attach_images", orphans, F.col("object_key"), "no such patient", tag)
     log.info("%d pictures attached, %d without a patient", commit.counts["added"], noted.counts["rows"])
     return commit
+
+
+def _of_owners(documents: DataFrame, pictures: DataFrame) -> DataFrame:
+    return prefiltered(documents, pictures.select(F.col("patient_external_id").alias("external_id")))

@@ -14,7 +14,7 @@ from wardflow.functions.decisions import (
 )
 from wardflow.operators.dedup import latest_per_key
 from wardflow.operators.documents import radiographs_of
-from wardflow.operators.joins import lookup
+from wardflow.operators.joins import lookup, prefiltered
 from wardflow.session import checkpointed
 from wardflow.storage.tables import Commit
 from wardflow.storage.warehouse import Warehouse
@@ -42,14 +42,10 @@ def write_classifications(warehouse: Warehouse, scores: DataFrame) -> Commit:
         "model_version",
         F.lit(THRESHOLD_RULE).alias("decision_rule"),
     )
-    documents = warehouse.patients.read()
+    documents, by_key = warehouse.patients.read(), scores.select("object_key", classification.alias("verdict"))
     # Each document gets a list of verdicts parallel to its radiographs, so both can be zipped in one pass.
-    verdicts = (
-        lookup(
-            radiographs_of(documents, "object_key"),
-            scores.select("object_key", classification.alias("verdict")),
-            ["object_key"],
-        )
+    verdicts = checkpointed(
+        lookup(radiographs_of(documents, "object_key"), by_key, ["object_key"])
         .groupBy("external_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "verdict")))["verdict"].alias("verdicts"))
         .where(F.exists("verdicts", F.isnotnull))
@@ -63,7 +59,8 @@ def write_classifications(warehouse: Warehouse, scores: DataFrame) -> Commit:
         "matched": F.transform("verdicts", F.isnotnull),
         "updated_at": warehouse.now(),
     }
-    return warehouse.patients.upsert(documents.join(verdicts, "external_id").withColumns(changes).drop("verdicts"))
+    owners = prefiltered(documents, verdicts.select("external_id"))
+    return warehouse.patients.upsert(owners.join(verdicts, "external_id").withColumns(changes).drop("verdicts"))
 
 
 def find_classification(documents: DataFrame, object_key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.basics import or_empty
 from wardflow.operators.documents import radiographs_of
 from wardflow.plans.radiographs import attach, browse, catalog, classifications, ingest
+from wardflow.session import checkpointed
 from wardflow.sources.folders import spread
 from wardflow.sources.tables import read_table, scratch_warehouse, table_path
 
@@ -27,7 +28,7 @@ def validate_image_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def attach_radiographs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach the folder's pictures to their patients, and list every radiograph of the written store."""
     warehouse = scratch_warehouse(spark, patients_from=sf_dir)
-    pictures = _pictures(spark, sf_dir).select(*_ENTRY, warehouse.now().alias("ingested_at"))
+    pictures = checkpointed(_pictures(spark, sf_dir).select(*_ENTRY, warehouse.now().alias("ingested_at")))
     changed = attach.attach_pictures(warehouse, attach.match_owners(pictures, warehouse.patients.read())).rows
     documents = warehouse.patients.read().join(changed.select("external_id", "n_before"), "external_id", "left")
     return (

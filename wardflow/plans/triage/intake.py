@@ -30,11 +30,11 @@ def register_walk_ins(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     is_valid = F.col("is_valid")
     forms = checkpointed(assess(requests).withColumn("day", F.date_format(F.to_date("received_at"), "yyyyMMdd")))
-    forms = lookup(forms, _last_numbers(warehouse.patients.read()), ["day"])
+    in_order = with_position(forms, ["received_at", "request_id"], within=["day", "is_valid"])
     number = F.zeroifnull("last_number") + F.col("position")
     has_number = is_valid & (number <= LAST_NUMBER)
     decided = checkpointed(
-        with_position(forms, ["received_at", "request_id"], within=["day", "is_valid"]).withColumns(
+        lookup(in_order, _last_numbers(warehouse.patients.read()), ["day"]).withColumns(
             {
                 "outcome": F.when(has_number, CREATED).when(is_valid, DAY_FULL).otherwise(INVALID),
                 "external_id": F.when(has_number, F.format_string("TRIAGE-%s-%04d", "day", number)),

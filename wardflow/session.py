@@ -47,6 +47,11 @@ def build_session(app_name: str = "wardflow", settings: Mapping[str, str] | None
     return spark
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder inside `spark.checkpoint.dir`, which every executor can reach.
 
@@ -55,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, ""), context.getCheckpointDir()
     if current is None or urlsplit(configured).path.rstrip("/") not in current:
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+        context.setCheckpointDir(configured or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -70,8 +75,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not runs_locally(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="wardflow-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -20,10 +20,11 @@ class Folder:
     """A location given as Spark takes it. Without a scheme it is a local or mounted path."""
 
     def __init__(self, uri: str):
-        self.uri = uri.rstrip("/")
-        parts = _URI.fullmatch(self.uri)
+        parts = _URI.fullmatch(uri.rstrip("/"))
+        self.has_scheme = parts is not None
+        self.uri = parts[0] if parts else os.path.abspath(uri)
         if parts is None or parts["scheme"] == "file":
-            self._files, self.path = fs.LocalFileSystem(), os.path.abspath(parts["path"] if parts else self.uri)
+            self._files, self.path = fs.LocalFileSystem(), parts["path"] if parts else self.uri
         else:
             scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
             self._files, root = fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
@@ -76,8 +77,8 @@ class Folder:
 class DraftFolder(Folder):
     """A new folder under a random name, which its maker may take back."""
 
-    def __init__(self, parent_uri: str):
-        self.name = uuid.uuid4().hex
+    def __init__(self, parent_uri: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(f"{parent_uri}/{self.name}")
 
     def discard(self) -> None:

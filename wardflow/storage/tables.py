@@ -7,7 +7,7 @@ A table takes one writer at a time.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from wardflow.operators.dedup import latest_per_key
 from wardflow.storage.folder import DraftFolder, Folder
 
 _ADOPTED, _SNAPSHOT, _CHANGE = "adopted", "snapshot", "change"
+_NO_TAG = "-"
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
@@ -47,11 +48,10 @@ class Commit:
 
 
 class _Marker(NamedTuple):
-    """The dot-separated parts of a marker file's name."""
+    """The dot-separated parts of a marker file's name. Folder names start with the number of their write."""
 
-    number: str
-    kind: str
     folder: str
+    kind: str
     tag: str
 
 
@@ -70,17 +70,17 @@ class _Table:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
         if self._markers():
             raise ValueError(f"{self.uri} already holds data")
-        self._mark(_ADOPTED, content=location)
+        self._log.write(".".join(_Marker(self._next_number(), _ADOPTED, _NO_TAG)), location)
 
     def has_commit(self, tag: str) -> bool:
         """Whether a write with this tag went through."""
         return any(marker.tag == tag for marker in self._markers())
 
     def _markers(self) -> list[_Marker]:
-        return [_Marker(*name.split(".", 3)) for name in self._log.names() if not name.startswith(".")]
+        return [_Marker(*name.split(".", 2)) for name in self._log.names() if not name.startswith(".")]
 
-    def _mark(self, kind: str, folder: str = "-", tag: str | None = None, content: str = "") -> None:
-        self._log.write(".".join([f"{len(self._markers()):010d}", kind, folder, tag or "-"]), content)
+    def _next_number(self) -> str:
+        return f"{len(self._markers()):010d}"
 
     def _scan(self, markers: Sequence[_Marker]) -> DataFrame:
         if not markers:
@@ -102,12 +102,12 @@ class _Table:
             return nothing
 
         # Observed in the writing stage, where Spark counts each partition once however often it is retried.
-        observation, draft = Observation(), DraftFolder(self.uri)
+        observation, draft = Observation(), DraftFolder(self.uri, self._next_number())
         rows.observe(observation, *[count.alias(name) for name, count in counts.items()]).write.parquet(draft.uri)
         if not observation.get.get("rows"):
             draft.discard()
             return nothing
-        self._mark(kind, draft.name, tag)
+        self._log.write(".".join(_Marker(draft.name, kind, tag or _NO_TAG)), "")
         return Commit(self.spark, draft.uri, rows.schema, observation.get)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ class AppendTable(_Table):
 class KeyedTable(_Table):
     """A table with one row per key, whose writes cost what they change rather than what the table holds."""
 
-    def __init__(self, spark: SparkSession, uri: str, schema: StructType, key: Sequence[str], max_changes: int = 16):
+    def __init__(self, spark: SparkSession, uri: str, schema: StructType, key: Sequence[str], max_changes: int = 64):
         super().__init__(spark, uri, schema)
         self.key = list(key)
         self.max_changes = max_changes
@@ -151,8 +151,7 @@ class KeyedTable(_Table):
         changed = self._scan(changes)
         untouched = base.join(changed.select(*self.key), self.key, "left_anti")
         if len(changes) > 1:
-            numbered = [self._scan([marker]).withColumn("_commit", F.lit(int(marker.number))) for marker in changes]
-            changed = latest_per_key(reduce(DataFrame.union, numbered), self.key, ["_commit"]).drop("_commit")
+            changed = latest_per_key(changed, self.key, [F.substring_index("_metadata.file_path", "/", -2)])
         return changed.unionByName(untouched)
 
     def upsert(self, rows: DataFrame, tag: str | None = None, counts: Mapping[str, Column] | None = None) -> Commit:
@@ -167,7 +166,8 @@ class KeyedTable(_Table):
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again."""
-        self._commit(self.read(), _SNAPSHOT)
+        if len(self._live_markers()) > 1:
+            self._commit(self.read(), _SNAPSHOT)
 
     def _live_markers(self) -> list[_Marker]:
         markers = self._markers()

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from wardflow import schemas
 from wardflow.functions.dates import at, utc_now
+from wardflow.session import runs_locally
+from wardflow.storage.folder import Folder
 from wardflow.storage.tables import AppendTable, Commit, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -28,8 +30,11 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, clock: Callable[[], datetime] = utc_now):
+        folder = Folder(root)
+        if not (folder.has_scheme or runs_locally(spark)):
+            raise ValueError(f"on a cluster the warehouse needs a full URI, got {root!r}")
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = folder.uri
         self.clock = clock
         self.patients = self.keyed_table("patients", schemas.PATIENT_DOCUMENT, ["external_id"])
         self.runs = self.keyed_table("runs", schemas.RUN, ["run_id"])

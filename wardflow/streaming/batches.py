@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.storage.tables import KeyedTable
 from wardflow.storage.warehouse import Warehouse
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -26,10 +28,21 @@ def start_stream(
     Spark saves a stateful stream's state while its batch is computed. Such a batch must be computed exactly
     once, even on a replay with nothing left to write, so its `write_batch` starts by checkpointing it.
     """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Spark switches adaptive execution off to plan a stateful batch. The joins that follow need it for hot keys.
+        conf = batch.sparkSession.conf
+        for_stream = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, warehouse.spark.conf.get(_ADAPTIVE))
+        try:
+            write_batch(batch, f"{job}-{batch_id}")
+        finally:
+            conf.set(_ADAPTIVE, for_stream)
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{job}-{batch_id}"))
+        .foreachBatch(run)
     )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

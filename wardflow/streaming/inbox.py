@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.basics import or_empty
 from wardflow.operators.dedup import group_by_hashed
-from wardflow.operators.joins import flag_members, lookup
+from wardflow.operators.joins import flag_members, lookup, prefiltered
 from wardflow.plans.audit.quality import record_quality
 from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.audit.runs import SUCCESS
@@ -54,7 +54,8 @@ def load_arrivals(warehouse: Warehouse, arrivals: DataFrame, tag: str) -> None:
     rejects = checkpointed(rejects)
     counts = checkpointed(drop_counts(loadable, _outcomes(documents, rejects)))
 
-    warehouse.patients.upsert(_merged_documents(documents, loadable, warehouse.patients.read()), tag)
+    stored = prefiltered(warehouse.patients.read(), documents.select("external_id"))
+    warehouse.patients.upsert(_merged_documents(documents, loadable, stored), tag)
     quarantine(warehouse, rejects, _run_id(), tag)
     record_quality(warehouse, counts, _run_id(), tag)
     warehouse.runs.upsert(_audit_records(drops, counts, warehouse.now()), tag)
