@@ -4,9 +4,8 @@ import json
 
 import pytest
 
+from tests.samples import ADMISSIONS, PATIENTS, form
 from tests.support import sample_folder, table_rows
-from tests.test_load import ADMISSIONS, PATIENTS
-from tests.test_triage import form
 from wardflow.cli import main
 
 
@@ -35,6 +34,9 @@ def test_from_raw_files_to_reports(wardflow, tmp_path):
 
     summary = wardflow("load", tmp_path / "inbox/1/patients.csv", admissions)
     assert {row["dimension"]: row["valid"] for row in summary} == {"patients": 2, "admissions": 1}
+    (latest,) = wardflow("status")
+    (status,) = wardflow("status", "--run-id", latest["run_id"])
+    assert (status["status"], status["patients_stored"], status["rejects_stored"]) == ("success", 2, 6)
     wardflow("compact")
     assert [row["trigger_type"] for row in wardflow("runs")] == ["manual", "watcher"]
     assert len(wardflow("quality")) == len(wardflow("quality", "--dimension", "patients")) == 2

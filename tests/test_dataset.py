@@ -119,6 +119,13 @@ def test_ratios_must_be_three_shares_of_one(frame, ratios):
         dataset.assign_splits(frame([], "path string, label string"), ratios=ratios)
 
 
+def test_weights_of_known_class_sizes(frame):
+    sizes = {"Normal": 10_192, "Pneumonia": 1_345, "COVID-19": 3_616}
+    labelled = frame([{"label": label} for label in Counter(sizes).elements()], "label string")
+    weights = dict(dataset.weigh_classes(labelled).select("n_train", "softened_weight").collect())
+    assert weights == pytest.approx({8_154: 0.5523, 1_076: 1.5204, 2_893: 0.9273}, abs=1e-4)
+
+
 def test_softened_weights_average_one_over_the_classes_with_pictures(frame):
     labelled = frame([{"label": "Normal"}] * 45 + [{"label": "COVID-19"}] * 5, "label string")
     weights = dataset.weigh_classes(labelled).select("n_train", "balanced_weight", "softened_weight").collect()

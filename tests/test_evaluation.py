@@ -40,6 +40,13 @@ def test_the_threshold_is_inclusive_and_ties_follow_class_order(frame):
     assert decided.collect() == list(expected.values())
 
 
+def test_metrics_of_a_known_matrix(frame):
+    matrix = [[907, 17, 95], [7, 125, 3], [59, 6, 296]]
+    (row,) = rows_of(metrics.evaluate(frame(cases_with(matrix), SCORE), metrics.production_rule(), []))
+    assert (row["accuracy"], row["macro_f1"]) == pytest.approx((0.8765676568, 0.8593802522))
+    assert row["per_class"][2]["recall"] == 296 / 361
+
+
 def test_macro_f1_leaves_out_a_class_that_never_occurs(frame):
     matrix = [[3, 1, 0], [0, 2, 0], [0, 0, 0]]
     (row,) = rows_of(metrics.evaluate(frame(cases_with(matrix), SCORE), metrics.production_rule(), []))

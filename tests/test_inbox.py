@@ -1,5 +1,9 @@
 """Reading delivered CSV text. All patients here are made up."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from tests.support import by_key
@@ -32,6 +36,16 @@ def test_fields_are_split_unquoted_and_padded(delivered):
     assert read_rows(files, "patients.csv").select(*PATIENT_COLUMNS).collect() == list(lines.values())
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_fields_survive_the_round_trip(delivered, quoting):
+    draw = random.Random(quoting)
+    rows = [["".join(draw.choices('a ,"\\é\t', k=draw.randrange(5))) for _ in PATIENT_COLUMNS] for _ in range(1_500)]
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([PATIENT_COLUMNS, *rows])
+    parsed = read_rows(delivered(text.getvalue()), "patients.csv").select(*PATIENT_COLUMNS)
+    assert parsed.collect() == [tuple(field or None for field in row) for row in rows]
+
+
 @pytest.mark.parametrize("n_lines", [0, LINES_PER_BLOCK, 2 * LINES_PER_BLOCK + 1])
 def test_every_line_of_a_long_file_is_read_once(delivered, n_lines):
     rows = read_rows(delivered("\n".join([HEADER, *map(str, range(n_lines))])), "patients.csv")

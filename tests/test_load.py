@@ -7,29 +7,16 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tests.samples import ADMISSIONS, PATIENTS
 from tests.support import by_key, encode_png, rows_of
 from wardflow.functions.clinical import age_on
 from wardflow.plans.audit.runs import open_run
 from wardflow.plans.export.bootstrap import bootstrap
 from wardflow.plans.export.load import load_export
+from wardflow.plans.patients.browse import holdings
 from wardflow.schemas import ADMISSION_COLUMNS, PATIENT_COLUMNS, PATIENT_DOCUMENT
 from wardflow.sources.csv_files import MissingColumnsError, read_csv
 
-PATIENTS = """\
-\ufeffname,external_id,desk,birth_date,gender,blood_type\r
-" Ana ""A"", Test ",HOSP-000001,3,1980-05-12,F,A+\r
-" Ana ""A"", Test ",HOSP-000001,4,1980-05-12,F,A+\r
-Ben Test,HOSP-000002,3,2001-02-30,M,O-\r
-Cy Test,HOSP-000003,3,12/05/1980\r
-"""
-ADMISSIONS = f"""\
-{",".join(ADMISSION_COLUMNS)}
-HOSP-000001,2025-03-10,,  UCI ,U07.1,,admitted
-HOSP-000001,2025-03-10,,UCI,U07.1,,admitted
-HOSP-000003,2025-03-11,,UCI,J18.9,,admitted
-HOSP-000001,2025-03-12,,UCI,,,gone
-"""
-
 
 @pytest.fixture
 def raw(tmp_path):
@@ -151,8 +138,11 @@ def test_starting_up_twice_changes_nothing(warehouse, raw):
     warehouse.clock = lambda: datetime(2030, 1, 1)
     warm = bootstrap(warehouse, str(raw))
 
-    keys = [radiograph["object_key"] for radiograph in after_cold[0]["HOSP-000001"]["radiographies"]]
-    assert keys == ["HOSP-000001/HOSP-000001_a.PNG", "HOSP-000001/HOSP-000001_b.png"]
+    keys = ["HOSP-000001/HOSP-000001_a.PNG", "HOSP-000001/HOSP-000001_b.png"]
+    assert sorted(holdings(warehouse.patients.read()).collect()) == [
+        ("HOSP-000001", 1, 2, keys, 2 * (raw / "images/scan.png").stat().st_size),
+        ("HOSP-000002", 0, 0, [], 0),
+    ]
     counts = ["images", "attached", "orphans", "added", "radiographies_total"]
     assert [start.summary.select(counts).first() for start in (cold, warm)] == [(3, 2, 1, 2, 2), (3, 2, 1, 0, 2)]
     assert (cold.run.trigger_type, warm.run, warehouse.runs.read().count()) == ("bootstrap", None, 1)

@@ -10,7 +10,7 @@ from wardflow import session
 from wardflow.schemas import LONG, TEXT, record
 from wardflow.storage.files import get_files, put_files, write_text_files
 from wardflow.storage.folder import Folder
-from wardflow.storage.tables import AppendTable, KeyedTable
+from wardflow.storage.tables import AppendTable, ConcurrentWriteError, KeyedTable
 from wardflow.storage.warehouse import Warehouse
 
 PAIR = record(k=TEXT, v=LONG)
@@ -46,6 +46,17 @@ def test_a_frame_keeps_the_version_it_read(spark, tmp_path, pairs):
     assert (held(before), held(table.read())) == ([("a", 1)], [("a", 2)])
 
 
+def test_an_update_based_on_an_overtaken_read_is_refused(spark, tmp_path, pairs):
+    ours, theirs = (KeyedTable(spark, str(tmp_path), PAIR, ["k"]) for _ in range(2))
+    ours.upsert(pairs(a=1))
+    stale = ours.read()
+    theirs.upsert(pairs(a=10))
+    with pytest.raises(ConcurrentWriteError):
+        ours.upsert(stale.withColumn("v", F.col("v") + 1))
+    ours.upsert(ours.read().withColumn("v", F.col("v") + 1))
+    assert held(theirs.read()) == [("a", 11)]
+
+
 def test_a_tag_is_committed_once(spark, tmp_path, pairs):
     table = AppendTable(spark, str(tmp_path), PAIR)
     written = [table.append(pairs(a=1), tag).counts["rows"] for tag in ("batch-0", "batch-0", "batch-1", None, None)]
@@ -83,7 +94,8 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path, pairs)
 
 
 def test_files_round_trip_under_their_names(frame, tmp_path):
-    files = [{"name": "p/tórax 1.png", "content": b"\x00\xff"}, {"name": "p/a.gz", "content": b"plain"}]
+    contents = {"p/tórax 1.png": b"\x00\xff", "p/a.gz": b"plain", "p/" + "long" * 99: b"1", "p/nul\0": b"2"}
+    files = [{"name": name, "content": content} for name, content in contents.items()]
     put_files(frame([*files, {"content": b"unnamed"}], "name string, content binary"), str(tmp_path), "name").collect()
     fetched = get_files(frame([*files, {"name": "absent"}], "name string"), tmp_path.as_uri(), "name")
 

@@ -3,26 +3,12 @@
 import json
 from datetime import datetime
 
+from tests.samples import RECEIVED, form
 from tests.support import by_key
 from wardflow.plans.triage.assessment import assess
 from wardflow.plans.triage.intake import register_walk_ins
 from wardflow.schemas import PATIENT_DOCUMENT, TRIAGE_REQUEST
 
-RECEIVED = datetime(2025, 2, 28, 10)
-HEALTHY = {
-    "temperature_celsius": 36.5,
-    "oxygen_saturation": 98,
-    "heart_rate": 70,
-    "respiratory_rate": 14,
-    "systolic_bp": 120,
-}
-
-
-def form(request_id, **changes):
-    vitals = {name: changes.pop(name, value) for name, value in HEALTHY.items()}
-    usual = {"received_at": RECEIVED, "name": "Ana Test", "gender": "F", "age": 40, "vital_signs": vitals}
-    return {"request_id": request_id, **usual, **changes}
-
 
 def assessed(frame, changes, *columns):
     forms = frame([form(number, **change) for number, change in enumerate(changes)], TRIAGE_REQUEST)
@@ -105,7 +91,16 @@ def test_intake_numbers_after_the_greatest_stored_id_until_the_day_is_full(wareh
         "triaged_at": early["received_at"],
         "source": "manual_triage",
         "rules_version": "1.0",
+        "request_id": 4,
     }
     rejects = warehouse.rejects.read().collect()
     refused = {json.loads(row.raw_data)["request_id"]: row.rejection_reason for row in rejects}
     assert refused == {1: "invalid gender", 3: "day full"}
+
+
+def test_a_request_that_comes_again_in_a_later_call_keeps_its_id(warehouse, frame):
+    register_walk_ins(warehouse, frame([form(2)], TRIAGE_REQUEST))
+    again = register_walk_ins(warehouse, frame([form(1), form(2)], TRIAGE_REQUEST))
+    ids = dict(again.select("request_id", "external_id").collect())
+    assert ids == {2: "TRIAGE-20250228-0001", 1: "TRIAGE-20250228-0002"}
+    assert warehouse.patients.read().count() == 2

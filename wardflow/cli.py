@@ -13,7 +13,7 @@ from wardflow.named_queries import named_queries
 from wardflow.plans.audit import quality, runs
 from wardflow.plans.evaluation.metrics import confusion_rows
 from wardflow.plans.export.bootstrap import bootstrap
-from wardflow.plans.export.load import load_export
+from wardflow.plans.export.load import load_export, load_status, load_summary
 from wardflow.plans.operations import alerts, overview
 from wardflow.plans.operations.activity import Activity
 from wardflow.plans.operations.daily_report import DailyReports
@@ -132,8 +132,13 @@ def _load(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load one export into the patient store."""
     files = options.patients_csv, options.admissions_csv
     run = load_export(warehouse, *files, options.trigger, options.run_id, multiline=options.multiline)
-    snapshots = warehouse.quality.read()
-    return snapshots.where(snapshots.run_id == run.run_id)
+    return load_summary(warehouse, run.run_id)
+
+
+@_command("status", _arg("--run-id", help="show how this run ended and what is stored, instead"))
+def _status(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show the most recently started load."""
+    return load_status(warehouse, options.run_id) if options.run_id else runs.newest_run(warehouse.runs.read())
 
 
 @_command("watch-inbox", _arg("folder"), _EVERY)

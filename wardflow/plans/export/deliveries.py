@@ -1,6 +1,6 @@
 """Treat each complete drop in the inbox as an export of its own, all drops in one plan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.plans.audit.quality import RATE_THRESHOLD, is_poor, with_rate
@@ -18,20 +18,28 @@ def read_delivered(warehouse: Warehouse, files: DataFrame, file_name: str) -> Da
     return read_rows(files, file_name)
 
 
-def complete_drops(files: DataFrame) -> DataFrame:
-    """One row per drop that has both files: when it was `ready_at`, and the `status` and error of its load."""
-    problems = F.array_join(F.sort_array(F.collect_set(header_problem())), "; ")
-    drops = (
-        inspect_headers(files.where(is_export_file()))
-        .groupBy("drop_id")
-        .agg(
-            (F.min("file_name") != F.max("file_name")).alias("complete"),
-            F.max("arrived_at").alias("ready_at"),
-            F.when(problems != "", F.concat(F.lit("MissingColumnsError: "), problems)).alias("error_message"),
-        )
+def with_drop_status(files: DataFrame) -> DataFrame:
+    """Keep the export files, given once each, and add their drop's `ready_at`, `status` and `error_message`.
+
+    All three are null while a drop lacks one of its two files. It has failed if either header is unusable.
+    """
+    pair = Window.partitionBy("drop_id")
+    problems = F.array_join(F.sort_array(F.collect_list(header_problem()).over(pair)), "; ")
+    verdict = {
+        "ready_at": F.max("arrived_at").over(pair),
+        "status": F.when(problems == "", SUCCESS).otherwise(FAILED),
+        "error_message": F.when(problems != "", F.concat(F.lit("MissingColumnsError: "), problems)),
+    }
+    is_complete = F.count("*").over(pair) == len(DIMENSIONS)
+    return inspect_headers(files.where(is_export_file())).select(
+        *files.columns, *[F.when(is_complete, value).alias(name) for name, value in verdict.items()]
     )
-    status = F.when(F.col("error_message").isNull(), SUCCESS).otherwise(FAILED)
-    return drops.where("complete").select("drop_id", "ready_at", status.alias("status"), "error_message")
+
+
+def complete_drops(files: DataFrame) -> DataFrame:
+    """One row per complete drop among the files of `with_drop_status`."""
+    one_per_drop = files.where((F.col("file_name") == PATIENTS_FILE) & F.col("status").isNotNull())
+    return one_per_drop.select("drop_id", "ready_at", "status", "error_message")
 
 
 def delivered_exports(files: DataFrame) -> Export:
@@ -48,7 +56,7 @@ def drop_counts(drops: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def backfill_quality(files: DataFrame, threshold: float = RATE_THRESHOLD) -> DataFrame:
     """The quality summary that each complete drop's load gives, and whether it would raise an alert."""
-    summary = with_rate(drop_counts(complete_drops(files), delivered_exports(files).outcomes()))
+    summary = with_rate(drop_counts(complete_drops(with_drop_status(files)), delivered_exports(files).outcomes()))
     figures = {name: F.col(name) for name in ("total", "valid", "rejected", "rejection_rate")}
     figures["would_alert"] = is_poor(threshold)
     loaded = F.col("status") == SUCCESS

@@ -4,11 +4,13 @@ import logging
 from datetime import date
 from pathlib import PurePosixPath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import schemas
-from wardflow.plans.audit.quality import COUNTS, record_quality
+from wardflow.operators.documents import store_totals
+from wardflow.operators.paging import row_count
+from wardflow.plans.audit.quality import COUNTS, FIGURES, record_quality
 from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.audit.runs import Run, audited_run
 from wardflow.plans.export.screening import Export, with_age
@@ -66,3 +68,25 @@ def load_export(
         run.records_rejected = refused["rows"]
     log.info("run %s processed %d records and rejected %d", run.run_id, run.records_processed, run.records_rejected)
     return run
+
+
+def load_summary(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """A load's written quality summary, each dimension beside the figures of the audit record."""
+    of_run = F.col("run_id") == run_id
+    summary = warehouse.quality.read().where(of_run).join(warehouse.runs.read().where(of_run), "run_id")
+    return summary.select("dimension", *FIGURES, "status", "records_processed", "records_rejected")
+
+
+def load_status(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """One row: how a run ended, and how much the warehouse holds now. This is what to check before a restart."""
+    run = warehouse.runs.read().where(F.col("run_id") == run_id)
+    return run.withColumn("store", store_totals(warehouse.patients.read())).select(
+        "status",
+        F.isnotnull("error_message").alias("has_error"),
+        "records_processed",
+        "records_rejected",
+        F.col("store.patients_total").alias("patients_stored"),
+        F.col("store.admissions_total").alias("admissions_stored"),
+        row_count(warehouse.rejects.read()).alias("rejects_stored"),
+        row_count(warehouse.quality.read()).alias("summaries_stored"),
+    )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.basics import or_empty
 from wardflow.functions.clinical import diagnosis_category
-from wardflow.operators.documents import admission_count, admissions_of, narrowed, radiographs_of
+from wardflow.operators.documents import admission_count, admissions_of, narrowed, radiograph_count, radiographs_of
 from wardflow.operators.ordering import scan_in_order
 from wardflow.operators.paging import MAX_PAGE_SIZE, page_number, row_count, take_page
 
@@ -31,6 +32,18 @@ def unfold_patient(documents: DataFrame, external_id: str) -> DataFrame:
     return patient.unionByName(admissions, allowMissingColumns=True).unionByName(radiographs, allowMissingColumns=True)
 
 
+def holdings(documents: DataFrame) -> DataFrame:
+    """What is held for each patient: the numbers of admissions and radiographs, and the latter's keys and bytes."""
+    sizes = F.array_compact(or_empty("radiographies.file_size_bytes"))
+    return documents.select(
+        "external_id",
+        admission_count().alias("n_admissions"),
+        radiograph_count().alias("n_radiographies"),
+        F.sort_array(or_empty("radiographies.object_key")).alias("object_keys"),
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("image_bytes"),
+    )
+
+
 def patients_page(documents: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
     """One page of patients in order of id, with the size of the whole store."""
     patients = documents.select("external_id", "name", "gender", admission_count().alias("n_admissions"))

@@ -3,7 +3,7 @@
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.basics import mapped
@@ -93,28 +93,18 @@ def assign_splits(pictures: DataFrame, seed: int = SEED, ratios: Ratios = RATIOS
 
 
 def weigh_classes(pictures: DataFrame, ratios: Ratios = RATIOS) -> DataFrame:
-    """One row per class, in class order: its split sizes and the training weights that offset imbalance.
+    """One row per class: its split sizes and the training weights that offset imbalance.
 
     `balanced_weight` gives every class the same total weight. `softened_weight` is its square root, scaled to
     average 1, which keeps a rare class from dominating. A class without training pictures has neither.
     """
-
-    def sized(n: Column, index: Column) -> Column:
-        sizes = [size.alias(name) for name, size in split_sizes(n, ratios).items()]
-        return F.struct(F.lit(list(CLASSES))[index].alias("label"), n.alias("n_images"), *sizes)
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def balanced(n_train: Column) -> Column:
-        return F.try_divide(total(F.col("classes.n_train")), n_train * len(CLASSES))
-
-    roots = F.array_compact(F.transform("classes.n_train", lambda n_train: F.sqrt(balanced(n_train))))
+    all_three = Window.partitionBy("sizes")
+    root = F.sqrt("balanced_weight")
     return (
         class_sizes(pictures)
-        .select(F.transform("sizes", sized).alias("classes"))
-        .select("classes", roots.alias("roots"), F.inline("classes"))
-        .withColumn("balanced_weight", balanced(F.col("n_train")))
-        .withColumn("softened_weight", F.try_divide(F.sqrt("balanced_weight") * F.size("roots"), total(F.col("roots"))))
-        .drop("classes", "roots")
+        .select("sizes", F.inline(F.arrays_zip(F.lit(list(CLASSES)), "sizes")).alias("label", "n_images"))
+        .withColumns(split_sizes(F.col("n_images"), ratios))
+        .withColumn("balanced_weight", F.try_divide(F.sum("n_train").over(all_three), F.col("n_train") * len(CLASSES)))
+        .withColumn("softened_weight", root / F.avg(root).over(all_three))
+        .drop("sizes")
     )

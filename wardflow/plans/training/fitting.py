@@ -100,7 +100,7 @@ def summarise_log(curve: DataFrame) -> DataFrame:
 
 def _epochs(pictures: DataFrame, settings: Settings) -> Iterator[tuple[Classifier, dict[str, float]]]:
     """Yield the model after each epoch with its figures. The pass that measures one epoch also trains the next."""
-    classes = weigh_classes(pictures).collect()
+    classes = sorted(weigh_classes(pictures).collect(), key=lambda row: CLASSES.index(row.label))
     n_train = sum(row.n_train for row in classes)
     if n_train == 0:
         raise ValueError("there is no usable training picture")

@@ -27,26 +27,33 @@ def register_walk_ins(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     A day's forms are numbered in order of arrival, after the greatest number stored for that day. A new id
     thus never equals a stored one, and no stored document changes. Forms beyond 9999 are refused as 'day full'.
+    A request that an earlier call registered keeps its id and is not inserted again.
     """
-    is_valid = F.col("is_valid")
-    forms = checkpointed(assess(requests).withColumn("day", F.date_format(F.to_date("received_at"), "yyyyMMdd")))
-    in_order = with_position(forms, ["received_at", "request_id"], within=["day", "is_valid"])
+    documents = warehouse.patients.read().where(F.col("external_id").startswith("TRIAGE-"))
+    registered = documents.select("triage.request_id", "external_id").dropna()
+    is_valid, is_new = F.col("is_valid"), F.col("is_new")
+    forms = checkpointed(
+        assess(requests)
+        .join(registered, "request_id", "left")
+        .withColumn("day", F.date_format(F.to_date("received_at"), "yyyyMMdd"))
+        .withColumn("is_new", is_valid & F.col("external_id").isNull())
+    )
+
+    in_order = with_position(forms, ["received_at", "request_id"], within=["day", "is_new"])
     number = F.zeroifnull("last_number") + F.col("position")
-    has_number = is_valid & (number <= LAST_NUMBER)
+    new_id = F.when(is_new & (number <= LAST_NUMBER), F.format_string("TRIAGE-%s-%04d", "day", number))
+    has_id = F.col("external_id").isNotNull()
     decided = checkpointed(
-        lookup(in_order, _last_numbers(warehouse.patients.read()), ["day"]).withColumns(
-            {
-                "outcome": F.when(has_number, CREATED).when(is_valid, DAY_FULL).otherwise(INVALID),
-                "external_id": F.when(has_number, F.format_string("TRIAGE-%s-%04d", "day", number)),
-            }
-        )
+        lookup(in_order, _last_numbers(documents), ["day"]).withColumn("external_id", F.coalesce("external_id", new_id))
     )
 
-    created = F.col("outcome") == CREATED
-    quarantine(warehouse, refused_forms(decided.where(~created)), F.lit(str(uuid.uuid4())))
-    warehouse.patients.upsert(new_documents(decided.where(created).select(*_document_fields()), warehouse.now()))
+    quarantine(warehouse, refused_forms(decided.where(~has_id)), F.lit(str(uuid.uuid4())))
+    patients = decided.where(has_id & is_new).select(*_document_fields())
+    warehouse.patients.upsert(new_documents(patients, warehouse.now()))
+
+    outcome = F.when(has_id, CREATED).when(is_valid, DAY_FULL).otherwise(INVALID)
     verdict = [F.when(is_valid, F.col(name)).alias(name) for name in VERDICT]
-    return decided.select("request_id", "outcome", "external_id", *verdict)
+    return decided.select("request_id", outcome.alias("outcome"), "external_id", *verdict)
 
 
 def refused_forms(assessed: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def _last_numbers(documents: DataFrame) -> DataFrame:
     external_id = F.col("external_id")
     parts = F.split(external_id, "-")
     return (
-        documents.where(external_id.startswith("TRIAGE-") & external_id.rlike(r"^TRIAGE-[0-9]{8}-[0-9]{4}\z"))
+        documents.where(external_id.rlike(r"^TRIAGE-[0-9]{8}-[0-9]{4}\z"))
         .groupBy(parts[1].alias("day"))
         .agg(F.max(parts[2].cast("int")).alias("last_number"))
     )
@@ -78,6 +85,7 @@ def _document_fields() -> list[Column | str]:
         F.col("received_at").alias("triaged_at"),
         F.lit(TRIAGE_SOURCE).alias("source"),
         F.lit(RULES_VERSION).alias("rules_version"),
+        "request_id",
     )
     name = F.regexp_replace("name", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
     return ["external_id", name.alias("name"), "birth_date", "gender", "blood_type", "age", triage.alias("triage")]

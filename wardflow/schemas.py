@@ -81,6 +81,7 @@ TRIAGE = record(
     triaged_at=TIME,
     source=TEXT,
     rules_version=TEXT,
+    request_id=LONG,
 )
 DELIVERIES = record(n_loads=LONG, last_ready_at=TIME, last_drop_id=LONG)
 

@@ -81,7 +81,7 @@ def _required() -> Column:
 
 
 def _split(files: DataFrame) -> DataFrame:
-    """Replace `content` by `lines`, `header` and `missing_columns`, all null for stray files."""
+    """Add `lines`, `header` and `missing_columns`, all null for stray files."""
     header = F.col("header")
     return (
         files.withColumn("lines", evaluated_once(F.when(is_export_file(), csv_lines(F.col("content")))))
@@ -90,5 +90,4 @@ def _split(files: DataFrame) -> DataFrame:
             "missing_columns",
             F.filter(_required(), lambda name: F.size(F.filter(header, lambda given: given == name)) != 1),
         )
-        .drop("content")
     )

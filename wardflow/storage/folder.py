@@ -1,5 +1,6 @@
 """Plain files on a local disk, HDFS or an object store."""
 
+import hashlib
 import os
 import posixpath
 import re
@@ -15,6 +16,8 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<pa
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_MAX_NAME_BYTES = 255
+
 
 class Folder:
     """A location given as Spark takes it. Without a scheme it is a local or mounted path."""
@@ -69,9 +72,10 @@ class Folder:
         self._files.move(draft, target)
 
     def _inside(self, name: str) -> str:
-        if ".." in name.split("/"):
+        parts = name.split("/") if name else []
+        if ".." in parts:
             raise ValueError(f"{name!r} leads out of {self.uri}")
-        return f"{self.path}/{name}" if name else self.path
+        return "/".join([self.path, *map(_storable, parts)])
 
 
 class DraftFolder(Folder):
@@ -84,3 +88,9 @@ class DraftFolder(Folder):
     def discard(self) -> None:
         """Remove the folder and what was written to it."""
         self._files.delete_dir(self.path)
+
+
+def _storable(name: str) -> str:
+    """The name itself, or its digest if a disk could not hold it."""
+    encoded = name.encode()
+    return name if len(encoded) <= _MAX_NAME_BYTES and b"\0" not in encoded else hashlib.sha256(encoded).hexdigest()

@@ -2,7 +2,7 @@
 
 Each write goes to a new folder and counts only once a marker file names it. Nothing is overwritten, so a job
 can read the table it is writing to, and a frame keeps showing the table as it was when it was read.
-A table takes one writer at a time.
+Jobs that update the same table should take turns: one that is overtaken fails rather than undo the other's work.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +22,10 @@ _ADOPTED, _SNAPSHOT, _CHANGE = "adopted", "snapshot", "change"
 _NO_TAG = "-"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to a keyed table between this job's read and its write."""
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
     """A few rows as a single partition that needs no Python worker."""
     if not rows:
@@ -61,6 +65,7 @@ class _Table:
         self.uri = uri
         self.schema = schema
         self._log = Folder(f"{uri}/_commits")
+        self._version_read: int | None = None
 
     def create(self) -> None:
         """Create the table, empty, if it is absent."""
@@ -95,6 +100,7 @@ class _Table:
     def _commit(
         self, rows: DataFrame, kind: str, tag: str | None = None, counts: Mapping[str, Column] | None = None
     ) -> Commit:
+        based_on, self._version_read = self._version_read, None
         rows = self._conformed(rows)
         counts = {"rows": F.count("*"), **(counts or {})}
         nothing = Commit(self.spark, None, rows.schema, dict.fromkeys(counts, 0))
@@ -104,9 +110,12 @@ class _Table:
         # Observed in the writing stage, where Spark counts each partition once however often it is retried.
         observation, draft = Observation(), DraftFolder(self.uri, self._next_number())
         rows.observe(observation, *[count.alias(name) for name, count in counts.items()]).write.parquet(draft.uri)
-        if not observation.get.get("rows"):
+        if observation.get["rows"] == 0:
             draft.discard()
             return nothing
+        if based_on not in (None, len(self._markers())):
+            draft.discard()
+            raise ConcurrentWriteError(f"{self.uri} was changed by another job; run this one again")
         self._log.write(".".join(_Marker(draft.name, kind, tag or _NO_TAG)), "")
         return Commit(self.spark, draft.uri, rows.schema, observation.get)
 
@@ -144,6 +153,7 @@ class KeyedTable(_Table):
 
     def read(self) -> DataFrame:
         """The current row of each key: the last snapshot, overlaid with the changes written since."""
+        self._version_read = len(self._markers())
         live = self._live_markers()
         base, changes = self._scan(live[:1]), live[1:]
         if not changes:
@@ -165,9 +175,9 @@ class KeyedTable(_Table):
         return commit
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading is a plain scan again."""
+        """Fold the changes into a new snapshot in key order: reading is a plain scan again, and lookups skip files."""
         if len(self._live_markers()) > 1:
-            self._commit(self.read(), _SNAPSHOT)
+            self._commit(self.read().orderBy(*self.key), _SNAPSHOT)
 
     def _live_markers(self) -> list[_Marker]:
         markers = self._markers()

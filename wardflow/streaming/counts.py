@@ -52,9 +52,10 @@ def count_admissions(warehouse: Warehouse, export: Export, every: str | None = N
     def write_batch(batch: DataFrame, tag: str) -> None:
         batch = checkpointed(flag_members(batch, patients, "known"))
         passed = F.col(REASON).isNull()
-        orphans = with_category(batch.where(passed & ~F.col("known"))).withColumn(REASON, F.lit(ORPHAN_REASON))
-        refused = [as_rejects(part.drop("known"), ADMISSIONS_FILE) for part in (batch.where(~passed), orphans)]
-        quarantine(warehouse, refused[0].union(refused[1]), F.lit(tag), tag)
+        failing = batch.where(~passed).drop("known")
+        orphans = batch.where(passed & ~F.col("known")).drop("known").withColumn(REASON, F.lit(ORPHAN_REASON))
+        rejects = as_rejects(failing, ADMISSIONS_FILE).union(as_rejects(with_category(orphans), ADMISSIONS_FILE))
+        quarantine(warehouse, rejects, F.lit(tag), tag)
 
         table = daily_admissions(warehouse)
         accepted = batch.where(passed & F.col("known"))

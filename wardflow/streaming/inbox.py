@@ -5,17 +5,19 @@ document remembers the drop it came from. A drop that turns up after a newer one
 nothing, so the store ends as if all drops had been loaded one by one in order of time.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.basics import or_empty
 from wardflow.operators.dedup import group_by_hashed
-from wardflow.operators.joins import flag_members, lookup, prefiltered
+from wardflow.operators.joins import lookup, prefiltered
 from wardflow.plans.audit.quality import record_quality
 from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.audit.runs import SUCCESS
-from wardflow.plans.export.deliveries import complete_drops, delivered_exports, drop_counts
+from wardflow.plans.export.deliveries import complete_drops, delivered_exports, drop_counts, with_drop_status
 from wardflow.plans.export.screening import with_age
 from wardflow.schemas import ADMISSIONS_FILE, BOOLEAN, INBOX_FILE, PATIENTS_FILE, PERSONAL_COLUMNS, record
 from wardflow.session import checkpointed
@@ -24,6 +26,8 @@ from wardflow.storage.tables import KeyedTable
 from wardflow.storage.warehouse import Warehouse
 from wardflow.streaming.batches import start_stream
 
+log = logging.getLogger(__name__)
+
 TRIGGER = "watcher"
 
 
@@ -44,13 +48,15 @@ def load_arrivals(warehouse: Warehouse, arrivals: DataFrame, tag: str) -> None:
     if ledger.has_commit(tag):
         return
     known = ledger.read()
-    new = arrivals.where(is_export_file()).dropDuplicates(ledger.key).join(known, ledger.key, "left_anti")
-    waiting = known.where(~F.col("processed")).drop("processed")
-    files = checkpointed(waiting.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True))))
+    distinct = arrivals.where(is_export_file()).repartition("drop_id").dropDuplicates(ledger.key)
+    new = distinct.join(known, ledger.key, "left_anti").withColumn("is_new", F.lit(True))
+    waiting = known.where(~F.col("processed")).drop("processed").withColumn("is_new", F.lit(False))
+    files = checkpointed(with_drop_status(new.unionByName(waiting)))
     drops = checkpointed(complete_drops(files))
 
-    loadable = drops.where(F.col("status") == SUCCESS)
-    documents, rejects = delivered_exports(files.join(loadable, "drop_id", "left_semi")).documents_and_rejects()
+    is_loadable = F.col("status") == SUCCESS
+    loadable = drops.where(is_loadable)
+    documents, rejects = delivered_exports(files.where(is_loadable)).documents_and_rejects()
     rejects = checkpointed(rejects)
     counts = checkpointed(drop_counts(loadable, _outcomes(documents, rejects)))
 
@@ -58,11 +64,14 @@ def load_arrivals(warehouse: Warehouse, arrivals: DataFrame, tag: str) -> None:
     warehouse.patients.upsert(_merged_documents(documents, loadable, stored), tag)
     quarantine(warehouse, rejects, _run_id(), tag)
     record_quality(warehouse, counts, _run_id(), tag)
-    warehouse.runs.upsert(_audit_records(drops, counts, warehouse.now()), tag)
+    n_loaded = {"loaded": F.count_if(is_loadable)}
+    audited = warehouse.runs.upsert(_audit_records(drops, counts, warehouse.now()), tag, n_loaded).counts
+    log.info("%s loaded %d of %d complete drops", tag, audited["loaded"], audited["rows"])
 
     # The ledger comes last, so that until here a replay finds the same files waiting.
-    files = flag_members(files, drops.select("drop_id"), "processed").where(F.col("is_new") | F.col("processed"))
-    ledger.upsert(files.withColumn("content", F.when(~F.col("processed"), F.col("content"))).drop("is_new"), tag)
+    processed = F.col("status").isNotNull()
+    entry = [F.when(~processed, F.col("content")).alias("content"), processed.alias("processed")]
+    ledger.upsert(files.where(F.col("is_new") | processed).select(*ledger.key, "arrived_at", *entry), tag)
 
 
 def _run_id() -> Column:
