@@ -73,6 +73,7 @@ def test_from_pictures_to_classifications(wardflow, tmp_path):
 
 
 def test_a_named_query_can_be_written_as_parquet(wardflow, spark, tmp_path):
+    assert "triage_rule_hits" in [row["name"] for row in wardflow("queries")]
     assert wardflow("--output", tmp_path / "hits", "query", "triage_rule_hits", sample_folder("sf0.001")) == []
     assert spark.read.parquet(str(tmp_path / "hits")).count() == len(wardflow("triage-rules")) == 11
 

@@ -53,6 +53,15 @@ def test_one_group_is_numbered_by_many_tasks(spark, configure):
     assert max(n_rows for _, n_rows, _ in tasks) < 40_000 / 3
 
 
+def test_the_plan_stays_small_with_as_many_ranges_as_a_large_cluster_uses(spark, configure, tmp_path):
+    spark.range(30_000).select(F.struct("id", F.lit("unused")).alias("nested")).write.parquet(str(tmp_path / "rows"))
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    numbered = with_position(spark.read.parquet(str(tmp_path / "rows")).select("nested.id"), ["id"])
+
+    assert len(executed_plan(numbered)) < 1_000_000
+    assert numbered.where("position = id + 1").count() == 30_000
+
+
 def test_a_hot_key_is_split_when_joined_to_a_deduplicated_dimension(spark, configure):
     configure(
         {

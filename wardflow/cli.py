@@ -27,11 +27,12 @@ from wardflow.plans.training.dataset import check_layout
 from wardflow.plans.training.fitting import WEIGHT_MODES, Settings, read_log
 from wardflow.plans.triage.assessment import rule_catalogue
 from wardflow.plans.triage.intake import register_walk_ins
-from wardflow.schemas import TRIAGE_REQUEST
+from wardflow.schemas import TEXT, TRIAGE_REQUEST, record
 from wardflow.session import build_session
 from wardflow.sources.folders import read_folder, spread, stream_folder
 from wardflow.sources.inbox import drops_in
 from wardflow.storage.folder import Folder
+from wardflow.storage.tables import literal_rows
 from wardflow.storage.warehouse import Warehouse
 from wardflow.streaming.images import ingest_images
 from wardflow.streaming.inbox import watch_inbox
@@ -272,7 +273,14 @@ def _list(warehouse: Warehouse, options: Options) -> DataFrame:
     return _LISTS[options.what](warehouse.patients.read(), options.limit, options.offset)
 
 
-@_command("query", _arg("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s"), _arg("tables"))
+@_command("queries")
+def _queries(warehouse: Warehouse, _: Options) -> DataFrame:
+    """List the named queries and what each one does."""
+    listed = [{"name": name, "purpose": query.__doc__} for name, query in named_queries().items()]
+    return literal_rows(warehouse.spark, listed, record(name=TEXT, purpose=TEXT))
+
+
+@_command("query", _arg("name", choices=sorted(named_queries()), metavar="name"), _arg("tables"))
 def _query(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
     return named_queries()[options.name](warehouse.spark, options.tables)

@@ -44,5 +44,5 @@ def json_object(*columns: Column | str) -> Column:
 
 
 def evaluated_once(costly: Column) -> Column:
-    """`costly`, behind a generator so that Catalyst does not copy it into each later filter on the result."""
+    """`costly`, behind a generator so that Catalyst does not copy it into each later use of the result."""
     return F.explode(F.array(costly))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wardflow.functions.basics import evaluated_once
+
 # Sampled ranges vary in size; several per shuffle partition even that out.
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 65_536
@@ -55,13 +57,13 @@ def scan_in_order(
     # A struct lets null group keys match in the join below.
     ranged = ranged.withColumn("_slice", F.struct(F.struct(*within).alias("group"), "_range"))
 
-    summary = ranged.groupBy("_slice").agg(
+    summary = ranged.groupBy("_range", "_slice").agg(
         *[F.sum(value).alias(name) for name, value in {**running, **totals}.items()],
         *[F.min_by(value, F.struct(*order)).alias(name) for name, value in following.items()],
     )
     # These windows see one row per range, so at most MAX_RANGES rows of a group.
     group = Window.partitionBy("_slice.group")
-    across = group.orderBy("_slice._range")
+    across = group.orderBy("_range")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(
         *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in running],
@@ -69,10 +71,10 @@ def scan_in_order(
         *[F.lead(name).over(across).alias(name) for name in following],
     )
 
-    inside = Window.partitionBy("_slice").orderBy(*order)
+    inside = Window.partitionBy("_range", "_slice").orderBy(*order)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carry = F.col("_carry")
-    return ranged.join(summary.select("_slice", carried.alias("_carry")), "_slice").select(
+    return ranged.join(summary.select("_range", "_slice", carried.alias("_carry")), ["_range", "_slice"]).select(
         *rows.columns,
         *[(carry[name] + F.sum(value).over(so_far)).alias(name) for name, value in running.items()],
         *[carry[name].alias(name) for name in totals],
@@ -87,20 +89,27 @@ def _with_sampled_ranges(rows: DataFrame, order: Sequence[Column | str]) -> Data
     """Add `_range`: how many of a bounded, random choice of keys lie at or before the row's own key."""
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     keyed = rows.withColumn("_key", F.struct(*[part.alias(f"k{i}") for i, part in enumerate(parts)]))
-
-    conf = rows.sparkSession.conf
+    fences, list_type = _draw_fences(keyed), ArrayType(keyed.schema["_key"].dataType)
+
+    # A binary search with one step per level, which Spark compiles, as it would not a lambda. Each level
+    # holds only the fences that it can be asked about, and adds one bit to the range. It uses the bits before
+    # it twice, so inlining the levels would double the plan with each.
+    ranged, so_far = keyed.withColumn("_range", F.lit(0)), F.col("_range")
+    for level in reversed(range(len(fences).bit_length())):
+        asked = F.from_json(F.lit(f"[{','.join(fences[2**level - 1 :: 2 ** (level + 1)])}]"), list_type)
+        is_past = F.get(asked, so_far) <= F.col("_key")
+        ranged = ranged.withColumn("_range", evaluated_once(so_far * 2 + F.when(is_past, 1).otherwise(0)))
+    return ranged.drop("_key")
+
+
+def _draw_fences(keyed: DataFrame) -> list[str]:
+    """Fewer than MAX_RANGES random keys, in order and as JSON. One pass deals keys into slots and keeps one each."""
+    conf = keyed.sparkSession.conf
     partitions = int(
         conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or conf.get("spark.sql.shuffle.partitions")
     )
     n_fences = min(partitions * RANGES_PER_PARTITION, MAX_RANGES) - 1
     draw = F.xxhash64("_key")
-    drawn = keyed.groupBy(F.pmod(draw, n_fences)).agg(F.to_json(F.min_by("_key", draw)).alias("fence")).collect()
-    listed = "[" + ",".join(row.fence for row in drawn) + "]"
-    fences = F.sort_array(F.from_json(F.lit(listed), ArrayType(keyed.schema["_key"].dataType)))
-
-    def narrow(passed: Column, step: Column) -> Column:
-        return F.when(F.get(fences, passed + step - 1) <= F.col("_key"), passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(n_fences.bit_length()))]
-    return keyed.withColumn("_range", F.aggregate(F.lit(steps), F.lit(0), narrow)).drop("_key")
+    drawn = keyed.groupBy(F.pmod(draw, n_fences)).agg(F.min_by("_key", draw).alias("fence"))
+    return [row[0] for row in drawn.orderBy("fence").limit(n_fences).select(F.to_json("fence")).collect()]

@@ -14,6 +14,7 @@ _QUANTILE_ACCURACY = 10_000
 
 # With this many counters the error stays below 0.00022 of the rows. A cut halfway between the share that
 # must be reported (0.001) and the share that must not (0.0005) is therefore right on both sides.
+# Fewer than 2,000 ids can be above it.
 _TRACKED_IDS = 10_000
 _FREQUENT_SHARE = 0.00075
 _MOST_FREQUENT_IDS = 2_000

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.basics import decimals, json_object
+from wardflow.functions.basics import decimals, json_object, mapped
 from wardflow.functions.dates import newest_first
 from wardflow.functions.triage_rules import LEVELS, SEVERE, level_counts
 from wardflow.operators.documents import store_totals
@@ -18,7 +18,7 @@ from wardflow.operators.ordering import with_position
 from wardflow.plans.audit.quality import FIGURES, RATE_THRESHOLD, closing_quality, is_poor, latest_value
 from wardflow.plans.audit.runs import FAILED
 from wardflow.plans.operations.activity import Activity
-from wardflow.plans.operations.alerts import derive_alerts
+from wardflow.plans.operations.alerts import SEVERITIES, derive_alerts
 from wardflow.schemas import DIMENSIONS, RUN
 from wardflow.session import checkpointed
 from wardflow.storage.files import write_text_files
@@ -128,7 +128,8 @@ class DailyReports:
 
     def _alert_lines(self) -> DataFrame:
         order = ["urgency", "created_at", "source_id", "serial"]
-        line = F.format_string(_ALERT_LINE, F.upper("severity"), "title", "source", "source_id")
+        severity = mapped(F.col("severity"), {name: name.upper() for name in SEVERITIES})
+        line = F.format_string(_ALERT_LINE, severity, "title", "source", "source_id")
         lines = self._alerts().select("day", *order, line.alias("line"))
         quiet_days = self._days.where(F.col("n_alerts") == 0).select("day", F.lit(1), F.lit(_NO_ALERTS))
         numbered = with_position(lines, order, within=["day"], name="line_no")
