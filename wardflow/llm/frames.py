@@ -1,7 +1,7 @@
 """Column helpers, and the tables in which operators keep their intermediate results."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Self
 
@@ -38,6 +38,11 @@ def hashed_into(n_parts: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_parts))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Spark would compute it anew at each use inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 class Workspace:
     """A new folder under `spark.checkpoint.dir` for one operator's intermediate tables, removed on leaving the block.
 

@@ -4,16 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.language_id import identify_languages, train_language_filters
+from wardflow.llm.language_model import score_documents, train_language_model
+from wardflow.llm.lattice import PieceModel
+from wardflow.llm.licenses import scan_licenses, train_license_model
 from wardflow.llm.mixing import cyclic_weights, plan_mix
 from wardflow.llm.packing import pack_pieces
+from wardflow.llm.projection_forest import embedding_components
+from wardflow.llm.quality import measure_texts, score_quality, train_quality_model
 from wardflow.llm.repeated_passages import find_repeated_passages
 from wardflow.llm.tokenization import tokenize_into_pieces, tokenizer_file
 from wardflow.llm.weighted_minhash import near_duplicate_classes
+from wardflow.session import checkpointed
 from wardflow.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SCORING_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
@@ -33,6 +40,35 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 or more within its label, and the component that they form."""
+    return embedding_components(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document by subwords and by whole words, learned from six sevenths of them."""
+    docs, held_out = read_corpus_table(spark, sf_dir), _in_fold(2, of=7)
+    vocabulary = PieceModel.from_sentencepiece(tokenizer_file(SCORING_VOCABULARY))
+    model = train_language_model(docs.where(~held_out), vocabulary)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from two thirds of the labels."""
+    measured, held_out = checkpointed(measure_texts(read_corpus_table(spark, sf_dir))), _in_fold(1, of=3)
+    model = train_quality_model(measured, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    return score_quality(measured, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence families that each document states, with the paragraphs that state them."""
+    docs = read_corpus_table(spark, sf_dir)
+    return scan_licenses(docs, train_license_model(docs))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, with sources weighing 5, 2, 1 in turn."""
     docs = read_corpus_table(spark, sf_dir)
