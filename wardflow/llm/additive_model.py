@@ -103,12 +103,14 @@ def _boost(
 
 
 def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of the best greedy tree over a table's cells, as a table."""
+    """The Newton step of a tree over a table's cells, as a table."""
     best_gain, best_split = _gain(slopes.sum(), curvatures.sum()), None
     for axis in range(slopes.ndim if depth else 0):
-        across = tuple(other for other in range(slopes.ndim) if other != axis)
-        slope, curvature = slopes.sum(across).cumsum(), curvatures.sum(across).cumsum()
-        gains = (_gain(slope, curvature) + _gain(slope[-1] - slope, curvature[-1] - curvature))[:-1]
+        along = (np.moveaxis(table, axis, 0).reshape(table.shape[axis], -1) for table in (slopes, curvatures))
+        corners = _gain(*map(_quadrants, along))
+        # An interaction shows only after two cuts, so the first is judged by the best cuts across that can follow.
+        across = slice(None) if depth > 1 else slice(-1, None)
+        gains = (corners[::2] + corners[1::2])[:, :-1, across].max(axis=2).sum(axis=0)
         if len(gains) and gains.max() > best_gain:
             best_gain, best_split = gains.max(), ([gains.argmax() + 1], axis)
     if best_split is None:

@@ -57,9 +57,9 @@ class LanguageFilters:
         by_chance = self.false_positive_rates[:, None]
         coverage = (hits / np.maximum(n_grams, 1) - by_chance) / np.maximum(1 - by_chance, 1e-9)
         # A last row stands for "undetermined". It wins only without a letter or without any language.
-        coverage = np.vstack([np.where(has_letter, coverage, -np.inf), np.full(len(texts), np.finfo(float).min)])
+        coverage = np.vstack([np.where(has_letter, coverage.clip(0, 1), -np.inf), np.zeros(len(texts))])
         names = pa.array([*self.languages, UNDETERMINED]).take(coverage.argmax(axis=0))
-        return pa.StructArray.from_arrays([names, pa.array(coverage.max(axis=0).clip(0, 1))], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(coverage.max(axis=0))], ["lang_pred", "score"])
 
 
 def train_language_filters(

@@ -8,7 +8,7 @@ held out, to calibrate the probabilities by a temperature and an offset for `unk
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 
@@ -25,12 +25,15 @@ _SPARSITY = 2e-5
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """`weights` has the n-grams that matter, with one value per class; `templates` has each notice's word pairs."""
+    """`weights` has the n-grams that matter, with one value per class.
+
+    A template is a notice's word pairs in up to two parts: the wording that most families share, and the rest.
+    """
 
     classes: tuple[str, ...]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, list[list[list[str]]]]
 
 
 def words_and_pairs(paragraph: str) -> tuple[list[str], list[str]]:
@@ -42,7 +45,6 @@ def words_and_pairs(paragraph: str) -> tuple[list[str], list[str]]:
 def fit_license_model(notices: Mapping[str, Sequence[str]], prose: Sequence[str], seed: int = 0) -> LicenseModel:
     """Fit the families of `notices` against `prose`, from which paragraphs that hold a whole notice are left out."""
     classes, random = (UNKNOWN, *notices), np.random.default_rng(seed)
-    templates = {family: [words_and_pairs(notice)[1] for notice in texts] for family, texts in notices.items()}
     labelled = [notice for texts in notices.values() for notice in texts]
     grams = sorted({gram for text in (*labelled, *OTHER_SENTENCES) for part in words_and_pairs(text) for gram in part})
 
@@ -50,6 +52,8 @@ def fit_license_model(notices: Mapping[str, Sequence[str]], prose: Sequence[str]
     background = background[(background @ all_notices.T < all_notices.sum(axis=1)).all(axis=1)]
     by_family = [_presence(texts, grams) for texts in notices.values()]
     is_common = np.sum([rows.any(axis=0) for rows in by_family], axis=0) > max(len(notices) / 2, 1)
+    wording = set(compress(grams, is_common))
+    templates = {family: [_template(notice, wording) for notice in texts] for family, texts in notices.items()}
     others = np.tile(_presence(OTHER_SENTENCES, grams), (8, 1))
     examples = [np.vstack([background, others, all_notices * is_common])]
     examples += [_vary(rows, background, _presence(COPYRIGHT_LINES, grams), random) for rows in by_family]
@@ -65,6 +69,12 @@ def fit_license_model(notices: Mapping[str, Sequence[str]], prose: Sequence[str]
     return LicenseModel(classes, intercepts.tolist(), {grams[gram]: scaled[gram].tolist() for gram in used}, templates)
 
 
+def _template(notice: str, wording: set[str]) -> list[list[str]]:
+    words, pairs = words_and_pairs(notice)
+    grams = set(pairs or words)
+    return [sorted(part) for part in (grams & wording, grams - wording) if part]
+
+
 def _presence(paragraphs: Sequence[str], grams: list[str]) -> np.ndarray:
     columns = {gram: column for column, gram in enumerate(grams)}
     rows = np.zeros((len(paragraphs), len(grams)), np.float32)

@@ -6,8 +6,8 @@ LICENSE_NAMES = {
     "Apache": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache Software License"),
     "BSD": ("BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "BSD-style license", "New BSD License"),
     "ISC": ("ISC License",),
-    "MPL": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 1.1", "MPL 2.0"),
-    "GPL": ("GNU General Public License, version 3", "GNU General Public License v2.0", "GNU GPL", "GPLv2", "GPLv3"),
+    "MPL": ("Mozilla Public License", "Mozilla Public License Version 1.1", "MPL 2.0"),
+    "GPL": ("GNU General Public License", "GNU General Public License, version 2", "GNU GPL", "GPLv2", "GPLv3"),
     "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPLv3"),
     "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPLv3"),
     "CC-BY": ("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"),

@@ -43,9 +43,10 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: `doc_id`, its likeliest confirmed `license`, all confirmed `licenses`, and the `findings`.
 
-    A finding is a `paragraph` (from 0) whose `family` has `min_probability`. Its `similarity` is the share of the
-    closest template's word pairs that it contains, and from `min_similarity` it is `confirmed`. A document without
-    a confirmed finding, such as a null or empty one, is `unknown`. Ties go to the earlier paragraph and family.
+    A finding is a `paragraph` (from 0) whose `family` has `min_probability`. Its `similarity` is the share of word
+    pairs that it has from both the wording and the name in the closest template, and from `min_similarity` it is
+    `confirmed`. A document without a confirmed finding, such as a null or empty one, is `unknown`. Ties go to the
+    earlier paragraph and family, and repeated rows get the same answer.
     """
 
     def finding(paragraph: Column, place: Column) -> Column:
@@ -107,9 +108,11 @@ def _classify(grams: Column, model: LicenseModel) -> Column:
 
 
 def _template_similarity(grams: Column, family: Column, model: LicenseModel) -> Column:
-    templates = _constant(model.templates, "map<string, array<array<string>>>")[family]
-    shares = F.transform(templates, lambda pairs: F.try_divide(F.size(F.array_intersect(grams, pairs)), F.size(pairs)))
-    return F.zeroifnull(F.array_max(shares))
+    def contained(part: Column) -> Column:
+        return F.size(F.array_intersect(grams, part)) / F.size(part)
+
+    templates = _constant(model.templates, "map<string, array<array<array<string>>>>")[family]
+    return F.zeroifnull(F.array_max(F.transform(templates, lambda parts: F.array_min(F.transform(parts, contained)))))
 
 
 def _constant(value: object, data_type: str) -> Column:

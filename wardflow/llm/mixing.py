@@ -48,8 +48,7 @@ class MixSettings:
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights of `cycle` over and over."""
-    sources = checkpointed(docs.select("source").distinct())
-    numbered = with_position(sources, [F.col("source").isNull(), "source"])
+    numbered = with_position(docs.select("source").distinct(), [F.col("source").isNull(), "source"])
     weight = F.lit([float(value) for value in cycle])[((F.col("position") - 1) % len(cycle)).cast("int")]
     return numbered.select("source", weight.alias("weight"))
 
