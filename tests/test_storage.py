@@ -5,9 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import by_key
+from tests.support import by_key, rows_of
 from wardflow import session
+from wardflow.plans.evaluation.reports import write_reports
+from wardflow.plans.training.jobs import train_model
 from wardflow.schemas import LONG, TEXT, record
+from wardflow.sources.folders import read_folder
 from wardflow.storage.files import get_files, put_files, write_text_files
 from wardflow.storage.folder import Folder
 from wardflow.storage.tables import AppendTable, ConcurrentWriteError, KeyedTable
@@ -38,6 +41,28 @@ def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(spark, tmp_pa
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
 
 
+def test_small_changes_are_merged_without_rewriting_the_large_table(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["k"], max_changes=2)
+    table.upsert(pairs(**{f"k{n}": 0 for n in range(100)}))
+    base = set(table.read().inputFiles())
+    for n in range(1, 5):
+        table.upsert(pairs(k0=n, **{f"k{n}": n}))
+
+    assert base < set(table.read().inputFiles())
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+    assert held(table.read().where("v > 0")) == [("k0", 4), ("k1", 1), ("k2", 2), ("k3", 3), ("k4", 4)]
+
+
+def test_an_append_table_stays_small_and_remembers_its_tags(spark, tmp_path, pairs):
+    table = AppendTable(spark, str(tmp_path), PAIR, max_changes=3)
+    for n in [*range(8), 0, 7]:
+        table.append(pairs(a=n), f"runs/{n}.x")
+
+    current_log = tmp_path / "_commits" / (tmp_path / "_commits/current").read_text()
+    assert held(table.read()) == [("a", n) for n in range(8)]
+    assert len(list(current_log.iterdir())) <= 3 and table.counts_of("runs/0.x") == {"rows": 1}
+
+
 def test_a_frame_keeps_the_version_it_read(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["k"])
     table.upsert(pairs(a=1))
@@ -93,14 +118,20 @@ def test_adopted_data_is_read_in_place_and_never_changed(spark, tmp_path, pairs)
         table.adopt(original)
 
 
-def test_files_round_trip_under_their_names(frame, tmp_path):
+def test_files_round_trip_under_their_names_or_the_reported_substitute(frame, tmp_path):
     contents = {"p/tórax 1.png": b"\x00\xff", "p/a.gz": b"plain", "p/" + "long" * 99: b"1", "p/nul\0": b"2"}
+    contents["deep/" * 60 + "but short"] = b"3"
     files = [{"name": name, "content": content} for name, content in contents.items()]
-    put_files(frame([*files, {"content": b"unnamed"}], "name string, content binary"), str(tmp_path), "name").collect()
-    fetched = get_files(frame([*files, {"name": "absent"}], "name string"), tmp_path.as_uri(), "name")
+    given = frame([*files, {"content": b"unnamed"}], "name string, content binary")
+    stored = rows_of(put_files(given, str(tmp_path), "name"))[:-1]
+    wanted = frame([*stored, {"name": "absent"}], "name string, stored_as string")
+    fetched = get_files(wanted.select("name", F.coalesce("stored_as", "name").alias("at")), tmp_path.as_uri(), "at")
 
+    assert [row["stored_as"] is not None for row in stored] == [False, False, True, True, False]
+    assert sorted(file.name for file in (tmp_path / "p").iterdir()) == ["a.gz", "tórax 1.png"]
     assert (tmp_path / "p/a.gz").read_bytes() == b"plain"
-    assert by_key(fetched, "name") == {file["name"]: file for file in [*files, {"name": "absent", "content": None}]}
+    expected = [*files, {"name": "absent", "content": None}]
+    assert by_key(fetched.drop("at"), "name") == {file["name"]: file for file in expected}
 
 
 def test_a_text_file_is_assembled_in_order_across_arrow_batches(spark, tmp_path):
@@ -122,8 +153,19 @@ def test_a_cluster_is_never_given_a_machine_local_folder(tmp_path):
     cluster = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
-    with pytest.raises(ValueError, match="full URI"):
-        Warehouse(cluster, str(tmp_path))
+    rows = SimpleNamespace(sparkSession=cluster)
+    uses = [
+        lambda folder: Warehouse(cluster, folder),
+        lambda folder: read_folder(cluster, folder),
+        lambda folder: put_files(rows, folder, "name"),
+        lambda folder: get_files(rows, folder, "name"),
+        lambda folder: write_text_files(rows, folder, []),
+        lambda folder: write_reports(rows, folder),
+        lambda folder: train_model(SimpleNamespace(spark=cluster), rows, folder),
+    ]
+    for use in uses:
+        with pytest.raises(ValueError, match="full URI"):
+            use(str(tmp_path))
 
 
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark, configure, tmp_path):

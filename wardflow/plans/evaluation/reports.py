@@ -3,14 +3,16 @@
 import json
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.functions.decisions import ARGMAX_RULE, CLASSES, COVID_THRESHOLD, THRESHOLD_RULE
-from wardflow.schemas import DOUBLE, LONG, record
+from wardflow.schemas import DOUBLE, LONG, TEXT, record
 from wardflow.storage.files import for_each_partition, get_files
-from wardflow.storage.folder import Folder
+from wardflow.storage.folder import Folder, folder_for_tasks
+from wardflow.storage.tables import literal_rows
 
 METRICS_FILE = "metrics.json"
 MARKDOWN_FILE = "report.md"
@@ -54,10 +56,10 @@ def save_report(report: dict, folder: Folder) -> None:
 
 def write_reports(evaluated: DataFrame, folder_uri: str) -> None:
     """Write each model's report into a subfolder of its own, given its test evaluation under both rules."""
-    root = Folder(folder_uri).uri
+    root = folder_for_tasks(evaluated.sparkSession, folder_uri).uri
 
-    def write(models: Iterator[dict]) -> None:
-        for model in models:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        for model in (row for batch in batches for row in batch.to_pylist()):
             report = build_report(model["model_version"], model["by_rule"])
             save_report(report, Folder(f"{root}/{model['subfolder']}"))
 
@@ -71,23 +73,14 @@ def read_reports(models: DataFrame, folder_uri: str) -> DataFrame:
 
     `per_class` lists the classes' metrics in class order. All figures are null unless the report is ok.
     """
-    wanted = models.select("model_version", F.concat(_subfolder(), F.lit(f"/{METRICS_FILE}")).alias("file"))
-    saved = get_files(wanted, folder_uri, "file").withColumn(
-        "report", F.from_json(F.col("content").cast("string"), _SAVED_METRICS)
-    )
-    per_class = F.transform(
-        F.lit(list(CLASSES)), lambda label: F.try_element_at("report.per_class", label).withField("label", label)
-    )
-    figures = {"accuracy": F.col("report.accuracy"), "macro_f1": F.col("report.macro_f1"), "per_class": per_class}
-    is_whole = (figures["accuracy"] + figures["macro_f1"]).isNotNull() & F.forall(
-        per_class, lambda entry: entry["recall"].isNotNull() & entry["support"].isNotNull()
-    )
-    status = F.when(F.col("content").isNull(), MISSING).when(is_whole, READABLE).otherwise(CORRUPT)
-    return saved.select(
-        "model_version",
-        status.alias("report_status"),
-        *[F.when(is_whole, figure).alias(name) for name, figure in figures.items()],
-    )
+    file = F.concat(_subfolder(), F.lit(f"/{METRICS_FILE}"))
+    return _read_metrics(models.select("model_version", file.alias("file")), folder_uri)
+
+
+def read_report(spark: SparkSession, folder_uri: str, model_version: str) -> DataFrame:
+    """Like `read_reports`, for the one report that lies in a folder itself, as in that of a trained model."""
+    wanted = {"model_version": model_version, "file": METRICS_FILE}
+    return _read_metrics(literal_rows(spark, [wanted], record(model_version=TEXT, file=TEXT)), folder_uri)
 
 
 def health(reports: DataFrame) -> DataFrame:
@@ -106,6 +99,25 @@ def health(reports: DataFrame) -> DataFrame:
     )
 
 
+def _read_metrics(wanted: DataFrame, folder_uri: str) -> DataFrame:
+    saved = get_files(wanted, folder_uri, "file").withColumn(
+        "report", F.from_json(F.col("content").cast("string"), _SAVED_METRICS)
+    )
+    per_class = F.transform(
+        F.lit(list(CLASSES)), lambda label: F.try_element_at("report.per_class", label).withField("label", label)
+    )
+    figures = {"accuracy": F.col("report.accuracy"), "macro_f1": F.col("report.macro_f1"), "per_class": per_class}
+    is_whole = (figures["accuracy"] + figures["macro_f1"]).isNotNull() & F.forall(
+        per_class, lambda entry: entry["recall"].isNotNull() & entry["support"].isNotNull()
+    )
+    status = F.when(F.col("content").isNull(), MISSING).when(is_whole, READABLE).otherwise(CORRUPT)
+    return saved.select(
+        "model_version",
+        status.alias("report_status"),
+        *[F.when(is_whole, figure).alias(name) for name, figure in figures.items()],
+    )
+
+
 def _markdown_lines(report: dict) -> Iterator[str]:
     yield f"# Evaluation of {report['model_version']}\n"
     yield "All figures are from the test split. Rows are true classes; the last columns count their decisions.\n"
@@ -126,4 +138,5 @@ def _markdown_lines(report: dict) -> Iterator[str]:
 
 
 def _subfolder() -> Column:
-    return F.concat(F.lit("model-"), F.url_encode("model_version"))
+    """`model-<version>`, as nested folders where a version is longer than file systems allow for one name."""
+    return F.concat(F.lit("model-"), F.regexp_replace(F.url_encode("model_version"), "(.{200})(?=.)", "$1/-"))

@@ -119,6 +119,7 @@ CATALOG_ENTRY = record(
     file_size_bytes=LONG,
     sha256=TEXT,
     ingested_at=TIME,
+    stored_as=TEXT,
 )
 SCORE = record(
     score_id=LONG,

@@ -4,9 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 from urllib.parse import urlsplit
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,15 +23,10 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply only where the cluster or the launcher has made none.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# The settings below apply only where the cluster or the launcher has made none. Streams make these in any session.
+STREAM_DEFAULTS = {
     # One stand-in patient can own a third of a table: split its join partition even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches per department and month stay in a hash table instead of making Spark sort their input.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Lets a modest file still be read by several cores, one row group each.
-    "spark.sql.files.openCostInBytes": "512k",
     # Streams accept rows however late, so their state never expires and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,15 +34,36 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SQL_DEFAULTS = {
+    **STREAM_DEFAULTS,
+    "spark.sql.session.timeZone": "UTC",
+    # Sketches per department and month stay in a hash table instead of making Spark sort their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Lets a modest file still be read by several cores, one row group each.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def build_session(app_name: str = "wardflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with this library's defaults; the master and the resources come from the launcher."""
     spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make those of the settings that the session does not have yet."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, and return their results once all have ended."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def runs_locally(spark: SparkSession) -> bool:

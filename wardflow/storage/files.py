@@ -3,42 +3,53 @@
 Every write replaces a whole file with content that depends only on the rows, so tasks may be retried.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.storage.folder import Folder
+from wardflow.storage.folder import Folder, folder_for_tasks
+
+_PORTABLE_NAME_BYTES = 255
+_BYTES_AT_ONCE = 16 * 1024**2
 
 
 def put_files(rows: DataFrame, folder_uri: str, name_column: str) -> DataFrame:
     """Store each row's `content` under its name, skipping null names, and pass on the other columns.
 
-    The files are written when the result is computed. Their bytes are never shuffled.
+    If the file system refuses a name, the file gets another, which the new column `stored_as` tells; elsewhere
+    that is null. The files are written when the result is computed. Their bytes are never shuffled.
     """
-    folder = Folder(folder_uri)
+    folder = folder_for_tasks(rows.sparkSession, folder_uri)
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch[name_column].to_pylist(), batch["content"]):
-                if name is not None:
-                    folder.write(name, content.as_py())
-            yield batch.drop_columns("content")
+            files = zip(batch[name_column].to_pylist(), batch["content"])
+            stored_as = [None if name is None else _store(folder, name, content.as_py()) for name, content in files]
+            yield batch.drop_columns("content").append_column("stored_as", pa.array(stored_as, pa.string()))
 
-    return rows.mapInArrow(put, rows.drop("content").schema)
+    return rows.mapInArrow(put, rows.drop("content").withColumn("stored_as", F.lit(None).cast("string")).schema)
 
 
 def get_files(rows: DataFrame, folder_uri: str, name_column: str) -> DataFrame:
     """Add the `content` of the file that each row names; null where there is no such file."""
-    folder = Folder(folder_uri)
+    folder = folder_for_tasks(rows.sparkSession, folder_uri)
 
     def get(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 64):
-            contents = [_read_if_present(folder, name) for name in batch[name_column].to_pylist()]
-            yield batch.append_column("content", pa.array(contents, pa.binary()))
+        for batch in batches:
+            contents, n_bytes = [], 0
+            for end, name in enumerate(batch[name_column].to_pylist(), 1):
+                contents.append(_read_if_present(folder, name))
+                n_bytes += len(contents[-1] or b"")
+                if n_bytes >= _BYTES_AT_ONCE or end == len(batch):
+                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                    contents, n_bytes = [], 0
 
     return rows.mapInArrow(get, rows.withColumn("content", F.lit(None).cast("binary")).schema)
 
@@ -49,25 +60,27 @@ def write_text_files(pieces: DataFrame, folder_uri: str, order: Sequence[str], s
     A section's pieces follow `order` and are joined by `separator`; each section ends its line. A file has
     one writer, but its pieces stream through a sort that spills, so its size is not limited by memory.
     """
-    folder = Folder(folder_uri)
+    folder = folder_for_tasks(pieces.sparkSession, folder_uri)
 
-    def write(rows: Iterator[dict]) -> None:
-        for file_name, file_rows in groupby(rows, itemgetter("file_name")):
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        passages = (passage for batch in batches for passage in _joined_passages(batch, separator))
+        for file_name, file_passages in groupby(passages, itemgetter(0)):
             with folder.writing(file_name) as stream:
-                for _, section in groupby(file_rows, itemgetter("section")):
-                    for index, row in enumerate(section):
-                        stream.write(f"{separator if index else ''}{row['text']}".encode())
+                for _, section in groupby(file_passages, itemgetter(1)):
+                    for index, (_, _, text) in enumerate(section):
+                        stream.write(separator.encode() if index else b"")
+                        stream.write(text)
                     stream.write(b"\n")
 
     arranged = pieces.repartition("file_name").sortWithinPartitions("file_name", "section", *order)
-    for_each_partition(arranged.select("file_name", "section", "text"), write)
+    for_each_partition(arranged.select("file_name", "section", F.col("text").cast("string")), write)
 
 
-def for_each_partition(rows: DataFrame, action: Callable[[Iterator[dict]], None]) -> None:
-    """Like `DataFrame.foreachPartition`, but rows travel as Arrow batches and arrive as plain dicts."""
+def for_each_partition(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Like `DataFrame.foreachPartition`, but rows arrive as Arrow batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        action(row for batch in batches for row in batch.to_pylist())
+        action(batches)
         return iter(())
 
     rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
@@ -80,8 +93,34 @@ def in_slices(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Rec
             yield batch.slice(start, n_rows)
 
 
-def _read_if_present(folder: Folder, name: str) -> bytes | None:
+def _joined_passages(batch: pa.RecordBatch, separator: str) -> Iterator[tuple[str, object, pa.Buffer]]:
+    """The file name, the section and the joined texts of each run of rows that belong together."""
+    names, sections, texts = batch.columns
+    differs = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(sections[1:], sections[:-1]))
+    borders = [0, *(np.flatnonzero(differs.to_numpy(zero_copy_only=False)) + 1).tolist(), len(batch)]
+    joined = pc.binary_join(pa.ListArray.from_arrays(borders, texts.cast(pa.string())), separator)
+    for first, text in zip(borders, joined):
+        yield names[first].as_py(), sections[first].as_py(), text.as_buffer()
+
+
+def _is_portable(name: str) -> bool:
+    return "\0" not in name and len(name.encode()) <= _PORTABLE_NAME_BYTES
+
+
+def _store(folder: Folder, name: str, content: bytes) -> str | None:
+    try:
+        folder.write(name, content)
+        return None
+    except (OSError, pa.ArrowInvalid):
+        if _is_portable(name):
+            raise
+    substitute = f"renamed/{hashlib.sha256(name.encode()).hexdigest()}"
+    folder.write(substitute, content)
+    return substitute
+
+
+def _read_if_present(folder: Folder, name: str | None) -> bytes | None:
     try:
-        return folder.read(name)
+        return None if name is None else folder.read(name)
     except FileNotFoundError:
         return None

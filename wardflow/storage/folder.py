@@ -1,6 +1,6 @@
 """Plain files on a local disk, HDFS or an object store."""
 
-import hashlib
+import io
 import os
 import posixpath
 import re
@@ -10,13 +10,17 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from wardflow.session import runs_locally
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_MAX_NAME_BYTES = 255
+# Here a file appears only once it is whole, there are no real folders, and moving means copying.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
 class Folder:
@@ -35,7 +39,7 @@ class Folder:
 
     def exists(self, name: str = "") -> bool:
         """Whether an entry of this name exists; without a name, whether the location itself does."""
-        return self._files.get_file_info(self._inside(name)).type != fs.FileType.NotFound
+        return self.describe(name).type != fs.FileType.NotFound
 
     def is_file(self) -> bool:
         """Whether the location is a single file rather than a folder."""
@@ -50,6 +54,21 @@ class Folder:
         entries = self._files.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def entries(self, name: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The files and folders in a subfolder, empty and hidden ones too, each with its path from this folder."""
+        selector = fs.FileSelector(self._inside(name), allow_not_found=True, recursive=recursive)
+        for entry in self._files.get_file_info(selector):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield entry.path.removeprefix(f"{self.path}/"), entry
+
+    def describe(self, name: str) -> fs.FileInfo:
+        """The kind, size and time of one entry."""
+        return self._files.get_file_info(self._inside(name))
+
+    def reading(self, name: str) -> io.BufferedReader:
+        """Open a file for reading at any position, or raise FileNotFoundError."""
+        return io.BufferedReader(self._files.open_input_file(self._inside(name)), 1 << 16)
+
     def read(self, name: str) -> bytes:
         """Return a file's bytes, or raise FileNotFoundError."""
         with self._files.open_input_stream(self._inside(name), compression=None) as stream:
@@ -57,7 +76,8 @@ class Folder:
 
     def write(self, name: str, content: bytes | str) -> None:
         """Create or replace a file. Text is written as UTF-8."""
-        with self.writing(name) as stream:
+        is_atomic = self._files.type_name in _OBJECT_STORES
+        with self._files.open_output_stream(self._inside(name), None) if is_atomic else self.writing(name) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
 
     @contextmanager
@@ -69,13 +89,17 @@ class Folder:
         self._files.create_dir(parent)
         with self._files.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             yield stream
-        self._files.move(draft, target)
+        try:
+            self._files.move(draft, target)
+        except (OSError, pa.ArrowInvalid):
+            self._files.delete_file(draft)
+            raise
 
     def _inside(self, name: str) -> str:
         parts = name.split("/") if name else []
         if ".." in parts:
             raise ValueError(f"{name!r} leads out of {self.uri}")
-        return "/".join([self.path, *map(_storable, parts)])
+        return "/".join([self.path, *parts])
 
 
 class DraftFolder(Folder):
@@ -90,7 +114,9 @@ class DraftFolder(Folder):
         self._files.delete_dir(self.path)
 
 
-def _storable(name: str) -> str:
-    """The name itself, or its digest if a disk could not hold it."""
-    encoded = name.encode()
-    return name if len(encoded) <= _MAX_NAME_BYTES and b"\0" not in encoded else hashlib.sha256(encoded).hexdigest()
+def folder_for_tasks(spark: SparkSession, uri: str) -> Folder:
+    """A folder that executors will use. On a cluster, a path without a scheme would be another on every machine."""
+    folder = Folder(uri)
+    if not (folder.has_scheme or runs_locally(spark)):
+        raise ValueError(f"on a cluster a folder needs a full URI, got {uri!r}")
+    return folder

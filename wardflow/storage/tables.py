@@ -1,10 +1,16 @@
 """Parquet tables that survive a failed or repeated write.
 
-Each write goes to a new folder and counts only once a marker file names it. Nothing is overwritten, so a job
+Each write goes to a new folder and counts only once a marker file names it. No data is overwritten, so a job
 can read the table it is writing to, and a frame keeps showing the table as it was when it was read.
 Jobs that update the same table should take turns: one that is overtaken fails rather than undo the other's work.
+
+Small writes are merged from time to time. The markers then start afresh in a new folder, so that neither the
+files to read nor the markers to list grow with the age of the table.
 """
 
+import hashlib
+import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,7 +24,11 @@ from pyspark.sql.types import StructType
 from wardflow.operators.dedup import latest_per_key
 from wardflow.storage.folder import DraftFolder, Folder
 
-_ADOPTED, _SNAPSHOT, _CHANGE = "adopted", "snapshot", "change"
+log = logging.getLogger(__name__)
+
+MAX_CHANGES = 64
+
+_CURRENT_LOG = "current"
 _NO_TAG = "-"
 
 
@@ -52,72 +62,131 @@ class Commit:
 
 
 class _Marker(NamedTuple):
-    """The dot-separated parts of a marker file's name. Folder names start with the number of their write."""
+    """The dot-separated parts of a marker file's name. Folder names start with the number of their write.
+
+    The file holds the write's counts or, where `n_rows` is empty, the location of adopted data.
+    """
 
     folder: str
-    kind: str
+    n_rows: str
     tag: str
 
+    @property
+    def number(self) -> str:
+        return self.folder.partition("-")[0]
+
+
+Version = list[_Marker]
+
 
 class _Table:
-    def __init__(self, spark: SparkSession, uri: str, schema: StructType):
+    def __init__(self, spark: SparkSession, uri: str, schema: StructType, max_changes: int = MAX_CHANGES):
         self.spark = spark
         self.uri = uri
         self.schema = schema
-        self._log = Folder(f"{uri}/_commits")
-        self._version_read: int | None = None
+        self.max_changes = max_changes
+        self._logs = Folder(f"{uri}/_commits")
 
     def create(self) -> None:
         """Create the table, empty, if it is absent."""
-        self._log.create()
+        self._logs.create()
 
     def adopt(self, location: str) -> None:
         """Start a new table from existing Parquet data, which is neither copied nor ever changed."""
         if self._markers():
             raise ValueError(f"{self.uri} already holds data")
-        self._log.write(".".join(_Marker(self._next_number(), _ADOPTED, _NO_TAG)), location)
+        self._log().write(".".join(_Marker(self._next_number(), "", _NO_TAG)), location)
 
     def has_commit(self, tag: str) -> bool:
         """Whether a write with this tag went through."""
-        return any(marker.tag == tag for marker in self._markers())
+        return self.counts_of(tag) is not None
+
+    def counts_of(self, tag: str) -> dict[str, int] | None:
+        """The counts of the write with this tag, if it went through."""
+        for marker in self._markers():
+            if marker.tag == _tag_name(tag):
+                return json.loads(self._log().read(".".join(marker)))
+        retired = f"tags/{_tag_name(tag)}"
+        return json.loads(self._logs.read(retired)) if self._logs.exists(retired) else None
+
+    def compact(self) -> None:
+        """Fold all writes into one, so that reading is a plain scan of few files."""
+        if len(markers := self._markers()) > 1:
+            self._merge(markers, 0)
+
+    def _log(self) -> Folder:
+        name = self._logs.read(_CURRENT_LOG).decode() if self._logs.exists(_CURRENT_LOG) else "first"
+        return Folder(f"{self._logs.uri}/{name}")
 
     def _markers(self) -> list[_Marker]:
-        return [_Marker(*name.split(".", 2)) for name in self._log.names() if not name.startswith(".")]
+        return [_Marker(*name.split(".")) for name in self._log().names() if not name.startswith(".")]
 
     def _next_number(self) -> str:
-        return f"{len(self._markers()):010d}"
+        return f"{max((int(marker.number) + 1 for marker in self._markers()), default=0):010d}"
 
     def _scan(self, markers: Sequence[_Marker]) -> DataFrame:
         if not markers:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._location, markers))
 
+    def _merged_rows(self, markers: Sequence[_Marker]) -> DataFrame:
+        return self._scan(markers)
+
     def _location(self, marker: _Marker) -> str:
-        if marker.kind == _ADOPTED:
-            return self._log.read(".".join(marker)).decode()
-        return f"{self.uri}/{marker.folder}"
+        return f"{self.uri}/{marker.folder}" if marker.n_rows else self._log().read(".".join(marker)).decode()
 
     def _commit(
-        self, rows: DataFrame, kind: str, tag: str | None = None, counts: Mapping[str, Column] | None = None
+        self, rows: DataFrame, tag: str | None, counts: Mapping[str, Column] | None, based_on: Version | None = None
     ) -> Commit:
-        based_on, self._version_read = self._version_read, None
         rows = self._conformed(rows)
-        counts = {"rows": F.count("*"), **(counts or {})}
-        nothing = Commit(self.spark, None, rows.schema, dict.fromkeys(counts, 0))
+        nothing = Commit(self.spark, None, rows.schema, dict.fromkeys(["rows", *(counts or {})], 0))
         if tag and self.has_commit(tag):
             return nothing
-
-        # Observed in the writing stage, where Spark counts each partition once however often it is retried.
-        observation, draft = Observation(), DraftFolder(self.uri, self._next_number())
-        rows.observe(observation, *[count.alias(name) for name, count in counts.items()]).write.parquet(draft.uri)
-        if observation.get["rows"] == 0:
+        draft, counted = self._write(rows, self._next_number(), counts or {}, based_on)
+        if not counted["rows"]:
             draft.discard()
             return nothing
-        if based_on not in (None, len(self._markers())):
+        marker, marked = ".".join(_Marker(draft.name, str(counted["rows"]), _tag_name(tag))), None
+        # Another job's merge may start a new log at any moment.
+        while marked != (current := self._log()).uri:
+            current.write(marker, json.dumps(counted))
+            marked = current.uri
+        if len(markers := self._markers()) > self.max_changes:
+            self._merge(markers, _first_small_write(markers))
+        return Commit(self.spark, draft.uri, rows.schema, counted)
+
+    def _write(
+        self, rows: DataFrame, number: str, counts: Mapping[str, Column], based_on: Version | None
+    ) -> tuple[DraftFolder, dict[str, int]]:
+        # Observed in the writing stage, where Spark counts each partition once however often it is retried.
+        observation, draft = Observation(), DraftFolder(self.uri, number)
+        named = [count.alias(name) for name, count in {"rows": F.count("*"), **counts}.items()]
+        rows.observe(observation, *named).write.parquet(draft.uri)
+        if observation.get["rows"] and based_on not in (None, self._markers()):
             draft.discard()
             raise ConcurrentWriteError(f"{self.uri} was changed by another job; run this one again")
-        self._log.write(".".join(_Marker(draft.name, kind, tag or _NO_TAG)), "")
-        return Commit(self.spark, draft.uri, rows.schema, observation.get)
+        return draft, observation.get
+
+    def _merge(self, markers: list[_Marker], first: int) -> None:
+        """Replace the writes from `first` on by one. It takes effect when the new log becomes the current one."""
+        try:
+            draft, counted = self._write(self._merged_rows(markers[first:]), markers[-1].number, {}, markers)
+        except ConcurrentWriteError:
+            log.info("%s is being written to; its merge is left to a later write", self.uri)
+            return
+        old_log, new_log = self._log(), Folder(f"{self._logs.uri}/{draft.name}")
+        for place, marker in enumerate(markers):
+            name = ".".join(marker)
+            if place < first:
+                new_log.write(name, old_log.read(name))
+            elif marker.tag != _NO_TAG:
+                self._logs.write(f"tags/{marker.tag}", old_log.read(name))
+        new_log.write(".".join(_Marker(draft.name, str(counted["rows"]), _NO_TAG)), json.dumps(counted))
+        self._logs.write(_CURRENT_LOG, draft.name)
+        # Carry over what another job committed while the new log was being set up.
+        for name in set(old_log.names()) - set(map(".".join, markers)):
+            if not name.startswith("."):
+                new_log.write(name, old_log.read(name))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Give the table's columns their declared types, and fill those that `rows` lacks with null."""
@@ -140,22 +209,45 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, tag: str | None = None, counts: Mapping[str, Column] | None = None) -> Commit:
         """Add rows. Nothing is committed if there are none, or if a write with the same `tag` went through before."""
-        return self._commit(rows, _CHANGE, tag, counts)
+        return self._commit(rows, tag, counts)
 
 
 class KeyedTable(_Table):
     """A table with one row per key, whose writes cost what they change rather than what the table holds."""
 
-    def __init__(self, spark: SparkSession, uri: str, schema: StructType, key: Sequence[str], max_changes: int = 64):
-        super().__init__(spark, uri, schema)
+    def __init__(
+        self, spark: SparkSession, uri: str, schema: StructType, key: Sequence[str], max_changes: int = MAX_CHANGES
+    ):
+        super().__init__(spark, uri, schema, max_changes)
         self.key = list(key)
-        self.max_changes = max_changes
+        self._version_read: Version | None = None
 
     def read(self) -> DataFrame:
-        """The current row of each key: the last snapshot, overlaid with the changes written since."""
-        self._version_read = len(self._markers())
-        live = self._live_markers()
-        base, changes = self._scan(live[:1]), live[1:]
+        """The current row of each key."""
+        return self.read_with_version()[0]
+
+    def read_with_version(self) -> tuple[DataFrame, Version]:
+        """The current rows, and what to give `upsert` as `based_on` when writing something derived from them."""
+        self._version_read = version = self._markers()
+        return self._overlaid(version), version
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        counts: Mapping[str, Column] | None = None,
+        based_on: Version | None = None,
+    ) -> Commit:
+        """Insert or replace whole rows, whose keys must be distinct and not null.
+
+        Nothing is committed if there are no rows, or if a write with the same `tag` went through before. The write
+        fails if the table has changed since the version `based_on`, by default the one last read through this object.
+        """
+        last_read, self._version_read = self._version_read, None
+        return self._commit(rows, tag, counts, last_read if based_on is None else based_on)
+
+    def _overlaid(self, markers: Sequence[_Marker]) -> DataFrame:
+        base, changes = self._scan(markers[:1]), markers[1:]
         if not changes:
             return base
         changed = self._scan(changes)
@@ -164,22 +256,20 @@ class KeyedTable(_Table):
             changed = latest_per_key(changed, self.key, [F.substring_index("_metadata.file_path", "/", -2)])
         return changed.unionByName(untouched)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None, counts: Mapping[str, Column] | None = None) -> Commit:
-        """Insert or replace whole rows, whose keys must be distinct and not null.
+    def _merged_rows(self, markers: Sequence[_Marker]) -> DataFrame:
+        """In key order, so that lookups can skip files."""
+        return self._overlaid(markers).orderBy(*self.key)
 
-        Nothing is committed if there are no rows, or if a write with the same `tag` went through before.
-        """
-        commit = self._commit(rows, _CHANGE, tag, counts)
-        if len(self._live_markers()) > self.max_changes:
-            self.compact()
-        return commit
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot in key order: reading is a plain scan again, and lookups skip files."""
-        if len(self._live_markers()) > 1:
-            self._commit(self.read().orderBy(*self.key), _SNAPSHOT)
-
-    def _live_markers(self) -> list[_Marker]:
-        markers = self._markers()
-        last_snapshot = max((i for i, marker in enumerate(markers) if marker.kind == _SNAPSHOT), default=0)
-        return markers[last_snapshot:]
+def _tag_name(tag: str | None) -> str:
+    return hashlib.sha256(tag.encode()).hexdigest()[:32] if tag else _NO_TAG
+
+
+def _first_small_write(markers: Sequence[_Marker]) -> int:
+    """Where a merge begins: it reaches back only over writes that are no larger than all later ones together."""
+    first, n_later = len(markers) - 1, int(markers[-1].n_rows)
+    while first and markers[first - 1].n_rows:
+        if first < len(markers) - 1 and int(markers[first - 1].n_rows) > n_later:
+            break
+        first, n_later = first - 1, n_later + int(markers[first - 1].n_rows)
+    return first

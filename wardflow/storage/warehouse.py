@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from wardflow import schemas
 from wardflow.functions.dates import at, utc_now
-from wardflow.session import runs_locally
-from wardflow.storage.folder import Folder
+from wardflow.storage.folder import folder_for_tasks
 from wardflow.storage.tables import AppendTable, Commit, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -30,11 +29,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, clock: Callable[[], datetime] = utc_now):
-        folder = Folder(root)
-        if not (folder.has_scheme or runs_locally(spark)):
-            raise ValueError(f"on a cluster the warehouse needs a full URI, got {root!r}")
+        self.root = folder_for_tasks(spark, root).uri
         self.spark = spark
-        self.root = folder.uri
         self.clock = clock
         self.patients = self.keyed_table("patients", schemas.PATIENT_DOCUMENT, ["external_id"])
         self.runs = self.keyed_table("runs", schemas.RUN, ["run_id"])
@@ -52,9 +48,14 @@ class Warehouse:
         """The append-only table of this name."""
         return AppendTable(self.spark, f"{self.root}/{name}", schema)
 
+    @property
+    def tables(self) -> tuple[KeyedTable | AppendTable, ...]:
+        """The tables listed above."""
+        return self.patients, self.runs, self.quality, self.rejects, self.catalog, self.notices
+
     def create_tables(self) -> None:
         """Create the tables that are absent."""
-        for table in (self.patients, self.runs, self.quality, self.rejects, self.catalog, self.notices):
+        for table in self.tables:
             table.create()
 
     def now(self) -> Column:
@@ -62,11 +63,16 @@ class Warehouse:
         return at(self.clock())
 
     def note(self, job: str, rows: DataFrame, item: Column, reason: Column | str, tag: str | None = None) -> Commit:
-        """Record that `job` passed over `rows`, each named by `item`."""
+        """Record that `job` passed over `rows`, each named by `item`.
+
+        Running a job again repeats no notice. A stream's `tag` ensures that without a look at the earlier ones.
+        """
         notices = rows.select(
             F.lit(job).alias("job"), item.alias("item"), F.lit(reason).alias("reason"), self.now().alias("noted_at")
         )
-        commit = self.notices.append(notices, tag)
+        if tag is None:
+            notices = notices.join(self.notices.read().where(F.col("job") == job), ["item", "reason"], "left_anti")
+        commit = self.notices.append(notices, tag and f"{job}-{tag}")
         if commit.counts["rows"]:
             log.info("%s passed over %d items; see %s", job, commit.counts["rows"], self.notices.uri)
         return commit
