@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.awkward_tables import AwkwardTables, write_tables
+from tests.support import executed_plan
 from wardflow.session import build_session
 from wardflow.storage.warehouse import Warehouse
 
@@ -50,6 +51,20 @@ def frame(spark: SparkSession) -> Callable[[list[dict], StructType | str], DataF
     return build
 
 
+@pytest.fixture
+def checkpoint_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all frames that are checkpointed during one test, which later plans no longer show."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    return plans
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), clock=lambda: datetime(2026, 4, 21, 12))

@@ -5,13 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by_key, executed_plan, rows_of
-from wardflow.operators import paging
+from wardflow.operators import ordering, paging
 from wardflow.operators.dedup import latest_per_key, one_per_key
 from wardflow.operators.joins import flag_members, prefiltered
 from wardflow.operators.ordering import scan_in_order, with_position
 
 
-def test_scan_in_order_equals_a_sequential_scan(frame):
+@pytest.mark.parametrize("one_task_rows", [0, ordering.ONE_TASK_ROWS])
+def test_scan_in_order_equals_a_sequential_scan(frame, monkeypatch, one_task_rows):
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", one_task_rows)
     draw = random.Random(7)
     rows = [
         {

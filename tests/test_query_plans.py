@@ -6,12 +6,19 @@ import pytest
 
 from tests.support import executed_plan, sample_folder
 from wardflow.named_queries import named_queries
+from wardflow.operators import ordering
 
 
 @pytest.fixture
-def plan_of(spark, configure):
+def plan_of(spark, configure, checkpoint_plans):
+    """The plan of a named query, followed by those of its checkpoints."""
     configure({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    return lambda name: executed_plan(named_queries()[name](spark, sample_folder("sf0.001")))
+
+    def plans(name):
+        result = named_queries()[name](spark, sample_folder("sf0.001"))
+        return "\n".join([executed_plan(result), *checkpoint_plans])
+
+    return plans
 
 
 @pytest.mark.parametrize(
@@ -27,7 +34,8 @@ def plan_of(spark, configure):
         "stratified_split",
     ],
 )
-def test_totals_and_positions_need_no_cross_join_global_window_or_python(plan_of, name):
+def test_totals_and_positions_need_no_cross_join_global_window_or_python(plan_of, name, monkeypatch):
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 0)
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
@@ -64,3 +72,25 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 )
 def test_number_of_shuffles(plan_of, name, n_shuffles):
     assert plan_of(name).count("Exchange") == n_shuffles
+
+
+@pytest.mark.parametrize(
+    "name, n_scans",
+    [
+        ("active_alerts", 3),
+        ("admissions_by_department", 2),
+        ("augment_images", 1),
+        ("classifier_queue", 1),
+        ("inbox_quality_backfill", 1),
+        ("page_admissions", 1),
+        ("quality_history", 1),
+    ],
+)
+def test_each_table_is_scanned_once(plan_of, name, n_scans):
+    assert plan_of(name).count("FileScan") == n_scans
+
+
+def test_only_radiographs_with_a_score_are_regrouped(plan_of, checkpoint_plans):
+    plan_of("set_classifications")
+    (regrouping,) = [plan for plan in checkpoint_plans if "collect_list" in plan]
+    assert re.findall(r"Join .*\], (\w+)", regrouping) == ["Inner"]

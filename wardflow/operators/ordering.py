@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardflow.functions.basics import evaluated_once
+from wardflow.session import checkpointed
 
 # Sampled ranges vary in size; several per shuffle partition even that out.
 RANGES_PER_PARTITION = 8
 MAX_RANGES = 65_536
 
+# So few rows are sorted by one task in less time than it takes to sample ranges.
+ONE_TASK_ROWS = 20_000
+
 
 def with_position(
     rows: DataFrame,
@@ -50,9 +54,13 @@ def scan_in_order(
 
     `running` sums a value up to and including the row, `totals` sums it over the group, and `following`
     takes it from the next row. `ranges` is an integer that never decreases along the order and spreads the
-    rows evenly. Without it the ranges are sampled, which runs one job over the key columns right away.
+    rows evenly. Without it `rows` are computed once, right away, and the ranges are sampled from them.
     """
     totals, following = totals or {}, following or {}
+    if ranges is None:
+        rows = checkpointed(rows)
+        if rows.count() <= ONE_TASK_ROWS:
+            return _scan_in_one_task(rows, order, within, running, totals, following)
     ranged = _with_sampled_ranges(rows, [*within, *order]) if ranges is None else rows.withColumn("_range", ranges)
     # A struct lets null group keys match in the join below.
     ranged = ranged.withColumn("_slice", F.struct(F.struct(*within).alias("group"), "_range"))
@@ -85,6 +93,25 @@ def scan_in_order(
     )
 
 
+def _scan_in_one_task(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    within: Sequence[str],
+    running: Mapping[str, Column],
+    totals: Mapping[str, Column],
+    following: Mapping[str, Column],
+) -> DataFrame:
+    group = Window.partitionBy("_task", *within)
+    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gathered = rows.coalesce(1).withColumn("_task", F.spark_partition_id())
+    return gathered.select(
+        *rows.columns,
+        *[F.sum(value).over(so_far).alias(name) for name, value in running.items()],
+        *[F.sum(value).over(group).alias(name) for name, value in totals.items()],
+        *[F.lead(value).over(group.orderBy(*order)).alias(name) for name, value in following.items()],
+    )
+
+
 def _with_sampled_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `_range`: how many of a bounded, random choice of keys lie at or before the row's own key."""
     parts = [F.col(part) if isinstance(part, str) else part for part in order]

@@ -10,7 +10,6 @@ from wardflow.functions.basics import ratio
 from wardflow.functions.decisions import CLASSES, COVID, NORMAL, PNEUMONIA, argmax_class, threshold_class
 from wardflow.operators.ordering import scan_in_order
 from wardflow.plans.evaluation.metrics import TEST, VALIDATION, class_metric, evaluate
-from wardflow.session import checkpointed
 
 CANDIDATE_PERCENTS = (20, 25, 30, 35, 40, 45, 50)
 
@@ -85,7 +84,7 @@ def covid_curve(cases: DataFrame) -> DataFrame:
         F.count_if(is_covid).alias("covid"), F.count_if(~is_covid).alias("other")
     )
     curve = scan_in_order(
-        checkpointed(steps),
+        steps,
         [-F.col("threshold")],
         within=["model_version"],
         running={"true_positives": F.col("covid"), "false_positives": F.col("other")},

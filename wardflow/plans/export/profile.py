@@ -11,13 +11,12 @@ from wardflow.operators.ordering import with_position
 from wardflow.plans.audit.quality import FIGURES, RATE_THRESHOLD, is_poor, with_rate
 from wardflow.plans.export.screening import REASON, Export, dimension_counts
 from wardflow.plans.patients.writes import INSERTED, UNTOUCHED, UPDATED
-from wardflow.schemas import ADMISSION_COLUMNS, ADMISSION_KEY, PATIENT_COLUMNS
-from wardflow.session import checkpointed
+from wardflow.schemas import ADMISSION_COLUMNS, ADMISSION_KEY, DIMENSIONS, PATIENT_COLUMNS
 
 
 def department_counts(export: Export) -> DataFrame:
     """Accepted admissions per department, numbered from the busiest."""
-    counts = checkpointed(export.accepted_keys().groupBy("department").agg(F.count("*").alias("n_admissions")))
+    counts = export.accepted_keys().groupBy("department").agg(F.count("*").alias("n_admissions"))
     return with_position(counts, [-F.col("n_admissions"), "department"])
 
 
@@ -36,8 +35,11 @@ def reason_counts(export: Export) -> DataFrame:
 
 
 def preview_quality(export: Export, threshold: float = RATE_THRESHOLD) -> DataFrame:
-    """The quality summary that loading the export would record for each file with rows, and whether it would alert."""
-    summary = with_rate(dimension_counts(export.outcomes()))
+    """The quality summary that loading the export would record, and whether it would alert."""
+    both_files = export.patient_rows.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(list(DIMENSIONS))).alias("source_file"), F.lit(0).alias("n")
+    )
+    summary = with_rate(dimension_counts(export.outcomes().unionByName(both_files, allowMissingColumns=True)))
     return summary.select("dimension", *FIGURES, is_poor(threshold).alias("would_alert"))
 
 

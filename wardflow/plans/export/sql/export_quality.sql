@@ -1,3 +1,2 @@
 SELECT *, rejected * 10 > total AS would_alert
 FROM ${quality_summary}
-WHERE total > 0

@@ -53,8 +53,9 @@ def ranked_alerts(activity: Activity, threshold: float = RATE_THRESHOLD, severit
         if severity not in SEVERITIES:
             raise ValueError(f"severity must be one of {', '.join(SEVERITIES)}, got {severity!r}")
         alerts = alerts.where(F.col("severity") == severity)
-    ranked = with_position(alerts, ["urgency", newest_first(F.col("created_at")), "source_id", "serial"])
-    return ranked.select("position", "type", "severity", "source_id", "created_at", "title", "detail")
+    shown = ["type", "severity", "source_id", "created_at", "title", "detail"]
+    order = ["urgency", newest_first(F.col("created_at")), "source_id", "serial"]
+    return with_position(alerts.select(*shown, "urgency", "serial"), order).select("position", *shown)
 
 
 def alert_cards(activity: Activity, threshold: float = RATE_THRESHOLD) -> DataFrame:

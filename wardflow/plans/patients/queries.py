@@ -10,7 +10,6 @@ from wardflow.plans.patients import browse, case_mix, writes
 from wardflow.schemas import PERSONAL_COLUMNS
 from wardflow.sources.tables import REPORTING_DAY, read_table, scratch_warehouse
 from wardflow.storage.tables import Commit
-from wardflow.storage.warehouse import Warehouse
 
 UNIDENTIFIED_PATIENT = "HOSP-000000"
 
@@ -19,7 +18,7 @@ def upsert_patient_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the export's documents into the store, and describe every document as written."""
     warehouse = scratch_warehouse(spark, patients_from=sf_dir)
     commit = writes.merge_documents(warehouse, with_age(export_in(spark, sf_dir).documents(), REPORTING_DAY))
-    return _store_with_actions(warehouse, commit).select(
+    return _store_with_actions(read_table(spark, sf_dir, "patient_docs"), commit).select(
         "external_id",
         "action",
         admission_count().alias("n_admissions"),
@@ -35,7 +34,7 @@ def upsert_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the personal fields of the raw patient rows, and describe every document as written."""
     warehouse = scratch_warehouse(spark, patients_from=sf_dir)
     commit = writes.update_personal_fields(warehouse, read_table(spark, sf_dir, "patient_rows"))
-    return _store_with_actions(warehouse, commit).select(
+    return _store_with_actions(read_table(spark, sf_dir, "patient_docs"), commit).select(
         "external_id",
         "action",
         *PERSONAL_COLUMNS,
@@ -88,6 +87,6 @@ def radiograph_vs_diagnosis(spark: SparkSession, sf_dir: str) -> DataFrame:
     return case_mix.verdicts_by_diagnosis(read_table(spark, sf_dir, "patient_docs"))
 
 
-def _store_with_actions(warehouse: Warehouse, commit: Commit) -> DataFrame:
-    actions = commit.rows.select("external_id", "action")
-    return warehouse.patients.read().join(actions, "external_id", "left").fillna(writes.UNTOUCHED, ["action"])
+def _store_with_actions(before: DataFrame, commit: Commit) -> DataFrame:
+    untouched = before.join(commit.rows, "external_id", "left_anti").withColumn("action", F.lit(writes.UNTOUCHED))
+    return commit.rows.unionByName(untouched)
