@@ -1,13 +1,14 @@
 """Decoding and pixel arithmetic. All pictures, and the damage to them, are made up."""
 
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
 from tests.support import chunk, encode_png
-from wardflow.imaging.pixels import describe, model_input, thumbnail, vary
+from wardflow.imaging.pixels import SampledPicture, describe, model_input, thumbnail, vary
 from wardflow.imaging.png import SIGNATURE, decode_grey
 
 EVERY_FILTER = (4, 3, 2, 1, 0)
@@ -43,6 +44,37 @@ def test_round_trip_of_packed_and_palette_pictures(depth, interlaced):
     assert np.array_equal(paletted, grey_of(palette[samples]))
 
 
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("shape, depth", [((37, 33), 8), ((500, 9), 8), ((21, 460), 2)])
+def test_decoding_in_strips_onto_a_sample_loses_nothing(shape, depth, interlaced):
+    samples = noise(*shape, levels=2**depth)
+    grey, files = samples * 255 // (2**depth - 1), [encode_png(samples, EVERY_FILTER, depth, interlaced=interlaced)] * 2
+    assert all(np.array_equal(decoded, grey) for decoded in decode_grey(files, strip_bytes=200))
+    sampled, _ = decode_grey(files, SampledPicture, strip_bytes=200)
+    assert np.array_equal(sampled.as_input(), model_input(grey.astype(np.uint8)))
+    assert (sampled.darkest, sampled.brightest, sampled.mean) == (grey.min(), grey.max(), grey.mean())
+
+
+@pytest.mark.parametrize("height, width, n_files", [(16_385, 16_384, 1), (2_048, 2_048, 64)])
+def test_large_pictures_decode_within_128_megabytes(height, width, n_files):
+    def flat_picture(last_row):
+        deflater, row = zlib.compressobj(1), b"\0" + b"\x33" * width
+        data = b"".join(deflater.compress(row) for _ in range(height - 1))
+        data += deflater.compress(last_row or row) + deflater.flush()
+        header = struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0)
+        return SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", data) + chunk(b"IEND", b"")
+
+    files = [flat_picture(b"\4" + bytes(width) if number < 2 else None) for number in range(n_files)]
+    tracemalloc.start()
+    try:
+        decoded = decode_grey(files, SampledPicture)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [(picture.shape, picture.mean) for picture in decoded] == [((height, width), 0x33)] * n_files
+    assert peak < 128 * 1024**2
+
+
 def test_no_cut_or_altered_file_decodes():
     whole = encode_png(noise(4, 4), EVERY_FILTER)
     cut = [whole[:end] for end in range(len(whole))]

@@ -10,10 +10,40 @@ _DIRECTIONS = 8
 DESCRIPTOR_SIZE = _GRID * _GRID * _DIRECTIONS
 
 
+class SampledPicture:
+    """All that is needed of a picture of any size: its brightness, and the pixels that resizing it looks at."""
+
+    def __init__(self, shape: tuple[int, int]):
+        self.shape = shape
+        self.darkest, self.brightest, self._total = 255, 0, 0
+        self._kept = [_kept_pixels(size) for size in shape]
+        self._grey = np.empty([len(kept) for kept in self._kept], np.uint8)
+
+    def __setitem__(self, place: tuple[slice, slice], grey: np.ndarray) -> None:
+        self.darkest, self.brightest = min(self.darkest, int(grey.min())), max(self.brightest, int(grey.max()))
+        self._total += int(grey.sum(dtype=np.int64))
+        if grey.shape == self.shape == self._grey.shape:
+            self._grey[:] = grey
+            return
+        (_, rows, given_rows), (_, columns, given_columns) = (
+            np.intersect1d(kept, np.arange(*axis.indices(size)), assume_unique=True, return_indices=True)
+            for kept, axis, size in zip(self._kept, place, self.shape)
+        )
+        self._grey[np.ix_(rows, columns)] = grey[np.ix_(given_rows, given_columns)]
+
+    @property
+    def mean(self) -> float:
+        """The mean grey level of all pixels."""
+        return self._total / (self.shape[0] * self.shape[1])
+
+    def as_input(self) -> np.ndarray:
+        """The `model_input` of the whole picture."""
+        return _resize(self._grey, self.shape)
+
+
 def model_input(grey: np.ndarray) -> np.ndarray:
-    """Resize grey levels bilinearly to 224 by 224 and scale them to 0..1. Training and scoring both start here."""
-    height, width = grey.shape
-    return _stretch(height) @ (grey / np.float32(255) @ _stretch(width).T)
+    """Resize grey levels bilinearly to 224 by 224 and scale them to 0..1. Training and scoring both start so."""
+    return _resize(grey[np.ix_(*map(_kept_pixels, grey.shape))], grey.shape)
 
 
 def thumbnail(picture: np.ndarray) -> np.ndarray:
@@ -61,11 +91,23 @@ def describe(stack: np.ndarray) -> np.ndarray:
     return (np.sqrt(histogram / contrast) * _GRID / side).astype(np.float32)
 
 
+def _resize(kept: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return _stretch(shape[0]) @ (kept / np.float32(255) @ _stretch(shape[1]).T)
+
+
+def _centres(size: int) -> tuple[np.ndarray, np.ndarray]:
+    return _between((np.arange(INPUT_SIDE) + 0.5) * (size / INPUT_SIDE) - 0.5, size)
+
+
+def _kept_pixels(size: int) -> np.ndarray:
+    """Along an axis of `size` pixels, the two around each of 224 centres, or all if that would be no fewer."""
+    return np.arange(size) if size <= 2 * INPUT_SIDE else np.add.outer(_centres(size)[0], [0, 1]).ravel()
+
+
 def _stretch(size: int) -> np.ndarray:
-    """The matrix that samples an axis of `size` pixels at the centres of 224, repeating its border pixels."""
-    targets = np.arange(INPUT_SIDE)
-    before, share = _between((targets + 0.5) * (size / INPUT_SIDE) - 0.5, size)
-    weights = np.zeros((INPUT_SIDE, size), np.float32)
+    """The matrix that samples the kept pixels of an axis at the centres of 224, repeating its border pixels."""
+    targets, kept, (before, share) = np.arange(INPUT_SIDE), _kept_pixels(size), _centres(size)
+    weights, before = np.zeros((INPUT_SIDE, len(kept)), np.float32), np.searchsorted(kept, before)
     weights[targets, before], weights[targets, before + 1] = 1 - share, share
     return weights
 

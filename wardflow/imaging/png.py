@@ -1,14 +1,15 @@
-"""Decode PNG files to grey levels, a batch at a time.
+"""Decode PNG files of any size to grey levels, a few megabytes at a time.
 
-Row filters make every byte depend on its left and upper neighbours. Pictures of equal shape are
-therefore stacked and unfiltered together, one anti-diagonal per numpy step.
+Row filters make every byte depend on its left and upper neighbours. Strips of equal shape are therefore stacked
+and unfiltered together, one anti-diagonal per numpy step. A small picture is one strip, a large one many.
 """
 
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
@@ -27,32 +28,64 @@ _PALETTE_COLOUR = 3
 # Thousandths of red, green and blue in a grey level.
 _LUMA = np.array([299, 587, 114], dtype=np.int32)
 
-# A header that claims more pixels than this is a decompression bomb, not a radiograph.
-_MAX_PIXELS = 1 << 28
+# Decoding needs about ten times this much memory, unless a single row is longer.
+STRIP_BYTES = 8 * 1024**2
 
+# No deflate stream grows by more than this factor, so a header that promises more cannot be kept.
+_MAX_INFLATION = 1032
 
-class _Picture(NamedTuple):
-    """An inflated picture. Each pass is (where its pixels go, row filters, bytes by row and pixel)."""
+Canvas = TypeVar("Canvas")
+
+
+class _Strip(NamedTuple):
+    """Some rows of one pass of a picture, as bytes by row and pixel. Row 0 is the restored row above them."""
 
     shape: tuple[int, int]
+    place: tuple[slice, slice]
     depth: int
     palette: np.ndarray | None
-    passes: list[tuple[tuple[slice, slice], np.ndarray, np.ndarray]]
-
-
-def decode_grey(contents: Sequence[bytes | None]) -> list[np.ndarray | None]:
-    """Return each file's grey levels as a uint8 matrix, or None unless it is a whole, readable PNG."""
-    pictures = [_inflate(content or b"") for content in contents]
-    by_shape = defaultdict(list)
-    for picture in filter(None, pictures):
-        for _, filters, rows in picture.passes:
-            if filters.any():
-                by_shape[rows.shape].append((filters, rows))
-    for alike in by_shape.values():
-        filters, rows = zip(*alike)
-        for target, restored in zip(rows, _unfilter(np.stack(filters), np.stack(rows))):
-            target[:] = restored
-    return [_to_grey(picture) if picture else None for picture in pictures]
+    filters: np.ndarray
+    rows: np.ndarray
+
+
+def decode_grey(
+    contents: Sequence[bytes | None],
+    new_canvas: Callable[[tuple[int, int]], Canvas] = partial(np.empty, dtype=np.uint8),
+    strip_bytes: int = STRIP_BYTES,
+) -> list[Canvas | None]:
+    """Return each file's grey levels, or None unless it is a whole, readable PNG.
+
+    They are assigned, slice by slice, to a canvas made for the picture's shape. By default that is a whole matrix.
+    """
+    canvases, broken, held = {}, set(), defaultdict(list)
+
+    def paint() -> None:
+        while held:
+            numbers, strips = zip(*held.popitem()[1])
+            filters, rows = np.stack([strip.filters for strip in strips]), np.stack([strip.rows for strip in strips])
+            for number, strip, restored in zip(numbers, strips, _unfilter(filters, rows) if filters.any() else rows):
+                strip.rows[:] = restored
+                if number not in canvases:
+                    canvases[number] = new_canvas(strip.shape)
+                try:
+                    canvases[number][strip.place] = _to_grey(strip)
+                except IndexError:
+                    broken.add(number)
+
+    n_bytes = 0
+    for number, content in enumerate(contents):
+        try:
+            for strip in _inflate(content or b"", strip_bytes):
+                held[strip.rows.shape].append((number, strip))
+                n_bytes += strip.rows.nbytes * max(1, 8 // strip.depth)
+                # A strip that another follows is large enough for this by itself, so it is restored in time.
+                if n_bytes >= strip_bytes:
+                    paint()
+                    n_bytes = 0
+        except (KeyError, ValueError, struct.error, zlib.error):
+            broken.add(number)
+    paint()
+    return [None if number in broken else canvases[number] for number in range(len(contents))]
 
 
 def _chunks(content: bytes) -> dict[bytes, bytes]:
@@ -73,36 +106,37 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {}
 
 
-def _inflate(content: bytes) -> _Picture | None:
+def _inflate(content: bytes, strip_bytes: int) -> Iterator[_Strip]:
+    """Yield a picture's strips, and raise as soon as the file turns out to be unreadable."""
     chunks = _chunks(content)
-    if len(chunks.get(b"IHDR", b"")) != 13:
-        return None
     width, height, depth, colour, compression, filtering, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    known_format = depth in _DEPTHS.get(colour, ()) and interlace in _PASSES and compression == filtering == 0
-    if not known_format or not 0 < width * height <= _MAX_PIXELS:
-        return None
-
-    pixel_bits = depth * _CHANNELS[colour]
-    inflater, pending, passes = zlib.decompressobj(), chunks.get(b"IDAT", b""), []
-    try:
-        for top, left, down, across in _PASSES[interlace]:
-            n_rows, n_columns = len(range(top, height, down)), len(range(left, width, across))
-            if n_rows and n_columns:
-                stride = 1 + (n_columns * pixel_bits + 7) // 8
-                lines = np.frombuffer(inflater.decompress(pending, n_rows * stride), np.uint8).reshape(n_rows, stride)
-                pending = inflater.unconsumed_tail
-                rows = lines[:, 1:].reshape(n_rows, -1, max(1, pixel_bits // 8)).copy()
-                passes.append((np.s_[top::down, left::across], lines[:, 0], rows))
-        if inflater.decompress(pending, 1) or not inflater.eof or any(filters.max() > 4 for _, filters, _ in passes):
-            return None
-        palette = np.frombuffer(chunks.get(b"PLTE", b""), np.uint8).reshape(-1, 3)
-    except (zlib.error, ValueError):
-        return None
-    return _Picture((height, width), depth, palette if colour == _PALETTE_COLOUR else None, passes)
+    pixel_bits, pending = depth * _CHANNELS[colour], chunks[b"IDAT"]
+    is_possible = 0 < width * height * pixel_bits <= 8 * _MAX_INFLATION * len(pending)
+    if depth not in _DEPTHS[colour] or compression or filtering or not is_possible:
+        raise ValueError("impossible header")
+    palette = _luma(np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)) if colour == _PALETTE_COLOUR else None
+
+    inflater = zlib.decompressobj()
+    for top, left, down, across in _PASSES[interlace]:
+        row_bytes = (len(range(left, width, across)) * pixel_bits + 7) // 8
+        if not row_bytes:
+            continue
+        above, step = bytes(row_bytes), down * (strip_bytes // (row_bytes * max(1, 8 // depth)) + 1)
+        for first in range(top, height, step):
+            n_rows = len(range(first, min(first + step, height), down))
+            inflated = bytearray(b"\0" + above + inflater.decompress(pending, n_rows * (1 + row_bytes)))
+            lines, pending = np.frombuffer(inflated, np.uint8).reshape(1 + n_rows, 1 + row_bytes), inflater.unconsumed_tail
+            if lines[:, 0].max() > 4:
+                raise ValueError("unknown row filter")
+            rows = lines[:, 1:].reshape(1 + n_rows, -1, max(1, pixel_bits // 8))
+            yield _Strip((height, width), np.s_[first : first + step : down, left::across], depth, palette, lines[:, 0], rows)
+            above = rows[-1].tobytes()
+    if inflater.decompress(pending, 1) or not inflater.eof:
+        raise ValueError("the data does not end with the last row")
 
 
 def _unfilter(filters: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Undo the row filters of a stack shaped (picture, row, pixel, byte)."""
+    """Undo the row filters of a stack shaped (strip, row, pixel, byte)."""
     _, height, width, _ = rows.shape
     canvas = np.pad(rows, ((0, 0), (1, 0), (1, 0), (0, 0))).transpose(1, 2, 3, 0).astype(np.int16, order="C")
     kinds = filters.T[:, None, :]
@@ -118,20 +152,18 @@ def _unfilter(filters: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return canvas[1:, 1:].astype(np.uint8).transpose(3, 0, 1, 2)
 
 
-def _to_grey(picture: _Picture) -> np.ndarray | None:
-    grey = np.empty(picture.shape, np.uint8)
-    for place, _, rows in picture.passes:
-        if picture.depth < 8:
-            shifts = np.arange(8 - picture.depth, -1, -picture.depth, dtype=np.uint8)
-            unpacked = (rows >> shifts) & (2**picture.depth - 1)
-            samples = unpacked.reshape(len(rows), -1, 1)[:, : grey[place].shape[1]]
-        else:
-            samples = rows[:, :, :: picture.depth // 8]
-        if picture.palette is not None:
-            if samples.max() >= len(picture.palette):
-                return None
-            samples = picture.palette[samples[:, :, 0]]
-        elif picture.depth < 8:
-            samples = samples * (255 // (2**picture.depth - 1))
-        grey[place] = (samples[:, :, :3] @ _LUMA + 500) // 1000 if samples.shape[2] >= 3 else samples[:, :, 0]
-    return grey
+def _luma(colours: np.ndarray) -> np.ndarray:
+    return ((colours[..., :3] @ _LUMA + 500) // 1000).astype(np.uint8)
+
+
+def _to_grey(strip: _Strip) -> np.ndarray:
+    """The grey levels of a restored strip; IndexError if it names a colour that its palette lacks."""
+    rows, brightest = strip.rows[1:], 2 ** min(strip.depth, 8) - 1
+    if strip.depth < 8:
+        unpacked = (rows >> np.arange(8 - strip.depth, -1, -strip.depth, dtype=np.uint8)) & brightest
+        samples = unpacked.reshape(len(rows), -1, 1)[:, : len(range(strip.shape[1])[strip.place[1]])]
+    else:
+        samples = rows[:, :, :: strip.depth // 8]
+    if strip.palette is not None:
+        return strip.palette[samples[:, :, 0]]
+    return _luma(samples) if samples.shape[2] >= 3 else samples[:, :, 0] * (255 // brightest)

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from wardflow.imaging.pixels import SampledPicture
 from wardflow.imaging.png import decode_grey
 from wardflow.schemas import INT, TEXT, record
 from wardflow.storage.files import in_slices
@@ -15,30 +15,30 @@ from wardflow.storage.files import in_slices
 OK, EMPTY, UNDECODABLE, TOO_SMALL = "ok", "empty", "undecodable", "too small"
 MIN_SIDE = 32
 
+# At most 200 KB are kept of a decoded picture, however large it is.
 _PICTURES_AT_ONCE = 512
 
-Measure = Callable[[list[np.ndarray], pa.RecordBatch], Sequence[Sequence]]
+Measure = Callable[[SampledPicture], Sequence]
 
 
 def measure_pictures(files: DataFrame, measure: Measure | None = None, **fields: DataType) -> DataFrame:
     """Replace each file's `content` by `status`, `width`, `height` and `fields`. No file makes the job fail.
 
-    `measure` gets the grey levels of some usable pictures with their rows, and returns the values of `fields`
-    for each. They stay null for unusable pictures. Pixels leave the task only if `measure` returns them.
+    `measure` gets each usable picture and returns its values of `fields`. They stay null for unusable pictures.
+    Pixels leave the task only if `measure` returns them.
     """
     added = record(status=TEXT, width=INT, height=INT, **fields)
     arrow_types = {field.name: to_arrow_type(field.dataType) for field in added}
 
+    def describe(content: bytes | None, picture: SampledPicture | None) -> tuple:
+        verdict = _inspect(content, picture)
+        return *verdict, *(measure(picture) if measure and verdict[0] == OK else [None] * len(fields))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _PICTURES_AT_ONCE):
             contents = batch["content"].to_pylist()
-            greys = decode_grey(contents)
-            rows = [[*_inspect(content, grey), *[None] * len(fields)] for content, grey in zip(contents, greys)]
-            usable = [i for i, row in enumerate(rows) if row[0] == OK]
+            rows = list(map(describe, contents, decode_grey(contents, SampledPicture)))
             batch = batch.drop_columns("content")
-            if measure and usable:
-                for i, values in zip(usable, measure([greys[i] for i in usable], batch.take(usable))):
-                    rows[i][-len(fields) :] = values
             for (name, arrow_type), values in zip(arrow_types.items(), zip(*rows)):
                 batch = batch.append_column(name, pa.array(values, arrow_type))
             yield batch
@@ -46,8 +46,8 @@ def measure_pictures(files: DataFrame, measure: Measure | None = None, **fields:
     return files.mapInArrow(run, StructType([*files.drop("content").schema, *added]))
 
 
-def _inspect(content: bytes | None, grey: np.ndarray | None) -> tuple[str, int | None, int | None]:
-    if grey is None:
+def _inspect(content: bytes | None, picture: SampledPicture | None) -> tuple[str, int | None, int | None]:
+    if picture is None:
         return UNDECODABLE if content else EMPTY, None, None
-    height, width = grey.shape
+    height, width = picture.shape
     return TOO_SMALL if min(width, height) < MIN_SIDE else OK, width, height

@@ -1,6 +1,6 @@
 """Turn pictures into the model's input, vary them for training, and measure their brightness."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.imaging.pixels import model_input, thumbnail, vary
+from wardflow.imaging.pixels import SampledPicture, thumbnail, vary
 from wardflow.operators.pictures import OK, measure_pictures
 from wardflow.plans.evaluation.metrics import TRAIN
-from wardflow.schemas import BYTES, DOUBLE
+from wardflow.plans.training.classifier import THUMBNAILS_AT_ONCE, stack_thumbnails
+from wardflow.schemas import BYTES, DOUBLE, record
+from wardflow.storage.files import in_slices
 
 # What may vary about a training picture: its unchanged value, and how far it may stray either way. Pictures
 # are never flipped, which would put the heart and any lesion on the wrong side.
@@ -20,6 +22,9 @@ VARIATIONS = {"rotation_degrees": (0.0, 10.0), "zoom": (1.0, 0.1), "brightness":
 # On a scale of 0..1, a picture is black below this brightness and uniform below this spread.
 FLAT_LEVEL = 0.05
 
+# A picture in brief, to check it by.
+DIGEST = {"mean": DOUBLE, "diagonal": T.ArrayType(DOUBLE)}
+
 Consumer = Callable[[np.ndarray], Sequence]
 
 
@@ -28,22 +33,26 @@ def feed_inputs(files: DataFrame, consumer: Consumer, **fields: T.DataType) -> D
 
     The consumer runs in the decoding task, as an input is far larger than its file and not worth moving.
     """
-    return measure_pictures(files, lambda greys, _: [consumer(model_input(grey)) for grey in greys], **fields)
+    return measure_pictures(files, lambda picture: consumer(picture.as_input()), **fields)
+
+
+def varied_thumbnails(batch: pa.RecordBatch) -> np.ndarray:
+    """The thumbnails of rows of `with_variation`, scaled to 0..1 and varied. This is what training learns from."""
+    return vary(stack_thumbnails(batch["thumbnail"]), *[batch[name].to_numpy() for name in VARIATIONS])
 
 
-def feed_varied_inputs(pictures: DataFrame, seed: int, consumer: Consumer, **fields: T.DataType) -> DataFrame:
-    """Like `feed_inputs`, but each input is first varied as `with_variation` draws for the row's `epoch`."""
+def describe_variations(pictures: DataFrame, seed: int, n_epochs: int) -> DataFrame:
+    """For each picture and `epoch`, the drawn variation and the `mean` and `diagonal` of the varied thumbnail."""
+    by_epoch = pictures.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(n_epochs - 1))))
+    drawn = with_variation(by_epoch, seed, F.col("epoch"))
 
-    def measure(greys: list[np.ndarray], rows: pa.RecordBatch) -> list[Sequence]:
-        results = []
-        for grey, row in zip(greys, rows.select(["split", *VARIATIONS]).to_pylist()):
-            picture = model_input(grey)
-            if row["split"] == TRAIN:
-                picture = vary(picture[None], *[row[name] for name in VARIATIONS])[0]
-            results.append(consumer(picture))
-        return results
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, THUMBNAILS_AT_ONCE):
+            varied = varied_thumbnails(batch).astype(np.float64)
+            batch = batch.drop_columns("thumbnail").append_column("mean", pa.array(varied.mean(axis=(1, 2))))
+            yield batch.append_column("diagonal", pa.array(varied.diagonal(axis1=1, axis2=2).tolist()))
 
-    return measure_pictures(with_variation(pictures, seed, F.col("epoch")), measure, **fields)
+    return drawn.mapInArrow(run, T.StructType([*drawn.drop("thumbnail").schema, *record(**DIGEST)]))
 
 
 def with_variation(pictures: DataFrame, seed: int, epoch: Column) -> DataFrame:
@@ -71,8 +80,8 @@ def with_thumbnail(files: DataFrame) -> DataFrame:
 def brightness(files: DataFrame) -> DataFrame:
     """The least, greatest and mean grey level of each usable picture, with a `flag` for black and uniform ones."""
 
-    def measure(greys: list[np.ndarray], _: pa.RecordBatch) -> list[Sequence]:
-        return [(grey.min() / 255, grey.max() / 255, grey.mean() / 255) for grey in greys]
+    def measure(picture: SampledPicture) -> tuple[float, float, float]:
+        return picture.darkest / 255, picture.brightest / 255, picture.mean / 255
 
     flag = (
         F.when(F.col("pixel_max") < FLAT_LEVEL, "black")
