@@ -104,3 +104,14 @@ def test_a_request_that_comes_again_in_a_later_call_keeps_its_id(warehouse, fram
     ids = dict(again.select("request_id", "external_id").collect())
     assert ids == {2: "TRIAGE-20250228-0001", 1: "TRIAGE-20250228-0002"}
     assert warehouse.patients.read().count() == 2
+
+
+def test_forms_without_an_id_or_a_time_are_stamped_and_none_is_lost(warehouse, frame):
+    forms = [form(None, received_at=None, systolic_bp=70)] * 3 + [form(None, received_at=None, gender=None)] * 2
+    outcomes = register_walk_ins(warehouse, frame(forms, TRIAGE_REQUEST)).collect()
+
+    assert sorted(row.outcome for row in outcomes) == ["created"] * 3 + ["invalid"] * 2
+    assert sorted(warehouse.patients.read().select("external_id", "triage.level", "triage.triaged_at").collect()) == [
+        (f"TRIAGE-20260421-000{number}", "grave", warehouse.clock()) for number in (1, 2, 3)
+    ]
+    assert [row.rejection_reason for row in warehouse.rejects.read().collect()] == ["invalid gender"] * 2

@@ -30,11 +30,16 @@ def assess(requests: DataFrame) -> DataFrame:
 
     The verdict is `age` (as stated, else from the birth date), `level`, `reasons` and their number as `score`.
     It means something only for a valid form. The age as stated is kept as `stated_age`.
+    Rows with the same `request_id` are one request. Each row without one is a request of its own.
     """
     age = F.coalesce("age", calendar_age(real_date(F.col("birth_date")), F.to_date("received_at")))
     is_severe, is_moderate = F.size("severe") > 0, F.size("moderate") > 0
+    has_id = F.col("request_id").isNotNull()
     return (
-        requests.withColumns({"failed_fields": failed_fields(), "stated_age": F.col("age"), "age": age})
+        requests.where(has_id)
+        .dropDuplicates(["request_id"])
+        .unionByName(requests.where(~has_id))
+        .withColumns({"failed_fields": failed_fields(), "stated_age": F.col("age"), "age": age})
         .withColumns({"severe": fired_rules(SEVERE), "moderate": fired_rules(MODERATE)})
         .withColumns(
             {
@@ -44,7 +49,6 @@ def assess(requests: DataFrame) -> DataFrame:
             }
         )
         .drop("severe", "moderate")
-        .dropDuplicates(["request_id"])
         .withColumn("score", F.size("reasons"))
     )
 

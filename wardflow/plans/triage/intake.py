@@ -14,7 +14,7 @@ from wardflow.plans.export.screening import REASON, as_rejects
 from wardflow.plans.patients.writes import new_documents
 from wardflow.plans.triage.assessment import VERDICT, assess
 from wardflow.schemas import TRIAGE_REQUEST
-from wardflow.session import checkpointed
+from wardflow.session import checkpointed, side_by_side
 from wardflow.storage.warehouse import Warehouse
 
 CREATED, INVALID, DAY_FULL = "created", "invalid", "day full"
@@ -27,35 +27,35 @@ def register_walk_ins(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     A day's forms are numbered in order of arrival, after the greatest number stored for that day. A new id
     thus never equals a stored one, and no stored document changes. Forms beyond 9999 are refused as 'day full'.
-    A request that an earlier call registered keeps its id and is not inserted again.
+    A request that an earlier call registered keeps its id and is not inserted again. A form without a time is
+    stamped with the present one, and every form without a `request_id` is another patient.
     """
-    documents = warehouse.patients.read().where(F.col("external_id").startswith("TRIAGE-"))
+    documents, version = warehouse.patients.read_with_version()
+    documents = documents.where(F.col("external_id").startswith("TRIAGE-"))
     registered = documents.select("triage.request_id", "external_id").dropna()
-    is_valid, is_new = F.col("is_valid"), F.col("is_new")
-    forms = checkpointed(
-        assess(requests)
-        .join(registered, "request_id", "left")
-        .withColumn("day", F.date_format(F.to_date("received_at"), "yyyyMMdd"))
-        .withColumn("is_new", is_valid & F.col("external_id").isNull())
+    forms = checkpointed(lookup(assess(with_arrival_time(requests, warehouse.now())), registered, ["request_id"]))
+
+    is_valid, has_id = F.col("is_valid"), F.col("external_id").isNotNull()
+    is_new = is_valid & ~has_id
+    numbered = checkpointed(_with_new_ids(forms.where(is_new), _last_numbers(documents)))
+    decided = numbered.unionByName(forms.where(~is_new))
+    patients = new_documents(numbered.where(has_id).select(*_document_fields()), warehouse.now())
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.patients.upsert(patients, based_on=version),
+        lambda: quarantine(warehouse, refused_forms(decided.where(~has_id)), F.lit(str(uuid.uuid4()))),
     )
 
-    in_order = with_position(forms, ["received_at", "request_id"], within=["day", "is_new"])
-    number = F.zeroifnull("last_number") + F.col("position")
-    new_id = F.when(is_new & (number <= LAST_NUMBER), F.format_string("TRIAGE-%s-%04d", "day", number))
-    has_id = F.col("external_id").isNotNull()
-    decided = checkpointed(
-        lookup(in_order, _last_numbers(documents), ["day"]).withColumn("external_id", F.coalesce("external_id", new_id))
-    )
-
-    quarantine(warehouse, refused_forms(decided.where(~has_id)), F.lit(str(uuid.uuid4())))
-    patients = decided.where(has_id & is_new).select(*_document_fields())
-    warehouse.patients.upsert(new_documents(patients, warehouse.now()))
-
     outcome = F.when(has_id, CREATED).when(is_valid, DAY_FULL).otherwise(INVALID)
     verdict = [F.when(is_valid, F.col(name)).alias(name) for name in VERDICT]
     return decided.select("request_id", outcome.alias("outcome"), "external_id", *verdict)
 
 
+def with_arrival_time(requests: DataFrame, now: Column) -> DataFrame:
+    """Stamp the forms that do not say when they were received."""
+    return requests.withColumn("received_at", F.coalesce("received_at", now))
+
+
 def refused_forms(assessed: DataFrame) -> DataFrame:
     """Assessed forms as rejects: invalid ones with their failing fields, valid ones because the day was full."""
     failing = F.concat(F.lit(f"{INVALID} "), F.array_join("failed_fields", ", "))
@@ -64,6 +64,15 @@ def refused_forms(assessed: DataFrame) -> DataFrame:
     return as_rejects(submitted, "triage_requests")
 
 
+def _with_new_ids(forms: DataFrame, last_numbers: DataFrame) -> DataFrame:
+    """Set `external_id`, which stays null once the day is full. Forms without a `request_id` queue by their hash."""
+    dated = forms.withColumn("day", F.date_format(F.to_date("received_at"), "yyyyMMdd"))
+    in_order = with_position(dated, ["received_at", "request_id", F.xxhash64(*TRIAGE_REQUEST.names)], within=["day"])
+    number = F.zeroifnull("last_number") + F.col("position")
+    new_id = F.when(number <= LAST_NUMBER, F.format_string("TRIAGE-%s-%04d", "day", number))
+    return lookup(in_order, last_numbers, ["day"]).withColumn("external_id", new_id).select(*forms.columns)
+
+
 def _last_numbers(documents: DataFrame) -> DataFrame:
     external_id = F.col("external_id")
     parts = F.split(external_id, "-")

@@ -14,7 +14,7 @@ from wardflow.plans.export.screening import REASON, Export, as_rejects, with_cat
 from wardflow.plans.operations.activity import Activity
 from wardflow.plans.operations.alerts import derive_alerts
 from wardflow.plans.triage.assessment import assess
-from wardflow.plans.triage.intake import refused_forms
+from wardflow.plans.triage.intake import refused_forms, with_arrival_time
 from wardflow.schemas import ADMISSION_KEY, ADMISSIONS_FILE, LONG, TEXT, TIME, record
 from wardflow.session import checkpointed
 from wardflow.storage.tables import KeyedTable
@@ -77,7 +77,9 @@ def count_triage_levels(warehouse: Warehouse, requests: DataFrame, every: str |
         )
         add_counts(hourly_triage(warehouse), increments, tag)
 
-    return start_stream(warehouse, "hourly_triage", assess(requests), write_batch, every)
+    # In a stream this is the time of the batch, which a replay keeps.
+    batch_time = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return start_stream(warehouse, "hourly_triage", assess(with_arrival_time(requests, batch_time)), write_batch, every)
 
 
 def count_alerts(
