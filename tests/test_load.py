@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tests.support import by_key, encode_png, rows_of
 from wardflow.functions.clinical import age_on
 from wardflow.plans.audit.runs import open_run
 from wardflow.plans.export.bootstrap import bootstrap
-from wardflow.plans.export.load import load_export
+from wardflow.plans.export.load import load_export, read_export
 from wardflow.plans.patients.browse import holdings
 from wardflow.schemas import ADMISSION_COLUMNS, PATIENT_COLUMNS, PATIENT_DOCUMENT
 from wardflow.sources.csv_files import MissingColumnsError, read_csv
@@ -90,6 +91,25 @@ def test_a_load_that_stops_midway_is_recorded_and_can_be_repeated(warehouse, raw
     assert runs["success"]["error_message"] is None and warehouse.rejects.read().count() == 3
 
 
+def test_a_retry_under_the_same_run_id_stores_its_rejects_and_summary_once(warehouse, raw, monkeypatch):
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.quality, "append", fail)
+        load_export(warehouse, *files_in(raw), run_id="nightly")
+    for _ in range(2):
+        load_export(warehouse, *files_in(raw), run_id="nightly")
+
+    assert warehouse.runs.read().select("status", "records_rejected", "error_message").collect() == [("success", 3, None)]
+    assert (warehouse.rejects.read().count(), warehouse.quality.read().count()) == (3, 2)
+
+
+def test_a_load_parses_each_file_once(spark, raw, checkpoint_plans):
+    results = read_export(spark, *files_in(raw)).parsed_once().documents_and_rejects()
+    assert "".join([*checkpoint_plans, *map(executed_plan, results)]).count("FileScan csv") == 2
+
+
 @pytest.mark.parametrize(
     "content, error, mention",
     [
@@ -131,7 +151,8 @@ def test_quoted_line_breaks_stay_in_their_record(spark, tmp_path):
 
 def test_starting_up_twice_changes_nothing(warehouse, raw):
     def state():
-        return by_key(warehouse.patients.read(), "external_id"), by_key(warehouse.catalog.read(), "object_key")
+        files = {file: file.stat().st_mtime_ns for file in Path(warehouse.root).rglob("*") if file.is_file()}
+        return by_key(warehouse.patients.read(), "external_id"), by_key(warehouse.catalog.read(), "object_key"), files
 
     cold = bootstrap(warehouse, str(raw))
     after_cold = state()
@@ -146,7 +167,7 @@ def test_starting_up_twice_changes_nothing(warehouse, raw):
     counts = ["images", "attached", "orphans", "added", "radiographies_total"]
     assert [start.summary.select(counts).first() for start in (cold, warm)] == [(3, 2, 1, 2, 2), (3, 2, 1, 0, 2)]
     assert (cold.run.trigger_type, warm.run, warehouse.runs.read().count()) == ("bootstrap", None, 1)
-    assert state() == after_cold
+    assert state() == after_cold and warehouse.notices.read().count() == 2
 
 
 def test_starting_up_needs_all_raw_data(warehouse, tmp_path):

@@ -12,6 +12,8 @@ from wardflow.plans.radiographs.attach import attach_pictures, match_owners
 from wardflow.plans.radiographs.classifications import apply_live_scores, find_classification
 from wardflow.plans.radiographs.ingest import ingest_folder, stored_pictures
 from wardflow.schemas import PATIENT_DOCUMENT, PATIENT_ROW, RUN_FINISH, SCORE
+from wardflow.storage.tables import ConcurrentWriteError
+from wardflow.storage.warehouse import Warehouse
 
 THEN = datetime(2020, 1, 1)
 ANA, BEN, NEW = "HOSP-000001", "HOSP-000002", "HOSP-000003"
@@ -83,7 +85,7 @@ def test_ingested_pictures_are_stored_unchanged_and_attached_once(warehouse, tmp
         (folder / name).write_bytes(content)
 
     for n_added in (2, 0):
-        matched = match_owners(ingest_folder(warehouse, str(folder)), warehouse.patients.read())
+        matched = match_owners(warehouse, ingest_folder(warehouse, str(folder)))
         assert attach_pictures(warehouse, matched).counts["added"] == n_added
 
     after = store(warehouse)
@@ -102,6 +104,19 @@ def test_ingested_pictures_are_stored_unchanged_and_attached_once(warehouse, tmp
     }
 
 
+def test_of_two_interleaved_jobs_only_the_first_attaches_the_picture(spark, warehouse, tmp_path, before):
+    file = tmp_path / f"{ANA}_c.png"
+    file.write_bytes(PICTURE)
+    pictures, other = ingest_folder(warehouse, str(file)), Warehouse(spark, warehouse.root)
+    stale = match_owners(warehouse, pictures)
+    attach_pictures(other, match_owners(other, pictures))
+    after = store(warehouse)
+
+    with pytest.raises(ConcurrentWriteError):
+        attach_pictures(warehouse, stale)
+    assert store(warehouse) == after and len(after[ANA]["radiographies"]) == 3
+
+
 def test_a_single_file_can_be_ingested_but_not_a_missing_one(warehouse, tmp_path):
     file = tmp_path / f"{ANA}_a.png"
     with pytest.raises(FileNotFoundError):

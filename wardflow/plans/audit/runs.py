@@ -69,7 +69,7 @@ def audited_run(warehouse: Warehouse, trigger: str, run_id: str | None = None) -
         except Exception:
             log.exception("run %s failed, and so did recording that", run.run_id)
         raise
-    run.status, run.finished_at = SUCCESS, warehouse.clock()
+    run.status, run.finished_at, run.error_message = SUCCESS, warehouse.clock(), None
     _save(warehouse, run)
 
 

@@ -35,7 +35,7 @@ def bootstrap(warehouse: Warehouse, raw_folder: str, age_day: date | None = None
     """Create the tables, sync the radiographs, load the export if the store is empty, and attach what is new.
 
     `raw_folder` must hold patients.csv, admissions.csv and the folder `images`, plain or packed. Starting up
-    again changes no patient, object or catalogue entry and opens no run.
+    again writes no patient, object, catalogue entry or notice, and opens no run.
     """
     raw = Folder(raw_folder)
     images = IMAGE_FOLDER + PACKED_SUFFIX if raw.exists(IMAGE_FOLDER + PACKED_SUFFIX) else IMAGE_FOLDER
@@ -53,9 +53,9 @@ def bootstrap(warehouse: Warehouse, raw_folder: str, age_day: date | None = None
     else:
         log.info("the store has patients; the export is not loaded")
 
-    matched = match_owners(pictures, warehouse.patients.read())
+    matched = match_owners(warehouse, pictures)
     attach_pictures(warehouse, matched)
-    return StartUp(run, _summary(with_sync_action(matched, before), warehouse.patients.read()))
+    return StartUp(run, _summary(with_sync_action(matched.pictures, before), warehouse.patients.read()))
 
 
 def _summary(pictures: DataFrame, documents: DataFrame) -> DataFrame:

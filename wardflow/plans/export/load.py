@@ -51,19 +51,21 @@ def load_export(
     """Run one load and return its audit record. Ages are those on `age_day`, by default the day of the run.
 
     An error closes the record as failed and is raised again. The load can then simply be repeated: documents
-    are replaced by key, so nothing is stored twice. All figures are counted while the rows are being written.
+    are replaced by key, and one run id appends its rejects and its summary once, so nothing is stored twice.
+    Each file is parsed once, and all figures are counted while the rows are being written.
     """
     with audited_run(warehouse, trigger, run_id) as run:
         export = read_export(warehouse.spark, patients_csv, admissions_csv, multiline)
-        documents, rejects = export.documents_and_rejects()
+        documents, rejects = export.parsed_once().documents_and_rejects()
         stored = merge_documents(warehouse, with_age(documents, age_day or run.started_at.date())).counts
-        refused = quarantine(warehouse, rejects, F.lit(run.run_id)).counts
+        tag = f"load-{run.run_id}"
+        refused = warehouse.rejects.counts_of(tag) or quarantine(warehouse, rejects, F.lit(run.run_id), tag).counts
 
         counts = [
             {"dimension": "patients", "valid": stored["rows"], "rejected": refused["patients"]},
             {"dimension": "admissions", "valid": stored["admissions"], "rejected": refused["admissions"]},
         ]
-        record_quality(warehouse, literal_rows(warehouse.spark, counts, COUNTS), F.lit(run.run_id))
+        record_quality(warehouse, literal_rows(warehouse.spark, counts, COUNTS), F.lit(run.run_id), tag)
         run.records_processed = stored["rows"] + stored["admissions"]
         run.records_rejected = refused["rows"]
     log.info("run %s processed %d records and rejected %d", run.run_id, run.records_processed, run.records_rejected)

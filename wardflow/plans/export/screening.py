@@ -4,9 +4,10 @@ An orphan is a well-formed admission whose patient did not pass in the same expo
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wardflow.functions.validation import ORPHAN_REASON, admission_rejection, pa
 from wardflow.operators.dedup import group_by_hashed, one_per_key
 from wardflow.operators.joins import flag_members, lookup
 from wardflow.schemas import ADMISSION, ADMISSION_KEY, ADMISSIONS_FILE, DIMENSIONS, PATIENTS_FILE
-from wardflow.session import checkpointed
+from wardflow.session import checkpointed, side_by_side
 
 REASON = "rejection_reason"
 
@@ -68,6 +69,15 @@ class Export:
         """The distinct ids of the passing patients, under the name that admissions have for them."""
         return self.patients.passing.select(*self.scope, F.col("external_id").alias("patient_external_id")).distinct()
 
+    def parsed_once(self) -> Self:
+        """The same export with its rows checkpointed, for sources that are costly to read, such as CSV files."""
+        patient_rows, admission_rows = side_by_side(
+            self.patient_rows.sparkSession,
+            lambda: checkpointed(self.patient_rows),
+            lambda: checkpointed(self.admission_rows),
+        )
+        return replace(self, patient_rows=patient_rows, admission_rows=admission_rows)
+
     def trimmed_patients(self) -> DataFrame:
         """Passing patient rows, names less their outer spaces."""
         return self.patients.passing.withColumn("name", F.trim("name"))

@@ -1,6 +1,7 @@
 """Append ingested radiographs to their patients' documents, once each."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +11,41 @@ from wardflow.functions.dates import iso_text
 from wardflow.operators.documents import radiographs_of
 from wardflow.operators.joins import flag_members, prefiltered
 from wardflow.schemas import CLASSIFICATION
-from wardflow.session import checkpointed
-from wardflow.storage.tables import Commit
+from wardflow.session import checkpointed, side_by_side
+from wardflow.storage.tables import Commit, Version
 from wardflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def match_owners(pictures: DataFrame, documents: DataFrame) -> DataFrame:
+class Matched(NamedTuple):
+    """Pictures with `has_document` and `is_new`, and the state of the store that these were decided on."""
+
+    pictures: DataFrame
+    owners: DataFrame
+    version: Version
+
+
+def match_owners(warehouse: Warehouse, pictures: DataFrame) -> Matched:
     """Add whether each picture's patient `has_document`, and whether the picture `is_new` to that document.
 
     `pictures` are read more than once, so should be checkpointed, as ingestion returns them. Held keys are
     joined as rows, since searching the owner's list for each picture would be quadratic in a long list.
     """
-    documents = _of_owners(documents, pictures)
+    documents, version = warehouse.patients.read_with_version()
+    owners = prefiltered(documents, pictures.select(F.col("patient_external_id").alias("external_id")))
     patient = F.col("external_id").alias("patient_external_id")
-    held = radiographs_of(documents, "object_key").select(patient, "object_key").distinct()
-    matched = flag_members(flag_members(pictures, held, "is_held"), documents.select(patient), "has_document")
-    return checkpointed(matched.withColumn("is_new", F.col("has_document") & ~F.col("is_held")).drop("is_held"))
+    held = radiographs_of(owners, "object_key").select(patient, "object_key").distinct()
+    matched = flag_members(flag_members(pictures, held, "is_held"), owners.select(patient), "has_document")
+    is_new = F.col("has_document") & ~F.col("is_held")
+    return Matched(checkpointed(matched.withColumn("is_new", is_new).drop("is_held")), owners, version)
 
 
-def attach_pictures(warehouse: Warehouse, matched: DataFrame, tag: str | None = None) -> Commit:
+def attach_pictures(warehouse: Warehouse, matched: Matched, tag: str | None = None) -> Commit:
     """Append the new pictures of `match_owners`, unclassified and in order of key, and note the orphans.
 
     Only documents that gain a picture are written. They also tell how many they had before, as `n_before`.
+    If the store has changed since the matching, ConcurrentWriteError is raised and no document is written.
     """
     radiograph = F.struct(
         "object_key",
@@ -43,7 +55,7 @@ def attach_pictures(warehouse: Warehouse, matched: DataFrame, tag: str | None =
         F.lit(None).cast(CLASSIFICATION).alias("classification"),
     )
     additions = (
-        matched.where("is_new")
+        matched.pictures.where("is_new")
         .groupBy(F.col("patient_external_id").alias("external_id"))
         .agg(F.sort_array(F.collect_list(radiograph)).alias("added"))
     )
@@ -52,15 +64,13 @@ def attach_pictures(warehouse: Warehouse, matched: DataFrame, tag: str | None =
         "radiographies": F.concat(or_empty("radiographies"), "added"),
         "updated_at": warehouse.now(),
     }
-    owners = _of_owners(warehouse.patients.read(), matched.where("is_new"))
-    documents = owners.join(additions, "external_id").withColumns(changes).drop("added")
-    commit = warehouse.patients.upsert(documents, tag, {"added": F.sum(F.size("radiographies") - F.col("n_before"))})
-
-    orphans = matched.where(~F.col("has_document"))
-    noted = warehouse.note("attach_images", orphans, F.col("object_key"), "no such patient", tag)
-    log.info("%d pictures attached, %d without a patient", commit.counts["added"], noted.counts["rows"])
+    documents = matched.owners.join(additions, "external_id").withColumns(changes).drop("added")
+    n_added = {"added": F.sum(F.size("radiographies") - F.col("n_before"))}
+    orphans = matched.pictures.where(~F.col("has_document"))
+    commit, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.patients.upsert(documents, tag, n_added, matched.version),
+        lambda: warehouse.note("attach_images", orphans, F.col("object_key"), "no such patient", tag),
+    )
+    log.info("%d pictures attached", commit.counts["added"])
     return commit
-
-
-def _of_owners(documents: DataFrame, pictures: DataFrame) -> DataFrame:
-    return prefiltered(documents, pictures.select(F.col("patient_external_id").alias("external_id")))

@@ -33,7 +33,7 @@ def apply_live_scores(warehouse: Warehouse, scores: DataFrame) -> Commit:
 def write_classifications(warehouse: Warehouse, scores: DataFrame) -> Commit:
     """Replace the classification of every radiograph whose key has one of `scores`, which hold each key once.
 
-    Only documents with such a radiograph are written. They also tell which of their radiographs `matched`.
+    Only documents with such a radiograph are written. They also tell which radiographs `matched`, up to the last.
     """
     classification = F.struct(
         threshold_class().alias("predicted_class"),
@@ -43,13 +43,13 @@ def write_classifications(warehouse: Warehouse, scores: DataFrame) -> Commit:
         F.lit(THRESHOLD_RULE).alias("decision_rule"),
     )
     documents, by_key = warehouse.patients.read(), scores.select("object_key", classification.alias("verdict"))
-    # Each document gets a list of verdicts parallel to its radiographs, so both can be zipped in one pass.
-    verdicts = checkpointed(
-        lookup(radiographs_of(documents, "object_key"), by_key, ["object_key"])
-        .groupBy("external_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "verdict")))["verdict"].alias("verdicts"))
-        .where(F.exists("verdicts", F.isnotnull))
-    )
+    matches = lookup(radiographs_of(documents, "object_key"), by_key, ["object_key"], "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "verdict")))
+    found = checkpointed(matches.groupBy("external_id").agg(in_order.alias("found")))
+
+    def after_a_gap(match: Column, index: Column) -> Column:
+        n_unmatched = match["position"] - F.zeroifnull(F.get("found", index - 1)["position"]) - 1
+        return F.concat(F.array_repeat(F.lit(None), n_unmatched), F.array(match["verdict"]))
 
     def updated(radiograph: Column, verdict: Column) -> Column:
         return F.when(verdict.isNull(), radiograph).otherwise(radiograph.withField("classification", verdict))
@@ -59,8 +59,10 @@ def write_classifications(warehouse: Warehouse, scores: DataFrame) -> Commit:
         "matched": F.transform("verdicts", F.isnotnull),
         "updated_at": warehouse.now(),
     }
-    owners = prefiltered(documents, verdicts.select("external_id"))
-    return warehouse.patients.upsert(owners.join(verdicts, "external_id").withColumns(changes).drop("verdicts"))
+    owners = prefiltered(documents, found.select("external_id")).join(found, "external_id")
+    # Spread out in line with the radiographs, the verdicts can be zipped with them in one pass.
+    aligned = owners.withColumn("verdicts", F.flatten(F.transform("found", after_a_gap)))
+    return warehouse.patients.upsert(aligned.withColumns(changes).drop("found", "verdicts"))
 
 
 def find_classification(documents: DataFrame, object_key: str) -> DataFrame:

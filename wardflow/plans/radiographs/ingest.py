@@ -1,13 +1,14 @@
 """Store the radiographs of a folder under the keys `<patient id>/<file name>`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.validation import PATIENT_ID_PATTERN, first_broken
 from wardflow.imaging.png import SIGNATURE
+from wardflow.operators.joins import prefiltered
 from wardflow.operators.pictures import measure_pictures
 from wardflow.schemas import CATALOG_ENTRY
-from wardflow.session import checkpointed
+from wardflow.session import checkpointed, side_by_side
 from wardflow.sources.folders import read_folder
 from wardflow.storage.files import get_files, put_files
 from wardflow.storage.warehouse import Warehouse
@@ -60,23 +61,55 @@ def ingest_folder(warehouse: Warehouse, location: str) -> DataFrame:
 def ingest_files(warehouse: Warehouse, files: DataFrame, tag: str | None = None) -> DataFrame:
     """Store and catalogue the accepted files, note the skipped ones, and return entries for the accepted.
 
-    The bytes are read once and go from the scan straight to the object folder. A picture that is already
-    catalogued with the same content keeps its entry, so ingesting again changes nothing.
+    Only pictures that the catalogue lacks, or has with other content, are written, so ingesting again changes
+    nothing. If the file system refuses a key as a name, the catalogue's `stored_as` and a notice say where it went.
     """
     described = screen_files(files).withColumns({"sha256": F.sha2("content", 256), "ingested_at": warehouse.now()})
-    uploads = described.select(*CATALOG_ENTRY.names, "skip_reason", "content")
-    listing = checkpointed(put_files(uploads, warehouse.objects, "object_key"))
-
-    skipped = F.col("skip_reason").isNotNull()
-    pictures = listing.where(~skipped).drop("skip_reason")
-    warehouse.catalog.upsert(pictures.join(warehouse.catalog.read(), ["object_key", "sha256"], "left_anti"), tag)
-    warehouse.note("ingest_images", listing.where(skipped), F.col("original_filename"), F.col("skip_reason"), tag)
-    return pictures
+    entry = [name for name in CATALOG_ENTRY.names if name != "stored_as"]
+    described = described.select(*entry, "skip_reason", "content")
+    is_skipped, (catalog, version) = F.col("skip_reason").isNotNull(), warehouse.catalog.read_with_version()
+    if version:
+        listing = checkpointed(described.drop("content"))
+        changed = listing.where(~is_skipped).join(catalog, ["object_key", "sha256"], "left_anti")
+        stored = _store_only(warehouse, described, checkpointed(changed.select("object_key")))
+    else:
+        # Everything is new to an empty catalogue, so the bytes go from the one scan straight to the object folder.
+        listing = checkpointed(put_files(described, warehouse.objects, "object_key"))
+        stored = listing.where(~is_skipped)
+
+    renamed = stored.select("original_filename", F.concat(F.lit("stored as "), "stored_as").alias("skip_reason"))
+    remarks = listing.select(renamed.columns).union(renamed).where(is_skipped)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.catalog.upsert(stored.drop("skip_reason"), tag, None, version),
+        lambda: warehouse.note("ingest_images", remarks, F.col("original_filename"), F.col("skip_reason"), tag),
+    )
+    return listing.where(~is_skipped).drop("skip_reason", "stored_as")
 
 
 def stored_pictures(warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """The `object_key` and `content` of the catalogued objects whose key starts with `prefix`."""
-    keys = warehouse.catalog.read().where(F.col("object_key").startswith(prefix)).select("object_key")
+    entries = warehouse.catalog.read().where(F.col("object_key").startswith(prefix))
+    return _fetch(warehouse, entries.select("object_key", _file_name()))
+
+
+def pictures_by_key(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+    """Each distinct `object_key` of `keys` with its `content`, which is null if no object has exactly this key."""
+    entries = warehouse.catalog.read().select("object_key", _file_name())
+    return _fetch(warehouse, keys.select("object_key").distinct().join(entries, "object_key", "left"))
+
+
+def _store_only(warehouse: Warehouse, files: DataFrame, keys: DataFrame) -> DataFrame:
+    """Read `files` a second time for the bytes of `keys`, unless there are none."""
+    chosen = files.limit(0) if keys.isEmpty() else prefiltered(files, keys).join(keys, "object_key", "left_semi")
+    return checkpointed(put_files(chosen, warehouse.objects, "object_key"))
+
+
+def _file_name() -> Column:
+    return F.coalesce("stored_as", "object_key").alias("file_name")
+
+
+def _fetch(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     # Keys are tiny beside the objects they name, so Spark's own sizing would leave most cores idle.
     partitions = 4 * warehouse.spark.sparkContext.defaultParallelism
-    return get_files(keys.repartition(partitions, "object_key"), warehouse.objects, "object_key")
+    return get_files(entries.repartition(partitions, "object_key"), warehouse.objects, "file_name").drop("file_name")

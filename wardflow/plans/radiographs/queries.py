@@ -29,7 +29,7 @@ def attach_radiographs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach the folder's pictures to their patients, and list every radiograph of the written store."""
     warehouse = scratch_warehouse(spark, patients_from=sf_dir)
     pictures = checkpointed(_pictures(spark, sf_dir).select(*_ENTRY, warehouse.now().alias("ingested_at")))
-    changed = attach.attach_pictures(warehouse, attach.match_owners(pictures, warehouse.patients.read())).rows
+    changed = attach.attach_pictures(warehouse, attach.match_owners(warehouse, pictures)).rows
     documents = warehouse.patients.read().join(changed.select("external_id", "n_before"), "external_id", "left")
     return (
         radiographs_of(documents, "object_key", "file_size_bytes", "classification.predicted_class", keep=["n_before"])
