@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, duckdb_over, sample_folder
 from wardflow.named_queries import named_queries
+from wardflow.operators import ordering
 from wardflow.sql_statements import statement, statement_files
 
 STATED = sorted(named_queries().keys() & statement_files().keys())
@@ -21,7 +22,8 @@ def test_on_the_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, configure, awkward_dir, name):
+def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, configure, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 0)
     configure({"spark.sql.session.timeZone": "America/New_York"})
     assert check(spark, name, awkward_dir) > 0
 
@@ -39,6 +41,8 @@ def test_on_awkward_tables_in_a_zone_with_daylight_saving(spark, configure, awkw
         ("page_admissions", 0),
         ("upsert_patient_documents", 0),
         ("stream_file_pairs", 0),
+        ("stream_flat_inbox", 0),
+        ("export_quality", 2),
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name, n_rows):

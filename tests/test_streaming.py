@@ -7,10 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_tables import write_tables
+from tests.samples import form
 from tests.support import assert_same_rows, duckdb_over
-from wardflow.sources.tables import table_path
+from wardflow.sources.tables import stream_table, table_path
 from wardflow.sql_statements import expand, statement
 from wardflow.storage.tables import KeyedTable
+from wardflow.storage.warehouse import Warehouse
 from wardflow.streaming import queries
 
 N_BATCHES = 3
@@ -26,6 +29,7 @@ def run_in_pieces(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     """Run a named stream query on one warehouse as its tables grow, and compare the end with its SQL.
 
     The second batch crashes twice: before it writes the table `crash_at`, and again right after.
+    Given an `order`, the batches follow it, and only the rows within each are shuffled.
     """
     monkeypatch.setattr(queries, "scratch_warehouse", lambda *_, **__: warehouse)
     upsert = KeyedTable.upsert
@@ -42,7 +46,7 @@ def run_in_pieces(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
             patch.setattr(KeyedTable, "upsert", failing)
             query(spark, str(tmp_path))
 
-    def run(query, streamed, crash_at, static=()):
+    def run(query, streamed, crash_at, static=(), order=()):
         for name in static:
             Path(table_path(tmp_path, name)).symlink_to(table_path(awkward_dir, name))
         for batch in range(N_BATCHES):
@@ -50,7 +54,11 @@ def run_in_pieces(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
                 table, folder = pq.read_table(table_path(awkward_dir, name)), Path(table_path(tmp_path, name))
                 shuffled = random.Random(3).sample(range(len(table)), len(table))
                 folder.mkdir(exist_ok=True)
-                pq.write_table(table.take(shuffled[batch::N_BATCHES]), folder / f"{batch}.parquet")
+                rows = shuffled[batch::N_BATCHES]
+                if order:
+                    table = table.sort_by([(column, "ascending") for column in order])
+                    rows = [row for row in shuffled if row * N_BATCHES // len(table) == batch]
+                pq.write_table(table.take(rows), folder / f"{batch}.parquet")
             if batch == 1:
                 crash(query, crash_at, after_writing=False)
                 crash(query, crash_at, after_writing=True)
@@ -82,6 +90,33 @@ def test_the_inbox_loads_and_audits_each_drop_once(run_in_pieces, warehouse, exp
     )
 
 
+def test_the_flat_inbox_loads_and_audits_each_pair_once(run_in_pieces, warehouse, expected, monkeypatch):
+    monkeypatch.setattr(queries.flat_inbox, "FILES_PER_TASK", 4)
+    run_in_pieces(queries.stream_flat_inbox, ["inbox_files"], "flat_inbox", order=["arrived_at", "drop_id", "file_name"])
+
+    runs = warehouse.runs.read().select("run_id", "status", "records_rejected")
+    assert sorted(map(tuple, runs.collect())) == expected(
+        """
+        SELECT 'watcher-flat-' || run_no, replace(outcome, 'loaded', 'success'), coalesce(sum(rejected), 0)
+        FROM ${stream_flat_inbox} WHERE run_no IS NOT NULL GROUP BY ALL
+        """
+    )
+    totals = [(warehouse.quality.read().count(), warehouse.rejects.read().count())]
+    assert totals == expected("SELECT count(valid), sum(rejected) FROM ${stream_flat_inbox}")
+
+
+def test_a_plain_session_keeps_stream_state_in_rocksdb_and_counts_forms_without_id_or_time(spark, tmp_path):
+    plain = spark.newSession()
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
+    forms = write_tables(tmp_path, {"triage_requests": [form(None, received_at=None)] * 3 + [form(1)] * 2})
+    warehouse = Warehouse(plain, str(tmp_path / "warehouse"))
+    stream = queries.counts.count_triage_levels(warehouse, stream_table(plain, forms, "triage_requests"))
+    stream.awaitTermination()
+
+    assert any("rocksdb" in metric for metric in stream.lastProgress.stateOperators[0].customMetrics)
+    assert sorted(row.total for row in queries.counts.hourly_triage(warehouse).read().dropna().collect()) == [1, 3]
+
+
 def test_each_complete_drop_is_announced_once(run_in_pieces, warehouse, expected):
     run_in_pieces(queries.stream_file_pairs, ["inbox_files"], crash_at="drop_states")
     announced = counted(queries.file_pairs.ready_drops(warehouse), "drop_id")

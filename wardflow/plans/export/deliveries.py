@@ -1,15 +1,39 @@
-"""Treat each complete drop in the inbox as an export of its own, all drops in one plan."""
+"""Treat each complete drop in the inbox as an export of its own, all drops in one plan.
 
-from pyspark.sql import DataFrame, Window
+Thousands of drops are loaded together, each screened on its own, and every document remembers the drop it came
+from. A drop that turns up after a newer one is counted but replaces nothing, so the store ends as if all drops
+had been loaded one by one in order of time.
+"""
+
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.plans.audit.quality import RATE_THRESHOLD, is_poor, with_rate
+from wardflow.functions.basics import or_empty
+from wardflow.operators.dedup import group_by_hashed
+from wardflow.operators.joins import lookup, prefiltered
+from wardflow.plans.audit.quality import RATE_THRESHOLD, is_poor, record_quality, with_rate
+from wardflow.plans.audit.quarantine import quarantine
 from wardflow.plans.audit.runs import FAILED, SUCCESS
-from wardflow.plans.export.screening import Export, dimension_counts
-from wardflow.schemas import ADMISSIONS_FILE, DIMENSIONS, PATIENTS_FILE
-from wardflow.sources.inbox import header_problem, inspect_headers, is_export_file, read_rows
+from wardflow.plans.export.screening import Export, dimension_counts, with_age
+from wardflow.schemas import ADMISSIONS_FILE, DIMENSIONS, PATIENTS_FILE, PERSONAL_COLUMNS
+from wardflow.session import checkpointed, side_by_side
+from wardflow.sources.inbox import (
+    file_heads,
+    header_problem,
+    inspect_headers,
+    is_export_file,
+    parse_blocks,
+    read_rows,
+    rows_in,
+)
 from wardflow.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+TRIGGER = "watcher"
+
 
 def read_delivered(warehouse: Warehouse, files: DataFrame, file_name: str) -> DataFrame:
     """Return the lines of all files called `file_name`, and note each refused file with the columns it lacks."""
@@ -18,48 +42,122 @@ def read_delivered(warehouse: Warehouse, files: DataFrame, file_name: str) -> Da
     return read_rows(files, file_name)
 
 
-def with_drop_status(files: DataFrame) -> DataFrame:
-    """Keep the export files, given once each, and add their drop's `ready_at`, `status` and `error_message`.
+def complete_drops(heads: DataFrame) -> DataFrame:
+    """From one row per export file, the drops that have both: their `ready_at`, `status` and `error_message`.
 
-    All three are null while a drop lacks one of its two files. It has failed if either header is unusable.
+    A drop has failed if either header has a `problem`.
     """
-    pair = Window.partitionBy("drop_id")
-    problems = F.array_join(F.sort_array(F.collect_list(header_problem()).over(pair)), "; ")
-    verdict = {
-        "ready_at": F.max("arrived_at").over(pair),
-        "status": F.when(problems == "", SUCCESS).otherwise(FAILED),
-        "error_message": F.when(problems != "", F.concat(F.lit("MissingColumnsError: "), problems)),
-    }
-    is_complete = F.count("*").over(pair) == len(DIMENSIONS)
-    return inspect_headers(files.where(is_export_file())).select(
-        *files.columns, *[F.when(is_complete, value).alias(name) for name, value in verdict.items()]
+    drops = heads.groupBy("drop_id").agg(
+        F.count("*").alias("n_files"),
+        F.max("arrived_at").alias("ready_at"),
+        F.array_join(F.sort_array(F.collect_list("problem")), "; ").alias("problems"),
+    )
+    has_failed = F.col("problems") != ""
+    return drops.where(F.col("n_files") == len(DIMENSIONS)).select(
+        "drop_id",
+        "ready_at",
+        F.when(has_failed, FAILED).otherwise(SUCCESS).alias("status"),
+        F.when(has_failed, F.concat(F.lit("MissingColumnsError: "), "problems")).alias("error_message"),
     )
 
 
-def complete_drops(files: DataFrame) -> DataFrame:
-    """One row per complete drop among the files of `with_drop_status`."""
-    one_per_drop = files.where((F.col("file_name") == PATIENTS_FILE) & F.col("status").isNotNull())
-    return one_per_drop.select("drop_id", "ready_at", "status", "error_message")
+def backfill_quality(files: DataFrame, threshold: float = RATE_THRESHOLD) -> DataFrame:
+    """The quality summary that each complete drop's load gives, and whether it would raise an alert."""
+    blocks = checkpointed(parse_blocks(files.where(is_export_file())))
+    summary = with_rate(_drop_counts(complete_drops(file_heads(blocks)), _exports(blocks).outcomes()))
+    figures = {name: F.col(name) for name in ("total", "valid", "rejected", "rejection_rate")}
+    figures["would_alert"] = is_poor(threshold)
+    loaded = F.col("status") == SUCCESS
+    return summary.select(
+        "drop_id", "dimension", "status", *[F.when(loaded, figure).alias(name) for name, figure in figures.items()]
+    )
+
+
+def load_drops(warehouse: Warehouse, drops: DataFrame, blocks: DataFrame, run_prefix: str, tag: str) -> DataFrame:
+    """Load checkpointed `complete_drops` from their parsed `blocks`, each as the run `<run_prefix>-<drop_id>`.
+
+    A failed drop gets only its audit record. Returns `valid` and `rejected` for each loaded drop and `dimension`.
+    """
+    run_id, is_loadable = F.concat_ws("-", F.lit(run_prefix), "drop_id"), F.col("status") == SUCCESS
+    loadable = drops.where(is_loadable)
+    wanted = lookup(blocks, loadable.select("drop_id"), ["drop_id"], "left_semi")
+    documents, rejects = _exports(wanted).documents_and_rejects()
 
+    def store_documents() -> None:
+        stored, version = warehouse.patients.read_with_version()
+        merged = _merged_documents(documents, loadable, prefiltered(stored, documents.select("external_id")))
+        warehouse.patients.upsert(merged, tag, None, version)
 
-def delivered_exports(files: DataFrame) -> Export:
-    """The rows of all delivered files, screened drop by drop."""
-    return Export(read_rows(files, PATIENTS_FILE), read_rows(files, ADMISSIONS_FILE), scope=("drop_id",))
+    def keep_account() -> DataFrame:
+        refused = checkpointed(rejects)
+        figures = checkpointed(_drop_counts(loadable, _outcomes(documents, refused)))
+        quarantine(warehouse, refused, run_id, tag)
+        record_quality(warehouse, figures, run_id, tag)
+        return figures
 
+    _, counts = side_by_side(warehouse.spark, store_documents, keep_account)
+    records = _audit_records(drops, counts, run_id, warehouse.now())
+    audited = warehouse.runs.upsert(records, tag, {"loaded": F.count_if(is_loadable)}).counts
+    log.info("%s loaded %d of %d complete drops", tag, audited["loaded"], audited["rows"])
+    return counts.select("drop_id", "dimension", "valid", "rejected")
 
-def drop_counts(drops: DataFrame, outcomes: DataFrame) -> DataFrame:
+
+def _exports(blocks: DataFrame) -> Export:
+    return Export(rows_in(blocks, PATIENTS_FILE), rows_in(blocks, ADMISSIONS_FILE), scope=("drop_id",))
+
+
+def _drop_counts(drops: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each of `drops` a row per `dimension` with its `valid` and `rejected` records, 0 where it has none."""
     expected = drops.withColumn("dimension", F.explode(F.lit(list(DIMENSIONS.values()))))
     counts = dimension_counts(outcomes, ["drop_id"])
     return expected.join(counts, ["drop_id", "dimension"], "left").fillna(0, ["valid", "rejected"])
 
 
-def backfill_quality(files: DataFrame, threshold: float = RATE_THRESHOLD) -> DataFrame:
-    """The quality summary that each complete drop's load gives, and whether it would raise an alert."""
-    summary = with_rate(drop_counts(complete_drops(with_drop_status(files)), delivered_exports(files).outcomes()))
-    figures = {name: F.col(name) for name in ("total", "valid", "rejected", "rejection_rate")}
-    figures["would_alert"] = is_poor(threshold)
-    loaded = F.col("status") == SUCCESS
-    return summary.select(
-        "drop_id", "dimension", "status", *[F.when(loaded, figure).alias(name) for name, figure in figures.items()]
+def _outcomes(documents: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What `Export.outcomes` gives, taken from the finished documents and rejects instead of the files."""
+    n_valid = F.create_map(F.lit(PATIENTS_FILE), F.lit(1), F.lit(ADMISSIONS_FILE), F.size("admissions"))
+    valid = documents.select("drop_id", F.explode(n_valid).alias("source_file", "n"))
+    return valid.unionByName(rejects.withColumn("n", F.lit(1)), allowMissingColumns=True)
+
+
+def _merged_documents(documents: DataFrame, drops: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new document of each patient in these drops: the content of the latest delivery, stored or new."""
+    replaced = [*PERSONAL_COLUMNS, "age", "admissions"]
+    turn = F.struct(F.col("ready_at").alias("last_ready_at"), F.col("drop_id").alias("last_drop_id"))
+    candidates = lookup(documents, drops.select("drop_id", "ready_at"), ["drop_id"], "inner")
+    delivered = group_by_hashed(with_age(candidates, F.to_date("ready_at")), ["external_id"]).agg(
+        F.max_by(F.struct(*replaced), turn).alias("latest"),
+        F.max(turn).alias("turn"),
+        F.min("ready_at").alias("first_ready_at"),
+        F.count("*").alias("n_loads"),
+    )
+    last_turn = F.greatest("turn", F.struct("deliveries.last_ready_at", "deliveries.last_drop_id"))
+    is_newer = last_turn == F.col("turn")
+    return delivered.join(stored, "external_id", "left").select(
+        "external_id",
+        *[F.when(is_newer, F.col(f"latest.{name}")).otherwise(F.col(name)).alias(name) for name in replaced],
+        or_empty("radiographies").alias("radiographies"),
+        "triage",
+        F.struct(
+            (F.col("n_loads") + F.zeroifnull("deliveries.n_loads")).alias("n_loads"),
+            last_turn["last_ready_at"].alias("last_ready_at"),
+            last_turn["last_drop_id"].alias("last_drop_id"),
+        ).alias("deliveries"),
+        F.least("created_at", "first_ready_at").alias("created_at"),
+        F.greatest("updated_at", "turn.last_ready_at").alias("updated_at"),
+    )
+
+
+def _audit_records(drops: DataFrame, counts: DataFrame, run_id: Column, now: Column) -> DataFrame:
+    figures = counts.groupBy("drop_id").agg(F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected"))
+    return drops.join(figures, "drop_id", "left").select(
+        run_id.alias("run_id"),
+        F.lit(TRIGGER).alias("trigger_type"),
+        F.col("ready_at").alias("started_at"),
+        F.greatest("ready_at", now).alias("finished_at"),
+        "status",
+        F.zeroifnull("valid").alias("records_processed"),
+        F.zeroifnull("rejected").alias("records_rejected"),
+        F.lit(0).alias("images_processed"),
+        "error_message",
     )

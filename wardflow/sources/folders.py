@@ -1,31 +1,88 @@
 """Read a folder of files as rows of `path` (relative to the folder), `modified_at` and `content`.
 
+Spark's own file sources pass over empty and hidden files in silence, so tasks list the folder and read the files.
 Very many small files are slow to list and open, so a folder may also come packed: a location that ends in
-`.parquet` and holds those same rows. In a plain folder Spark does not see empty or hidden files.
+`.parquet` and holds those same rows.
 """
 
-import posixpath
+import math
+from collections.abc import Iterator
+from datetime import UTC
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from wardflow.schemas import IMAGE_FILE
-from wardflow.sources.tables import BATCH_BYTES
-from wardflow.storage.folder import Folder
+from wardflow.schemas import IMAGE_FILE, LONG, TEXT, TIME, record
+from wardflow.session import checkpointed
+from wardflow.storage.files import get_files
+from wardflow.storage.folder import Folder, folder_for_tasks
+from wardflow.storage.tables import literal_rows
 
 PACKED_SUFFIX = ".parquet"
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+# While a folder is being listed, its subfolders are rows without a size.
+LISTED_FILE = record(path=TEXT, modified_at=TIME, size=LONG)
+
+_TASK_BYTES = 64 * 1024**2
+_OPENING_COST_BYTES = 256 * 1024
+_ENTRIES_AT_ONCE = 10_000
+
+
+def existing_folder(spark: SparkSession, location: str) -> Folder:
+    """The folder or file at `location`; raise FileNotFoundError if there is none."""
+    folder = folder_for_tasks(spark, location)
+    if not folder.exists():
+        raise FileNotFoundError(f"no file or folder at {location}")
+    return folder
 
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
     """Read a folder with its subfolders, a packed folder or a single file; raise FileNotFoundError if absent."""
-    return _load(spark.read, location)
+    folder = existing_folder(spark, location)
+    if folder.uri.endswith(PACKED_SUFFIX):
+        return spark.read.schema(IMAGE_FILE).parquet(location)
+    if not folder.is_file():
+        return with_contents(checkpointed(list_files(spark, folder)), folder)
+    parent, _, name = folder.uri.rpartition("/")
+    return with_contents(literal_rows(spark, [_listed(name, folder.describe(""))], LISTED_FILE), Folder(parent))
+
+
+def read_paths(spark: SparkSession, location: str) -> DataFrame:
+    """Only the `path` of each file of a plain or packed folder, which opens none of them."""
+    folder = existing_folder(spark, location)
+    files = read_folder(spark, location) if folder.uri.endswith(PACKED_SUFFIX) else list_files(spark, folder)
+    return files.select("path")
 
 
-def stream_folder(spark: SparkSession, location: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Follow a folder: first the files it has, then those that land in it, however old their dates."""
-    return _load(spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"), location)
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The `path`, `modified_at` and `size` of every file under a plain folder. Subfolders are listed in parallel."""
+    schema = to_arrow_schema(LISTED_FILE)
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(batch["size"].is_valid())
+                for subfolder in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                    rows = (_listed(*entry) for entry in folder.entries(subfolder, recursive))
+                    while some := list(islice(rows, _ENTRIES_AT_ONCE)):
+                        yield pa.RecordBatch.from_pylist(some, schema)
+
+        return entries.mapInArrow(run, LISTED_FILE)
+
+    top = opened(literal_rows(spark, [{"path": ""}], LISTED_FILE), recursive=False)
+    everything = opened(top.repartition(spark.sparkContext.defaultParallelism, "path"), recursive=True)
+    return everything.where(F.col("size").isNotNull())
+
+
+def with_contents(listed: DataFrame, folder: Folder) -> DataFrame:
+    """Read the files of a checkpointed listing, dealt out so that each task has a like amount to read."""
+    cost = listed.select(F.sum(F.col("size") + _OPENING_COST_BYTES)).first()[0] or 1
+    dealt = listed.select("path", "modified_at").repartition(math.ceil(cost / _TASK_BYTES), "path")
+    return get_files(dealt, folder.uri, "path")
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -34,17 +91,7 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files
 
 
-def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    folder = Folder(location)
-    if not folder.exists():
-        raise FileNotFoundError(f"no file or folder at {location}")
-    if folder.uri.endswith(PACKED_SUFFIX):
-        return reader.schema(IMAGE_FILE).parquet(location)
-
-    prefix = (posixpath.dirname(folder.path) if folder.is_file() else folder.path) + "/"
-    files = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(location)
-    return files.select(
-        F.substr("path", F.instr("path", prefix) + len(prefix)).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        "content",
-    )
+def _listed(path: str, entry: fs.FileInfo) -> dict:
+    if not entry.is_file:
+        return {"path": path}
+    return {"path": path, "modified_at": entry.mtime.astimezone(UTC).replace(tzinfo=None), "size": entry.size}

@@ -1,28 +1,37 @@
 """Read delivered CSV files, each a row of `drop_id`, `file_name`, `arrived_at` and `content`.
 
 A drop is one delivery, normally a patients.csv and its admissions.csv. Senders order their columns freely,
-so each file is read by the names in its own header.
+so each file is read by the names in its own header. A large file may come as several rows, numbered by a further
+column `part`, each of which starts with the header.
 """
 
+import codecs
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardflow.functions.basics import evaluated_once, mapped, or_empty
 from wardflow.functions.csv_text import csv_fields, csv_lines
-from wardflow.schemas import REQUIRED_COLUMNS
+from wardflow.schemas import LONG, REQUIRED_COLUMNS, TEXT, TIME
+from wardflow.storage.folder import Folder
 
 LINES_PER_BLOCK = 2_000
+PART_BYTES = 16 * 1024**2
 
-
-def drops_in(files: DataFrame) -> DataFrame:
-    """See the files of an inbox folder, laid out as `<drop number>/<file name>`, as delivered files."""
-    drop_id = F.regexp_extract("path", r"^([0-9]+)/[^/]+\z", 1).try_cast("long")
-    return files.where(drop_id.isNotNull()).select(
-        drop_id.alias("drop_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modified_at").alias("arrived_at"),
-        F.col("content").cast("string"),
-    )
+FILE_KEY = ["drop_id", "file_name"]
+BLOCK_KEY = [*FILE_KEY, "block"]
+BLOCK_FIELDS = {
+    "drop_id": LONG,
+    "file_name": TEXT,
+    "block": LONG,
+    "arrived_at": TIME,
+    "problem": TEXT,
+    "records": ArrayType(ArrayType(TEXT)),
+}
 
 
 def is_export_file() -> Column:
@@ -30,6 +39,29 @@ def is_export_file() -> Column:
     return F.col("file_name").isin(*REQUIRED_COLUMNS)
 
 
+def read_in_parts(listed: DataFrame, folder: Folder, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Give listed export files their `content` in `part`s of whole lines, so that no task holds a large file.
+
+    Files of other names are not opened, and get no content.
+    """
+    size = F.when(F.substring_index("path", "/", -1).isin(*REQUIRED_COLUMNS), F.col("size")).otherwise(0)
+    last_part = F.greatest(F.ceil(size / part_bytes) - 1, F.lit(0))
+    parts = listed.select("path", "modified_at", size.alias("size"), F.explode(F.sequence(F.lit(0), last_part)).alias("part"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, row in enumerate(batch.to_pylist()):
+                content = b""
+                if row["size"] and folder.exists(row["path"]):
+                    with folder.reading(row["path"]) as stream:
+                        content = _header_and_lines(stream, row["part"] * part_bytes, (row["part"] + 1) * part_bytes)
+                yield batch.slice(place, 1).append_column("content", pa.array([content]))
+
+    partitions = listed.sparkSession.sparkContext.defaultParallelism
+    schema = parts.withColumn("content", F.lit(None).cast("binary")).schema
+    return parts.repartition(partitions, "path", "part").mapInArrow(read, schema).drop("size")
+
+
 def inspect_headers(files: DataFrame) -> DataFrame:
     """Add each file's `status`, `missing_columns`, `extra_columns` and number of `data_rows`.
 
@@ -56,24 +88,47 @@ def header_problem() -> Column:
     return F.when(missing != "", F.format_string("%s lacks %s", "file_name", missing))
 
 
-def read_rows(files: DataFrame, file_name: str) -> DataFrame:
-    """The data lines of all files called `file_name` that have a usable header, as text, with their `drop_id`.
+def parse_blocks(files: DataFrame) -> DataFrame:
+    """Parse files in one pass into BLOCK_FIELDS. A record lists a line's values in the order of the required columns.
 
-    Empty fields are null, short lines are padded with nulls, and surplus fields are dropped. Lines are dealt
-    out in blocks before they are parsed, so that one huge file keeps all tasks busy rather than one.
+    Every file has a block 0, which tells its header's `problem`. Stray files and those with a problem have no
+    records. Empty fields are null, short lines are padded with nulls, and surplus fields are dropped. Lines are dealt
+    out before they are parsed, so that one huge file keeps all tasks busy. A file that is given twice counts once.
     """
-    columns = REQUIRED_COLUMNS[file_name]
-    places = F.array(*[(F.array_position("header", name) - 1).cast("int") for name in columns])
-    blocks = (
-        _split(files.where(F.col("file_name") == file_name))
-        .where((F.size("missing_columns") == 0) & (F.size("lines") > 1))
-        .withColumn("start", F.explode(F.sequence(F.lit(2), F.size("lines"), F.lit(LINES_PER_BLOCK))))
-        .select("drop_id", "start", places.alias("places"), F.slice("lines", "start", LINES_PER_BLOCK).alias("block"))
-        .repartition("drop_id", "start")
+    part = F.col("part") if "part" in files.columns else F.lit(0)
+    lines = F.when(F.size("missing_columns") == 0, F.col("lines"))
+    starts = F.sequence(F.lit(2), F.greatest(F.array_size(lines), F.lit(2)), F.lit(LINES_PER_BLOCK))
+    blocks = _split(files).withColumn("start", F.explode(starts)).select(
+        *FILE_KEY,
+        (F.shiftleft(part.cast("long"), 32) + F.col("start") - 2).alias("block"),
+        "arrived_at",
+        header_problem().alias("problem"),
+        F.transform(_required(), lambda name: (F.array_position("header", name) - 1).cast("int")).alias("places"),
+        F.slice(lines, "start", LINES_PER_BLOCK).alias("lines"),
     )
-    records = blocks.select("drop_id", "places", F.explode(F.transform("block", csv_fields)).alias("fields"))
-    values = [F.nullif(F.get("fields", F.col("places")[i]), F.lit("")).alias(name) for i, name in enumerate(columns)]
-    return records.select("drop_id", *values)
+
+    def by_place(fields: Column) -> Column:
+        return F.transform("places", lambda place: F.when(F.get(fields, place) != "", F.get(fields, place)))
+
+    records = F.transform(F.transform("lines", csv_fields), by_place)
+    dealt = blocks.repartition(*BLOCK_KEY).dropDuplicates(BLOCK_KEY)
+    return dealt.withColumn("records", evaluated_once(records)).select(*BLOCK_FIELDS)
+
+
+def file_heads(blocks: DataFrame) -> DataFrame:
+    """One narrow row per file, without its records."""
+    return blocks.where(F.col("block") == 0).drop("block", "records")
+
+
+def rows_in(blocks: DataFrame, file_name: str) -> DataFrame:
+    """The records of the files called `file_name` as text columns, with their `drop_id`."""
+    records = blocks.where(F.col("file_name") == file_name).select("drop_id", F.explode("records").alias("values"))
+    return records.select("drop_id", *[F.col("values")[i].alias(n) for i, n in enumerate(REQUIRED_COLUMNS[file_name])])
+
+
+def read_rows(files: DataFrame, file_name: str) -> DataFrame:
+    """The data lines of all files called `file_name` that have a usable header, as text, with their `drop_id`."""
+    return rows_in(parse_blocks(files.where(F.col("file_name") == file_name)), file_name)
 
 
 def _required() -> Column:
@@ -84,10 +139,22 @@ def _split(files: DataFrame) -> DataFrame:
     """Add `lines`, `header` and `missing_columns`, all null for stray files."""
     header = F.col("header")
     return (
-        files.withColumn("lines", evaluated_once(F.when(is_export_file(), csv_lines(F.col("content")))))
+        files.withColumn("lines", evaluated_once(F.when(is_export_file(), csv_lines(F.col("content").cast("string")))))
         .withColumn("header", evaluated_once(F.when(is_export_file(), or_empty(csv_fields(F.get("lines", 0))))))
         .withColumn(
             "missing_columns",
             F.filter(_required(), lambda name: F.size(F.filter(header, lambda given: given == name)) != 1),
         )
     )
+
+
+def _header_and_lines(stream: io.BufferedReader, start: int, end: int) -> bytes:
+    """A file's header, followed by the later lines that begin at a byte from `start` up to `end`."""
+    header = stream.readline().removeprefix(codecs.BOM_UTF8)
+    while header.lstrip(b" ") in (b"\n", b"\r\n"):
+        header = stream.readline()
+    if start > stream.tell():
+        stream.seek(start - 1)
+        stream.readline()
+    lines = stream.read(max(end - stream.tell(), 0))
+    return header + lines + (stream.readline() if lines and not lines.endswith(b"\n") else b"")

@@ -6,6 +6,7 @@ The named queries of this library take such a folder as `sf_dir`.
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardflow import schemas
 from wardflow.session import scratch_folder
@@ -45,12 +46,19 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(sf_dir, name))
 
 
-def stream_table(spark: SparkSession, sf_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, sf_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Follow a table as a stream: first the files it has, then those that are added."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # File streams skip files dated a week before the newest unless told otherwise, and they take a single
-    # file only when it is written as a pattern.
-    return reader.option("maxFileAge", "36500d").parquet(f"{sf_dir}/{{{name}.parquet}}")
+    # A file stream takes a single file only when it is written as a pattern.
+    return stream_parquet(spark, f"{sf_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name], batch_bytes)
+
+
+def stream_parquet(
+    spark: SparkSession, location: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """Follow Parquet files. Without `batch_bytes`, each batch takes all that are there."""
+    # File streams skip files dated a week before the newest unless told otherwise.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(location)
 
 
 def scratch_warehouse(spark: SparkSession, patients_from: str | None = None) -> Warehouse:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardflow.session import STREAM_DEFAULTS, set_defaults
 from wardflow.storage.tables import KeyedTable
 from wardflow.storage.warehouse import Warehouse
 
@@ -27,7 +28,9 @@ def start_stream(
 
     Spark saves a stateful stream's state while its batch is computed. Such a batch must be computed exactly
     once, even on a replay with nothing left to write, so its `write_batch` starts by checkpointing it.
+    The session gets those of STREAM_DEFAULTS that it lacks, so state is kept in RocksDB unless it says otherwise.
     """
+    set_defaults(stream.sparkSession, STREAM_DEFAULTS)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Spark switches adaptive execution off to plan a stateful batch. The joins that follow need it for hot keys.

@@ -1,5 +1,7 @@
 """Ingest radiographs as they land, and attach them to stored patients once each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from wardflow.schemas import BOOLEAN, LONG, TEXT, record
 from wardflow.storage.tables import AppendTable
 from wardflow.storage.warehouse import Warehouse
 from wardflow.streaming.batches import start_stream
+from wardflow.streaming.folders import watch_folder
 
 
 def image_arrivals(warehouse: Warehouse) -> AppendTable:
@@ -19,17 +22,14 @@ def image_arrivals(warehouse: Warehouse) -> AppendTable:
     return warehouse.append_table("image_arrivals", schema)
 
 
-def ingest_images(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Follow a folder's files: store and catalogue the accepted ones, and append them to their patients' lists."""
+def watch_image_folder(warehouse: Warehouse, location: str, every: str | None = None) -> StreamingQuery:
+    """Follow a plain or packed folder as `ingest_images` does; raise FileNotFoundError if it is missing."""
+    return watch_folder(warehouse, "image_folder", location, partial(_ingest_batch, warehouse), every)
 
-    def write_batch(batch: DataFrame, tag: str) -> None:
-        matched = match_owners(ingest_files(warehouse, batch, tag), warehouse.patients.read())
-        # Recorded before the store changes: on a replay after that, the pictures would no longer look new.
-        arrivals = image_arrivals(warehouse)
-        arrivals.append(matched.select(*arrivals.schema.names), tag)
-        attach_pictures(warehouse, matched, tag)
 
-    return start_stream(warehouse, "images", files, write_batch, every)
+def ingest_images(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Follow a stream of files: store and catalogue the accepted ones, and append them to their patients' lists."""
+    return start_stream(warehouse, "images", files, partial(_ingest_batch, warehouse), every)
 
 
 def arrivals_by_patient(warehouse: Warehouse) -> DataFrame:
@@ -55,3 +55,11 @@ def arrivals_by_patient(warehouse: Warehouse) -> DataFrame:
         "n_added",
         F.zeroifnull("length").alias("n_radiographies"),
     )
+
+
+def _ingest_batch(warehouse: Warehouse, files: DataFrame, tag: str) -> None:
+    matched = match_owners(warehouse, ingest_files(warehouse, files, tag))
+    # Recorded before the store changes: on a replay after that, the pictures would no longer look new.
+    arrivals = image_arrivals(warehouse)
+    arrivals.append(matched.pictures.select(*arrivals.schema.names), tag)
+    attach_pictures(warehouse, matched, tag)

@@ -1,128 +1,93 @@
 """Watch the inbox and load each complete pair of CSV files once.
 
-A micro-batch may complete thousands of drops. They are loaded together, each screened on its own, and every
-document remembers the drop it came from. A drop that turns up after a newer one is counted but replaces
-nothing, so the store ends as if all drops had been loaded one by one in order of time.
+Exports land either at the top of the folder, one after the other, or in numbered subfolders, the drops, in any
+order. Each file is parsed once, when it arrives. Pairing then works on names, times and header verdicts alone.
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions.basics import or_empty
-from wardflow.operators.dedup import group_by_hashed
-from wardflow.operators.joins import lookup, prefiltered
-from wardflow.plans.audit.quality import record_quality
-from wardflow.plans.audit.quarantine import quarantine
-from wardflow.plans.audit.runs import SUCCESS
-from wardflow.plans.export.deliveries import complete_drops, delivered_exports, drop_counts, with_drop_status
-from wardflow.plans.export.screening import with_age
-from wardflow.schemas import ADMISSIONS_FILE, BOOLEAN, INBOX_FILE, PATIENTS_FILE, PERSONAL_COLUMNS, record
+from wardflow.operators.joins import flag_members, lookup
+from wardflow.plans.export.deliveries import TRIGGER, complete_drops, load_drops
+from wardflow.schemas import BOOLEAN, record
 from wardflow.session import checkpointed
-from wardflow.sources.inbox import is_export_file
+from wardflow.sources.inbox import (
+    BLOCK_FIELDS,
+    BLOCK_KEY,
+    FILE_KEY,
+    file_heads,
+    is_export_file,
+    parse_blocks,
+    read_in_parts,
+)
 from wardflow.storage.tables import KeyedTable
 from wardflow.storage.warehouse import Warehouse
 from wardflow.streaming.batches import start_stream
+from wardflow.streaming.flat_inbox import load_in_turn
+from wardflow.streaming.folders import watch_folder
 
-log = logging.getLogger(__name__)
-
-TRIGGER = "watcher"
+STRAY, MISPLACED, REPEATED = "not an export file", "not in a numbered drop", "already delivered in this drop"
 
 
 def inbox_ledger(warehouse: Warehouse) -> KeyedTable:
-    """Every export file that was delivered. It keeps its content while it waits, and none once `processed`."""
-    schema = record(**{field.name: field.dataType for field in INBOX_FILE}, processed=BOOLEAN)
-    return warehouse.keyed_table("inbox", schema, ["drop_id", "file_name"])
+    """Every export file that was delivered in a drop. It keeps its records while it waits, none once `processed`."""
+    return warehouse.keyed_table("inbox", record(**BLOCK_FIELDS, processed=BOOLEAN), BLOCK_KEY)
+
+
+def watch_inbox_folder(warehouse: Warehouse, location: str, every: str | None = None) -> StreamingQuery:
+    """Follow a plain or packed folder: load the pairs at its top and in its drops, and note all other files.
+
+    Raises FileNotFoundError if the folder is missing.
+    """
+
+    def write_batch(files: DataFrame, tag: str) -> None:
+        is_at_top = ~F.col("path").contains("/")
+        drop_number = F.regexp_extract("path", r"^([0-9]+)/[^/]+\z", 1).try_cast("long")
+        # Names come again at the top, so each landing there gets an id of its own, negative unlike a drop's.
+        landing = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(F.lit(tag), "modified_at"), 1))
+        delivered = {
+            "drop_id": F.when(is_at_top, landing).otherwise(drop_number),
+            "file_name": F.substring_index("path", "/", -1),
+            "arrived_at": F.col("modified_at"),
+        }
+        files = checkpointed(files.withColumns(delivered))
+        reason = F.when(~is_export_file(), STRAY).when(F.col("drop_id").isNull(), MISPLACED)
+        warehouse.note("watch_inbox", files.where(reason.isNotNull()), F.col("path"), reason, tag)
+        for layout, is_in_layout, load in (("drops", ~is_at_top, load_arrivals), ("top", is_at_top, load_in_turn)):
+            arrivals = files.where(is_in_layout & reason.isNull())
+            if not arrivals.isEmpty():
+                load(warehouse, arrivals, f"{tag}-{layout}")
+
+    return watch_folder(warehouse, "inbox_folder", location, write_batch, every, read_in_parts)
 
 
 def watch_inbox(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Follow delivered files, hold each until its partner arrives, and load the drops that are complete."""
+    """Follow a stream of delivered files, hold each until its partner arrives, and load the complete drops."""
     return start_stream(warehouse, "inbox", files, lambda batch, tag: load_arrivals(warehouse, batch, tag), every)
 
 
 def load_arrivals(warehouse: Warehouse, arrivals: DataFrame, tag: str) -> None:
-    """Load the drops that `arrivals` complete. A drop with a bad header gets a failed run and stops no other."""
+    """Load the drops that `arrivals` complete, and note the files that are strays or that their drop has already.
+
+    A drop with a bad header, or an empty file, gets a failed run and stops no other.
+    """
     ledger = inbox_ledger(warehouse)
     if ledger.has_commit(tag):
         return
-    known = ledger.read()
-    distinct = arrivals.where(is_export_file()).repartition("drop_id").dropDuplicates(ledger.key)
-    new = distinct.join(known, ledger.key, "left_anti").withColumn("is_new", F.lit(True))
-    waiting = known.where(~F.col("processed")).drop("processed").withColumn("is_new", F.lit(False))
-    files = checkpointed(with_drop_status(new.unionByName(waiting)))
-    drops = checkpointed(complete_drops(files))
-
-    is_loadable = F.col("status") == SUCCESS
-    loadable = drops.where(is_loadable)
-    documents, rejects = delivered_exports(files.where(is_loadable)).documents_and_rejects()
-    rejects = checkpointed(rejects)
-    counts = checkpointed(drop_counts(loadable, _outcomes(documents, rejects)))
-
-    stored = prefiltered(warehouse.patients.read(), documents.select("external_id"))
-    warehouse.patients.upsert(_merged_documents(documents, loadable, stored), tag)
-    quarantine(warehouse, rejects, _run_id(), tag)
-    record_quality(warehouse, counts, _run_id(), tag)
-    n_loaded = {"loaded": F.count_if(is_loadable)}
-    audited = warehouse.runs.upsert(_audit_records(drops, counts, warehouse.now()), tag, n_loaded).counts
-    log.info("%s loaded %d of %d complete drops", tag, audited["loaded"], audited["rows"])
+    known, arrived = ledger.read(), checkpointed(parse_blocks(arrivals))
+    heads = flag_members(file_heads(arrived), file_heads(known).select(*FILE_KEY), "is_known")
+    reason = F.when(~is_export_file(), STRAY).when(F.col("is_known"), REPEATED)
+    warehouse.note("watch_inbox", heads.where(reason.isNotNull()), F.concat_ws("/", *FILE_KEY), reason, tag)
+
+    new_heads, waiting = heads.where(reason.isNull()).drop("is_known"), known.where("NOT processed").drop("processed")
+    new = lookup(arrived, new_heads.select(*FILE_KEY), FILE_KEY, "left_semi")
+    drops = checkpointed(complete_drops(new_heads.unionByName(file_heads(waiting))))
+    blocks = new.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
+    load_drops(warehouse, drops, blocks, TRIGGER, tag)
 
     # The ledger comes last, so that until here a replay finds the same files waiting.
-    processed = F.col("status").isNotNull()
-    entry = [F.when(~processed, F.col("content")).alias("content"), processed.alias("processed")]
-    ledger.upsert(files.where(F.col("is_new") | processed).select(*ledger.key, "arrived_at", *entry), tag)
-
-
-def _run_id() -> Column:
-    return F.concat_ws("-", F.lit(TRIGGER), "drop_id")
-
-
-def _outcomes(documents: DataFrame, rejects: DataFrame) -> DataFrame:
-    """What `Export.outcomes` gives, taken from the finished documents and rejects instead of the files."""
-    n_valid = F.create_map(F.lit(PATIENTS_FILE), F.lit(1), F.lit(ADMISSIONS_FILE), F.size("admissions"))
-    valid = documents.select("drop_id", F.explode(n_valid).alias("source_file", "n"))
-    return valid.unionByName(rejects.withColumn("n", F.lit(1)), allowMissingColumns=True)
-
-
-def _merged_documents(documents: DataFrame, drops: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new document of each patient in these drops: the content of the latest delivery, stored or new."""
-    replaced = [*PERSONAL_COLUMNS, "age", "admissions"]
-    turn = F.struct(F.col("ready_at").alias("last_ready_at"), F.col("drop_id").alias("last_drop_id"))
-    candidates = lookup(documents, drops.select("drop_id", "ready_at"), ["drop_id"], "inner")
-    delivered = group_by_hashed(with_age(candidates, F.to_date("ready_at")), ["external_id"]).agg(
-        F.max_by(F.struct(*replaced), turn).alias("latest"),
-        F.max(turn).alias("turn"),
-        F.min("ready_at").alias("first_ready_at"),
-        F.count("*").alias("n_loads"),
-    )
-    last_turn = F.greatest("turn", F.struct("deliveries.last_ready_at", "deliveries.last_drop_id"))
-    is_newer = last_turn == F.col("turn")
-    return delivered.join(stored, "external_id", "left").select(
-        "external_id",
-        *[F.when(is_newer, F.col(f"latest.{name}")).otherwise(F.col(name)).alias(name) for name in replaced],
-        or_empty("radiographies").alias("radiographies"),
-        "triage",
-        F.struct(
-            (F.col("n_loads") + F.zeroifnull("deliveries.n_loads")).alias("n_loads"),
-            last_turn["last_ready_at"].alias("last_ready_at"),
-            last_turn["last_drop_id"].alias("last_drop_id"),
-        ).alias("deliveries"),
-        F.least("created_at", "first_ready_at").alias("created_at"),
-        F.greatest("updated_at", "turn.last_ready_at").alias("updated_at"),
-    )
-
-
-def _audit_records(drops: DataFrame, counts: DataFrame, now: Column) -> DataFrame:
-    figures = counts.groupBy("drop_id").agg(F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected"))
-    return drops.join(figures, "drop_id", "left").select(
-        _run_id().alias("run_id"),
-        F.lit(TRIGGER).alias("trigger_type"),
-        F.col("ready_at").alias("started_at"),
-        F.greatest("ready_at", now).alias("finished_at"),
-        "status",
-        F.zeroifnull("valid").alias("records_processed"),
-        F.zeroifnull("rejected").alias("records_rejected"),
-        F.lit(0).alias("images_processed"),
-        "error_message",
-    )
+    processed, is_new = F.col("processed"), F.col("is_new")
+    has_changed = (processed != is_new) | (is_new & (F.col("block") == 0))
+    entries = flag_members(blocks, drops.select("drop_id"), "processed").where(has_changed).drop("is_new")
+    ledger.upsert(entries.withColumn("records", F.when(~processed, F.col("records"))), tag)

@@ -7,7 +7,7 @@ from wardflow.plans.export.screening import Export
 from wardflow.plans.operations.activity import Activity
 from wardflow.plans.operations.queries import ACTIVITY_TABLES
 from wardflow.sources.tables import read_table, scratch_warehouse, stream_table
-from wardflow.streaming import counts, file_pairs, images, inbox
+from wardflow.streaming import counts, file_pairs, flat_inbox, images, inbox
 
 
 def stream_inbox_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -24,6 +24,15 @@ def stream_inbox_etl(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def stream_flat_inbox(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Let the inbox's files land in one folder, load each pair in turn, and tell what became of every file."""
+    warehouse = scratch_warehouse(spark)
+    # The table's rows are in no order, so a batch must see all of them to take the files as they arrived.
+    files = stream_table(spark, sf_dir, "inbox_files", batch_bytes=None)
+    flat_inbox.watch_flat_inbox(warehouse, files).awaitTermination()
+    return flat_inbox.file_outcomes(warehouse)
+
+
 def stream_file_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which deliveries are complete, and which still wait for a partner."""
     warehouse = scratch_warehouse(spark)
