@@ -70,6 +70,17 @@ def test_from_pictures_to_classifications(wardflow, tmp_path):
     first, second = wardflow("classify", tmp_path / "model", "--prefix", "HOSP-000002/")
     assert first["p_covid"] == second["p_covid"] == wardflow("classification", first["object_key"])[0]["p_covid"]
     assert [row["predicted_class"] is None for row in wardflow("list", "radiographs")] == [True, False, False]
+    assert [row["outcome"] for row in wardflow("classify-keys", tmp_path / "model")] == ["classified"]
+    assert [row["outcome"] for row in wardflow("classify-keys", tmp_path / "model", "unknown")] == ["not found"]
+    assert wardflow("notices")[-1]["item"] == "unknown"
+    (health,) = wardflow("model-health", tmp_path / "model")
+    diagnosed = wardflow("diagnose", tmp_path / "dataset", tmp_path / "model")
+    assert health["report_status"] == "ok" and [row["label"] for row in diagnosed] == health["classes"]
+
+
+def test_a_long_result_is_printed_whole(wardflow):
+    folder = sample_folder("sf0.001")
+    assert len(wardflow("query", "validate_admissions", folder)) == len(table_rows(folder, "admission_rows")) > 1_001
 
 
 def test_a_named_query_can_be_written_as_parquet(wardflow, spark, tmp_path):

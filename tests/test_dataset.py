@@ -77,12 +77,14 @@ def test_black_and_uniform_pictures_are_flagged(spark, folder):
 
 def test_only_training_pictures_vary_and_they_vary_anew_each_epoch(spark):
     tables = sample_folder("sf0.001")
-    plain = by_key(queries.preprocess_images(spark, tables).where("status = 'ok'"), "path")
-    varied = rows_of(queries.augment_images(spark, tables))
+    thumbnails = pictures.with_thumbnail(dataset.discover(read_table(spark, tables, "dataset_files")))
+    plain = dict(thumbnails.where("status = 'ok'").select("path", "thumbnail").collect())
+    varied = rows_of(queries.augment_images(spark, tables, n_epochs=3))
 
-    assert Counter(row["path"] for row in varied) == dict.fromkeys(plain, len(queries.SHOWN_EPOCHS))
+    assert Counter(row["path"] for row in varied) == dict.fromkeys(plain, 3)
     for row in varied:
-        assert (row["diagonal"] != plain[row["path"]]["diagonal"]) == (row["split"] == "train")
+        unvaried = np.frombuffer(plain[row["path"]], np.uint8).reshape(32, 32).diagonal() / np.float32(255)
+        assert (row["diagonal"] != unvaried.tolist()) == (row["split"] == "train")
         assert abs(row["rotation_degrees"]) <= 10 and abs(row["zoom"] - 1) <= 0.1 and abs(row["brightness"] - 1) <= 0.1
     angles = [row["rotation_degrees"] for row in varied if row["split"] == "train"]
     assert len(set(angles)) == len(angles) and min(angles) < -5 and max(angles) > 5

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.support import by_key, notices_in, rows_of, sample_folder, table_rows
 from wardflow.functions.decisions import CLASSES, PROBABILITIES
-from wardflow.plans.training import fitting, jobs, queries
+from wardflow.plans.radiographs.ingest import ingest_files
+from wardflow.plans.training import diagnosis, fitting, jobs, queries
 from wardflow.plans.training.classifier import METADATA_FILE, WEIGHTS_FILE, ModelNotAvailableError, load_model
-from wardflow.schemas import PATIENT_DOCUMENT
+from wardflow.schemas import IMAGE_FILE, PATIENT_DOCUMENT
 from wardflow.sources.tables import read_table, scratch_warehouse
 from wardflow.storage.folder import Folder
 
@@ -73,6 +74,14 @@ def test_the_log_gives_the_true_losses_of_the_saved_model(spark, trained):
     assert curve[-1]["loss"] < curve[0]["loss"]
     training = load_model(Folder(str(model)))[1]["training"]
     assert (training["epochs_run"], training["kept_epoch"]) == (len(curve), best["epoch"])
+    assert (training["n_shards"], training["validated_on"]) == (8, "val")
+
+
+def test_a_dataset_without_a_validation_split_says_so(spark, warehouse, tmp_path, caplog):
+    pictures = jobs.prepare_dataset(warehouse, read_table(spark, sample_folder("sf0.001"), "dataset_files"), seed=7)
+    fitting.fit(pictures.where("split = 'train'"), Folder(str(tmp_path)), fitting.Settings(max_epochs=1))
+    assert fitting.summarise_log(fitting.read_log(spark, Folder(str(tmp_path)))).first().validated_on == "train"
+    assert "no validation picture" in caplog.text
 
 
 def test_training_depends_neither_on_test_pictures_nor_on_partitioning(spark, warehouse, tmp_path):
@@ -118,6 +127,47 @@ def test_classifying_persists_the_same_probabilities_as_training_gave(warehouse,
     assert [entry["classification"] for entry in document["radiographies"]] == [{**verdict, **stamp}, None, None]
 
 
+def test_the_backlog_and_given_keys_are_classified_by_key(warehouse, frame, files, trained):
+    model, scored, _ = trained
+    picture = files.where(F.col("path") == scored[0]["path"]).first().content
+    good, broken, stray, absent = (f"HOSP-000001/HOSP-000001_{name}.png" for name in "abcd")
+    stored = {good: picture, broken: picture[:50], stray: picture}
+    ingest_files(warehouse, frame([{"path": k.split("/")[1], "content": c} for k, c in stored.items()], IMAGE_FILE))
+    moved = good.replace("HOSP-000001/", "legacy/")
+    held = [{"object_key": key} for key in (good, good, broken, absent, moved, "", None)]
+    warehouse.patients.upsert(frame([{"external_id": "HOSP-000001", "radiographies": held}], PATIENT_DOCUMENT))
+
+    def outcomes(keys=None):
+        return {row.object_key: (row.outcome, row.p_covid) for row in jobs.classify_keys(warehouse, str(model), keys).collect()}
+
+    left = {broken: ("invalid image", None), absent: ("not found", None), moved: ("not found", None)}
+    assert outcomes() == {good: ("classified", scored[0]["p_covid"]), **left}
+    assert outcomes() == left
+    given = frame([{"object_key": key} for key in (stray, "../outside")], "object_key string")
+    assert outcomes(given) == {stray: ("no owner", None), "../outside": ("not found", None)}
+    assert warehouse.notices.read().count() == 5
+
+
+def test_a_diagnosis_reads_the_saved_report_and_tells_missing_from_corrupt(spark, files, trained, tmp_path, caplog):
+    copy, sizes = Path(shutil.copytree(trained[0], tmp_path / "model")), Counter((r["label"], r["split"]) for r in trained[1])
+    report = json.loads((copy / "metrics.json").read_text())
+    report["per_class"]["Pneumonia"]["recall"] = 0.0
+    (copy / "metrics.json").write_text(json.dumps(report))
+
+    for index, (label, row) in enumerate(zip(CLASSES, diagnosis.diagnose_model(files, str(copy)).collect(), strict=True)):
+        assert row[:5] == (label, index, sizes[label, "train"], sizes[label, "val"], sizes[label, "test"])
+        assert (row.precision, row.recall) == tuple(report["per_class"][label][name] for name in ("precision", "recall"))
+        assert (row.macro_f1, row.degenerate, row.flat_inputs) == (report["macro_f1"], True, False)
+    assert "recall of Pneumonia is zero" in caplog.text
+    assert not diagnosis.trained_model_health(spark, str(trained[0])).first().degenerate
+
+    bare = Path(shutil.copytree(copy, tmp_path / "bare", ignore=shutil.ignore_patterns("metrics.json")))
+    (copy / "metrics.json").write_text('{"made-up damage')
+    for folder, status in [(bare, "missing"), (copy, "corrupt")]:
+        with pytest.raises(diagnosis.ReportNotAvailableError, match=f"is {status}"):
+            diagnosis.diagnose_model(files, str(folder))
+
+
 @pytest.mark.parametrize("present", [WEIGHTS_FILE, METADATA_FILE])
 def test_a_model_needs_both_its_files(trained, tmp_path, present):
     shutil.copy(trained[0] / present, tmp_path)
@@ -125,7 +175,7 @@ def test_a_model_needs_both_its_files(trained, tmp_path, present):
         load_model(Folder(str(tmp_path)))
 
 
-@pytest.mark.parametrize("wrong", [{"weight_mode": "cubic"}, {"max_epochs": 0}])
+@pytest.mark.parametrize("wrong", [{"weight_mode": "cubic"}, {"max_epochs": 0}, {"n_shards": 0}])
 def test_settings_are_checked(wrong):
     with pytest.raises(ValueError):
         fitting.Settings(**wrong)

@@ -22,24 +22,20 @@ from wardflow.plans.radiographs.attach import attach_pictures, match_owners
 from wardflow.plans.radiographs.browse import radiographs_page
 from wardflow.plans.radiographs.classifications import find_classification
 from wardflow.plans.radiographs.ingest import ingest_folder, stored_pictures
-from wardflow.plans.training import jobs
+from wardflow.plans.training import diagnosis, jobs
 from wardflow.plans.training.dataset import check_layout
 from wardflow.plans.training.fitting import WEIGHT_MODES, Settings, read_log
 from wardflow.plans.triage.assessment import rule_catalogue
 from wardflow.plans.triage.intake import register_walk_ins
 from wardflow.schemas import TEXT, TRIAGE_REQUEST, record
 from wardflow.session import build_session
-from wardflow.sources.folders import read_folder, spread, stream_folder
-from wardflow.sources.inbox import drops_in
+from wardflow.sources.folders import read_folder, read_paths, spread
 from wardflow.storage.folder import Folder
 from wardflow.storage.tables import literal_rows
 from wardflow.storage.warehouse import Warehouse
-from wardflow.streaming.images import ingest_images
-from wardflow.streaming.inbox import watch_inbox
+from wardflow.streaming.images import watch_image_folder
+from wardflow.streaming.inbox import watch_inbox_folder
 
-log = logging.getLogger(__name__)
-
-MAX_PRINTED_ROWS = 1_000
 RECENT = timedelta(hours=24)
 
 Options = argparse.Namespace
@@ -61,11 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.output:
         result.write.parquet(options.output)
         return
-    rows = result.take(MAX_PRINTED_ROWS + 1)
-    for row in rows[:MAX_PRINTED_ROWS]:
+    for row in result.toLocalIterator():
         print(json.dumps(row.asDict(recursive=True), ensure_ascii=False, default=str))
-    if len(rows) > MAX_PRINTED_ROWS:
-        log.warning("only %d rows were printed; use --output to get them all", MAX_PRINTED_ROWS)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -102,9 +95,8 @@ def _recent_activity(warehouse: Warehouse, options: Options) -> Activity:
 
 
 def _dataset(warehouse: Warehouse, options: Options) -> DataFrame:
-    files = read_folder(warehouse.spark, options.dataset)
-    check_layout(warehouse, files)
-    return spread(files)
+    check_layout(warehouse, read_paths(warehouse.spark, options.dataset))
+    return spread(read_folder(warehouse.spark, options.dataset))
 
 
 _MULTILINE = _arg("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
@@ -144,22 +136,22 @@ def _status(warehouse: Warehouse, options: Options) -> DataFrame:
 
 @_command("watch-inbox", _arg("folder"), _EVERY)
 def _watch_inbox(warehouse: Warehouse, options: Options) -> None:
-    """Load each complete pair of files under <folder>/<drop number>/ once."""
-    watch_inbox(warehouse, drops_in(stream_folder(warehouse.spark, options.folder)), options.every).awaitTermination()
+    """Load each complete pair of files at the top of <folder>, or under <folder>/<drop number>/, once."""
+    watch_inbox_folder(warehouse, options.folder, options.every).awaitTermination()
 
 
 @_command("ingest-images", _arg("location"))
 def _ingest_images(warehouse: Warehouse, options: Options) -> DataFrame:
     """Store a folder of radiographs, or one file, and attach them to their patients."""
-    matched = match_owners(ingest_folder(warehouse, options.location), warehouse.patients.read())
+    matched = match_owners(warehouse, ingest_folder(warehouse, options.location))
     attach_pictures(warehouse, matched)
-    return matched
+    return matched.pictures
 
 
 @_command("watch-images", _arg("folder"), _EVERY)
 def _watch_images(warehouse: Warehouse, options: Options) -> None:
     """Store and attach radiographs as they land in a folder."""
-    ingest_images(warehouse, stream_folder(warehouse.spark, options.folder), options.every).awaitTermination()
+    watch_image_folder(warehouse, options.folder, options.every).awaitTermination()
 
 
 @_command("triage", _arg("forms"), _arg("--format", choices=["json", "parquet"], default="json"))
@@ -182,10 +174,11 @@ def _triage_rules(warehouse: Warehouse, _: Options) -> DataFrame:
     _arg("--seed", type=int, default=Settings.seed),
     _arg("--max-epochs", type=int, default=Settings.max_epochs),
     _arg("--weight-mode", choices=list(WEIGHT_MODES), default=Settings.weight_mode),
+    _arg("--shards", type=int, default=Settings.n_shards, help="parallel runs that are averaged in each epoch"),
 )
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train the radiograph classifier on a labelled folder and save it."""
-    settings = Settings(options.seed, options.max_epochs, options.weight_mode)
+    settings = Settings(options.seed, options.max_epochs, options.weight_mode, options.shards)
     jobs.train_model(warehouse, _dataset(warehouse, options), options.model, settings)
     return read_log(warehouse.spark, Folder(options.model))
 
@@ -196,16 +189,41 @@ def _reevaluate(warehouse: Warehouse, options: Options) -> DataFrame:
     return confusion_rows(jobs.reevaluate_model(warehouse, _dataset(warehouse, options), options.model), ["rule"])
 
 
+@_command("model-health", _arg("model"))
+def _model_health(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show what a saved model is, and whether its own report shows it to be degenerate."""
+    return diagnosis.trained_model_health(warehouse.spark, options.model)
+
+
+@_command("diagnose", _arg("dataset"), _arg("model"))
+def _diagnose(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Check a saved model against its dataset: class order, split sizes, input brightness and test figures."""
+    return diagnosis.diagnose_model(_dataset(warehouse, options), options.model)
+
+
 @_command("classify", _arg("model"), _arg("--prefix", default="", help="only keys that start with this"))
 def _classify(warehouse: Warehouse, options: Options) -> DataFrame:
     """Classify the stored radiographs and write the results into their documents."""
     return jobs.classify_pictures(warehouse, stored_pictures(warehouse, options.prefix), options.model)
 
 
+@_command("classify-keys", _arg("model"), _arg("keys", nargs="*", help="by default, all that lack a classification"))
+def _classify_keys(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Classify radiographs by key, and tell which keys are not found, invalid or without an owner."""
+    keys = literal_rows(warehouse.spark, [{"object_key": key} for key in options.keys], record(object_key=TEXT))
+    return jobs.classify_keys(warehouse, options.model, keys if options.keys else None)
+
+
+@_command("notices")
+def _notices(warehouse: Warehouse, _: Options) -> DataFrame:
+    """List the files, calls and keys that jobs passed over, and why."""
+    return warehouse.notices.read().orderBy("noted_at", "job", "item")
+
+
 @_command("compact")
 def _compact(warehouse: Warehouse, _: Options) -> None:
     """Fold the recent changes into the tables, so that reading them is a plain scan."""
-    for table in (warehouse.patients, warehouse.runs, warehouse.catalog):
+    for table in warehouse.tables:
         table.compact()
 
 

@@ -44,9 +44,9 @@ class Classifier:
         """A name that changes whenever the weights do."""
         return f"edges-softmax-{hashlib.sha256(self.weights.tobytes()).hexdigest()[:12]}"
 
-    def features(self, thumbnails: np.ndarray) -> np.ndarray:
-        """The standardised descriptors of a stack of thumbnails, each followed by a 1."""
-        return np.hstack([(describe(thumbnails) - self.mean) / self.scale, np.ones((len(thumbnails), 1))])
+    def features(self, descriptors: np.ndarray) -> np.ndarray:
+        """Standardised descriptors, each followed by a 1."""
+        return np.hstack([(descriptors - self.mean) / self.scale, np.ones((len(descriptors), 1))])
 
     def save(self, folder: Folder, name: str = WEIGHTS_FILE) -> None:
         """Write, or replace, a weights file."""
@@ -88,7 +88,7 @@ def score(pictures: DataFrame, classifier: Classifier) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, THUMBNAILS_AT_ONCE):
-            features = classifier.features(stack_thumbnails(batch["thumbnail"]))
+            features = classifier.features(describe(stack_thumbnails(batch["thumbnail"])))
             absent = batch["thumbnail"].is_null().to_numpy(zero_copy_only=False)
             for name, values in zip(PROBABILITIES, np.exp(log_probabilities(features, classifier.weights)).T):
                 batch = batch.append_column(name, pa.array(values, mask=absent))

@@ -2,7 +2,7 @@
 
 The pictures are dealt into shards once. In an epoch every shard runs mini-batch gradient descent from the
 same weights, and the results are averaged, which is sound because the loss is convex. An epoch is thus one
-Spark job without a shuffle. The number of shards follows the data, not the cluster, so a run can be repeated.
+Spark job that moves no picture. The number of shards is a setting, so neither data size nor cluster changes it.
 """
 
 import csv
@@ -18,14 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardflow.functions.decisions import CLASSES
-from wardflow.imaging.pixels import DESCRIPTOR_SIZE, describe, vary
-from wardflow.plans.evaluation.metrics import TEST, TRAIN
+from wardflow.imaging.pixels import DESCRIPTOR_SIZE, describe
+from wardflow.plans.evaluation.metrics import TEST, TRAIN, VALIDATION
 from wardflow.plans.training.classifier import THUMBNAILS_AT_ONCE, Classifier, log_probabilities, stack_thumbnails
 from wardflow.plans.training.dataset import SEED, weigh_classes
-from wardflow.plans.training.pictures import VARIATIONS, with_variation
-from wardflow.schemas import BOOLEAN, DOUBLE, INT, record
+from wardflow.plans.training.pictures import varied_thumbnails, with_variation
+from wardflow.schemas import BOOLEAN, BYTES, DOUBLE, INT, TEXT, record
 from wardflow.session import checkpointed
 from wardflow.storage.files import in_slices
 from wardflow.storage.folder import Folder
@@ -34,22 +35,26 @@ log = logging.getLogger(__name__)
 
 BEST_FILE = "best.npz"
 LOG_FILE = "training_log.csv"
-LOG_SCHEMA = record(epoch=INT, loss=DOUBLE, accuracy=DOUBLE, val_loss=DOUBLE, val_accuracy=DOUBLE, kept=BOOLEAN)
+LOG_SCHEMA = record(
+    epoch=INT, loss=DOUBLE, accuracy=DOUBLE, val_loss=DOUBLE, val_accuracy=DOUBLE, kept=BOOLEAN, validated_on=TEXT
+)
 
 # The column of `weigh_classes` that each weight mode uses.
 WEIGHT_MODES = {"sqrt": "softened_weight", "balanced": "balanced_weight", "none": None}
 
-# Each shard returns 12 KB per epoch, so this bounds what is gathered at about 50 MB.
-MAX_SHARDS = 4096
-
 
 @dataclass(frozen=True)
 class Settings:
-    """How to train. An epoch is the new best if it lowers the best validation loss by more than `min_delta`."""
+    """How to train. An epoch is the new best if it lowers the best validation loss by more than `min_delta`.
+
+    `n_shards` runs are averaged in each epoch, one per task. More shards use more cores but take fewer steps each,
+    so they give a slightly different model. Leave each a few hundred pictures at least.
+    """
 
     seed: int = SEED
     max_epochs: int = 35
     weight_mode: str = "sqrt"
+    n_shards: int = 8
     augment: bool = True
     patience: int = 5
     min_delta: float = 0.001
@@ -61,15 +66,16 @@ class Settings:
     def __post_init__(self) -> None:
         if self.weight_mode not in WEIGHT_MODES:
             raise ValueError(f"weight_mode must be one of {', '.join(WEIGHT_MODES)}, got {self.weight_mode!r}")
-        if self.max_epochs < 1:
-            raise ValueError(f"max_epochs must be at least 1, got {self.max_epochs}")
+        if min(self.max_epochs, self.n_shards) < 1:
+            raise ValueError(f"max_epochs and n_shards must be at least 1, got {self.max_epochs} and {self.n_shards}")
 
 
 def fit(pictures: DataFrame, folder: Folder, settings: Settings = Settings()) -> Classifier:
     """Train on split thumbnails, never touching the test split, and return the best epoch's model.
 
     The best model so far and the log are saved as training goes, so a run that is cut short leaves both behind.
-    A finished model in the same folder is not touched.
+    A finished model in the same folder is not touched. A dataset too small for a validation split is validated on
+    its training pictures, and the log's `validated_on` says so.
     """
     history, best, best_row = [], None, None
     for epoch, (classifier, figures) in enumerate(islice(_epochs(pictures, settings), settings.max_epochs)):
@@ -81,6 +87,8 @@ def fit(pictures: DataFrame, folder: Folder, settings: Settings = Settings()) ->
         _write_log(folder, [{**row, "kept": row is best_row} for row in history])
         if epoch - best_row["epoch"] >= settings.patience:
             break
+    if best_row["validated_on"] == TRAIN:
+        log.warning("there is no validation picture, so training was stopped by its own loss")
     return best
 
 
@@ -95,10 +103,11 @@ def summarise_log(curve: DataFrame) -> DataFrame:
         F.count("*").alias("epochs_run"),
         F.max(F.when(F.col("kept"), F.col("epoch"))).alias("kept_epoch"),
         *[F.max_by(name, "epoch").alias(f"last_{name}") for name in ("loss", "val_loss", "val_accuracy")],
+        F.max("validated_on").alias("validated_on"),
     )
 
 
-def _epochs(pictures: DataFrame, settings: Settings) -> Iterator[tuple[Classifier, dict[str, float]]]:
+def _epochs(pictures: DataFrame, settings: Settings) -> Iterator[tuple[Classifier, dict[str, float | str]]]:
     """Yield the model after each epoch with its figures. The pass that measures one epoch also trains the next."""
     classes = sorted(weigh_classes(pictures).collect(), key=lambda row: CLASSES.index(row.label))
     n_train = sum(row.n_train for row in classes)
@@ -107,14 +116,13 @@ def _epochs(pictures: DataFrame, settings: Settings) -> Iterator[tuple[Classifie
     column = WEIGHT_MODES[settings.weight_mode]
     class_weights = np.array([(row[column] or 0.0) if column else 1.0 for row in classes])
 
-    # More data makes both more shards and longer ones, so that each still takes many steps between averages.
-    n_shards = min(max(math.isqrt(n_train // 50), 1), MAX_SHARDS)
-    shards = checkpointed(
+    dealt = (
         pictures.where(F.col("split") != TEST)
         .select("path", "split", "class_index", "thumbnail")
-        .repartition(n_shards, "path")
+        .repartition(settings.n_shards, "path")
         .sortWithinPartitions(F.xxhash64("path"), "path")
     )
+    shards = checkpointed(dealt.mapInArrow(_add_descriptors, StructType([*dealt.schema, *record(descriptor=BYTES)])))
 
     mean, mean_square = _sum_over_shards(shards, _descriptor_moments).reshape(2, -1) / n_train
     scale = np.sqrt(np.maximum(mean_square - mean**2, 0)) + 0.01
@@ -128,18 +136,33 @@ def _epochs(pictures: DataFrame, settings: Settings) -> Iterator[tuple[Classifie
         classifier = replace(classifier, weights=weights.reshape(classifier.weights.shape) / n_train)
 
 
+def _add_descriptors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, THUMBNAILS_AT_ONCE):
+        descriptors = describe(stack_thumbnails(batch["thumbnail"]))
+        yield batch.append_column("descriptor", pa.array([descriptor.tobytes() for descriptor in descriptors]))
+
+
+def _descriptors(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["descriptor"].to_pylist()), np.float32).reshape(-1, DESCRIPTOR_SIZE)
+
+
 def _sum_over_shards(shards: DataFrame, per_shard: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Add the shards' vectors on the executors, as decimals, whose sum does not depend on the order of adding."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"part": [per_shard(in_slices(batches, THUMBNAILS_AT_ONCE)).tobytes()]})
+        part = per_shard(in_slices(batches, THUMBNAILS_AT_ONCE))
+        yield pa.record_batch({"place": np.arange(len(part)), "part": part})
 
-    return sum(np.frombuffer(row.part) for row in shards.mapInArrow(run, "part binary").collect())
+    total = F.sum(F.col("part").cast("decimal(28, 12)")).cast("double")
+    sums = shards.mapInArrow(run, "place long, part double").groupBy("place").agg(total).collect()
+    return np.array([value for _, value in sorted(sums)])
 
 
 def _descriptor_moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """The sums of the training pictures' descriptors and of their squares."""
     sums = np.zeros((2, DESCRIPTOR_SIZE))
     for batch in batches:
-        descriptors = describe(stack_thumbnails(batch["thumbnail"])[_is_training(batch)])
+        descriptors = _descriptors(batch)[_is_training(batch)]
         sums += descriptors.sum(axis=0), (descriptors**2).sum(axis=0)
     return sums.ravel()
 
@@ -156,18 +179,18 @@ def _measure_and_descend(
     rate = settings.learning_rate * settings.rate_decay**epoch
     random = np.random.default_rng([settings.seed % 2**64, epoch])
     for batch in batches:
-        thumbnails, training = stack_thumbnails(batch["thumbnail"]), _is_training(batch)
+        training = _is_training(batch)
         truth = np.eye(len(CLASSES))[batch["class_index"].to_numpy()]
         importance = np.where(training, truth @ class_weights, 1.0)
 
-        features = classifier.features(thumbnails)
+        features = classifier.features(_descriptors(batch))
         logs = log_probabilities(features, classifier.weights)
         right, loss = logs.argmax(axis=1) == truth.argmax(axis=1), -(logs * truth).sum(axis=1)
         per_picture = np.column_stack([np.ones(len(truth)), right, importance, importance * loss])
         tallies += per_picture[training].sum(axis=0), per_picture[~training].sum(axis=0)
 
         if settings.augment:
-            features = classifier.features(vary(thumbnails, *[batch[name].to_numpy() for name in VARIATIONS]))
+            features = classifier.features(describe(varied_thumbnails(batch)))
         order = random.permutation(np.flatnonzero(training))
         for start in range(0, len(order), settings.batch_size):
             step = order[start : start + settings.batch_size]
@@ -180,9 +203,9 @@ def _is_training(batch: pa.RecordBatch) -> np.ndarray:
     return batch["split"].to_numpy(zero_copy_only=False) == TRAIN
 
 
-def _figures(training: np.ndarray, validation: np.ndarray) -> dict[str, float]:
-    """Losses and accuracies from tallies. A dataset too small for a validation split is judged on its training one."""
-    figures = {}
+def _figures(training: np.ndarray, validation: np.ndarray) -> dict[str, float | str]:
+    """Losses and accuracies from tallies, and the split that the validation figures come from."""
+    figures = {"validated_on": VALIDATION if validation[0] else TRAIN}
     for prefix, (n, right, weight, loss) in {"": training, "val_": validation if validation[0] else training}.items():
         figures |= {f"{prefix}loss": float(loss / weight), f"{prefix}accuracy": float(right / n)}
     return figures

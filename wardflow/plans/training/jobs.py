@@ -15,17 +15,18 @@ from wardflow.operators.pictures import OK
 from wardflow.plans.evaluation.metrics import TEST, both_rules, evaluate
 from wardflow.plans.evaluation.reports import METRICS_FILE, build_report, save_report
 from wardflow.plans.radiographs.classifications import write_classifications
+from wardflow.plans.radiographs.ingest import pictures_by_key
 from wardflow.plans.training.classifier import METADATA_FILE, load_model, score
 from wardflow.plans.training.dataset import assign_splits, discover
 from wardflow.plans.training.fitting import Settings, fit, read_log, summarise_log
 from wardflow.plans.training.pictures import with_thumbnail
 from wardflow.session import checkpointed
-from wardflow.storage.folder import Folder
+from wardflow.storage.folder import Folder, folder_for_tasks
 from wardflow.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CLASSIFIED, INVALID_IMAGE, NO_OWNER = "classified", "invalid image", "no owner"
+CLASSIFIED, NOT_FOUND, INVALID_IMAGE, NO_OWNER = "classified", "not found", "invalid image", "no owner"
 
 
 def prepare_dataset(warehouse: Warehouse, files: DataFrame, seed: int) -> DataFrame:
@@ -41,7 +42,7 @@ def train_model(warehouse: Warehouse, files: DataFrame, model_uri: str, settings
 
     The model folder gets the training log, the evaluation report and, last, the weights and their metadata.
     """
-    folder = Folder(model_uri)
+    folder = folder_for_tasks(warehouse.spark, model_uri)
     pictures = prepare_dataset(warehouse, files, settings.seed)
     classifier = fit(pictures, folder, settings)
     scored = checkpointed(score(pictures.drop("class_index"), classifier))
@@ -66,7 +67,7 @@ def reevaluate_model(warehouse: Warehouse, files: DataFrame, model_uri: str) ->
 
     The model is not changed, and the report keeps the version and training settings of the earlier one.
     """
-    folder = Folder(model_uri)
+    folder = folder_for_tasks(warehouse.spark, model_uri)
     classifier, metadata = load_model(folder)
     earlier = _earlier_report(folder)
     pictures = prepare_dataset(warehouse, files, metadata["training"]["seed"])
@@ -76,15 +77,32 @@ def reevaluate_model(warehouse: Warehouse, files: DataFrame, model_uri: str) ->
     return evaluated
 
 
+def classify_keys(warehouse: Warehouse, model_uri: str, keys: DataFrame | None = None) -> DataFrame:
+    """Classify the stored objects under each `object_key` of `keys`, as `classify_pictures` does.
+
+    By default these are the keys of all radiographs that have no classification yet.
+    """
+    if keys is None:
+        radiographs = radiographs_of(warehouse.patients.read(), "object_key", "classification")
+        keys = radiographs.where(F.col("classification").isNull() & (F.col("object_key") != ""))
+    return classify_pictures(warehouse, pictures_by_key(warehouse, keys), model_uri)
+
+
 def classify_pictures(warehouse: Warehouse, pictures: DataFrame, model_uri: str) -> DataFrame:
     """Classify pictures given by `object_key` and `content`, write the results into the store, and return them.
 
-    Pictures that cannot be read or that no patient owns are noted, and have only their `outcome`.
+    Pictures that have no content, cannot be read or belong to no patient are noted, and have only their `outcome`.
     """
     classifier, metadata = load_model(Folder(model_uri))
-    scored = score(with_thumbnail(pictures.select("object_key", "content")), classifier)
+    given = pictures.select("object_key", "content", F.isnotnull("content").alias("found"))
+    scored = score(with_thumbnail(given), classifier)
     owned = radiographs_of(warehouse.patients.read(), "object_key").select("object_key").distinct()
-    outcome = F.when(F.col("status") != OK, INVALID_IMAGE).when(F.col("owned"), CLASSIFIED).otherwise(NO_OWNER)
+    outcome = (
+        F.when(~F.col("found"), NOT_FOUND)
+        .when(F.col("status") != OK, INVALID_IMAGE)
+        .when(F.col("owned"), CLASSIFIED)
+        .otherwise(NO_OWNER)
+    )
     results = checkpointed(flag_members(scored, owned, "owned").withColumn("outcome", outcome))
 
     classified = F.col("outcome") == CLASSIFIED

@@ -5,24 +5,17 @@ import logging
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from wardflow.operators.pictures import OK, measure_pictures
 from wardflow.plans.evaluation.metrics import DECIDED_AS, confusion_rows
-from wardflow.plans.radiographs.ingest import accepted_pictures
-from wardflow.plans.training import dataset, fitting, jobs, pictures
-from wardflow.schemas import DOUBLE
-from wardflow.session import checkpointed, scratch_folder
+from wardflow.plans.radiographs.ingest import accepted_pictures, ingest_folder
+from wardflow.plans.training import dataset, diagnosis, fitting, jobs, pictures
+from wardflow.session import scratch_folder
 from wardflow.sources.folders import spread
-from wardflow.sources.tables import read_table, scratch_warehouse
+from wardflow.sources.tables import read_table, scratch_warehouse, table_path
 from wardflow.storage.folder import Folder
 
 log = logging.getLogger(__name__)
 
-SHOWN_EPOCHS = [0, 1]
-
-_DIGEST = {"mean": DOUBLE, "diagonal": ArrayType(DOUBLE)}
-
 
 def dataset_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files and pictures in each class folder, used or not."""
@@ -51,16 +44,13 @@ def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 def preprocess_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn each picture into the model's input, and give that input's mean and diagonal, or why there is none."""
     found = dataset.discover(_files(spark, sf_dir))
-    return pictures.feed_inputs(found.select("path", "content"), _digest, **_DIGEST)
+    return pictures.feed_inputs(found.select("path", "content"), _digest, **pictures.DIGEST)
 
 
-def augment_images(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How each usable picture is varied in the first two epochs, with the mean and diagonal of the varied input."""
-    found = dataset.discover(_files(spark, sf_dir)).select("path", "label", "content")
-    usable = checkpointed(measure_pictures(found).where(F.col("status") == OK).select("path", "label"))
-    splits = checkpointed(dataset.assign_splits(usable).select("path", "split"))
-    by_epoch = found.join(splits, "path").withColumn("epoch", F.explode(F.lit(SHOWN_EPOCHS)))
-    return pictures.feed_varied_inputs(by_epoch, dataset.SEED, _digest, **_DIGEST).drop("status", "width", "height")
+def augment_images(spark: SparkSession, sf_dir: str, n_epochs: int = fitting.Settings.max_epochs) -> DataFrame:
+    """How training varies each usable picture in each epoch, with the mean and diagonal of the varied thumbnail."""
+    prepared = jobs.prepare_dataset(scratch_warehouse(spark), _files(spark, sf_dir), dataset.SEED)
+    return pictures.describe_variations(spread(prepared.drop("class_index")), dataset.SEED, n_epochs)
 
 
 def pixel_diagnostics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,7 +64,7 @@ def training_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     fitting.fit(jobs.prepare_dataset(scratch_warehouse(spark), _files(spark, sf_dir), dataset.SEED), folder)
     curve = fitting.read_log(spark, folder)
     log.info("training ended: %s", fitting.summarise_log(curve).first().asDict())
-    return curve
+    return curve.drop("validated_on")
 
 
 def train_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,6 +87,21 @@ def classify_radiographs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.classify_pictures(warehouse, accepted_pictures(spread(read_table(spark, sf_dir, "image_files"))), model)
 
 
+def classify_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classify by key the stored radiographs that lack a verdict, and tell which have no object or no usable one."""
+    warehouse, model = scratch_warehouse(spark, patients_from=sf_dir), scratch_folder(spark, "model")
+    jobs.train_model(warehouse, _files(spark, sf_dir), model)
+    ingest_folder(warehouse, table_path(sf_dir, "image_files"))
+    return jobs.classify_keys(warehouse, model).drop("decision_rule")
+
+
+def diagnose_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check a saved model: its class order, split sizes, input brightness, and whether its report shows it degenerate."""
+    files, model = _files(spark, sf_dir), scratch_folder(spark, "model")
+    jobs.train_model(scratch_warehouse(spark), files, model)
+    return diagnosis.diagnose_model(files, model)
+
+
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "dataset_files"))
 
