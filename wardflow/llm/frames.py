@@ -38,6 +38,11 @@ def hashed_into(n_parts: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_parts))
 
 
+def thinned(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """About `n_rows` of `rows`, chosen by a hash of `keys`. A top-k alone would gather k rows from every partition."""
+    return rows.where(hashed_into(max(rows.count(), 1), *keys) < n_rows)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it anew at each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -73,8 +73,11 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_words: int
     Both scores are log10 probabilities of the whole text, and the perplexity is that of `score` per token.
     A null or empty text consists of its end alone.
     """
-    short = model.word_counts.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    frequent = short.orderBy(F.col("word") != _END, F.desc("n"), "word").limit(broadcast_words).toArrow()
+    # No more than 16 times `broadcast_words` words can be this common, which bounds what the top-k gathers.
+    is_common = F.col("n") >= model.n_tokens / (16 * broadcast_words)
+    is_end, is_short = F.col("word") == _END, F.octet_length("word") <= _BROADCAST_WORD_BYTES
+    contenders = model.word_counts.where(is_end | (is_common & is_short))
+    frequent = contenders.orderBy(~is_end, F.desc("n"), "word").limit(broadcast_words).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(_Scorer(model.pieces, frequent))
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
     partly = ids_and_texts(docs).mapInArrow(lambda batches: map(shared.value.score, slices(batches)), schema)

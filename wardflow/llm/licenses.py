@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.basics import evaluated_once
-from wardflow.llm.frames import let, whole_text
+from wardflow.llm.frames import let, thinned, whole_text
 from wardflow.llm.license_model import UNKNOWN, LicenseModel, fit_license_model
 from wardflow.llm.license_notices import standard_notices
 
@@ -32,7 +32,8 @@ def train_license_model(
 
     That prose is a repeatable random sample of at most `prose_paragraphs` paragraphs, and may be empty.
     """
-    paragraphs = docs.select("doc_id", F.posexplode(_paragraphs()).alias("place", "paragraph"))
+    chosen = thinned(docs, prose_paragraphs, "doc_id", "text")
+    paragraphs = chosen.select("doc_id", F.posexplode(_paragraphs()).alias("place", "paragraph"))
     usable = paragraphs.where(F.length("paragraph") <= _MAX_PROSE_CHARS)
     sample = usable.orderBy(F.xxhash64("doc_id", "place"), "paragraph").limit(prose_paragraphs)
     return fit_license_model(notices or standard_notices(), [row.paragraph for row in sample.collect()])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.additive_model import AdditiveModel, BoostingSettings, fit_additive_model
 from wardflow.llm.arrays import owners, per_list, run_offsets, slices
-from wardflow.llm.frames import ids_and_texts
+from wardflow.llm.frames import ids_and_texts, thinned
 from wardflow.llm.words import code_points, encode_parts, hash_shingles, in_categories, split_words
 
 MAX_TRAINING_ROWS = 100_000
@@ -64,7 +64,7 @@ def train_quality_model(
     Labels other than 0 and 1, null among them, and labels without a document are ignored. Repeated labels all count.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double"))
-    labelled = measured.select("doc_id", *FEATURES).join(known, "doc_id")
+    labelled = thinned(measured.select("doc_id", *FEATURES).join(known, "doc_id"), 2 * max_rows, "doc_id")
     sample = labelled.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows).toArrow()
     values = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     return fit_additive_model(values, sample["quality"].to_numpy(), settings)
