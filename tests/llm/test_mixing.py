@@ -18,7 +18,7 @@ def test_rates_are_exponential_tilts_that_meet_capped_targets(documents, frame,
     n_docs = {"hot": 600, None: 60, "tiny": 5, "unweighted": 20}
     rows = [{"source": name, "text": "w " * draw.randint(1, 200)} for name, n in n_docs.items() for _ in range(n)]
     rows += [{"source": "hot"}, {"source": "blank", "text": " "}]
-    weights = [{"source": name, "weight": weight} for name, weight in {"hot": 3, None: 1, "tiny": 9, "blank": 9}.items()]
+    weights = [{"source": name, "weight": n} for name, n in {"hot": 3, None: 1, "tiny": 9, "blank": 9}.items()]
     plan = rows_of(plan_mix(documents(rows), frame(weights, WEIGHT), MixSettings(task_rows=250)))
 
     by_source = {name: [row for row in plan if rows[row["doc_id"]]["source"] == name] for name in [*n_docs, "blank"]}

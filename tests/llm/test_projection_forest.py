@@ -18,7 +18,7 @@ def at_cosine(random, vectors, cosine):
 def compare(frame):
     def run(vectors, labels, settings):
         vectors = vectors.astype(np.float32).astype(float)
-        rows = [{"vec_id": n, "embedding": v, "label": int(label)} for n, (v, label) in enumerate(zip(vectors.tolist(), labels))]
+        rows = [{"vec_id": n, "embedding": v, "label": int(labels[n])} for n, v in enumerate(vectors.tolist())]
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         is_link = (units @ units.T >= 0.93) & np.equal.outer(labels, labels) & ~np.eye(len(rows), dtype=bool)
         return sorted(embedding_components(frame(rows, VECTOR), settings).collect()), is_link

@@ -34,7 +34,8 @@ def test_held_out_documents_are_told_apart_from_a_bounded_sample(documents, fram
     labels += [labels[0], {"doc_id": 250}, {"doc_id": 251, "quality": 7}, {"quality": 1}, {"doc_id": 999, "quality": 0}]
     measured = measure_texts(documents([*texts, None, "", " ", prose(draw, 500_000)]))
 
-    scored = sorted(score_quality(measured, train_quality_model(measured, frame(labels, LABEL), max_rows=120)).collect())
+    model = train_quality_model(measured, frame(labels, LABEL), max_rows=120)
+    scored = sorted(score_quality(measured, model).collect())
     assert [row.predicted for row in scored[200:300]] == [int(n % 3 > 0) for n in range(200, 300)]
     assert len(scored) == 304 and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 

@@ -43,11 +43,15 @@ def test_what_sql_can_state_of_a_result(spark, tables, query, sql_name):
 
 @pytest.mark.parametrize(
     "query, table, truth, answer",
-    [(queries.document_languages, "documents", "lang", "lang_pred"), (queries.document_quality, "labels", "quality", "predicted")],
+    [
+        (queries.document_languages, "documents", "lang", "lang_pred"),
+        (queries.document_quality, "labels", "quality", "predicted"),
+    ],
 )
 def test_held_out_accuracy(spark, tables, query, table, truth, answer):
     found = by_key(query(spark, tables).where("held_out"), "doc_id")
-    verdicts = [row[truth] == found[row["doc_id"]][answer] for row in table_rows(tables, table) if row["doc_id"] in found]
+    known = [row for row in table_rows(tables, table) if row["doc_id"] in found]
+    verdicts = [row[truth] == found[row["doc_id"]][answer] for row in known]
     assert len(verdicts) > 50 and sum(verdicts) >= 0.97 * len(verdicts)
 
 

@@ -58,7 +58,8 @@ def test_short_windows_over_a_tiny_alphabet(documents, draw):
 
 def test_cutting_keeps_other_columns_and_whole_characters_and_drops_emptied_rows(documents, draw):
     passage = prose(draw, 40)
-    given_rows = [(0, f"{passage}é"), (0, f"{passage}é"), (1, f"ñ {passage}è!"), (2, passage), (None, f"{passage}é"), (3, None)]
+    first = f"{passage}é"
+    given_rows = [(0, first), (0, first), (1, f"ñ {passage}è!"), (2, passage), (None, first), (3, None)]
     docs = documents([{"doc_id": doc_id, "text": text} for doc_id, text in given_rows])
     before = rows_of(docs)
     after = sorted(rows_of(remove_repeated_passages(docs)), key=lambda row: row["doc_id"])

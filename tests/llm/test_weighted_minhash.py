@@ -9,7 +9,12 @@ from tests.llm.corpus import components, edited, prose, shingles
 from tests.support import rows_of
 from wardflow.llm.components import connected_components
 from wardflow.llm.frames import Workspace
-from wardflow.llm.weighted_minhash import MinHashSettings, drop_near_duplicates, near_duplicate_classes, weighted_samples
+from wardflow.llm.weighted_minhash import (
+    MinHashSettings,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    weighted_samples,
+)
 
 
 def brute_force_classes(texts, threshold=0.8):

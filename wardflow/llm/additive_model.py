@@ -34,7 +34,7 @@ class Term(NamedTuple):
 
     def cells(self, values: np.ndarray) -> np.ndarray:
         """Each row's place in the flattened table."""
-        bins = [np.searchsorted(edges, values[:, feature], "right") for feature, edges in zip(self.features, self.edges)]
+        bins = [edges.searchsorted(values[:, feature], "right") for feature, edges in zip(self.features, self.edges)]
         return np.ravel_multi_index(bins, self.table.shape)
 
 
@@ -72,7 +72,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def _edges(column: np.ndarray, n_bins: int) -> np.ndarray:
     """Cuts midway between neighbouring values: at quantiles of the rows, and of the distinct values for rare ones."""
     distinct, shares = np.unique(column), np.linspace(0, 1, n_bins // 2, endpoint=False)
-    wanted = np.concatenate([np.quantile(column, shares, method="lower"), np.quantile(distinct, shares, method="lower")])
+    wanted = np.concatenate([np.quantile(among, shares, method="lower") for among in (column, distinct)])
     below = np.unique(np.searchsorted(distinct, wanted[wanted < distinct[-1]]))
     return (distinct[below] + distinct[below + 1]) / 2
 

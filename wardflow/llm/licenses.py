@@ -105,7 +105,8 @@ def _classify(grams: Column, model: LicenseModel) -> Column:
         return F.struct(family.alias("family"), (1 / odds).alias("probability"))
 
     intercepts = _constant(model.intercepts, "array<double>")
-    return F.aggregate(known, intercepts, add, lambda logits: let(F.array_max(logits), lambda top: likeliest(logits, top)))
+    summed = F.aggregate(known, intercepts, add)
+    return let(summed, lambda logits: let(F.array_max(logits), lambda top: likeliest(logits, top)))
 
 
 def _template_similarity(grams: Column, family: Column, model: LicenseModel) -> Column:

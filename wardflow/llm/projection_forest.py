@@ -16,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardflow.llm.arrays import offsets_of, owners, run_offsets, whole
 from wardflow.llm.components import connected_components, smallest_reachable
 from wardflow.llm.frames import Workspace, hashed_into
 from wardflow.operators.dedup import group_by_hashed, one_per_key
 from wardflow.operators.joins import lookup
+from wardflow.schemas import BOOLEAN, INT, record
 from wardflow.session import checkpointed
 
 # A step of a plan keeps those vectors of its parent whose projection on `direction` is at most `bound`.
@@ -71,7 +73,8 @@ def embedding_components(vectors: DataFrame, settings: ForestSettings = ForestSe
         usable = rows.where("usable")
         equal = group_by_hashed(usable, ["label", "embedding"])
         distinct = work.table(equal.agg(F.min("vec_id").alias("point"), F.count("*").alias("copies")))
-        points = distinct.select("point", "copies", "embedding", F.xxhash64("label", F.size("embedding")).alias("group"))
+        group = F.xxhash64("label", F.size("embedding")).alias("group")
+        points = distinct.select("point", "copies", "embedding", group)
 
         found = work.table(_compare_leaves(points, _grow_forest(points, settings, work), settings))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -94,7 +97,7 @@ def _is_usable() -> Column:
 def _grow_forest(points: DataFrame, settings: ForestSettings, work: Workspace) -> DataFrame:
     """Rows (`point`, `leaf`) for all trees."""
     pending = points.select("group", F.col("group").alias("node"), "point", "embedding")
-    routed_schema = f"group long, node long, point long, embedding {dict(points.dtypes)['embedding']}, step int, open boolean"
+    routed_schema = StructType([*pending.schema, *record(step=INT, open=BOOLEAN)])
     n_slices = F.ceil(F.col("size") / (8 * settings.task_rows))
     leaves, n_trees = None, settings.n_trees
     while True:

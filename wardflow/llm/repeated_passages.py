@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.arrays import offsets_of, packed, per_list, ranges, run_offsets, true_runs, unpacked, whole
+from wardflow.llm.arrays import offsets_of, packed, per_list, run_offsets, true_runs, unpacked, whole
 from wardflow.llm.blocks import BLOCK_BYTES, KeyCounts, TextBlocks, text_digest
 from wardflow.llm.frames import Workspace, hashed_into, unused_name, whole_text
 from wardflow.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
