@@ -47,7 +47,7 @@ def land():
 
 @pytest.mark.parametrize("name", ["pictures", "pictures.parquet"])
 def test_empty_and_hidden_files_are_reported(warehouse, tmp_path, land, name):
-    skipped = {"HOSP-000001_empty.png": "bad signature", "_x.png": "bad name", ".y": "not png", "_a/.b/c": "in subfolder"}
+    skipped = {"HOSP-000001_0.png": "bad signature", "_x.png": "bad name", ".y": "not png", "_a/.b/c": "in subfolder"}
     folder = land(tmp_path / name, {**dict.fromkeys(skipped, b""), "HOSP-000001_a.png": PICTURE})
     assert [row.original_filename for row in ingest_folder(warehouse, folder).collect()] == ["HOSP-000001_a.png"]
     assert notices_in(warehouse) == skipped
@@ -79,9 +79,10 @@ def test_a_key_that_the_disk_refuses_is_reported_with_its_actual_place(warehouse
 @pytest.mark.parametrize("name", ["inbox", "inbox.parquet"])
 def test_the_inbox_loads_pairs_in_turn_and_accounts_for_every_other_file(warehouse, tmp_path, land, name):
     strays = {".hidden": "not an export file", "7/notes.txt": "not an export file"}
-    first = {**dict.fromkeys(strays, ""), "old/patients.csv": PATIENTS, "7/patients.csv": PATIENTS, "7/admissions.csv": ""}
+    first = {**dict.fromkeys([*strays, "7/admissions.csv"], ""), "old/patients.csv": "", "7/patients.csv": PATIENTS}
     first |= {"patients.csv": PATIENTS, "admissions.csv": ADMISSIONS}
-    second = {"7/admissions.csv": ADMISSIONS, "admissions.csv": ADMISSIONS, "patients.csv": PATIENTS.replace("Ben", "Bo")}
+    renamed = PATIENTS.replace("Ben", "Bo")
+    second = {"7/admissions.csv": ADMISSIONS, "admissions.csv": ADMISSIONS, "patients.csv": renamed}
     for files in (first, second, {}):
         watch_inbox_folder(warehouse, land(tmp_path / name, files)).awaitTermination()
 
@@ -121,7 +122,7 @@ def test_a_missing_inbox_is_an_error(warehouse, tmp_path):
 @pytest.mark.parametrize("part_bytes", [7, 100])
 def test_every_line_of_a_file_is_in_exactly_one_part(spark, tmp_path, land, part_bytes):
     ids = [str(number) * (number % 9 + 1) for number in range(200)]
-    text = "﻿ \r\n\n" + "\r\n".join([",".join(PATIENT_COLUMNS), *ids])
+    text = "\N{BYTE ORDER MARK} \r\n\n" + "\r\n".join([",".join(PATIENT_COLUMNS), *ids])
     folder = Folder(land(tmp_path / "inbox", {"patients.csv": text}))
     parts = read_in_parts(list_files(spark, folder), folder, part_bytes)
     files = parts.withColumns({"drop_id": F.lit(1), "file_name": F.col("path"), "arrived_at": F.col("modified_at")})

@@ -9,7 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.samples import ADMISSIONS, PATIENTS
-from tests.support import by_key, encode_png, rows_of
+from tests.support import by_key, encode_png, executed_plan, rows_of
 from wardflow.functions.clinical import age_on
 from wardflow.plans.audit.runs import open_run
 from wardflow.plans.export.bootstrap import bootstrap
@@ -101,7 +101,8 @@ def test_a_retry_under_the_same_run_id_stores_its_rejects_and_summary_once(wareh
     for _ in range(2):
         load_export(warehouse, *files_in(raw), run_id="nightly")
 
-    assert warehouse.runs.read().select("status", "records_rejected", "error_message").collect() == [("success", 3, None)]
+    (run,) = warehouse.runs.read().collect()
+    assert (run.status, run.records_rejected, run.error_message) == ("success", 3, None)
     assert (warehouse.rejects.read().count(), warehouse.quality.read().count()) == (3, 2)
 
 

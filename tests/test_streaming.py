@@ -92,7 +92,8 @@ def test_the_inbox_loads_and_audits_each_drop_once(run_in_pieces, warehouse, exp
 
 def test_the_flat_inbox_loads_and_audits_each_pair_once(run_in_pieces, warehouse, expected, monkeypatch):
     monkeypatch.setattr(queries.flat_inbox, "FILES_PER_TASK", 4)
-    run_in_pieces(queries.stream_flat_inbox, ["inbox_files"], "flat_inbox", order=["arrived_at", "drop_id", "file_name"])
+    order = ["arrived_at", "drop_id", "file_name"]
+    run_in_pieces(queries.stream_flat_inbox, ["inbox_files"], crash_at="flat_inbox", order=order)
 
     runs = warehouse.runs.read().select("run_id", "status", "records_rejected")
     assert sorted(map(tuple, runs.collect())) == expected(

@@ -138,7 +138,8 @@ def test_the_backlog_and_given_keys_are_classified_by_key(warehouse, frame, file
     warehouse.patients.upsert(frame([{"external_id": "HOSP-000001", "radiographies": held}], PATIENT_DOCUMENT))
 
     def outcomes(keys=None):
-        return {row.object_key: (row.outcome, row.p_covid) for row in jobs.classify_keys(warehouse, str(model), keys).collect()}
+        results = jobs.classify_keys(warehouse, str(model), keys)
+        return {row.object_key: (row.outcome, row.p_covid) for row in results.collect()}
 
     left = {broken: ("invalid image", None), absent: ("not found", None), moved: ("not found", None)}
     assert outcomes() == {good: ("classified", scored[0]["p_covid"]), **left}
@@ -149,14 +150,16 @@ def test_the_backlog_and_given_keys_are_classified_by_key(warehouse, frame, file
 
 
 def test_a_diagnosis_reads_the_saved_report_and_tells_missing_from_corrupt(spark, files, trained, tmp_path, caplog):
-    copy, sizes = Path(shutil.copytree(trained[0], tmp_path / "model")), Counter((r["label"], r["split"]) for r in trained[1])
+    copy = Path(shutil.copytree(trained[0], tmp_path / "model"))
+    sizes = Counter((row["label"], row["split"]) for row in trained[1])
     report = json.loads((copy / "metrics.json").read_text())
     report["per_class"]["Pneumonia"]["recall"] = 0.0
     (copy / "metrics.json").write_text(json.dumps(report))
 
-    for index, (label, row) in enumerate(zip(CLASSES, diagnosis.diagnose_model(files, str(copy)).collect(), strict=True)):
+    diagnosed = diagnosis.diagnose_model(files, str(copy)).collect()
+    for index, (label, row) in enumerate(zip(CLASSES, diagnosed, strict=True)):
         assert row[:5] == (label, index, sizes[label, "train"], sizes[label, "val"], sizes[label, "test"])
-        assert (row.precision, row.recall) == tuple(report["per_class"][label][name] for name in ("precision", "recall"))
+        assert all(row[name] == report["per_class"][label][name] for name in ("precision", "recall"))
         assert (row.macro_f1, row.degenerate, row.flat_inputs) == (report["macro_f1"], True, False)
     assert "recall of Pneumonia is zero" in caplog.text
     assert not diagnosis.trained_model_health(spark, str(trained[0])).first().degenerate

@@ -16,7 +16,7 @@ from wardflow.sources.tables import read_table
 A, B, C, D = (f"HOSP-00000{n}" for n in range(4))
 DEMO, WALK_IN = "HOSP-DEMO-1", "TRIAGE-20250301-0001"
 EARLY, LATE, NEXT_DAY = datetime(2025, 3, 1, 8), datetime(2025, 3, 1, 20), datetime(2025, 3, 2, 8)
-ORPHAN, RULE = "orphan patient_external_id", "covid_threshold_0.35"
+ORPHAN = "orphan patient_external_id"
 
 
 def patient(external_id, name="Ana Test", gender="F"):
@@ -46,7 +46,12 @@ def orphan(raw_data, created_at=EARLY):
     return {**reject, "raw_data": text, "created_at": created_at}
 
 
-CASES = [("COVID-19", 0.1, 0.1, 0.8), ("COVID-19", 0.5, 0.1, 0.4), ("Normal", 0.5, 0.1, 0.4), ("Pneumonia", 0.2, 0.5, 0.3)]
+CASES = [
+    ("COVID-19", 0.1, 0.1, 0.8),
+    ("COVID-19", 0.5, 0.1, 0.4),
+    ("Normal", 0.5, 0.1, 0.4),
+    ("Pneumonia", 0.2, 0.5, 0.3),
+]
 OLD_VERDICT = {"predicted_class": "Normal", **probabilities(0.5, 0.1, 0.4)}
 
 TABLES = {
@@ -96,7 +101,7 @@ TABLES = {
         *[form(5, received_at=EARLY, systolic_bp=80)] * 2,
         form(6, received_at=EARLY, gender=None),
     ],
-    "etl_runs": [{"run_id": "r1", "trigger_type": "manual", "started_at": LATE, "status": "failed", "error_message": " "}],
+    "etl_runs": [{"run_id": "r1", "started_at": LATE, "status": "failed", "error_message": " "}],
     "quality_snapshots": [
         snapshot(1, "r1", "admissions", 200, 5, EARLY),
         snapshot(3, "r2", "admissions", 100, 10, LATE),
@@ -111,7 +116,7 @@ TABLES = {
         orphan('{"patient_external_id": "cut off'),
     ],
     "xray_scores": [
-        {"score_id": 10 * n + m, "object_key": "k", "split": split, "true_class": truth, **probabilities(*values)}
+        {"score_id": 10 * n + m, "object_key": f"{n}{m}", "split": split, "true_class": truth, **probabilities(*values)}
         for n, split in enumerate(["val", "test"])
         for m, (truth, *values) in enumerate(CASES)
     ],
@@ -138,7 +143,10 @@ EXPECTED = {
         "business_key copies variants",
         [(A, 2, 1), (B, 2, 2), (f"{A}|2025-01-05|UCI", 2, 1), (f"{C}|2025-01-05|UCI", 2, 1)],
     ),
-    "admissions_by_category": ("diagnosis_category n_admissions share", [("COVID-19", 1, 0.25), ("Pneumonia", 3, 0.75)]),
+    "admissions_by_category": (
+        "diagnosis_category n_admissions share",
+        [("COVID-19", 1, 0.25), ("Pneumonia", 3, 0.75)],
+    ),
     "admissions_rollup": (
         "level department diagnosis_category n_admissions n_admitted n_patients",
         [
@@ -212,7 +220,11 @@ EXPECTED = {
     ),
     "recover_orphan_rejects": (
         "patient_external_id department state times_rejected first_rejected_at",
-        [(A, "UCI", "already stored", 1, EARLY), (A, "Ward", "recoverable", 2, LATE), (D, "UCI", "still orphan", 1, EARLY)],
+        [
+            (A, "UCI", "already stored", 1, EARLY),
+            (A, "Ward", "recoverable", 2, LATE),
+            (D, "UCI", "still orphan", 1, EARLY),
+        ],
     ),
     "triage_by_shift": (
         "day shift grave leve total",

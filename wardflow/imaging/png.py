@@ -125,11 +125,12 @@ def _inflate(content: bytes, strip_bytes: int) -> Iterator[_Strip]:
         for first in range(top, height, step):
             n_rows = len(range(first, min(first + step, height), down))
             inflated = bytearray(b"\0" + above + inflater.decompress(pending, n_rows * (1 + row_bytes)))
-            lines, pending = np.frombuffer(inflated, np.uint8).reshape(1 + n_rows, 1 + row_bytes), inflater.unconsumed_tail
+            lines = np.frombuffer(inflated, np.uint8).reshape(1 + n_rows, 1 + row_bytes)
+            pending, place = inflater.unconsumed_tail, np.s_[first : first + step : down, left::across]
             if lines[:, 0].max() > 4:
                 raise ValueError("unknown row filter")
             rows = lines[:, 1:].reshape(1 + n_rows, -1, max(1, pixel_bits // 8))
-            yield _Strip((height, width), np.s_[first : first + step : down, left::across], depth, palette, lines[:, 0], rows)
+            yield _Strip((height, width), place, depth, palette, lines[:, 0], rows)
             above = rows[-1].tobytes()
     if inflater.decompress(pending, 1) or not inflater.eof:
         raise ValueError("the data does not end with the last row")

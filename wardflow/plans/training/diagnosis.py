@@ -51,7 +51,8 @@ def diagnose_model(files: DataFrame, model_uri: str) -> DataFrame:
     if verdict.report_status != READABLE:
         raise ReportNotAvailableError(model_uri, verdict.report_status)
 
-    inputs = feed_inputs(discover(files).select("label", "content"), lambda picture: [float(picture.mean())], mean=DOUBLE)
+    found = discover(files).select("label", "content")
+    inputs = feed_inputs(found, lambda picture: [float(picture.mean())], mean=DOUBLE)
     usable = checkpointed(inputs.where(F.col("status") == OK).select("label", "mean"))
     spread = usable.select(F.max("mean") - F.min("mean")).first()[0] or 0.0
     if spread < MIN_MEAN_SPREAD:

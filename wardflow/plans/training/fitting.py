@@ -8,7 +8,6 @@ Spark job that moves no picture. The number of shards is a setting, so neither d
 import csv
 import io
 import logging
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial

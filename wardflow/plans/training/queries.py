@@ -96,7 +96,7 @@ def classify_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def diagnose_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check a saved model: its class order, split sizes, input brightness, and whether its report shows it degenerate."""
+    """Check a saved model: its class order, split sizes, input brightness, and its own report."""
     files, model = _files(spark, sf_dir), scratch_folder(spark, "model")
     jobs.train_model(scratch_warehouse(spark), files, model)
     return diagnosis.diagnose_model(files, model)

@@ -46,7 +46,8 @@ def read_in_parts(listed: DataFrame, folder: Folder, part_bytes: int = PART_BYTE
     """
     size = F.when(F.substring_index("path", "/", -1).isin(*REQUIRED_COLUMNS), F.col("size")).otherwise(0)
     last_part = F.greatest(F.ceil(size / part_bytes) - 1, F.lit(0))
-    parts = listed.select("path", "modified_at", size.alias("size"), F.explode(F.sequence(F.lit(0), last_part)).alias("part"))
+    part = F.explode(F.sequence(F.lit(0), last_part))
+    parts = listed.select("path", "modified_at", size.alias("size"), part.alias("part"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
