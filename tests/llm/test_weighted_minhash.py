@@ -20,10 +20,8 @@ from wardflow.llm.weighted_minhash import (
 def brute_force_classes(texts, threshold=0.8):
     counts = {text: Counter(shingles(text)) for text in {text or "" for text in texts}}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    vectors = {
-        text: Counter({key: n * (1 + math.log((1 + len(counts)) / (1 + frequency[key]))) for key, n in own.items()})
-        for text, own in counts.items()
-    }
+    idf = {key: 1 + math.log((1 + len(counts)) / (1 + n), 1 + len(counts)) for key, n in frequency.items()}
+    vectors = {text: Counter({key: n * idf[key] for key, n in own.items()}) for text, own in counts.items()}
 
     def are_near(first, second):
         overlap = (vectors[first] & vectors[second]).total()
@@ -55,6 +53,13 @@ def test_classes_equal_brute_force_however_the_work_is_cut(documents, texts, set
     assert sorted(found) == [(doc_id, head, doc_id == head) for doc_id, head in sorted(expected.items())]
 
 
+def test_near_copies_are_found_although_they_make_up_most_of_the_corpus(documents, draw):
+    original = prose(draw, 100)
+    texts = [*[prose(draw, 100) for _ in range(100)], *[edited(draw, original, 1) for _ in range(900)], original]
+    classes = near_duplicate_classes(documents(texts))
+    assert dict(classes.groupBy("class_id").count().collect()) == {**dict.fromkeys(range(100), 1), 100: 901}
+
+
 def test_one_whole_row_of_each_class_stays_whatever_the_ids(documents, draw):
     first, second, third = (prose(draw, 200) for _ in range(3))
     stays = [(3, first), (3, second), (None, third), (5, None)]

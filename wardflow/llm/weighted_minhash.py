@@ -1,10 +1,13 @@
 """Near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
-A text is a vector of lower-cased word shingles, each weighing its count times `1 + ln((1 + N) / (1 + df))`, so
+A text is a vector of lower-cased word shingles, each weighing its count times `1 + log((1 + N) / (1 + df))`, so
 that boilerplate says less about two documents than their own words do. `N` and `df` are exact counts over the
-whole corpus, in which exact copies count once. Improved consistent weighted sampling (Ioffe, 2010) draws
-signatures that agree with the probability of the weighted Jaccard similarity. Texts that agree on a whole band
-are compared exactly, and the links that hold are joined into classes.
+whole corpus, in which exact copies count once. The logarithm is to base `1 + N`, which keeps the factor between 1
+and 2. With a steeper one, a text would count as boilerplate just because it has very many near copies.
+
+Improved consistent weighted sampling (Ioffe, 2010) draws signatures that agree with the probability of the
+weighted Jaccard similarity. Texts that agree on a whole band are compared exactly, and the links that hold are
+joined into classes.
 
 No list of candidate pairs is ever made. The texts of a bucket gather around its most ordinary member, and a task
 compares only those that it has not connected yet, so a group of near copies costs in proportion to its size.
@@ -132,7 +135,7 @@ def _sign(block: pa.Table, corpus_counts: KeyCounts, n_texts: int, settings: Min
     """
     shingles, counts, offsets = _count_shingles(block["text"], settings.shingle_words)
     frequencies = corpus_counts.of(shingles)
-    is_shared, weights = frequencies > 1, counts * (1 + np.log((1 + n_texts) / (1 + frequencies)))
+    is_shared, weights = frequencies > 1, counts * (2 - np.log1p(frequencies) / np.log1p(n_texts))
     total, private = per_list(weights, offsets), per_list(weights * ~is_shared, offsets)
     chosen = np.flatnonzero((total > 0) & (total - private >= settings.threshold * total))
 
