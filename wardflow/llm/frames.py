@@ -1,5 +1,6 @@
 """Column helpers, and the tables in which operators keep their intermediate results."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -43,6 +44,11 @@ def thinned(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return rows.where(hashed_into(max(rows.count(), 1), *keys) < n_rows)
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A nested literal. Spark parses it once, while it optimises the plan."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it anew at each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

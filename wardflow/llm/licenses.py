@@ -6,14 +6,13 @@ talk about a licence is told from a grant of it. The model is part of the plan:
 texts without a shuffle. The findings are leads for a review, not legal advice.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.basics import evaluated_once
-from wardflow.llm.frames import let, thinned, whole_text
+from wardflow.llm.frames import constant, let, thinned, whole_text
 from wardflow.llm.license_model import UNKNOWN, LicenseModel, fit_license_model
 from wardflow.llm.license_notices import standard_notices
 
@@ -93,18 +92,18 @@ def _ngrams(paragraph: Column) -> Column:
 
 def _classify(grams: Column, model: LicenseModel) -> Column:
     """The likeliest class as `family`, with its `probability`."""
-    weights = _constant(model.weights, "map<string, array<double>>")
+    weights = constant(model.weights, "map<string, array<double>>")
     known = F.array_distinct(F.filter(grams, lambda gram: gram.isin(list(model.weights))))
 
     def add(logits: Column, gram: Column) -> Column:
         return F.zip_with(logits, weights[gram], lambda logit, weight: logit + weight)
 
     def likeliest(logits: Column, top: Column) -> Column:
-        family = F.element_at(_constant(model.classes, "array<string>"), F.array_position(logits, top).cast("int"))
+        family = F.element_at(constant(model.classes, "array<string>"), F.array_position(logits, top).cast("int"))
         odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
         return F.struct(family.alias("family"), (1 / odds).alias("probability"))
 
-    intercepts = _constant(model.intercepts, "array<double>")
+    intercepts = constant(model.intercepts, "array<double>")
     summed = F.aggregate(known, intercepts, add)
     return let(summed, lambda logits: let(F.array_max(logits), lambda top: likeliest(logits, top)))
 
@@ -113,10 +112,5 @@ def _template_similarity(grams: Column, family: Column, model: LicenseModel) ->
     def contained(part: Column) -> Column:
         return F.size(F.array_intersect(grams, part)) / F.size(part)
 
-    templates = _constant(model.templates, "map<string, array<array<array<string>>>>")[family]
+    templates = constant(model.templates, "map<string, array<array<array<string>>>>")[family]
     return F.zeroifnull(F.array_max(F.transform(templates, lambda parts: F.array_min(F.transform(parts, contained)))))
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A nested literal. Spark parses it once, while it optimises the plan."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
