@@ -1,11 +1,13 @@
 """Column helpers, and the tables in which operators keep their intermediate results."""
 
 import json
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Self
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size along with its class, so that executors need not install this package."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 class Workspace:
     """A new folder under `spark.checkpoint.dir` for one operator's intermediate tables, removed on leaving the block.
 
@@ -79,6 +86,14 @@ class Workspace:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+class _WithCode:
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import mixed, owners, per_list, ranges, slice_bounds, slices
-from wardflow.llm.frames import Workspace, whole_text
+from wardflow.llm.frames import Workspace, broadcast_model, whole_text
 from wardflow.llm.words import code_points, in_categories, split_words
 
 UNDETERMINED = "und"
@@ -113,7 +113,7 @@ def keep_known_languages(docs: DataFrame, filters: LanguageFilters, min_score: f
 
 
 def _prediction(docs: DataFrame, filters: LanguageFilters) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    shared = broadcast_model(docs.sparkSession, filters)
 
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.predict(texts[a:b]) for a, b in slice_bounds(texts)])

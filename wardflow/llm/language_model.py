@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import offsets_of, positions_in, slice_bounds, slices, whole
-from wardflow.llm.frames import Workspace, ids_and_texts, whole_text
+from wardflow.llm.frames import Workspace, broadcast_model, ids_and_texts, whole_text
 from wardflow.llm.lattice import Lattice, PieceModel, PieceTrie
 from wardflow.llm.words import split_words
 from wardflow.operators.joins import lookup
@@ -78,7 +78,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_words: int
     is_end, is_short = F.col("word") == _END, F.octet_length("word") <= _BROADCAST_WORD_BYTES
     contenders = model.word_counts.where(is_end | (is_common & is_short))
     frequent = contenders.orderBy(~is_end, F.desc("n"), "word").limit(broadcast_words).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(_Scorer(model.pieces, frequent))
+    shared = broadcast_model(docs.sparkSession, _Scorer(model.pieces, frequent))
     schema = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<string>"
     partly = ids_and_texts(docs).mapInArrow(lambda batches: map(shared.value.score, slices(batches)), schema)
 
@@ -152,7 +152,7 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _expected_pieces(word_counts: DataFrame, trie: PieceTrie, model: PieceModel) -> np.ndarray:
-    shared = word_counts.sparkSession.sparkContext.broadcast((trie, model.log_probs))
+    shared = broadcast_model(word_counts.sparkSession, (trie, model.log_probs))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moves, log_probs = shared.value
