@@ -3,6 +3,9 @@
 A corpus has far more shingles than Spark could shuffle as rows at a fair price. Instead each block sends its
 distinct keys, counted and packed, to the buckets that own them, and gets back only those that occur more than
 once in the corpus. A key that is in a third of all documents travels once per block.
+
+With very many blocks, those packets would shrink to single keys. They then go through relays, each of which sums
+the packets of some blocks for some buckets. No task deals with more others than the square root of their number.
 """
 
 import math
@@ -19,8 +22,12 @@ from wardflow.llm.arrays import offsets_of, packed, per_list, positions_in, run_
 from wardflow.llm.frames import Workspace, hashed_into, ids_and_texts, whole_text
 
 BLOCK_BYTES = 4 * 1024**2
+MAX_DIRECT_BLOCKS = 16_384
+
 _BYTES_PER_ROW = 64
 _MIN_BLOCK_BYTES = 256 * 1024
+_TALLY_SCHEMA = "bucket long, block long, keys binary, counts binary"
+_ANSWER_SCHEMA = "block long, keys binary, counts binary, occurrences long"
 
 
 def text_digest() -> Column:
@@ -34,6 +41,11 @@ class KeyCounts(NamedTuple):
     keys: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def in_answers(cls, answers: pa.Table) -> Self:
+        """Unpack what the buckets sent back."""
+        return cls(unpacked(answers["keys"], np.uint64)[0], unpacked(answers["counts"], np.int64)[0])
+
     def of(self, keys: np.ndarray) -> np.ndarray:
         """How often each of the block's keys occurs in the corpus."""
         return np.append(self.counts, 1)[positions_in(keys, self.keys)]
@@ -68,25 +80,28 @@ class TextBlocks:
 
         The result is meant for `apply`. Its column `occurrences` adds up to how often the repeated keys occur.
         """
-        n_buckets = np.uint64(self.n_blocks)
+        is_direct = self.n_blocks <= MAX_DIRECT_BLOCKS
+        fan_out = self.n_blocks if is_direct else math.isqrt(self.n_blocks) + 1
 
         def tally(block: tuple, docs: pa.Table, originals: pa.Table) -> pa.Table:
             keys, counts = np.unique(keys_of(_texts_of(originals, docs)), return_counts=True)
-            buckets = (keys >> np.uint64(32)) * n_buckets >> np.uint64(32)
-            offsets = run_offsets(buckets)
-            return pa.table(
-                {
-                    "bucket": buckets[offsets[:-1]].view(np.int64),
-                    "block": pa.repeat(block[0], len(offsets) - 1),
-                    "keys": packed(keys, offsets),
-                    "counts": packed(counts.astype(np.uint32), offsets),
-                }
-            )
+            return _packets(block[0], keys, counts.astype(np.uint32), block[0].as_py() // fan_out * fan_out, fan_out)
+
+        def forward(relay: tuple, packets: pa.Table) -> pa.Table:
+            keys, places = np.unique(unpacked(packets["keys"], np.uint64)[0], return_inverse=True)
+            counts = np.bincount(places, unpacked(packets["counts"], np.uint32)[0]).astype(np.int64)
+            return _packets(relay[0], keys, counts, 0, fan_out**2)
+
+        def pass_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
+            return _answer(packets, np.uint32, KeyCounts.in_answers(answers))
 
         blocks = self._in_blocks(self.docs).groupBy("block").cogroup(self._in_blocks(self.originals).groupBy("block"))
-        tallies = blocks.applyInArrow(tally, "bucket long, block long, keys binary, counts binary")
-        schema = "block long, keys binary, counts binary, occurrences long"
-        return tallies.groupBy("bucket").applyInArrow(_add_up_bucket, schema)
+        receivers = blocks.applyInArrow(tally, _TALLY_SCHEMA).groupBy("bucket")
+        if is_direct:
+            return receivers.applyInArrow(lambda packets: _answer(packets, np.uint32), _ANSWER_SCHEMA)
+        buckets = receivers.applyInArrow(forward, _TALLY_SCHEMA).groupBy("bucket")
+        for_relays = buckets.applyInArrow(lambda packets: _answer(packets, np.int64), _ANSWER_SCHEMA)
+        return receivers.cogroup(for_relays.groupBy("block")).applyInArrow(pass_back, _ANSWER_SCHEMA)
 
     def apply(self, repeated: DataFrame, function: Callable[[pa.Table, KeyCounts], pa.Table], schema: str) -> DataFrame:
         """Call `function` on each block's `originals`, with their `text`, and on its part of `repeated_keys`."""
@@ -94,8 +109,7 @@ class TextBlocks:
 
         def visit(docs: pa.Table, notes: pa.Table) -> pa.Table:
             originals = notes.filter(notes["keys"].is_null()).select(columns)
-            answers = notes.filter(notes["keys"].is_valid())
-            counts = KeyCounts(unpacked(answers["keys"], np.uint64)[0], unpacked(answers["counts"], np.int64)[0])
+            counts = KeyCounts.in_answers(notes.filter(notes["keys"].is_valid()))
             return function(originals.append_column("text", _texts_of(originals, docs)), counts)
 
         notes = self._in_blocks(self.originals).unionByName(repeated.drop("occurrences"), allowMissingColumns=True)
@@ -109,15 +123,33 @@ def _texts_of(originals: pa.Table, docs: pa.Table) -> pa.Array:
     return whole(docs["text"].take(positions_in(originals["digest"], whole(docs["digest"]))))
 
 
-def _add_up_bucket(tallies: pa.Table) -> pa.Table:
-    keys, offsets = unpacked(tallies["keys"], np.uint64)
-    counts = unpacked(tallies["counts"], np.uint32)[0].astype(np.int64)
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, counts).astype(np.int64)[codes]
+def _packets(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, first_bucket: int, n_buckets: int) -> pa.Table:
+    """Cut sorted keys into equal ranges of values, one for each bucket."""
+    buckets = (keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+    offsets = run_offsets(buckets)
+    return pa.table(
+        {
+            "bucket": first_bucket + buckets[offsets[:-1]].view(np.int64),
+            "block": pa.repeat(sender, len(offsets) - 1),
+            "keys": packed(keys, offsets),
+            "counts": packed(counts, offsets),
+        }
+    )
+
+
+def _answer(packets: pa.Table, count_type: type, known: KeyCounts | None = None) -> pa.Table:
+    """Tell each sender the totals of its repeated keys: the `known` ones, or else the sums over these packets."""
+    keys, offsets = unpacked(packets["keys"], np.uint64)
+    counts = unpacked(packets["counts"], count_type)[0].astype(np.int64)
+    if known is None:
+        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+        totals = np.bincount(codes, counts).astype(np.int64)[codes]
+    else:
+        totals = known.of(keys)
     is_repeated = totals > 1
     kept_offsets = offsets_of(is_repeated)[offsets]
     answers = {
-        "block": tallies["block"],
+        "block": packets["block"],
         "keys": packed(keys[is_repeated], kept_offsets),
         "counts": packed(totals[is_repeated], kept_offsets),
         "occurrences": per_list(counts[is_repeated], kept_offsets),
