@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +10,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wardflow.llm.arrays import offsets_of, owners, packed, positions_in, ranges, slices
-from wardflow.llm.frames import ids_and_texts
+from wardflow.llm.frames import broadcast_model, ids_and_texts
 from wardflow.llm.words import split_words
 
-_CACHE_BYTES = 32 * 1024**2
+_CACHE_BYTES = 64 * 1024**2
+_SLICE_BYTES = 4 * 1024**2
 _WORDS_AT_ONCE = 256
 _SPACING_PROBE = " It's  a\ttest,\r\nof 12 spaces . "
 
@@ -34,13 +34,11 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, *, max_tokens: in
     one piece of one token. Only documents above `max_tokens` are cut, into full pieces and a rest. Repeated rows
     give repeated pieces. The tokenizer, a `tokenizers` JSON file, need exist only where the application starts.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = broadcast_model(docs.sparkSession, _Encoder(Tokenizer.from_file(tokenizer_path)))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in slices(batches):
-            encoder = encoder or _Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
+            ids, offsets = encoder.value.encode(batch["text"])
             n_tokens = np.diff(offsets) + 1
             n_pieces = -(-n_tokens // max_tokens)
             row, piece = owners(offsets_of(n_pieces)), ranges(0, n_pieces)
@@ -59,10 +57,10 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, *, max_tokens: in
 
 
 class _Encoder:
-    """A tokenizer that drops white space sees every word alone, so each distinct word is encoded once and remembered."""
+    """A tokenizer that drops white space sees every word alone, so a worker encodes a word once and remembers it."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split())))
@@ -90,12 +88,11 @@ class _Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(new.to_pylist())])
+        self._word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(new)])
         return self._word_ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> Iterator[pa.LargeListArray]:
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.LargeListArray]:
         for first in range(0, len(words), _WORDS_AT_ONCE):
-            part = words[first : first + _WORDS_AT_ONCE]
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part))
-            yield pa.LargeListArray.from_arrays(offsets_of(lengths), np.array(encoding.ids, np.uint32))
+            some = words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            yield pa.array([encoding.ids for encoding in encodings], self._word_ids.type)
