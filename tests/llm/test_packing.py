@@ -59,7 +59,7 @@ def test_the_plan_for_billions_of_pieces_stays_small(draw):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_whole_texts(documents, draw, monkeypatch, name):
     monkeypatch.setattr(tokenization, "_CACHE_BYTES", 1_000)
-    texts = [*AWKWARD_TEXTS, "a " * 63, "a " * 64, prose(draw, 30_000, "xb") + " " * 3_000_000, prose(draw, 500, "xb")]
+    texts = [*AWKWARD_TEXTS, "a " * 63, "a " * 64, prose(draw, 30_000, "xb") + " " * 5_000_000, prose(draw, 500, "xb")]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     expected = []
     for doc_id, text in enumerate(texts):
@@ -75,13 +75,14 @@ def test_every_piece_can_be_read_back_from_its_gapless_sequence(documents, draw)
     docs = documents([*texts, *[{"doc_id": 0, "text": texts[0]}] * 9, {"doc_id": None, "text": "no id"}])
     pieces = tokenize_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), max_tokens=64)
     pieces = pieces.withColumns({name: F.lit("extra") for name in ("position", "order", "row", "offset")})
-    packed = pack_pieces(pieces, 64, pieces_per_task=10)
+    packed = pack_pieces(pieces, 64)
     placed, sequences = rows_of(packed), rows_of(assemble_sequences(packed))
 
     assert Counter(packed.drop("sequence_id", "offset").collect()) == Counter(pieces.drop("offset").collect())
     assert len(sequences) <= 1.02 * sum(row["length"] for row in placed) / 64
     for sequence in sequences:
-        own = sorted((row for row in placed if row["sequence_id"] == sequence["sequence_id"]), key=lambda r: r["offset"])
+        own = [row for row in placed if row["sequence_id"] == sequence["sequence_id"]]
+        own.sort(key=lambda row: row["offset"])
         *offsets, end = accumulate((row["length"] for row in own), initial=0)
         assert sequence["offsets"] == offsets and end <= 64
         assert sequence["ids"] == b"".join(row["ids"] for row in own)

@@ -19,12 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import offsets_of
-from wardflow.llm.frames import hashed_into
+from wardflow.llm.frames import constant, hashed_into
 from wardflow.operators.ordering import with_position
 from wardflow.session import checkpointed
 
-PIECES_PER_TASK = 20_000
-
 
 class Placement(NamedTuple):
     """`n_sequences` sequences from `first_sequence` on each take `per_sequence` pieces of `length`, from `offset`."""
@@ -36,7 +34,7 @@ class Placement(NamedTuple):
     offset: int
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add `sequence_id` (from 0) and `offset` (gapless from 0) to rows that have `doc_id`, `piece` and `length`.
 
     Every row is placed once, repeated rows too. Other columns are carried along, and earlier columns of the two new
@@ -49,8 +47,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int =
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length between 1 and {capacity}")
 
-    n_ranges = math.ceil(max(histogram.values(), default=1) / pieces_per_task)
-    ranked = with_position(rows, ["order"], within=["length"], ranges=hashed_into(n_ranges, "order"))
+    # The pieces of a length are ranked in slices. Both their number and their size grow with the square root.
+    n_slices = [math.isqrt(histogram.get(length, 0)) // 4 + 1 for length in range(capacity + 1)]
+    own_slice = hashed_into(constant(n_slices, "array<int>")[F.col("length").cast("int")], "order")
+    ranked = with_position(rows, ["order"], within=["length"], ranges=own_slice)
     seat = _seat(ranked, plan_sequences(histogram, capacity))
     placed = F.col("row").withField("sequence_id", seat["sequence_id"]).withField("offset", seat["offset"])
     return ranked.select(placed.alias("row")).select("row.*")
