@@ -39,7 +39,7 @@ class MixSettings:
     max_copies: int = 3
     length_tilt: float = 1.0
     seed: int = 0
-    task_rows: int = 20_000
+    task_rows: int = 1_000
 
     def __post_init__(self) -> None:
         if self.budget < 0 or self.max_copies < 1 or self.length_tilt < 0:
