@@ -19,6 +19,7 @@ AWKWARD_TEXTS = [
     None,
     "",
     " \t\n",
+    "^ a^ ^^ 2^3",
     "It's DON'T 'll  2024!?\r\n<|endoftext|>x <|startoftext|>",
     "é ́e ΟΔΟΣ İ ß 😀 a\x1cb\x85c\vd\0",
 ]

@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -15,7 +16,8 @@ from wardflow.llm.words import split_words
 
 _CACHE_BYTES = 64 * 1024**2
 _SLICE_BYTES = 4 * 1024**2
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 128
+_DIVIDER = "^"
 _SPACING_PROBE = " It's  a\ttest,\r\nof 12 spaces . "
 
 
@@ -76,7 +78,7 @@ class _Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets]
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _recall(self, words: pa.Array) -> pa.LargeListArray:
         if self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
@@ -92,7 +94,14 @@ class _Encoder:
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.LargeListArray]:
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._word_ids.type)
+        """Encode words many at a time, with a divider between them. Where that is ambiguous, one at a time."""
+        divider = self._ids(_DIVIDER)
+        borders = [*range(0, len(words), _WORDS_AT_ONCE), len(words)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(borders, words), f" {_DIVIDER} ").to_pylist()
+        for first, last, line in zip(borders, borders[1:], lines):
+            ids = np.array(self._ids(f"{line} {_DIVIDER}"), np.uint32)
+            ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else ()
+            if len(ends) == last - first:
+                yield pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+            else:
+                yield pa.array(map(self._ids, words[first:last].to_pylist()), self._word_ids.type)
