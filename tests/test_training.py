@@ -84,7 +84,7 @@ def test_a_dataset_without_a_validation_split_says_so(spark, warehouse, tmp_path
     assert "no validation picture" in caplog.text
 
 
-def test_training_depends_neither_on_test_pictures_nor_on_partitioning(spark, warehouse, tmp_path):
+def test_training_depends_neither_on_test_pictures_nor_on_partitioning(spark, warehouse, tmp_path, monkeypatch):
     pictures = jobs.prepare_dataset(warehouse, read_table(spark, sample_folder("sf0.01"), "dataset_files"), seed=7)
     blanked = F.when(F.col("split") != "test", F.col("thumbnail"))
     settings = fitting.Settings(seed=7, max_epochs=2, weight_mode="balanced")
@@ -94,6 +94,8 @@ def test_training_depends_neither_on_test_pictures_nor_on_partitioning(spark, wa
     )
     assert first.version == second.version
     assert fitting.read_log(spark, Folder(str(tmp_path))).count() == 2
+    monkeypatch.setattr(fitting, "PARTS_PER_SUM", 2)
+    assert np.allclose(fitting.fit(pictures, Folder(str(tmp_path)), settings).weights, first.weights)
 
 
 def test_reevaluating_gives_the_same_report_and_leaves_the_model_alone(warehouse, files, trained, tmp_path):

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ LOG_SCHEMA = record(
 # The column of `weigh_classes` that each weight mode uses.
 WEIGHT_MODES = {"sqrt": "softened_weight", "balanced": "balanced_weight", "none": None}
 
+# A shard returns 12 KB per epoch, and no more than this many results meet in one place.
+PARTS_PER_SUM = 64
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -123,12 +127,12 @@ def _epochs(pictures: DataFrame, settings: Settings) -> Iterator[tuple[Classifie
     )
     shards = checkpointed(dealt.mapInArrow(_add_descriptors, StructType([*dealt.schema, *record(descriptor=BYTES)])))
 
-    mean, mean_square = _sum_over_shards(shards, _descriptor_moments).reshape(2, -1) / n_train
+    mean, mean_square = _sum_over_shards(shards, settings.n_shards, _descriptor_moments).reshape(2, -1) / n_train
     scale = np.sqrt(np.maximum(mean_square - mean**2, 0)) + 0.01
     classifier = Classifier(mean, scale, np.zeros((DESCRIPTOR_SIZE + 1, len(CLASSES))))
     for epoch in count():
         train_shard = partial(_measure_and_descend, classifier, class_weights, settings, epoch)
-        sums = _sum_over_shards(with_variation(shards, settings.seed, F.lit(epoch)), train_shard)
+        sums = _sum_over_shards(with_variation(shards, settings.seed, F.lit(epoch)), settings.n_shards, train_shard)
         weights, tallies = np.split(sums, [classifier.weights.size])
         if epoch > 0:
             yield classifier, _figures(*tallies.reshape(2, -1))
@@ -145,16 +149,25 @@ def _descriptors(batch: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(batch["descriptor"].to_pylist()), np.float32).reshape(-1, DESCRIPTOR_SIZE)
 
 
-def _sum_over_shards(shards: DataFrame, per_shard: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Add the shards' vectors on the executors, as decimals, whose sum does not depend on the order of adding."""
+def _sum_over_shards(
+    shards: DataFrame, n_shards: int, per_shard: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+) -> np.ndarray:
+    """Add the shards' vectors in a fixed order, in a tree on the executors until PARTS_PER_SUM at most are left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = per_shard(in_slices(batches, THUMBNAILS_AT_ONCE))
-        yield pa.record_batch({"place": np.arange(len(part)), "part": part})
+        yield pa.record_batch({"part": [per_shard(in_slices(batches, THUMBNAILS_AT_ONCE)).tobytes()]})
+
+    def total(rows: list) -> np.ndarray:
+        return sum(np.frombuffer(row["part"]) for row in sorted(rows, key=itemgetter("place")))
+
+    def add_branch(branch: pa.Table) -> pa.Table:
+        return pa.table({"part": [total(branch.to_pylist()).tobytes()], "place": branch["branch"][:1]})
 
-    total = F.sum(F.col("part").cast("decimal(28, 12)")).cast("double")
-    sums = shards.mapInArrow(run, "place long, part double").groupBy("place").agg(total).collect()
-    return np.array([value for _, value in sorted(sums)])
+    parts, n_parts = shards.mapInArrow(run, "part binary").withColumn("place", F.spark_partition_id()), n_shards
+    while n_parts > PARTS_PER_SUM:
+        branches = parts.withColumn("branch", F.floor(F.col("place") / PARTS_PER_SUM)).groupBy("branch")
+        parts, n_parts = branches.applyInArrow(add_branch, "part binary, place long"), -(-n_parts // PARTS_PER_SUM)
+    return total(parts.collect())
 
 
 def _descriptor_moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
