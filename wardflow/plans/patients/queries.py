@@ -1,6 +1,6 @@
 """Named queries over the patient store of a table folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.documents import admission_count, radiograph_count
@@ -18,7 +18,9 @@ def upsert_patient_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the export's documents into the store, and describe every document as written."""
     warehouse = scratch_warehouse(spark, patients_from=sf_dir)
     commit = writes.merge_documents(warehouse, with_age(export_in(spark, sf_dir).documents(), REPORTING_DAY))
-    return _store_with_actions(read_table(spark, sf_dir, "patient_docs"), commit).select(
+    return _describe_store(
+        read_table(spark, sf_dir, "patient_docs"),
+        commit,
         "external_id",
         "action",
         admission_count().alias("n_admissions"),
@@ -34,7 +36,9 @@ def upsert_patients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the personal fields of the raw patient rows, and describe every document as written."""
     warehouse = scratch_warehouse(spark, patients_from=sf_dir)
     commit = writes.update_personal_fields(warehouse, read_table(spark, sf_dir, "patient_rows"))
-    return _store_with_actions(read_table(spark, sf_dir, "patient_docs"), commit).select(
+    return _describe_store(
+        read_table(spark, sf_dir, "patient_docs"),
+        commit,
         "external_id",
         "action",
         *PERSONAL_COLUMNS,
@@ -87,6 +91,8 @@ def radiograph_vs_diagnosis(spark: SparkSession, sf_dir: str) -> DataFrame:
     return case_mix.verdicts_by_diagnosis(read_table(spark, sf_dir, "patient_docs"))
 
 
-def _store_with_actions(before: DataFrame, commit: Commit) -> DataFrame:
-    untouched = before.join(commit.rows, "external_id", "left_anti").withColumn("action", F.lit(writes.UNTOUCHED))
-    return commit.rows.unionByName(untouched)
+def _describe_store(before: DataFrame, commit: Commit, *columns: Column | str) -> DataFrame:
+    """`columns` of the documents that a commit wrote, and of those that it left untouched."""
+    earlier = before.withColumn("action", F.lit(writes.UNTOUCHED)).select(*columns)
+    untouched = earlier.join(commit.rows.select("external_id"), "external_id", "left_anti")
+    return commit.rows.select(*columns).union(untouched)
