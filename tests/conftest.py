@@ -1,6 +1,7 @@
 from collections.abc import Callable, Iterator
 from datetime import datetime
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 import pytest
@@ -54,11 +55,12 @@ def frame(spark: SparkSession) -> Callable[[list[dict], StructType | str], DataF
 @pytest.fixture
 def checkpoint_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """The plans of all frames that are checkpointed during one test, which later plans no longer show."""
-    plans, frame_class = [], type(spark.range(0))
+    plans, frame_class, capturing_output = [], type(spark.range(0)), Lock()
     checkpoint = frame_class.checkpoint
 
     def recording(rows: DataFrame) -> DataFrame:
-        plans.append(executed_plan(rows))
+        with capturing_output:
+            plans.append(executed_plan(rows))
         return checkpoint(rows)
 
     monkeypatch.setattr(frame_class, "checkpoint", recording)

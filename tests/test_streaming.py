@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_tables import write_tables
 from tests.samples import form
 from tests.support import assert_same_rows, duckdb_over
+from wardflow.sources import inbox
 from wardflow.sources.tables import stream_table, table_path
 from wardflow.sql_statements import expand, statement
 from wardflow.storage.tables import KeyedTable
@@ -32,6 +33,7 @@ def run_in_pieces(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
     Given an `order`, the batches follow it, and only the rows within each are shuffled.
     """
     monkeypatch.setattr(queries, "scratch_warehouse", lambda *_, **__: warehouse)
+    monkeypatch.setattr(inbox, "LINES_PER_BLOCK", 2)
     upsert = KeyedTable.upsert
 
     def crash(query, table_name, after_writing):
@@ -85,7 +87,9 @@ def test_the_inbox_loads_and_audits_each_drop_once(run_in_pieces, warehouse, exp
     loaded = "FROM ${inbox_quality_backfill} WHERE status = 'success' GROUP BY 1"
     assert counted(warehouse.quality, "dimension") == expected(f"SELECT dimension, count(*) {loaded}")
     assert counted(warehouse.rejects, "source_file") == expected(f"SELECT dimension || '.csv', sum(rejected) {loaded}")
-    assert counted(queries.inbox.inbox_ledger(warehouse), "processed") == expected(
+    ledger = queries.inbox.inbox_ledger(warehouse).read()
+    assert ledger.where("processed AND records IS NOT NULL").isEmpty()
+    assert sorted(inbox.file_heads(ledger).groupBy("processed").count().collect()) == expected(
         "SELECT drop_id IN (SELECT drop_id FROM ${complete_drops}), count(*) FROM ${delivered_files} GROUP BY 1"
     )
 
