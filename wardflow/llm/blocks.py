@@ -55,8 +55,9 @@ class KeyCounts(NamedTuple):
 class TextBlocks:
     """A corpus with its exact copies set aside.
 
-    `rows` has `doc_id`, `digest` and `n_bytes` for every input row. `originals` has the same for every distinct
-    text under its smallest id, with `text_hash` and an arbitrary unique `text_id`.
+    `rows` has `doc_id`, `digest` and `n_bytes` for every distinct pair of id and text, with the `n_rows` that hold it.
+    `originals` has the first three for every distinct text under its smallest id, with `text_hash` and an arbitrary
+    unique `text_id`.
     """
 
     docs: DataFrame
@@ -66,12 +67,19 @@ class TextBlocks:
 
     @classmethod
     def of(cls, docs: DataFrame, work: Workspace, block_bytes: int = BLOCK_BYTES) -> Self:
-        """Digest the texts, and choose enough blocks for each to hold about `block_bytes` at most."""
+        """Digest the texts, and choose enough blocks for each to hold about `block_bytes` at most.
+
+        The repeats of a row share its block. If they would overfill it, they are dropped before the shuffle.
+        """
         texts = ids_and_texts(docs, text_digest().alias("digest"))
-        rows = work.table(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
+        equal = texts.groupBy("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
+        rows = work.table(equal.agg(F.count("*").alias("n_rows")))
         distinct = rows.groupBy("digest", "n_bytes").agg(F.min("doc_id").alias("doc_id"))
         named = distinct.withColumns({"text_hash": F.xxhash64("digest"), "text_id": F.monotonically_increasing_id()})
-        n_bytes = rows.select(F.sum(F.col("n_bytes") + _BYTES_PER_ROW)).first()[0] or 1
+        load, n_rows = F.col("n_bytes") + _BYTES_PER_ROW, F.col("n_rows")
+        n_bytes, repeated_bytes = rows.select(F.sum(load * n_rows), F.max(load * (n_rows - 1))).fillna(1).first()
+        if repeated_bytes > block_bytes:
+            texts = texts.distinct()
         one_per_core = min(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_BLOCK_BYTES)
         return cls(texts, rows, work.table(named), max(math.ceil(n_bytes / block_bytes), one_per_core))
 

@@ -41,6 +41,12 @@ def hashed_into(n_parts: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_parts))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has in this session, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def thinned(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """About `n_rows` of `rows`, chosen by a hash of `keys`. A top-k alone would gather k rows from every partition."""
     return rows.where(hashed_into(max(rows.count(), 1), *keys) < n_rows)

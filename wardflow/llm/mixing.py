@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import mixed
-from wardflow.llm.frames import WORD_PATTERN, Workspace, hashed_into, unused_name, whole_text
+from wardflow.llm.equal_rows import in_batches, take_rows
+from wardflow.llm.frames import WORD_PATTERN, Workspace, hashed_into, whole_text
 from wardflow.operators.joins import lookup
 from wardflow.operators.ordering import with_position
 from wardflow.session import checkpointed
@@ -66,14 +67,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
 def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """Every row of `docs`, unchanged, as many times as `plan_mix` says."""
-    key, copies, number = (unused_name(docs, name) for name in ("key", "copies", "number"))
-    plan = _plan(docs, weights, settings).where("copies > 0")
-    wanted = plan.groupBy(F.struct("doc_id", "row_hash").alias(key)).agg(F.sum("copies").alias(copies))
+    equal = _plan(docs, weights, settings).groupBy(F.struct("doc_id", "row_hash").alias("key"))
+    wanted = checkpointed(equal.agg(F.count("*").alias("n_rows"), F.sum("copies").alias("copies")))
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row_hash(settings.seed).alias("row_hash"))
-    taken = docs.withColumn(key, identity).join(wanted, key)
-    # Repeated rows cannot be told apart, so one of them supplies the copies of all.
-    once = taken.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(number) == 1)
-    return once.withColumn(number, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies, number)
+    return take_rows(docs, identity, wanted)
 
 
 def _row_hash(seed: int) -> Column:
@@ -91,15 +88,16 @@ def _plan(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFra
         sized = docs.select(
             F.col("doc_id").cast("long"), _row_hash(settings.seed).alias("row_hash"), _source_key(), size.alias("size")
         )
-        rows = work.table(sized)
-        histogram = work.table(rows.groupBy("source", "size").agg(F.count("*").alias("n")))
+        rows = work.table(sized.groupBy(*sized.columns).agg(F.count("*").alias("n")))
+        histogram = work.table(rows.groupBy("source", "size").agg(F.sum("n").alias("n")))
         sources = _solve_dual(histogram, _targets(histogram, weights, settings, work), settings, work)
-        rated = lookup(rows, sources, ["source"]).select(
+        n_slices = F.ceil(F.col("n_docs") / settings.task_rows)
+        rated = in_batches(lookup(rows, sources, ["source"]), "n", "batch", settings.task_rows).select(
             *rows.columns,
             "source_size",
             "target",
             _rate(settings).alias("rate"),
-            hashed_into(F.ceil(F.col("n_docs") / settings.task_rows), "row_hash").alias("slice"),
+            ((hashed_into(n_slices, "row_hash") + F.col("batch")) % n_slices).alias("slice"),
         )
         schema = "doc_id long, row_hash long, size long, source_size long, target double, rate double, copies long"
         return checkpointed(rated.groupBy("source", "slice").applyInArrow(_round_rates, schema))
@@ -174,7 +172,8 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, settings: MixSettings,
 
 def _round_rates(rows: pa.Table) -> pa.Table:
     """Round each rate up or down at random, longest document first, letting the shorter ones make up the difference."""
-    rows = rows.drop_columns(["source", "slice"]).sort_by([("size", "descending"), ("row_hash", "ascending")])
+    rows = rows.sort_by([("size", "descending"), ("row_hash", "ascending")])
+    rows = rows.drop_columns(["source", "slice", "n"]).take(np.repeat(np.arange(len(rows)), rows["n"].to_numpy()))
     fractions, copies = np.modf(rows["rate"].to_numpy())
     undecided = np.flatnonzero(fractions > 0)
     fractions, sizes = fractions[undecided], rows["size"].to_numpy()[undecided]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import offsets_of
+from wardflow.llm.equal_rows import BATCH_ROWS
 from wardflow.llm.frames import constant, hashed_into
 from wardflow.operators.ordering import with_position
 from wardflow.session import checkpointed
@@ -40,8 +41,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Every row is placed once, repeated rows too. Other columns are carried along, and earlier columns of the two new
     names are replaced. A length that is null or outside 1 to `capacity` is a ValueError.
     """
-    order = F.xxhash64("doc_id", "piece").alias("order")
-    rows = checkpointed(pieces.select(F.col("length").cast("long").alias("length"), order, F.struct("*").alias("row")))
+    order, serial = F.xxhash64("doc_id", "piece").alias("order"), F.monotonically_increasing_id().alias("serial")
+    rows = checkpointed(pieces.select(F.col("length").cast("long"), order, serial, F.struct("*").alias("row")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -49,7 +50,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     # The pieces of a length are ranked in slices. Both their number and their size grow with the square root.
     n_slices = [math.isqrt(histogram.get(length, 0)) // 4 + 1 for length in range(capacity + 1)]
-    own_slice = hashed_into(constant(n_slices, "array<int>")[F.col("length").cast("int")], "order")
+    own_slice = hashed_into(constant(n_slices, "array<int>")[F.col("length").cast("int")], _dealing_key(rows))
     ranked = with_position(rows, ["order"], within=["length"], ranges=own_slice)
     seat = _seat(ranked, plan_sequences(histogram, capacity))
     placed = F.col("row").withField("sequence_id", seat["sequence_id"]).withField("offset", seat["offset"])
@@ -122,6 +123,12 @@ class _Sequences:
             insort(self._runs, (gap, first, n_sequences))
 
 
+def _dealing_key(rows: DataFrame) -> str:
+    """Dealing pieces by their `order` does not depend on the input's layout, but cannot part those that share one."""
+    crowds = rows.groupBy("length", "order").count().where(F.col("count") > BATCH_ROWS)
+    return "order" if crowds.isEmpty() else "serial"
+
+
 def _seat(ranked: DataFrame, placements: list[Placement]) -> Column:
     """The `sequence_id` and `offset` that the plan gives to the piece at `position` among those of its `length`."""
     shared = ranked.sparkSession.sparkContext.broadcast(np.array(sorted(placements), np.int64).reshape(-1, 5).T)

@@ -19,13 +19,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import mixed, offsets_of, packed, per_list, ranges, unpacked, whole
 from wardflow.llm.blocks import BLOCK_BYTES, KeyCounts, TextBlocks, text_digest
 from wardflow.llm.components import connected_components
-from wardflow.llm.frames import Workspace, hashed_into, unused_name
+from wardflow.llm.equal_rows import take_rows
+from wardflow.llm.frames import Workspace, hashed_into
 from wardflow.llm.words import hash_shingles, split_words
 from wardflow.operators.joins import lookup
 from wardflow.session import checkpointed
@@ -61,18 +62,14 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     Exact copies always share a class; so do null and empty texts. A text shorter than a shingle is one shingle.
     Repeated rows are one document, while different texts under one id are judged apart. Null ids come last.
     """
-    return _classify(docs, settings).drop("digest")
+    return _classify(docs, settings).drop("digest", "n_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Keep one row of each class of `near_duplicate_classes`, with all its columns."""
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    kept = _classify(docs, settings).where("kept").select(F.struct(doc_id, "digest").alias(key))
-    rows = docs.withColumn(key, F.struct(doc_id, text_digest().alias("digest"))).join(kept, key, "left_semi")
-    others = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != "text"]
-    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    doc_id, copies = F.col("doc_id").cast("long").alias("doc_id"), F.col("kept").cast("int").alias("copies")
+    wanted = _classify(docs, settings).select(F.struct(doc_id, "digest").alias("key"), "n_rows", copies)
+    return take_rows(docs, F.struct(doc_id, text_digest().alias("digest")), wanted)
 
 
 def weighted_samples(features: np.ndarray, weights: np.ndarray, n_samples: int) -> np.ndarray:
@@ -108,10 +105,10 @@ def _classify(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
             "digest", F.coalesce("root", "text_id").alias("root"), rank.alias("rank")
         )
         heads = lookup(texts, texts.groupBy("root").agg(F.min("rank").alias("head")), ["root"])
-        members = lookup(corpus.rows.select("doc_id", "digest").distinct(), heads.select("digest", "head"), ["digest"])
+        members = lookup(corpus.rows, heads.select("digest", "head"), ["digest"])
         is_head = F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("digest") == F.col("head.digest"))
         return checkpointed(
-            members.select("doc_id", "digest", F.col("head.doc_id").alias("class_id"), is_head.alias("kept"))
+            members.select("doc_id", "digest", "n_rows", F.col("head.doc_id").alias("class_id"), is_head.alias("kept"))
         )
 
 
