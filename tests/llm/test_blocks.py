@@ -10,9 +10,10 @@ from wardflow.llm.frames import Workspace
 from wardflow.llm.words import hash_strings, split_words
 
 
+@pytest.mark.parametrize("blocks_per_task", [2, blocks.BLOCKS_PER_TASK])
 @pytest.mark.parametrize("max_direct_blocks", [1, blocks.MAX_DIRECT_BLOCKS])
 def test_every_block_learns_the_exact_counts_directly_and_through_relays(
-    spark, documents, draw, monkeypatch, max_direct_blocks
+    spark, documents, draw, monkeypatch, max_direct_blocks, blocks_per_task
 ):
     def word_keys(texts):
         words = split_words(texts)
@@ -23,12 +24,15 @@ def test_every_block_learns_the_exact_counts_directly_and_through_relays(
         return pa.table({"word": words, "n": counts.of(hash_strings(words))})
 
     monkeypatch.setattr(blocks, "MAX_DIRECT_BLOCKS", max_direct_blocks)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", blocks_per_task)
     texts = [prose(draw, 40) for _ in range(60)]
     expected = Counter(" ".join(texts).split())
     with Workspace(spark) as work:
         corpus = blocks.TextBlocks.of(documents([*texts, *texts[:20], None]), work, block_bytes=1_000)
         repeated = work.table(corpus.repeated_keys(word_keys))
+        counted = corpus.apply(repeated, word_counts, "word string, n long")
 
         assert corpus.n_blocks > 20
-        assert set(corpus.apply(repeated, word_counts, "word string, n long").collect()) == set(expected.items())
+        assert set(counted.collect()) == set(expected.items())
+        assert counted.rdd.getNumPartitions() >= corpus.n_blocks // blocks_per_task
         assert repeated.select(F.sum("occurrences")).first()[0] == sum(n for n in expected.values() if n > 1)

@@ -15,13 +15,14 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import offsets_of, packed, per_list, positions_in, run_offsets, unpacked, whole
-from wardflow.llm.frames import Workspace, hashed_into, ids_and_texts, whole_text
+from wardflow.llm.frames import Workspace, grouped, hashed_into, ids_and_texts, whole_text
 
 BLOCK_BYTES = 4 * 1024**2
+BLOCKS_PER_TASK = 32
 MAX_DIRECT_BLOCKS = 16_384
 
 _BYTES_PER_ROW = 64
@@ -103,13 +104,13 @@ class TextBlocks:
         def pass_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
             return _answer(packets, np.uint32, KeyCounts.in_answers(answers))
 
-        blocks = self._in_blocks(self.docs).groupBy("block").cogroup(self._in_blocks(self.originals).groupBy("block"))
-        receivers = blocks.applyInArrow(tally, _TALLY_SCHEMA).groupBy("bucket")
+        blocks = self._grouped(self._in_blocks(self.docs)).cogroup(self._grouped(self._in_blocks(self.originals)))
+        receivers = self._grouped(blocks.applyInArrow(tally, _TALLY_SCHEMA), "bucket")
         if is_direct:
             return receivers.applyInArrow(lambda packets: _answer(packets, np.uint32), _ANSWER_SCHEMA)
-        buckets = receivers.applyInArrow(forward, _TALLY_SCHEMA).groupBy("bucket")
+        buckets = self._grouped(receivers.applyInArrow(forward, _TALLY_SCHEMA), "bucket")
         for_relays = buckets.applyInArrow(lambda packets: _answer(packets, np.int64), _ANSWER_SCHEMA)
-        return receivers.cogroup(for_relays.groupBy("block")).applyInArrow(pass_back, _ANSWER_SCHEMA)
+        return receivers.cogroup(self._grouped(for_relays)).applyInArrow(pass_back, _ANSWER_SCHEMA)
 
     def apply(self, repeated: DataFrame, function: Callable[[pa.Table, KeyCounts], pa.Table], schema: str) -> DataFrame:
         """Call `function` on each block's `originals`, with their `text`, and on its part of `repeated_keys`."""
@@ -121,7 +122,11 @@ class TextBlocks:
             return function(originals.append_column("text", _texts_of(originals, docs)), counts)
 
         notes = self._in_blocks(self.originals).unionByName(repeated.drop("occurrences"), allowMissingColumns=True)
-        return self._in_blocks(self.docs).groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(visit, schema)
+        return self._grouped(self._in_blocks(self.docs)).cogroup(self._grouped(notes)).applyInArrow(visit, schema)
+
+    def _grouped(self, rows: DataFrame, key: str = "block") -> GroupedData:
+        """There are about as many buckets as blocks, and a task's share of either does not grow with the corpus."""
+        return grouped(rows, key, math.ceil(self.n_blocks / BLOCKS_PER_TASK))
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", hashed_into(self.n_blocks, "doc_id", "digest"))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.session import scratch_folder
@@ -47,6 +47,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouped(rows: DataFrame, key: str, n_tasks: int) -> GroupedData:
+    """Group by `key`, in `n_tasks` partitions if the session's shuffles have fewer. Spark never adds any itself."""
+    is_too_few = shuffle_partitions(rows.sparkSession) < n_tasks
+    return (rows.repartition(n_tasks, key) if is_too_few else rows).groupBy(key)
+
+
 def thinned(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """About `n_rows` of `rows`, chosen by a hash of `keys`. A top-k alone would gather k rows from every partition."""
     return rows.where(hashed_into(max(rows.count(), 1), *keys) < n_rows)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import offsets_of, packed, per_list, run_offsets, true_runs, unpacked, whole
 from wardflow.llm.blocks import BLOCK_BYTES, KeyCounts, TextBlocks, text_digest
-from wardflow.llm.frames import Workspace, hashed_into, unused_name, whole_text
+from wardflow.llm.frames import Workspace, grouped, hashed_into, unused_name, whole_text
 from wardflow.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 from wardflow.operators.joins import lookup
 from wardflow.session import checkpointed
@@ -35,6 +35,7 @@ _HASH_BASE = 0xD1342543DE82EF95
 _WINDOWS_AT_ONCE = 2**15
 _PLACE_MASK = np.uint64(2**20 - 1)
 _MAX_WINDOW = 2**16
+_SHARDS_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,8 @@ def _repeated_spans(docs: DataFrame, settings: PassageSettings, work: Workspace)
     for level in count():
         if not n_segments:
             return spans
-        shards = segments.withColumn("shard", _shard(n_segments, level, settings)).groupBy("shard")
+        n_tasks = math.ceil(n_segments / settings.task_segments / _SHARDS_PER_TASK)
+        shards = grouped(segments.withColumn("shard", _shard(n_segments, level, settings)), "shard", n_tasks)
         judged = work.table(shards.applyInArrow(lambda shard: _judge(shard, level, settings), _SEGMENT_SCHEMA))
         spans = spans.unionByName(judged.where("anchor IS NULL").select(spans.columns))
         undecided = judged.where("anchor IS NOT NULL")
