@@ -2,13 +2,20 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import edited, prose
 from tests.support import rows_of
-from wardflow.llm.repeated_passages import PassageSettings, find_repeated_passages, remove_repeated_passages
+from wardflow.llm.arrays import unpacked
+from wardflow.llm.repeated_passages import (
+    PassageSettings,
+    _anchored_runs,
+    find_repeated_passages,
+    remove_repeated_passages,
+)
 from wardflow.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
 
 
@@ -50,6 +57,13 @@ def test_removals_equal_brute_force_however_the_work_is_cut(documents, draw, cho
     assert sorted(find_repeated_passages(documents(texts), chosen).collect()) == brute_force(texts, 100)
 
 
+def test_anchors_spread_evenly_over_the_ranges_of_keys_that_buckets_own(draw):
+    texts = pa.array([prose(draw, 500) for _ in range(100)])
+    anchors = np.unique(_anchored_runs(*unpacked(texts), PassageSettings(), level=0)[0])
+    loads = np.bincount((anchors >> np.uint64(60)).astype(int), minlength=16)
+    assert loads.max() < 1.2 * loads.mean()
+
+
 def test_short_windows_over_a_tiny_alphabet(documents, draw):
     texts = ["".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(80)]
     found = find_repeated_passages(documents(texts), PassageSettings(min_bytes=12, task_segments=64))

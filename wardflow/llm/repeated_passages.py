@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.arrays import offsets_of, packed, per_list, run_offsets, true_runs, unpacked, whole
+from wardflow.llm.arrays import mixed, offsets_of, packed, per_list, run_offsets, true_runs, unpacked, whole
 from wardflow.llm.blocks import BLOCK_BYTES, KeyCounts, TextBlocks, text_digest
 from wardflow.llm.frames import Workspace, grouped, hashed_into, unused_name, whole_text
 from wardflow.llm.suffix_array import adjacent_common_prefixes, sort_suffixes
@@ -151,7 +151,8 @@ def _anchored_runs(
         borders = np.sort(np.concatenate([run_offsets(least) + base, inside]))
         starts, ends = borders[:-1], borders[1:]
         fits = (starts < ends) & (starts + window <= offsets[np.searchsorted(offsets, starts, "right")])
-        runs.append((hashes[least[starts[fits] - base] & _PLACE_MASK], starts[fits], ends[fits]))
+        # Least hashes all lie near zero. Unless they are scrambled, a few buckets have to count nearly all of them.
+        runs.append((mixed(hashes[least[starts[fits] - base] & _PLACE_MASK]), starts[fits], ends[fits]))
     return tuple(map(np.concatenate, zip(*runs)))
 
 
