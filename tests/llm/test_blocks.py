@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose
+from tests.support import executed_plan
 from wardflow.llm import blocks
-from wardflow.llm.frames import Workspace
+from wardflow.llm.frames import Workspace, grouped
 from wardflow.llm.words import hash_strings, split_words
 
 
@@ -34,5 +35,13 @@ def test_every_block_learns_the_exact_counts_directly_and_through_relays(
 
         assert corpus.n_blocks > 20
         assert set(counted.collect()) == set(expected.items())
+        assert "hashpartitioning(block" not in executed_plan(counted)
         assert counted.rdd.getNumPartitions() >= corpus.n_blocks // blocks_per_task
         assert repeated.select(F.sum("occurrences")).first()[0] == sum(n for n in expected.values() if n > 1)
+
+
+@pytest.mark.parametrize("n_groups, groups_per_task, shares", [(3, 4, [1] * 3), (16, 4, [2] * 8), (30, 3, [3] * 10)])
+def test_every_task_gets_the_same_number_of_groups(spark, n_groups, groups_per_task, shares):
+    groups = grouped(spark.range(n_groups), "id", n_groups, groups_per_task).count()
+    tasks = Counter(task for (task,) in groups.select(F.spark_partition_id()).collect())
+    assert list(tasks.values()) == shares

@@ -27,8 +27,8 @@ MAX_DIRECT_BLOCKS = 16_384
 
 _BYTES_PER_ROW = 64
 _MIN_BLOCK_BYTES = 256 * 1024
-_TALLY_SCHEMA = "bucket long, block long, keys binary, counts binary"
-_ANSWER_SCHEMA = "block long, keys binary, counts binary, occurrences long"
+_TALLY_SCHEMA = "bucket long, block int, keys binary, counts binary"
+_ANSWER_SCHEMA = "block int, keys binary, counts binary, occurrences long"
 
 
 def text_digest() -> Column:
@@ -126,7 +126,7 @@ class TextBlocks:
 
     def _grouped(self, rows: DataFrame, key: str = "block") -> GroupedData:
         """There are about as many buckets as blocks, and a task's share of either does not grow with the corpus."""
-        return grouped(rows, key, math.ceil(self.n_blocks / BLOCKS_PER_TASK))
+        return grouped(rows, key, self.n_blocks, BLOCKS_PER_TASK)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", hashed_into(self.n_blocks, "doc_id", "digest"))

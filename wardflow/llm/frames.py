@@ -1,6 +1,7 @@
 """Column helpers, and the tables in which operators keep their intermediate results."""
 
 import json
+import math
 import pickle
 import uuid
 from collections.abc import Callable, Iterator
@@ -47,10 +48,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def grouped(rows: DataFrame, key: str, n_tasks: int) -> GroupedData:
-    """Group by `key`, in `n_tasks` partitions if the session's shuffles have fewer. Spark never adds any itself."""
-    is_too_few = shuffle_partitions(rows.sparkSession) < n_tasks
-    return (rows.repartition(n_tasks, key) if is_too_few else rows).groupBy(key)
+def grouped(rows: DataFrame, key: str, n_groups: int, groups_per_task: int) -> GroupedData:
+    """Group by `key`, which numbers about `n_groups` groups of like size, and deal these to tasks in turn.
+
+    Dealt by a hash, some tasks would get several times their share. Where the session's shuffle partitions would
+    each take more than `groups_per_task`, there are more of them, as Spark never adds any itself.
+    """
+    n_tasks = max(min(shuffle_partitions(rows.sparkSession), n_groups), math.ceil(n_groups / groups_per_task))
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(n_tasks, key).groupBy(key)
 
 
 def thinned(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:

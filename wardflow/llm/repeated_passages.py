@@ -105,8 +105,9 @@ def _repeated_spans(docs: DataFrame, settings: PassageSettings, work: Workspace)
     for level in count():
         if not n_segments:
             return spans
-        n_tasks = math.ceil(n_segments / settings.task_segments / _SHARDS_PER_TASK)
-        shards = grouped(segments.withColumn("shard", _shard(n_segments, level, settings)), "shard", n_tasks)
+        n_shards = math.ceil(n_segments / settings.task_segments)
+        dealt = segments.withColumn("shard", _shard(n_shards, level, settings))
+        shards = grouped(dealt, "shard", n_shards, _SHARDS_PER_TASK)
         judged = work.table(shards.applyInArrow(lambda shard: _judge(shard, level, settings), _SEGMENT_SCHEMA))
         spans = spans.unionByName(judged.where("anchor IS NULL").select(spans.columns))
         undecided = judged.where("anchor IS NOT NULL")
@@ -122,10 +123,10 @@ def _whole_copies(corpus: TextBlocks, min_bytes: int) -> DataFrame:
     return copies.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
 
 
-def _shard(n_segments: int, level: int, settings: PassageSettings) -> Column:
+def _shard(n_shards: int, level: int, settings: PassageSettings) -> Column:
     n_parts = F.ceil(F.col("frequency") / settings.task_segments)
     salt = hashed_into(n_parts, *_DOCUMENT, "start", F.lit(level))
-    return F.pmod(F.shiftright(F.xxhash64("anchor"), 1) + salt, math.ceil(n_segments / settings.task_segments))
+    return F.pmod(F.shiftright(F.xxhash64("anchor"), 1) + salt, n_shards)
 
 
 def _anchored_runs(
