@@ -2,7 +2,7 @@
 
 Spark's own file sources pass over empty and hidden files in silence, so tasks list the folder and read the files.
 Very many small files are slow to list and open, so a folder may also come packed: a location that ends in
-`.parquet` and holds those same rows.
+`.parquet` and holds those same rows. Only Spark opens a packed folder, so it may lie wherever Spark can read.
 """
 
 import math
@@ -12,6 +12,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,11 +41,16 @@ def existing_folder(spark: SparkSession, location: str) -> Folder:
     return folder
 
 
+def is_packed(location: str) -> bool:
+    """Whether `location` names a packed folder."""
+    return location.rstrip("/").endswith(PACKED_SUFFIX)
+
+
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
     """Read a folder with its subfolders, a packed folder or a single file; raise FileNotFoundError if absent."""
+    if is_packed(location):
+        return _read_packed(spark, location)
     folder = existing_folder(spark, location)
-    if folder.uri.endswith(PACKED_SUFFIX):
-        return spark.read.schema(IMAGE_FILE).parquet(location)
     if not folder.is_file():
         return with_contents(checkpointed(list_files(spark, folder)), folder)
     parent, _, name = folder.uri.rpartition("/")
@@ -53,9 +59,9 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
 
 def read_paths(spark: SparkSession, location: str) -> DataFrame:
     """Only the `path` of each file of a plain or packed folder, which opens none of them."""
-    folder = existing_folder(spark, location)
-    files = read_folder(spark, location) if folder.uri.endswith(PACKED_SUFFIX) else list_files(spark, folder)
-    return files.select("path")
+    if is_packed(location):
+        return _read_packed(spark, location).select("path")
+    return list_files(spark, existing_folder(spark, location)).select("path")
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -91,6 +97,15 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files
 
 
+def _read_packed(spark: SparkSession, location: str) -> DataFrame:
+    try:
+        return spark.read.schema(IMAGE_FILE).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no file or folder at {location}") from error
+
+
 def _listed(path: str, entry: fs.FileInfo) -> dict:
     if not entry.is_file:
         return {"path": path}
