@@ -2,9 +2,13 @@
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table_rows
+from wardflow.plans.radiographs.ingest import ingest_folder
+from wardflow.plans.radiographs.queries import image_ingest
 from wardflow.plans.training.queries import classify_backlog
 from wardflow.session import shared_folder
+from wardflow.sources.tables import read_table
+from wardflow.streaming.folders import watch_folder
 
 
 @pytest.fixture(params=["path on a cluster", "mount table"])
@@ -33,3 +37,21 @@ def local_backlog(spark, awkward_dir):
 def test_the_backlog_is_classified_wherever_its_pictures_lie(spark, awkward_dir, local_backlog, remotely):
     assert local_backlog.num_rows
     assert_same_rows(classify_backlog(spark, remotely(awkward_dir)).toArrow(), local_backlog)
+
+
+def test_pictures_are_ingested_wherever_they_lie(spark, awkward_dir, remotely):
+    expected = image_ingest(spark, awkward_dir).toArrow()
+    assert expected.num_rows
+    assert_same_rows(image_ingest(spark, remotely(awkward_dir)).toArrow(), expected)
+
+
+def test_a_missing_packed_folder_is_an_error_wherever_it_should_lie(warehouse, tmp_path, remotely):
+    with pytest.raises(FileNotFoundError, match="absent.parquet"):
+        ingest_folder(warehouse, f"{remotely(tmp_path)}/absent.parquet/")
+
+
+def test_a_packed_folder_is_watched_wherever_it_lies(warehouse, awkward_dir, tmp_path, remotely):
+    read_table(warehouse.spark, awkward_dir, "image_files").write.parquet(str(tmp_path / "in.parquet"))
+    location, counts = f"{remotely(tmp_path)}/in.parquet", []
+    watch_folder(warehouse, "count", location, lambda files, _: counts.append(files.count())).awaitTermination()
+    assert sum(counts) == len(table_rows(awkward_dir, "image_files"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardflow.schemas import IMAGE_FILE, TEXT, record
+from wardflow.schemas import TEXT, record
 from wardflow.session import checkpointed
-from wardflow.sources.folders import LISTED_FILE, PACKED_SUFFIX, existing_folder, list_files, with_contents
+from wardflow.sources.folders import LISTED_FILE, existing_folder, is_packed, list_files, read_folder, with_contents
 from wardflow.sources.tables import stream_parquet
 from wardflow.storage.folder import Folder
 from wardflow.storage.warehouse import Warehouse
@@ -32,9 +32,11 @@ def watch_folder(
 
     A file counts as new if its size or time has changed. `read` gives the listed files their content.
     """
-    spark, folder = warehouse.spark, existing_folder(warehouse.spark, location)
-    if folder.uri.endswith(PACKED_SUFFIX):
-        return start_stream(warehouse, job, stream_parquet(spark, location, IMAGE_FILE), write_batch, every)
+    spark = warehouse.spark
+    if is_packed(location):
+        files = stream_parquet(spark, location, read_folder(spark, location).schema)
+        return start_stream(warehouse, job, files, write_batch, every)
+    folder = existing_folder(spark, location)
     seen = warehouse.keyed_table(f"{job}_listing", StructType([*LISTED_FILE, *record(batch=TEXT)]), ["path"])
 
     def look(_: DataFrame, tag: str) -> None:
