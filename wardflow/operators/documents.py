@@ -37,14 +37,24 @@ def radiograph_count() -> Column:
     return list_length("radiographies.file_size_bytes")
 
 
+def list_lengths() -> list[Column]:
+    """A document's `n_admissions` and `n_radiographies`."""
+    return [admission_count().alias("n_admissions"), radiograph_count().alias("n_radiographies")]
+
+
 def store_totals(documents: DataFrame) -> Column:
     """The numbers of patients, admissions and radiographs, as a struct that any other frame can select."""
+    return length_totals(documents.select(list_lengths()))
+
+
+def length_totals(lengths: DataFrame) -> Column:
+    """`store_totals`, from the documents' `list_lengths`."""
     totals = F.struct(
         F.count("*").alias("patients_total"),
-        F.zeroifnull(F.sum(admission_count())).alias("admissions_total"),
-        F.zeroifnull(F.sum(radiograph_count())).alias("radiographies_total"),
+        F.zeroifnull(F.sum("n_admissions")).alias("admissions_total"),
+        F.zeroifnull(F.sum("n_radiographies")).alias("radiographies_total"),
     )
-    return documents.select(totals).scalar()
+    return lengths.select(totals).scalar()
 
 
 def _elements(documents: DataFrame, list_name: str, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
